@@ -28,19 +28,17 @@ def is_valid_position(position: Position = POSITION) -> Column:
     return on_globe & ((latitude != 0) | (longitude != 0))
 
 
-def site_position(location: ColumnOrName = "station_location") -> tuple[Column, Column]:
-    """The two numbers of a ``(latitude, longitude)`` text, named as in ``SITE_POSITION``."""
-    numbers = F.btrim(location, F.lit("()"))
-    return (
-        F.substring_index(numbers, ", ", 1).try_cast("double").alias("site_latitude"),
-        F.substring_index(numbers, ", ", -1).try_cast("double").alias("site_longitude"),
-    )
-
+def parse_position(location: ColumnOrName) -> Column:
+    """A text that is exactly ``(latitude, longitude)`` in plain decimals, else null.
 
-def is_site(location: ColumnOrName = "station_location") -> Column:
-    """Whether a text is exactly ``(latitude, longitude)``, in plain decimals, and valid."""
-    shaped = matches(location, rf"\({_DECIMAL}, {_DECIMAL}\)")
-    return shaped & is_valid_position(site_position(location))
+    The result is a struct with the fields of ``SITE_POSITION``. It need not be a valid position.
+    """
+    numbers = F.btrim(location, F.lit("()"))
+    fields = [
+        F.substring_index(numbers, ", ", side).try_cast("double").alias(name)
+        for side, name in zip((1, -1), SITE_POSITION)
+    ]
+    return F.when(matches(location, rf"\({_DECIMAL}, {_DECIMAL}\)"), F.struct(*fields))
 
 
 def distance_km(origin: Position, target: Position) -> Column:

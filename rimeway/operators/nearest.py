@@ -5,85 +5,113 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import KM_PER_DEGREE, POSITION, SITE_POSITION, distance_km
+from rimeway.functions.geo import (
+    CELL,
+    KM_PER_DEGREE,
+    POSITION,
+    SITE_POSITION,
+    cell_centre,
+    cell_reach_km,
+    distance_km,
+    is_valid_position,
+    map_cell,
+)
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.selection import at_sites, located_accidents
 from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
 
-# A position is compared with every site of a square only if the square has at most this many.
-SITES_PER_SQUARE = 64
+# A square about as wide as the search radius is crowded if it has more sites than this.
+CROWDED_SITES = 512
 
-# Each level cuts a square into this many parts along each side.
+# A search through crowded squares ends at squares with at most this many sites.
+_SITES_PER_LEAF = 16
+
+# Each level of that search cuts a square into this many parts along each side.
 _FAN_OUT = 8
 _MAX_LEVELS = 12
 
-
-def list_sites(rows: DataFrame) -> DataFrame:
-    """The distinct ``station_location`` texts that are sites, with their coordinates."""
-    return at_sites(rows.select("station_location").distinct())
+# Shortlists are made for map cells that are this fraction of the search radius wide.
+_CELL_SHARE = 0.1
 
 
 def with_nearest_site(
-    rows: DataFrame, sites: DataFrame, radius_km: float, sites_per_square: int = SITES_PER_SQUARE
+    rows: DataFrame, sites: DataFrame, radius_km: float, crowded_sites: int = CROWDED_SITES
 ) -> DataFrame:
     """Add the ``station_location`` and ``distance_km`` of the nearest site within the radius.
 
-    Ties go to the smallest text. Both are null without a valid position or a site in reach. The
-    search runs once per distinct position, however many rows share it.
+    Ties go to the smallest text. Both are null without a valid position or a site in reach.
     """
-    positions = checkpoint(located_accidents(rows).select(*POSITION).distinct())
-    spots = sites.groupBy(*SITE_POSITION).agg(F.min("station_location").alias("station_location"))
-    nearest = (
-        _candidates(positions, checkpoint(spots), radius_km, sites_per_square)
-        .groupBy(*POSITION)
-        .agg(F.min(F.struct("distance_km", "station_location")).alias("best"))
-        .select(*POSITION, "best.station_location", "best.distance_km")
+    one_per_position = F.min("station_location").alias("station_location")
+    sites = checkpoint(sites.groupBy(*SITE_POSITION).agg(one_per_position))
+    # A power of two, so that smaller squares nest exactly in floating point.
+    side = 2.0 ** math.ceil(math.log2(radius_km / KM_PER_DEGREE))
+
+    if _has_square_over(sites, side, crowded_sites):
+        found = _by_descent(rows, sites, radius_km, side)
+    else:
+        found = _by_shortlist(rows, sites, radius_km)
+    best = F.when(F.col("_best.distance_km") <= radius_km, F.col("_best"))
+    added = [best[name].alias(name) for name in ("station_location", "distance_km")]
+    return found.select(*rows.columns, *added)
+
+
+def _by_shortlist(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """Each map cell lists the few sites that can be nearest somewhere in it, and a row picks one."""
+    cells_per_degree = KM_PER_DEGREE / (radius_km * _CELL_SHARE)
+    slack_km = cell_reach_km(cells_per_degree)
+    valid = [F.when(is_valid_position(), F.col(axis)) for axis in POSITION]
+    in_cells = rows.select("*", *map_cell(cells_per_degree, valid))
+
+    centres = in_cells.select(*CELL).distinct().select("*", *cell_centre(cells_per_degree))
+    closest = F.min("distance_km").over(Window.partitionBy(*CELL))
+    shortlists = (
+        join_nearby(centres, sites, radius_km + slack_km)
+        .withColumn("hopeful", F.col("distance_km") <= closest + 2 * slack_km)
+        .where("hopeful")
+        .groupBy(*CELL)
+        .agg(F.collect_list(F.struct(*sites.columns)).alias("_shortlist"))
     )
-    return salted_join(rows, nearest, POSITION, "left")
 
+    def measure(site: Column) -> Column:
+        distance = distance_km(POSITION, [site[axis] for axis in SITE_POSITION])
+        name = site["station_location"]
+        return F.struct(distance.alias("distance_km"), name.alias("station_location"))
 
-def _candidates(
-    positions: DataFrame, sites: DataFrame, radius_km: float, sites_per_square: int
-) -> DataFrame:
-    """Pairs of position and site within the radius, among them each position's nearest.
+    listed = salted_join(in_cells, shortlists, CELL, "left")
+    return listed.withColumn("_best", F.array_min(F.transform("_shortlist", measure)))
 
-    Where sites crowd together, as when a receiver reports a new position with every reading,
-    the search descends through ever smaller squares. One site stands for each square, and a square
-    is given up once none of its sites can beat the best one seen.
-    """
-    sides = _crowded_sides(sites, radius_km / KM_PER_DEGREE, sites_per_square)
-    if not sides:
-        return join_nearby(positions, sites, radius_km)
 
+def _by_descent(rows: DataFrame, sites: DataFrame, radius_km: float, top_side: float) -> DataFrame:
+    """Each distinct position descends through ever smaller squares.
+
+    This is for sites that crowd together, as when a receiver reports a new position with every
+    reading. One site stands for each square, and a square is given up once none of its sites can
+    beat the best one seen.
+    """
+    sides = [top_side]
+    while len(sides) < _MAX_LEVELS and _has_square_over(sites, sides[-1], _SITES_PER_LEAF):
+        sides.append(sides[-1] / _FAN_OUT)
     levels = [_one_site_per_square(sites, side) for side in sides] + [sites]
-    pairs = join_nearby(positions, levels[0], radius_km + _diagonal_km(sides[0]))
-    best_seen = F.least(F.min("distance_km").over(Window.partitionBy(*POSITION)), F.lit(radius_km))
+
+    positions = checkpoint(rows.where(is_valid_position()).select(*POSITION).distinct())
+    pairs = join_nearby(positions, levels[0], radius_km + _diagonal_km(top_side))
+    closest = F.least(F.min("distance_km").over(Window.partitionBy(*POSITION)), F.lit(radius_km))
     for side, finer in zip(sides, levels[1:]):
-        hopeful = F.col("distance_km") - _diagonal_km(side) <= best_seen
-        squares = pairs.withColumn("hopeful", hopeful).where("hopeful")
-        squares = checkpoint(squares.select(*POSITION, _square(side)))
+        hopeful = pairs.withColumn("hopeful", F.col("distance_km") <= closest + _diagonal_km(side))
+        squares = checkpoint(hopeful.where("hopeful").select(*POSITION, _square(side)))
         pairs = salted_join(squares, finer.select("*", _square(side)), ["square"]).drop("square")
         pairs = pairs.withColumn("distance_km", distance_km(POSITION, SITE_POSITION))
-    return pairs.where(F.col("distance_km") <= radius_km)
-
 
-def _crowded_sides(sites: DataFrame, reach: float, sites_per_square: int) -> list[float]:
-    """Sides in degrees of the squares to descend through; none if no square is crowded."""
-    # Powers of two, so that squares nest exactly in floating point.
-    side = 2.0 ** math.ceil(math.log2(reach))
-    sides = []
-    while len(sides) < _MAX_LEVELS:
-        crowded = sites.groupBy(_square(side)).count().where(F.col("count") > sites_per_square)
-        if crowded.isEmpty():
-            break
-        sides.append(side)
-        side /= _FAN_OUT
-    return [*sides, side] if sides else []
+    best = F.min(F.struct("distance_km", "station_location")).alias("_best")
+    return salted_join(rows, pairs.groupBy(*POSITION).agg(best), POSITION, "left")
 
 
 def _square(side: float) -> Column:
-    return F.array(*[F.floor(F.col(degrees) / side) for degrees in SITE_POSITION]).alias("square")
+    return F.array(*[F.floor(F.col(axis) / side) for axis in SITE_POSITION]).alias("square")
+
+
+def _has_square_over(sites: DataFrame, side: float, site_count: int) -> bool:
+    return not sites.groupBy(_square(side)).count().where(F.col("count") > site_count).isEmpty()
 
 
 def _one_site_per_square(sites: DataFrame, side: float) -> DataFrame:

@@ -32,7 +32,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str = "value") ->
         )
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(value)
-    below = F.col("_offset") + F.sum("copies").over(in_slice) - F.col("copies")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.col("_offset") + F.sum("copies").over(so_far) - F.col("copies")
     placed = sliced.join(offsets, [*keys, "_slice"])
     return placed.select(*keys, value, "copies", below.alias("below"), "group_size")
 

@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import is_site, is_valid_position, site_position
+from rimeway.functions.geo import is_valid_position
 from rimeway.functions.measures import is_finite
-from rimeway.operators.projection import with_column_once
 from rimeway.operators.time_keys import normalize_event_time
 from rimeway.period import ALL_TIME, YEAR_2017, Period
 from rimeway.schemas import AIR, ROAD
@@ -59,15 +58,6 @@ def road_points(conditions: DataFrame) -> DataFrame:
     return by_point.agg(F.min(ROAD).alias("road_temp"))
 
 
-def at_sites(rows: DataFrame) -> DataFrame:
-    """Rows whose ``station_location`` is a site, with ``site_latitude`` and ``site_longitude``.
-
-    The test stays where it is put in the plan, so after an aggregation it runs once per group.
-    """
-    sited = with_column_once(rows, "_site", F.when(is_site(), F.struct(*site_position())))
-    return sited.where(F.col("_site").isNotNull()).select(*rows.columns, "_site.*")
-
-
 def timed_accidents(
     accidents: DataFrame, period: Period = ALL_TIME, full_year: bool = False
 ) -> DataFrame:

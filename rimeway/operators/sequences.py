@@ -1,8 +1,8 @@
 """Walking each station's readings in time order without putting a station into one task.
 
 A window over a whole station would sort all its readings in one place. These operators work
-inside blocks of one station and one day, and then mend the seams in a second window that sees
-only a few rows per block.
+inside blocks of one station and one day. The seams are covered by letting blocks overlap, or are
+mended in a second window that sees only a few rows per block.
 
 Their input has one row per ``station_name`` and ``date_time``, and neither is null.
 """
@@ -10,39 +10,57 @@ Their input has one row per ``station_name`` and ``date_time``, and neither is n
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import DAY, floor_time
 
 
-def with_neighbours(
-    points: DataFrame, value: str, before: int = 0, after: int = 0, block: timedelta = DAY
+def with_next_point(
+    points: DataFrame, value: str, within: timedelta, block: timedelta = DAY
 ) -> DataFrame:
-    """Add the station's nearest points as ``previous_1``, ... and ``next_1``, ....
+    """Add the station's ``next_time`` and ``next_value``; null unless it comes ``within`` reach."""
+    block = max(block, within)
+    time, home = F.col("date_time"), F.col("_home")
+    also_in_previous = F.when(time - home < F.lit(within), F.array(home, home - F.lit(block)))
+    overlapping = points.withColumn("_home", floor_time(time, block)).withColumn(
+        "_block", F.explode(also_in_previous.otherwise(F.array(home)))
+    )
+    order = Window.partitionBy("station_name", "_block").orderBy(time)
+    upcoming = {"next_time": F.lead(time).over(order), "next_value": F.lead(value).over(order)}
+    in_reach = F.col("next_time") <= time + F.lit(within)
+    return (
+        overlapping.withColumns(upcoming)
+        .where(F.col("_block") == home)
+        .select(*points.columns, *[F.when(in_reach, F.col(name)).alias(name) for name in upcoming])
+    )
+
+
+def filter_by_surroundings(
+    points: DataFrame, value: str, steps: int, keep: Column, block: timedelta = DAY
+) -> DataFrame:
+    """The points that pass ``keep``, a test on their ``surroundings``, with that column added.
 
-    Each is a struct of ``date_time`` and the ``value`` column, or null past the series' end.
+    The surroundings are an array of the non-null ``value`` from ``steps`` points before through
+    ``steps`` points after, however far away in time. Points that lack any of these are left out.
     """
-    reach = max(before, after)
-    in_block = Window.partitionBy("station_name", "_block").orderBy("date_time")
-    across_blocks = Window.partitionBy("station_name").orderBy("date_time")
-
-    def neighbours(order: WindowSpec) -> list[Column]:
-        point = F.struct("date_time", value)
-        earlier = [F.lag(point, n).over(order).alias(f"previous_{n}") for n in range(1, before + 1)]
-        later = [F.lead(point, n).over(order).alias(f"next_{n}") for n in range(1, after + 1)]
-        return earlier + later
-
-    def near_seam(steps: int) -> Column:
-        ends = [shift("date_time", steps).over(in_block).isNull() for shift in (F.lag, F.lead)]
-        return ends[0] | ends[1]
-
-    blocked = points.withColumn("_block", floor_time("date_time", block)).withColumns(
-        {"_unsettled": near_seam(reach), "_context": near_seam(2 * reach)}
+    order = Window.partitionBy("station_name", "_block").orderBy("date_time")
+    around = F.array(*[F.lead(value, step).over(order) for step in range(-steps, steps + 1)])
+    complete = F.col("surroundings")[0].isNotNull() & F.col("surroundings")[2 * steps].isNotNull()
+
+    # Points this close to a seam lack neighbours, or are the neighbours of points that do.
+    ends = [F.lead(value, step).over(order).isNull() for step in (-2 * steps, 2 * steps)]
+    in_blocks = (
+        points.withColumn("_block", floor_time("date_time", block))
+        .withColumns({"surroundings": around, "_at_seam": ends[0] | ends[1]})
+        .where(F.col("_at_seam") | keep)
+    )
+    return (
+        _gather_seams(in_blocks, F.col("_at_seam"))
+        .withColumn("surroundings", F.when(complete, F.col("surroundings")).otherwise(around))
+        .where(complete & keep)
+        .drop("_block", "_at_seam")
     )
-    inner = blocked.select("*", *neighbours(in_block)).where(~F.col("_unsettled"))
-    seams = blocked.where("_context").select("*", *neighbours(across_blocks)).where("_unsettled")
-    return inner.unionByName(seams).drop("_block", "_unsettled", "_context")
 
 
 def find_runs(
@@ -72,13 +90,16 @@ def find_runs(
         *minimum_of,
     )
     pieces = _join_runs(single_points, label, max_gap, minimum_of)
-
-    # A station's first and last pieces of all blocks meet under a null block; the rest stay put.
     at_seam = (F.col("_run") == 1) | F.col("next_time").isNull()
-    regrouped = pieces.where(at_seam | keep).withColumn("_block", F.when(~at_seam, F.col("_block")))
+    regrouped = _gather_seams(pieces.where(at_seam | keep), at_seam)
     return _join_runs(regrouped, label, max_gap, minimum_of).where(keep).drop("_block", "_run")
 
 
+def _gather_seams(rows: DataFrame, at_seam: Column) -> DataFrame:
+    """A station's rows from all seams meet in a null block; the other rows stay in their own."""
+    return rows.withColumn("_block", F.when(~at_seam, F.col("_block")))
+
+
 def _join_runs(
     runs: DataFrame, label: str, max_gap: timedelta | None, minimum_of: Sequence[str]
 ) -> DataFrame:

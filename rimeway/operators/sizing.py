@@ -1,0 +1,19 @@
+"""Measuring a table before it is broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES_SETTING = "spark.rimeway.broadcast.maxBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of numbers, times and texts is small enough. This reads the table."""
+    conf = rows.sparkSession.conf
+    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit

@@ -46,6 +46,10 @@ def salted_join(
         partners = _with_salt(partners, keys, splits, every_salt)
         keys = [*keys, "_salt"]
 
+    if how == "inner":
+        # Going by estimates, Spark might broadcast the rows and pair them all in a few tasks.
+        partners = partners.hint("merge")
+
     renamed = {key: f"_partner_{key}" for key in keys}
     tests = [F.col(key) == F.col(partner_key) for key, partner_key in renamed.items()]
     if condition is not None:
@@ -57,7 +61,7 @@ def salted_join(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, where a window would gather the group in one task."""
     stored = checkpoint(rows)
-    return salted_join(stored, stored.groupBy(*keys).agg(*totals), keys)
+    return salted_join(stored, stored.groupBy(*keys).agg(*totals), keys, "left")
 
 
 def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -12,7 +12,7 @@ from rimeway.functions.clock import calendar_date
 from rimeway.functions.geo import POSITION, SITE_POSITION
 from rimeway.functions.measures import plausible
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.selection import at_sites
+from rimeway.operators.sites import at_sites
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import SLOT, hour_start, slot, wall_clock
 from rimeway.functions.geo import CELL, SITE_POSITION, cell_centre, map_cell
 from rimeway.functions.measures import FREEZING_POINT, freezing_probability, plausible
-from rimeway.operators.selection import at_sites, located_accidents, timed_accidents
+from rimeway.operators.selection import located_accidents, timed_accidents
+from rimeway.operators.sites import at_sites
 from rimeway.period import TRAINING_END
 from rimeway.plans.models.surface import TemperatureSurface
 from rimeway.schemas import ROAD
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
-# This many mean errors above the freezing point, the chance of ice is under 2% and counts as none.
-_ICE_FREE_ERRORS = 3
+# This many mean errors above the freezing point, the chance of ice is under 6% and is not mapped.
+_ICE_FREE_ERRORS = 2
 
 # Factors are drawn toward 1 as if by this many more accidents.
 _PRIOR_ACCIDENTS = 10
@@ -55,9 +56,14 @@ def map_ice_risk(
     hourly_rate = F.sum("accidents") / observed.agg(F.count("*")).scalar()
     cells = past.groupBy(*CELL).agg(hourly_rate.alias("rate"))
 
+    # A blend is never colder than its coldest site, so hours without a cold site need no surface.
+    is_cold = F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * surface.mean_error
+    cold_hours = site_hours.where(is_cold).select("hour_start").distinct()
+    # At most 8,784 rows a year.
+    in_cold_hours = site_hours.join(F.broadcast(cold_hours), "hour_start", "left_semi")
     icy = checkpoint(
-        surface.estimate(cells.select("*", *cell_centre(cells_per_degree)), site_hours)
-        .where(F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * surface.mean_error)
+        surface.estimate(cells.select("*", *cell_centre(cells_per_degree)), in_cold_hours)
+        .where(is_cold)
         .select("*", *slot("hour_start"))
         # One factor per hour of the week.
         .join(F.broadcast(_weekly_rhythm(observed, past)), list(SLOT), "left")
@@ -85,9 +91,12 @@ def _site_hours(conditions: DataFrame) -> DataFrame:
         .groupBy("station_location", hour_start("date_time"))
         .agg(F.avg(ROAD).alias("road_temp"))
     )
+    # With an hour of one square degree in one task, most blends are complete before any shuffle.
+    clustered = at_sites(hours).select("*", *map_cell(1, SITE_POSITION))
+    clustered = clustered.repartition(*CELL, "hour_start")
     # Two texts can spell one position.
-    by_position = at_sites(hours).groupBy(*SITE_POSITION, "hour_start")
-    return by_position.agg(F.avg("road_temp").alias("road_temp"))
+    by_position = clustered.groupBy(*CELL, "hour_start", *SITE_POSITION)
+    return by_position.agg(F.avg("road_temp").alias("road_temp")).drop(*CELL)
 
 
 def _weekly_rhythm(observed: DataFrame, past: DataFrame) -> DataFrame:

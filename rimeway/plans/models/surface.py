@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from rimeway.functions.geo import POSITION, SITE_POSITION
 from rimeway.functions.measures import weighted_mean
 from rimeway.operators.proximity import join_nearby
+from rimeway.operators.sizing import fits_broadcast
+from rimeway.sources.workspace import checkpoint
 
 # An estimate blends this many nearest sites, as far as they are within this distance.
 SITES_PER_ESTIMATE = 5
 REACH_KM = 10.0
 
 # A site weighs (distance + softening) ^ -power. These powers are tried.
-_POWERS = (0.0, 1.0, 2.0, 4.0)
+_POWERS = (0, 1, 2, 4)
 _SOFTENING_KM = 0.5
 
 # Used while no site has a neighbour to be checked against.
-_UNTRAINED_POWER = 2.0
+_UNTRAINED_POWER = 2
 _UNTRAINED_ERROR = 3.0
 
 
@@ -32,44 +34,57 @@ class TemperatureSurface:
     most one row per calendar hour, so joins on the site have no hot key.
     """
 
-    power: float
+    power: int
     mean_error: float
 
     @classmethod
     def fit(cls, site_hours: DataFrame) -> TemperatureSurface:
         """Choose the power that best predicts each site from the others."""
-        as_target = dict(zip(SITE_POSITION, POSITION))
-        measured = site_hours.withColumnsRenamed(as_target | {"road_temp": "measured"})
-        targets = measured.select(*POSITION).distinct()
-        estimates = (
-            _surrounding_hours(targets, site_hours, leave_own_out=True)
+        sites = site_hours.select(*SITE_POSITION).distinct()
+        # Each site is its own nearest. It gets no weight, and brings along the value to predict.
+        is_own = F.col("distance_km") == 0
+        weights = {f"weight_{power}": F.when(~is_own, _weight(power)) for power in _POWERS}
+        links = _nearest(sites.toDF(*POSITION), sites, SITES_PER_ESTIMATE + 1).withColumns(weights)
+
+        measured = F.max(F.when(is_own, F.col("road_temp")))
+        misses = (
+            _follow(site_hours, links)
             .groupBy(*POSITION, "hour_start")
-            .agg(F.array(*map(_blend, _POWERS)).alias("estimates"))
-            .join(measured, [*POSITION, "hour_start"])
+            .agg(*[(weighted_mean("road_temp", name) - measured).alias(name) for name in weights])
         )
-        misses = [F.col("estimates")[index] - F.col("measured") for index in range(len(_POWERS))]
-        errors = estimates.agg(*[F.avg(F.abs(miss)) for miss in misses]).first()
+        errors = misses.agg(*[F.avg(F.abs(name)) for name in weights]).first()
         if errors[0] is None:
             return cls(_UNTRAINED_POWER, _UNTRAINED_ERROR)
         mean_error, power = min(zip(errors, _POWERS))
         return cls(power, mean_error)
 
     def estimate(self, targets: DataFrame, site_hours: DataFrame) -> DataFrame:
-        """Each target position's ``road_temp`` in every hour in which one of its sites reports."""
-        by_hour = _surrounding_hours(targets, site_hours).groupBy(*targets.columns, "hour_start")
-        return by_hour.agg(_blend(self.power).alias("road_temp"))
+        """Each target's ``road_temp`` in every hour in which one of its sites reports.
+
+        Targets are distinct positions. Their other columns name them in the result.
+        """
+        names = [column for column in targets.columns if column not in POSITION]
+        sites = site_hours.select(*SITE_POSITION).distinct()
+        links = _nearest(targets, sites, SITES_PER_ESTIMATE)
+        return (
+            _follow(site_hours, links.withColumn("weight", _weight(self.power)))
+            .groupBy(*names, "hour_start")
+            .agg(weighted_mean("road_temp", "weight").alias("road_temp"))
+        )
 
 
-def _surrounding_hours(
-    targets: DataFrame, site_hours: DataFrame, leave_own_out: bool = False
-) -> DataFrame:
-    pairs = join_nearby(targets, site_hours.select(*SITE_POSITION).distinct(), REACH_KM)
-    if leave_own_out:
-        pairs = pairs.where(F.col("distance_km") > 0)
+def _nearest(targets: DataFrame, sites: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy(*POSITION).orderBy("distance_km", *SITE_POSITION)
+    pairs = join_nearby(targets, sites, REACH_KM)
     ranked = pairs.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= SITES_PER_ESTIMATE).join(site_hours, list(SITE_POSITION))
+    return ranked.where(F.col("rank") <= count).drop("rank")
+
+
+def _follow(site_hours: DataFrame, links: DataFrame) -> DataFrame:
+    links = checkpoint(links)
+    strategy = "broadcast" if fits_broadcast(links) else "merge"
+    return site_hours.join(links.hint(strategy), list(SITE_POSITION))
 
 
-def _blend(power: float) -> Column:
-    return weighted_mean("road_temp", F.pow(F.col("distance_km") + _SOFTENING_KM, -power))
+def _weight(power: int) -> Column:
+    return F.pow(F.col("distance_km") + _SOFTENING_KM, -power)

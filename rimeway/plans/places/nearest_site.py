@@ -7,13 +7,9 @@ from rimeway.functions.clock import SLOT, slot
 from rimeway.functions.geo import POSITION
 from rimeway.operators.aggregates import mean_temperatures
 from rimeway.operators.alignment import align_profiles
-from rimeway.operators.nearest import list_sites, with_nearest_site
-from rimeway.operators.selection import (
-    at_sites,
-    complete_readings,
-    located_accidents,
-    timed_accidents,
-)
+from rimeway.operators.nearest import with_nearest_site
+from rimeway.operators.selection import complete_readings, located_accidents, timed_accidents
+from rimeway.operators.sites import at_sites, list_sites
 from rimeway.period import YEAR_2017, Period
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint

@@ -1,5 +1,7 @@
 """Setting each site against the sites around it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from rimeway.functions.geo import POSITION, SITE_POSITION
 from rimeway.functions.measures import median_of_sorted
 from rimeway.operators.projection import with_column_once
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.selection import at_sites, complete_readings
+from rimeway.operators.selection import complete_readings
+from rimeway.operators.sites import at_sites
 from rimeway.schemas import AIR
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
@@ -47,8 +50,8 @@ def compare_with_neighbours(
     ]
     hours = days.select("station_location", "calendar_date", F.inline(F.array(*by_hour)))
     return (
-        with_column_once(hours, "around", F.sort_array(F.array_compact("around")))
-        .where(F.col("own").isNotNull() & (F.size("around") >= min_neighbours))
+        with_column_once(hours, "around", F.sort_array(F.array_remove("around", math.nan)))
+        .where(~F.isnan("own") & (F.size("around") >= min_neighbours))
         .groupBy("station_location", month_start("calendar_date"))
         .agg(
             F.count("*").alias("compared_hours"),
@@ -64,15 +67,18 @@ def site_versus_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _site_days(conditions: DataFrame) -> DataFrame:
-    """One row per site and date with its position and the mean air temperature of all ``hours``."""
+    """One row per site and date with its position and the mean air temperature of all ``hours``.
+
+    A silent hour is NaN and not null, because Spark sorts arrays without nulls much faster.
+    """
     means = [
-        F.avg(F.when(F.col("hour_of_day") == hour, F.col(AIR))).alias(name)
+        F.coalesce(F.avg(F.when(F.col("hour") == hour, F.col(AIR))), F.lit(math.nan)).alias(name)
         for hour, name in enumerate(_HOURS)
     ]
     days = (
         complete_readings(conditions)
-        .select("station_location", calendar_date("date_time"), hour_of_day("date_time"), AIR)
-        .groupBy("station_location", "calendar_date")
+        .withColumn("hour", hour_of_day("date_time"))
+        .groupBy("station_location", calendar_date("date_time"))
         .agg(F.struct(*means).alias("hours"))
     )
     return at_sites(days)

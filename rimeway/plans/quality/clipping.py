@@ -1,8 +1,16 @@
-"""Hourly mean temperatures that sensor faults can't distort."""
+"""Hourly mean temperatures that sensor faults can't distort.
 
+A pass drops, at once and for good, every value too many standard deviations from the mean of those
+still kept, and passes repeat until one drops nothing. An hour of ordinary size does all of them in
+the task that holds it. A crowded hour stays spread out, and each of its passes is an aggregation.
+"""
+
+import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,34 +18,95 @@ from rimeway.functions.clock import hour_start
 from rimeway.functions.measures import weighted_mean, weighted_stddev
 from rimeway.operators.aggregates import stack_measures
 from rimeway.operators.selection import complete_readings
-from rimeway.operators.skew import salted_join
+from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
 
+# An hour with more readings than this is never gathered in one place.
+CROWDED_READINGS = 100_000
+
 _GROUP = ["measure", "hour_start"]
+_OUTCOME = "kept_count bigint, dropped_count bigint, clipped_mean double, rounds int"
 
 
-def clip_hourly_means(conditions: DataFrame, deviations: float = 3.0) -> DataFrame:
-    values = stack_measures(complete_readings(conditions), hour_start("date_time"))
-    kept = checkpoint(values.groupBy(*_GROUP, "value").agg(F.count("*").alias("copies")))
-    results = []
-    for passes in count():
-        stats = checkpoint(kept.groupBy(*_GROUP).agg(
-            F.sum("copies").alias("kept_count"),
-            weighted_mean("value", "copies").alias("clipped_mean"),
-            (deviations * weighted_stddev("value", "copies")).alias("limit"),
-            F.min("value").alias("lowest"), F.max("value").alias("highest")))
-        results.append(stats.withColumn("rounds", F.lit(passes)))
-        far = F.greatest(F.col("clipped_mean") - F.col("lowest"), F.col("highest") - F.col("clipped_mean"))
-        unsettled = stats.where((F.col("lowest") < F.col("highest")) & (far > F.col("limit")))
-        if unsettled.isEmpty():
-            break
-        kept = checkpoint(salted_join(kept, unsettled, _GROUP, "left_semi", F.abs(F.col("value") - F.col("clipped_mean")) <= F.col("limit")))
-    return reduce(DataFrame.unionByName, results).groupBy(*_GROUP).agg(
-        F.min("kept_count").alias("kept_count"), (F.max("kept_count") - F.min("kept_count")).alias("dropped_count"),
-        F.max_by("clipped_mean", "rounds").alias("clipped_mean"), F.max("rounds").alias("rounds"))
+def clip_hourly_means(
+    conditions: DataFrame, deviations: float = 3.0, crowded_readings: int = CROWDED_READINGS
+) -> DataFrame:
+    """Per measure and calendar hour: the values kept and dropped, and the mean of the kept ones.
+
+    ``rounds`` counts the passes that dropped something.
+    """
+    if deviations < 1:
+        raise ValueError("clipping at less than one standard deviation can drop every value")
+    readings = complete_readings(conditions).select(hour_start("date_time"), ROAD, AIR)
+    sizes = readings.groupBy("hour_start").count()
+    crowded = checkpoint(sizes.where(F.col("count") > crowded_readings).select("hour_start"))
+    if crowded.isEmpty():
+        return _clip_in_place(readings, deviations)
+
+    # There are at most 8,784 crowded hours a year, which bounds these broadcasts and the one below.
+    ordinary = readings.join(F.broadcast(crowded), "hour_start", "left_anti")
+    spread_out = readings.join(F.broadcast(crowded), "hour_start", "left_semi")
+    return _clip_in_place(ordinary, deviations).unionByName(_clip_in_passes(spread_out, deviations))
 
 
 def clipped_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean road and air temperature of every calendar hour, without outliers."""
     return clip_hourly_means(read_table(spark, data_dir, "conditions"))
+
+
+def _clip_in_place(readings: DataFrame, deviations: float) -> DataFrame:
+    def clip(values: np.ndarray) -> tuple[int, int, float, int]:
+        kept, passes = values, 0
+        while kept.min() < kept.max():
+            outlying = np.abs(kept - kept.mean()) > deviations * kept.std(ddof=1)
+            if not outlying.any():
+                break
+            kept, passes = kept[~outlying], passes + 1
+        return len(kept), len(values) - len(kept), kept.mean(), passes
+
+    @F.pandas_udf(_OUTCOME)
+    def clip_each(hours: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, hours))
+
+    lists = [F.collect_list(measure).alias(measure) for measure in (ROAD, AIR)]
+    hours = stack_measures(readings.groupBy("hour_start").agg(*lists), "hour_start")
+    return hours.withColumn("outcome", clip_each("value")).select(*_GROUP, "outcome.*")
+
+
+def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
+    """The values are counted once; each pass then narrows the bounds of the unsettled groups."""
+    histogram = checkpoint(stack_measures(readings, "hour_start").groupBy(*_GROUP, "value").count())
+    mean = weighted_mean("value", "count")
+    leeway = F.nanvl(deviations * weighted_stddev("value", "count"), F.lit(math.inf))
+    lowest, highest = F.min("value"), F.max("value")
+    drops_more = (lowest < highest) & ((lowest < mean - leeway) | (highest > mean + leeway))
+
+    kept, history = histogram, []
+    for passes in count():
+        state = checkpoint(
+            kept.groupBy(*_GROUP).agg(
+                F.sum("count").alias("size"),
+                mean.alias("mean"),
+                F.greatest(lowest, mean - leeway).alias("low"),
+                F.least(highest, mean + leeway).alias("high"),
+                drops_more.alias("drops_more"),
+            )
+        )
+        history.append(state.withColumn("passes", F.lit(passes)))
+        bounds = state.where("drops_more").select(*_GROUP, "low", "high")
+        if bounds.isEmpty():
+            break
+        inside = F.col("value").between(F.col("low"), F.col("high"))
+        kept = histogram.join(F.broadcast(bounds), _GROUP).where(inside)
+
+    return (
+        reduce(DataFrame.unionByName, history)
+        .groupBy(*_GROUP)
+        .agg(
+            F.min("size").alias("kept_count"),
+            (F.max("size") - F.min("size")).alias("dropped_count"),
+            F.max_by("mean", "passes").alias("clipped_mean"),
+            F.max("passes").alias("rounds"),
+        )
+    )

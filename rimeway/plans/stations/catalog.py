@@ -4,8 +4,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import is_site
 from rimeway.operators.sequences import find_runs
+from rimeway.operators.sites import keep_sited
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
 
@@ -60,8 +60,8 @@ def trace_locations(conditions: DataFrame) -> DataFrame:
     If a station names several sites at one time, the smallest text stands.
     """
     points = (
-        conditions.where(F.col("station_name").isNotNull() & F.col("date_time").isNotNull())
-        .where(is_site())
+        keep_sited(conditions)
+        .where(F.col("station_name").isNotNull() & F.col("date_time").isNotNull())
         .groupBy("station_name", "date_time")
         .agg(F.min("station_location").alias("station_location"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import HOUR, floor_time, seconds_between
 from rimeway.functions.measures import median_of_sorted
 from rimeway.operators.selection import road_points
-from rimeway.operators.sequences import find_runs, with_neighbours
+from rimeway.operators.sequences import filter_by_surroundings, find_runs
 from rimeway.sources.tables import read_table
 
 
@@ -40,15 +40,12 @@ def find_stuck_runs(conditions: DataFrame, min_points: int = 6) -> DataFrame:
 
 def find_spikes(conditions: DataFrame, tolerance: float = 10.0) -> DataFrame:
     """Road temperatures more than ``tolerance`` off the median of the five points around them."""
-    neighbours = ["previous_2", "previous_1", "next_1", "next_2"]
-    five = F.array("road_temp", *[f"{neighbour}.road_temp" for neighbour in neighbours])
-    return (
-        with_neighbours(road_points(conditions), "road_temp", before=2, after=2)
-        .dropna(subset=neighbours)
-        .withColumn("local_median", median_of_sorted(F.sort_array(five)))
-        .where(F.round(F.abs(F.col("road_temp") - F.col("local_median")), 6) > tolerance)
-        .drop(*neighbours)
-    )
+    median = median_of_sorted(F.sort_array("surroundings"))
+    is_spike = F.round(F.abs(F.col("road_temp") - median), 6) > tolerance
+    # Ruling out calm stretches first spares nearly all points the sorting and rounding.
+    is_restless = F.array_max("surroundings") - F.array_min("surroundings") >= tolerance
+    spikes = filter_by_surroundings(road_points(conditions), "road_temp", 2, is_restless & is_spike)
+    return spikes.withColumn("local_median", median).drop("surroundings")
 
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import HOUR, hour_start, seconds_between, slot, wall_clock
 from rimeway.functions.measures import weighted_mean
 from rimeway.operators.selection import filter_time_range, road_points
-from rimeway.operators.sequences import with_neighbours
+from rimeway.operators.sequences import with_next_point
 from rimeway.period import REPORT_YEAR, Period
 from rimeway.sources.tables import read_table
 
 
 def resample_hourly(conditions: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
     """Each station's road temperature on the full hour, interpolated across short gaps."""
-    time, next_time = F.col("date_time"), F.col("next_1.date_time")
-    bridged = next_time - time <= F.lit(max_gap)
-    points = with_neighbours(road_points(conditions), "road_temp", after=1)
-    stretches = points.withColumn("until", F.when(bridged, next_time).otherwise(time))
+    time, next_time = F.col("date_time"), F.col("next_time")
+    points = with_next_point(road_points(conditions), "road_temp", within=max_gap)
+    stretches = points.withColumn("until", F.coalesce(next_time, time))
 
     grid_time = F.col("hour_start")
     interpolated = grid_time > time
     progress = seconds_between(time, grid_time) / seconds_between(time, next_time)
-    on_line = F.col("road_temp") + (F.col("next_1.road_temp") - F.col("road_temp")) * progress
+    on_line = F.col("road_temp") + (F.col("next_value") - F.col("road_temp")) * progress
     return (
         _with_hours_touched(stretches)
         .where((grid_time == time) | (interpolated & (grid_time < F.col("until"))))
@@ -45,8 +44,8 @@ def weigh_profile_by_time(
     """
     start, stop = datetime(year, 1, 1), datetime(year + 1, 1, 1)
     points = road_points(filter_time_range(conditions, period=Period(start - max_hold, stop)))
-    until = F.least("next_1.date_time", F.col("date_time") + F.lit(max_hold), wall_clock(stop))
-    stretches = with_neighbours(points, "road_temp", after=1).withColumn("until", until)
+    until = F.least("next_time", F.col("date_time") + F.lit(max_hold), wall_clock(stop))
+    stretches = with_next_point(points, "road_temp", within=max_hold).withColumn("until", until)
 
     held_from = F.greatest("date_time", "hour_start", wall_clock(start))
     held_to = F.least("until", F.col("hour_start") + F.lit(HOUR))

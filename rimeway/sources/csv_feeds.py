@@ -30,7 +30,7 @@ from rimeway.sources.object_store import ObjectStore
 from rimeway.sources.paths import full_uri
 from rimeway.sources.tables import FILES_PER_BATCH, stream_options
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}

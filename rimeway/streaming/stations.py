@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimeway.functions.clock import HOUR, hour_start
+from rimeway.functions.measures import weighted_mean
 from rimeway.operators.selection import station_readings
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.paths import join_path
@@ -28,21 +29,26 @@ _STATUS_SCHEMA = (
 def start_station_hourly(
     conditions: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a summary per station and calendar hour. A late reading revises its hour."""
+    """Keep a summary per station and calendar hour. A late reading revises its hour.
+
+    No hour is ever final, so a stateful aggregation would hold a second copy of the whole table.
+    Summaries can be merged, so each micro-batch just stores its own.
+    """
     spark = conditions.sparkSession
-    hours = (
-        station_readings(conditions)
-        .select("*", hour_start("date_time"))
-        .groupBy("station_name", "hour_start")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg(ROAD).alias("avg_road_temp"),
-            F.avg(AIR).alias("avg_air_temp"),
-            F.min(ROAD).alias("min_road_temp"),
-        )
+    table = _hourly(spark, output_dir)
+    single_readings = station_readings(conditions).select(
+        "station_name",
+        hour_start("date_time"),
+        F.lit(1).alias("reading_count"),
+        F.col(ROAD).alias("avg_road_temp"),
+        F.col(AIR).alias("avg_air_temp"),
+        F.col(ROAD).alias("min_road_temp"),
     )
-    writer = hours.writeStream.outputMode("update").foreachBatch(_hourly(spark, output_dir).update)
-    return start_stream(spark, writer, output_dir, every)
+
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        table.update(_merge_summaries(batch), batch_no)
+
+    return start_stream(spark, single_readings.writeStream.foreachBatch(take_in), output_dir, every)
 
 
 def read_station_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -96,9 +102,18 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_station_status(spark, output_dir)
 
 
+def _merge_summaries(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("station_name", "hour_start").agg(
+        F.sum("reading_count").alias("reading_count"),
+        weighted_mean("avg_road_temp", "reading_count").alias("avg_road_temp"),
+        weighted_mean("avg_air_temp", "reading_count").alias("avg_air_temp"),
+        F.min("min_road_temp").alias("min_road_temp"),
+    )
+
+
 def _hourly(spark: SparkSession, output_dir: str) -> LiveTable:
-    merge = newest_per(["station_name", "hour_start"])
-    return LiveTable(spark, join_path(output_dir, "station_hourly"), _HOURLY_SCHEMA, merge)
+    folder = join_path(output_dir, "station_hourly")
+    return LiveTable(spark, folder, _HOURLY_SCHEMA, _merge_summaries)
 
 
 def _status(spark: SparkSession, output_dir: str) -> LiveTable:

@@ -49,7 +49,7 @@ def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
 
     def order(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]
-        return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]
+        return exact, [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)]
 
     return sorted(flat, key=order)
 
