@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import day_of_week
 from rimeway.functions.columns import ColumnOrName, as_column
-from rimeway.functions.measures import finite
+from rimeway.functions.measures import is_finite
 
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -31,7 +31,8 @@ def parse_integer(text: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number."""
-    return F.when(matches(text, _NUMBER), finite(as_column(text).try_cast("double")))
+    number = as_column(text).try_cast("double")
+    return F.when(is_finite(number) & matches(text, _NUMBER), number)
 
 
 def parse_reading_time(text: ColumnOrName) -> Column:

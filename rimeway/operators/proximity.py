@@ -6,21 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import minute_number
 from rimeway.functions.geo import KM_PER_DEGREE, POSITION, SITE_POSITION, distance_km
-from rimeway.operators.sites import at_sites
 from rimeway.operators.skew import salted_join
-from rimeway.sources.workspace import checkpoint
 
 # Tiles are this many search radii wide. A place's circle then touches about three of them.
 TILE_RADII = 3
 
 _ROUNDING_MARGIN = 1 + 1e-9
 
-# A day is a whole number of spans.
-_DAY_MINUTES = 24 * 60
-_SPAN_MINUTES = 4 * 60
-
 
 def join_nearby(
     rows: DataFrame,
@@ -73,47 +66,6 @@ def join_nearby(
     return measured.where(F.col("distance_km") <= radius_km).drop("_band", "_tile")
 
 
-def join_recent_readings(
-    events: DataFrame, readings: DataFrame, radius_km: float, max_age_minutes: int
-) -> DataFrame:
-    """Pair each event with the readings of nearby sites from ``max_age_minutes`` before up to it.
-
-    Events have a position and an ``event_time`` on a whole minute. Readings have a
-    ``station_location`` and their time as the minute numbers ``minute_down`` and ``minute_up``,
-    which decide the match exactly. Callers first fold the readings that agree in these, so that
-    an event has few partners per site however often the site reports.
-
-    Events first find the sites that were active that day, and then ask each for a span of time.
-    The readings, which are far more, are thus never copied and never measured for distance.
-    """
-    minute = F.col("_minute")
-    oldest = minute - max_age_minutes
-
-    def day(minutes: Column) -> Column:
-        return F.floor(minutes / _DAY_MINUTES)
-
-    def span(minutes: Column) -> Column:
-        return F.floor(minutes / _SPAN_MINUTES)
-
-    active = readings.select("station_location", day(F.col("minute_up")).alias("_day")).distinct()
-    timed = events.withColumn("_minute", minute_number("event_time"))
-    dated = timed.withColumn("_day", F.explode(F.sequence(day(oldest), day(minute))))
-    sites = join_nearby(dated, at_sites(active), radius_km, on=["_day"])
-
-    requests = (
-        checkpoint(sites.select(*dated.columns, "station_location", "distance_km"))
-        .withColumn("_span", F.explode(F.sequence(span(oldest), span(minute))))
-        .where(day(F.col("_span") * _SPAN_MINUTES) == F.col("_day"))
-    )
-    pairs = salted_join(
-        requests,
-        readings.withColumn("_span", span(F.col("minute_up"))),
-        ["station_location", "_span"],
-        condition=(F.col("minute_down") >= oldest) & (F.col("minute_up") <= minute),
-    )
-    return pairs.select(*events.columns, *readings.columns, "distance_km")
-
-
 def _half_width(latitude: Column, reach: float) -> Column:
     """Degrees of longitude that a circle spans to either side; all of them if it holds a pole."""
     sine = math.sin(math.radians(reach)) / F.cos(F.radians(latitude))

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import DAY, floor_time
 
+# The time comes first because Spark sorts by a fixed-width prefix much faster than by text.
+_BLOCK = ("_block", "station_name")
+
 
 def with_next_point(
     points: DataFrame, value: str, within: timedelta, block: timedelta = DAY
@@ -26,7 +29,7 @@ def with_next_point(
     overlapping = points.withColumn("_home", floor_time(time, block)).withColumn(
         "_block", F.explode(also_in_previous.otherwise(F.array(home)))
     )
-    order = Window.partitionBy("station_name", "_block").orderBy(time)
+    order = Window.partitionBy(*_BLOCK).orderBy(time)
     upcoming = {"next_time": F.lead(time).over(order), "next_value": F.lead(value).over(order)}
     in_reach = F.col("next_time") <= time + F.lit(within)
     return (
@@ -44,7 +47,7 @@ def filter_by_surroundings(
     The surroundings are an array of the non-null ``value`` from ``steps`` points before through
     ``steps`` points after, however far away in time. Points that lack any of these are left out.
     """
-    order = Window.partitionBy("station_name", "_block").orderBy("date_time")
+    order = Window.partitionBy(*_BLOCK).orderBy("date_time")
     around = F.array(*[F.lead(value, step).over(order) for step in range(-steps, steps + 1)])
     complete = F.col("surroundings")[0].isNotNull() & F.col("surroundings")[2 * steps].isNotNull()
 
@@ -104,7 +107,7 @@ def _join_runs(
     runs: DataFrame, label: str, max_gap: timedelta | None, minimum_of: Sequence[str]
 ) -> DataFrame:
     """Within each block, join runs to the one before. A run with a ``next_time`` has ended."""
-    order = Window.partitionBy("station_name", "_block").orderBy("run_start")
+    order = Window.partitionBy(*_BLOCK).orderBy("run_start")
 
     def previous(column: str) -> Column:
         return F.lag(column).over(order)

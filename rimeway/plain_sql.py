@@ -11,7 +11,20 @@ from pathlib import Path
 _DEFINITIONS = Path(__file__).with_name("definitions.sql")
 
 
+def has_plain_sql(entry_point: Callable) -> bool:
+    """Whether SQL can state this entry point's result. Models and estimates have none."""
+    return _statement_file(entry_point).exists()
+
+
 def plain_sql(entry_point: Callable) -> str:
     """The statement for an entry point, over views named after the input tables."""
-    statement = Path(inspect.getfile(entry_point)).with_name(f"{entry_point.__name__}.sql")
-    return f"{_DEFINITIONS.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_definitions(_statement_file(entry_point).read_text("utf-8"))
+
+
+def with_definitions(statement: str) -> str:
+    """Make the shared definitions, such as ``readings_2017``, known to a statement."""
+    return f"{_DEFINITIONS.read_text('utf-8')}SELECT * FROM (\n{statement})"
+
+
+def _statement_file(entry_point: Callable) -> Path:
+    return Path(inspect.getfile(entry_point)).with_name(f"{entry_point.__name__}.sql")

@@ -1,17 +1,13 @@
 """Grouping stations by how their road warms and cools against the air over the day."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import hour_of_day
+from rimeway.operators.clustering import k_means
 from rimeway.operators.selection import station_readings
 from rimeway.schemas import AIR, ROAD
-from rimeway.sources.tables import literal_table, read_table
-from rimeway.sources.workspace import checkpoint
-
-_RESULT_SCHEMA = "station_name string, group_id int, squared_distance double"
+from rimeway.sources.tables import read_table
 
 
 def daily_curves(conditions: DataFrame, min_readings: int = 5) -> DataFrame:
@@ -26,45 +22,20 @@ def daily_curves(conditions: DataFrame, min_readings: int = 5) -> DataFrame:
     return hours.groupBy("station_name").agg(curve.alias("curve")).where(F.size("curve") == 24)
 
 
-def group_curves(curves: DataFrame, groups: int = 4, restarts: int = 3) -> DataFrame:
-    """Each station's k-means group and its squared distance from the group's centre.
+def group_curves(curves: DataFrame, groups: int = 4) -> DataFrame:
+    """Each station's k-means group and its squared distance from the group's mean curve.
 
-    One start in some dozens ends in a poor grouping, so the best of several is kept. Groups are
-    numbered in the order of their first station's name.
+    Groups are numbered from 0 in the order of their first station's name.
     """
-    spark = curves.sparkSession
-    points = checkpoint(curves.withColumn("features", array_to_vector("curve")))
-    if points.isEmpty():
-        return literal_table(spark, [], _RESULT_SCHEMA)
-
-    starts = [KMeans(k=groups, maxIter=1000, tol=1e-9, seed=seed) for seed in range(restarts)]
-    model = min((start.fit(points) for start in starts), key=_badness)
-    assigned = model.transform(points)
-    centres = literal_table(
-        spark,
-        [(number, centre.tolist()) for number, centre in enumerate(model.clusterCenters())],
-        "prediction int, centre array<double>",
-    )
-    # One row per group, for the window as for the broadcast.
-    numbered = (
-        assigned.groupBy("prediction")
-        .agg(F.min("station_name").alias("first_name"))
-        .withColumn("group_id", F.row_number().over(Window.orderBy("first_name")) - 1)
-        .join(centres, "prediction")
-    )
-    squares = F.zip_with("curve", "centre", lambda own, centre: (own - centre) ** 2)
-    squared_distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(F.broadcast(numbered), "prediction").select(
-        "station_name", "group_id", squared_distance.alias("squared_distance")
+    assigned = k_means(curves, "station_name", "curve", groups)
+    first_names = assigned.groupBy("cluster").agg(F.min("station_name").alias("first_name"))
+    in_order = F.sort_array(F.collect_list(F.struct("first_name", "cluster")))["cluster"]
+    position = F.array_position(first_names.agg(in_order).scalar(), F.col("cluster"))
+    return assigned.select(
+        "station_name", (position - 1).cast("int").alias("group_id"), "squared_distance"
     )
 
 
 def station_climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in four groups, such as bridges, underpasses, cuttings and open road."""
     return group_curves(daily_curves(read_table(spark, data_dir, "conditions")))
-
-
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    """More groups in use come first, then the lower sum of squared distances."""
-    summary = model.summary
-    return -sum(size > 0 for size in summary.clusterSizes), summary.trainingCost

@@ -16,8 +16,6 @@ from rimeway.schemas import AIR
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
 
-_HOURS = [f"hour_{hour}" for hour in range(24)]
-
 
 def compare_with_neighbours(
     conditions: DataFrame, radius_km: float = 10.0, min_neighbours: int = 3
@@ -44,18 +42,16 @@ def compare_with_neighbours(
             F.collect_list(F.when(~is_own, F.col("hours"))).alias("around"),
         )
     )
-    by_hour = [
-        F.struct(F.col("own")[hour].alias("own"), F.col("around")[hour].alias("around"))
-        for hour in _HOURS
-    ]
-    hours = days.select("station_location", "calendar_date", F.inline(F.array(*by_hour)))
+    at_hour = F.transform("around", lambda hours: F.coalesce(hours[F.col("hour")], F.lit(math.nan)))
+    hours = days.select("*", F.posexplode("own").alias("hour", "own_temp"))
     return (
-        with_column_once(hours, "around", F.sort_array(F.array_remove("around", math.nan)))
-        .where(~F.isnan("own") & (F.size("around") >= min_neighbours))
+        # Silent neighbours pass as NaN, because Spark sorts arrays without nulls much faster.
+        with_column_once(hours, "around", F.sort_array(F.array_remove(at_hour, math.nan)))
+        .where(F.col("own_temp").isNotNull() & (F.size("around") >= min_neighbours))
         .groupBy("station_location", month_start("calendar_date"))
         .agg(
             F.count("*").alias("compared_hours"),
-            F.avg("own").alias("site_air_temp"),
+            F.avg("own_temp").alias("site_air_temp"),
             F.avg(median_of_sorted("around")).alias("neighbour_air_temp"),
         )
     )
@@ -67,18 +63,12 @@ def site_versus_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _site_days(conditions: DataFrame) -> DataFrame:
-    """One row per site and date with its position and the mean air temperature of all ``hours``.
-
-    A silent hour is NaN and not null, because Spark sorts arrays without nulls much faster.
-    """
-    means = [
-        F.coalesce(F.avg(F.when(F.col("hour") == hour, F.col(AIR))), F.lit(math.nan)).alias(name)
-        for hour, name in enumerate(_HOURS)
-    ]
+    """One row per site and date with its position and the mean air temperature of all ``hours``."""
+    means = [F.avg(F.when(F.col("hour") == hour, F.col(AIR))) for hour in range(24)]
     days = (
         complete_readings(conditions)
         .withColumn("hour", hour_of_day("date_time"))
         .groupBy("station_location", calendar_date("date_time"))
-        .agg(F.struct(*means).alias("hours"))
+        .agg(F.array(*means).alias("hours"))
     )
     return at_sites(days)

@@ -1,18 +1,19 @@
 """The temperatures last measured near each accident."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import minute_number, minute_number_up
 from rimeway.functions.geo import POSITION
-from rimeway.operators.aggregates import mean_temperatures
-from rimeway.operators.proximity import join_recent_readings
+from rimeway.operators.recent_readings import join_recent_readings
 from rimeway.operators.selection import complete_readings, located_accidents, timed_accidents
 from rimeway.operators.skew import salted_join
+from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
-_MEASURED = ("station_location", "reading_time", "road_temp", "air_temp")
+_READING = ("reading_time", "road_temp", "air_temp")
+_MEASURED = ("station_location", *_READING)
 
 
 def attach_road_conditions(
@@ -27,12 +28,17 @@ def attach_road_conditions(
     scene = ["event_time", *POSITION]
     scenes = located_accidents(timed).select(*scene).distinct()
 
-    nearest_then_latest = F.struct("distance_km", "station_location", -F.col("minute_up"))
+    readings = complete_readings(conditions)
+    activity = readings.withColumn("minute_up", minute_number_up("date_time"))
+    minutes = _last_of_each_minute(readings)
+    nearest = F.min(F.struct("distance_km", *_MEASURED))
     found = (
-        join_recent_readings(scenes, _last_of_each_minute(conditions), radius_km, max_age_minutes)
+        join_recent_readings(scenes, minutes, radius_km, max_age_minutes, activity)
+        .groupBy(*scene, "station_location", "distance_km")
+        .agg(*_latest_reading())
         .groupBy(*scene)
-        .agg(F.min_by(F.struct(*_MEASURED), nearest_then_latest).alias("best"))
-        .select(*scene, "best.*")
+        .agg(nearest.alias("nearest"))
+        .select(*scene, "nearest.*")
     )
     return salted_join(timed, found, scene, "left").select(*accidents.columns, *_MEASURED)
 
@@ -42,16 +48,19 @@ def accident_road_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_road_conditions(*read_inputs(spark, data_dir))
 
 
-def _last_of_each_minute(conditions: DataFrame) -> DataFrame:
+def _last_of_each_minute(readings: DataFrame) -> DataFrame:
     """Accidents fall on whole minutes, so only a site's last reading up to each can be chosen."""
-    moments = mean_temperatures(complete_readings(conditions), ["station_location", "date_time"])
+    moments = readings.groupBy("station_location", F.col("date_time").alias("reading_time")).agg(
+        F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp")
+    )
     return (
-        moments.withColumn("minute_up", minute_number_up("date_time"))
+        moments.withColumn("minute_up", minute_number_up("reading_time"))
         .groupBy("station_location", "minute_up")
-        .agg(
-            F.max("date_time").alias("reading_time"),
-            F.max_by("avg_road_temp", "date_time").alias("road_temp"),
-            F.max_by("avg_air_temp", "date_time").alias("air_temp"),
-        )
+        .agg(*_latest_reading())
         .withColumn("minute_down", minute_number("reading_time"))
     )
+
+
+def _latest_reading() -> list[Column]:
+    """Aggregates over one site's readings, whose times all differ."""
+    return [F.max_by(name, "reading_time").alias(name) for name in _READING]

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rimeway.functions.clock import minute_number, minute_number_up
 from rimeway.functions.geo import POSITION
 from rimeway.functions.measures import is_finite, is_freezing
-from rimeway.operators.proximity import join_recent_readings
+from rimeway.operators.recent_readings import join_recent_readings
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.schemas import ROAD
 from rimeway.sources.paths import join_path

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from rimeway.plain_sql import with_definitions
 from rimeway.sources.tables import INPUT_SCHEMAS
 
 _SPARK_TYPES = {
@@ -27,6 +28,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement over a data folder and the shared definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     with connect(data_dir) as connection:
