@@ -19,7 +19,7 @@ def deduplicate_readings(conditions: DataFrame) -> DataFrame:
     best = F.max(F.struct("record_id", ROAD, AIR, "station_location"))
     return (
         station_readings(conditions)
-        .groupBy("station_name", "date_time")
+        .groupBy("date_time", "station_name")
         .agg(best.alias("best"), F.count("*").alias("copies"))
         .select("*", "best.*")
         .select(*CONDITIONS.names, "copies")

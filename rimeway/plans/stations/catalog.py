@@ -62,7 +62,7 @@ def trace_locations(conditions: DataFrame) -> DataFrame:
     points = (
         keep_sited(conditions)
         .where(F.col("station_name").isNotNull() & F.col("date_time").isNotNull())
-        .groupBy("station_name", "date_time")
+        .groupBy("date_time", "station_name")
         .agg(F.min("station_location").alias("station_location"))
     )
     return find_runs(points, "station_location").select(

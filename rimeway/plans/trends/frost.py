@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import SLOT, hour_start, slot
+from rimeway.functions.clock import HOUR, SLOT, hour_start, slot
 from rimeway.functions.measures import is_freezing
 from rimeway.operators.aggregates import accident_counts
 from rimeway.operators.selection import complete_readings
@@ -70,6 +70,36 @@ def split_profile_by_frost(hours: DataFrame, freezing_share: float = 0.5) -> Dat
     return totals.withColumn("rate_ratio", F.try_divide(freezing_rate, other_rate))
 
 
+def trace_frost_onsets(
+    hours: DataFrame, mild_hours: int = 6, hours_after: int = 12, freezing_share: float = 0.5
+) -> DataFrame:
+    """Accidents in the hours around the start of a frost, against the weekly rhythm.
+
+    A frost starts with a freezing hour that follows ``mild_hours`` observed hours without frost.
+    There is one row per hour before and after, summed over all such starts.
+    """
+    usual = F.avg("accident_count").over(Window.partitionBy(*SLOT))
+    offsets = F.explode(F.sequence(F.lit(-mild_hours), F.lit(hours_after)))
+    offset, freezing = F.col("hours_since_onset"), F.col("freezing_share") >= freezing_share
+
+    # Every hour is tried as a start, and gathers the few hours around it.
+    around_start = Window.partitionBy(F.col("hour_start") - offset * F.lit(HOUR))
+    fits_pattern = ((offset < 0) & ~freezing) | ((offset == 0) & freezing)
+    return (
+        hours.withColumn("usual_count", usual)
+        .withColumn("hours_since_onset", offsets)
+        .withColumn("at_onset", F.count_if(fits_pattern).over(around_start) == mild_hours + 1)
+        .where("at_onset")
+        .groupBy("hours_since_onset")
+        .agg(
+            F.count("*").alias("observed_hours"),
+            F.sum("accident_count").alias("accident_count"),
+            F.sum("usual_count").alias("expected_accidents"),
+        )
+        .withColumn("rate_ratio", F.try_divide("accident_count", "expected_accidents"))
+    )
+
+
 def accident_rate_by_road_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and expected accidents in 2017 for each 5-degree band of road temperature."""
     return rate_by_temperature_band(observed_hours(*read_inputs(spark, data_dir)))
@@ -78,3 +108,8 @@ def accident_rate_by_road_temp(spark: SparkSession, data_dir: str) -> DataFrame:
 def freezing_accident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2017 accident profile split into freezing and other hours."""
     return split_profile_by_frost(observed_hours(*read_inputs(spark, data_dir)))
+
+
+def frost_onset_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accidents rise hour by hour as a frost sets in, for timing the gritting."""
+    return trace_frost_onsets(observed_hours(*read_inputs(spark, data_dir)))

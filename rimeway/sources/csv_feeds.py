@@ -76,11 +76,16 @@ def stream_object_store(
     return _scan(reader, store.uri(prefix), schema, _bucket_uri(spark, store))
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """A table of CSV lines without its headers and blank lines."""
+    return lines.where((F.col("line_no") != 1) & ~_is_blank("line_text"))
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read a table of CSV lines as its files would be read, keeping the table's own columns."""
-    records = lines.where((F.col("line_no") != 1) & ~_is_blank("line_text"))
     fields = F.from_csv("line_text", _as_text(schema).toDDL(), _DIALECT)
-    return _convert(records.withColumn("fields", fields).select(*lines.columns, "fields.*"), schema)
+    split = record_lines(lines).withColumn("fields", fields)
+    return _convert(split.select(*lines.columns, "fields.*"), schema)
 
 
 def raw_line() -> Column:

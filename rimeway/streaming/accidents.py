@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimeway.functions.geo import CELL, POSITION, map_cell
-from rimeway.functions.measures import canonical_double
+from rimeway.functions.geo import CELL, map_cell
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.schemas import ACCIDENTS
 from rimeway.sources.paths import join_path
@@ -20,18 +19,27 @@ _SURGE_SCHEMA = "cell_y int, cell_x int, window_start timestamp_ntz, accident_co
 def start_distinct_accidents(
     accidents: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each report to a table the first time it is seen, and never again."""
-    # The state store compares keys as bytes, which would tell 0.0 from -0.0 and NaN from NaN.
-    position = F.struct(*[canonical_double(axis).alias(axis) for axis in POSITION])
-    keyed = accidents.withColumn("position", position)
-    first_seen = keyed.dropDuplicates(["event_id", "date_text", "position"]).drop("position")
-    writer = first_seen.writeStream.format("parquet").option("path", _distinct_folder(output_dir))
-    return start_stream(accidents.sparkSession, writer, output_dir, every)
+    """Append each report to a table the first time it is seen, and never again.
+
+    ``dropDuplicates`` on a stream sends every copy of a report to one task. An aggregation folds
+    the copies before the shuffle, and a report is new if one micro-batch has all its sightings.
+    """
+    spark = accidents.sparkSession
+    # In a stream this is the start of the micro-batch, and a replay gets the same value.
+    stamped = accidents.withColumn("seen_at", F.current_timestamp())
+    new = (
+        stamped.groupBy(*ACCIDENTS.names)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    writer = new.writeStream.outputMode("update").foreachBatch(_distinct(spark, output_dir).update)
+    return start_stream(spark, writer, output_dir, every)
 
 
 def read_distinct_accidents(spark: SparkSession, output_dir: str) -> DataFrame:
     """The reports passed on so far."""
-    return spark.read.schema(ACCIDENTS).parquet(_distinct_folder(output_dir))
+    return _distinct(spark, output_dir).read()
 
 
 def start_accident_surges(
@@ -78,8 +86,9 @@ def stream_accident_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_accident_surges(spark, output_dir)
 
 
-def _distinct_folder(output_dir: str) -> str:
-    return join_path(output_dir, "distinct_accidents")
+def _distinct(spark: SparkSession, output_dir: str) -> LiveTable:
+    folder = join_path(output_dir, "distinct_accidents")
+    return LiveTable(spark, folder, ACCIDENTS.toDDL(), merge=lambda reports: reports)
 
 
 def _surges(spark: SparkSession, output_dir: str) -> LiveTable:

@@ -43,7 +43,7 @@ def start_profile(
         )
     )
     writer = slots.writeStream.outputMode("update").foreachBatch(_table(spark, output_dir).update)
-    return start_stream(spark, writer, output_dir, every)
+    return start_stream(spark, writer, output_dir, every, state_partitions=2)
 
 
 def read_profile(spark: SparkSession, output_dir: str) -> DataFrame:

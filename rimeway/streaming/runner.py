@@ -1,12 +1,15 @@
 """Starting streams with the settings that all of them share."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rimeway.sources.paths import join_path
 
 # State that never expires has to live off the heap. A session's own choices take precedence.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -16,22 +19,38 @@ _STATE_SETTINGS = {
 
 
 def start_stream(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output_dir: str,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream whose progress is kept in ``output_dir/progress``.
 
     It looks for new data at the interval ``every``, such as "1 minute". With ``None`` it works off
-    what has arrived and stops.
+    what has arrived and stops. A stream with few keys names its ``state_partitions``, so as not to
+    commit one store per shuffle partition of a large cluster.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = join_path(output_dir, "progress")
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _temporarily(spark, settings):
+        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
-    # A query copies the session's settings when it starts, so the session can have its own back.
-    added = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session can have its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in added:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
