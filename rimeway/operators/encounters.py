@@ -19,6 +19,10 @@ from rimeway.sources.workspace import checkpoint
 # Cells are this fraction of the radius wide, so any two events of a cell are within the radius.
 _CELL_SHARE = 0.25
 
+# Outlines are drawn a little wide, so that rounding can't leave an event outside.
+_OUTLINE_MARGIN = 1.001
+
+_EVENT = ("minute", "event_id", "event_time", *POSITION)
 _OTHER_POSITION = ("other_latitude", "other_longitude")
 _CLUMP = (*CELL, "other_minute")
 
@@ -41,60 +45,69 @@ def earlier_neighbours(
     decided by its outline; only one that the circle cuts is opened. With ``min_minutes`` 0, an
     event's own clump is listed for all its members but the one that it is named after.
     """
-    cells_per_degree = KM_PER_DEGREE / (radius_km * _CELL_SHARE)
-    timed = events.select(
-        "event_id", "event_time", *POSITION, minute_number("event_time").alias("minute")
-    )
+    timed = events.withColumn("minute", minute_number("event_time")).select(*_EVENT)
     others = timed.select(
-        *map_cell(cells_per_degree),
+        *map_cell(_cells_per_degree(radius_km)),
         F.col("minute").alias("other_minute"),
         F.col("event_id").alias("other_id"),
+        F.lit(1).alias("other_count"),
         *[F.col(own).alias(other) for own, other in zip(POSITION, _OTHER_POSITION)],
     )
-    clumps = others.groupBy(*_CLUMP).agg(*_head_count(), *_outline())
-
-    def span(minute: Column) -> Column:
-        return F.floor(minute / (2 * max(max_minutes, 1)))
-
-    reached = [span(F.col("other_minute") + lag) for lag in (min_minutes, max_minutes)]
-    minutes_after = (F.col("minute") - F.col("other_minute")).alias("minutes_after")
-    in_time = minutes_after.between(min_minutes, max_minutes)
-    touching = join_nearby(
-        timed.withColumn("span", span(F.col("minute"))),
-        clumps.withColumn("span", F.explode(F.sequence(*reached))),
-        radius_km + cell_reach_km(cells_per_degree),
-        on=["span"],
-        condition=in_time & (F.col("other_id") != F.col("event_id")),
-        place_position=_OTHER_POSITION,
-    ).where(F.col("distance_km") - F.col("spread_km") <= radius_km)
+    clumps = others.groupBy(*_CLUMP).agg(
+        F.count("*").alias("other_count"), F.min("other_id").alias("other_id"), *_outline()
+    )
 
+    # The whole clumps of a cell merge into one group; a cut one stays apart under its minute.
     is_cut = F.col("distance_km") + F.col("spread_km") > radius_km
-    cut_minute = F.when(is_cut, F.col("other_minute")).alias("cut_minute")
     groups = checkpoint(
-        touching.groupBy(*timed.columns, *CELL, cut_minute).agg(
+        _touched_clumps(timed, clumps, radius_km, min_minutes, max_minutes)
+        .groupBy(*_EVENT, *CELL, F.when(is_cut, F.col("other_minute")).alias("cut_minute"))
+        .agg(
             F.sum("other_count").alias("other_count"),
             F.max_by("other_id", "other_minute").alias("other_id"),
             F.max("other_minute").alias("other_minute"),
         )
     )
     whole = groups.where(F.col("cut_minute").isNull())
-    opened = salted_join(
-        groups.where(F.col("cut_minute").isNotNull()).select(*timed.columns, *_CLUMP),
-        others.groupBy(*_CLUMP, *_OTHER_POSITION).agg(*_head_count()),
-        _CLUMP,
-        condition=distance_km(POSITION, _OTHER_POSITION) <= radius_km,
-    )
-    result = ["event_id", "event_time", "other_count", "other_id", minutes_after]
+    cut = groups.where(F.col("cut_minute").isNotNull()).select(*_EVENT, *_CLUMP)
+    in_reach = distance_km(POSITION, _OTHER_POSITION) <= radius_km
+    opened = salted_join(cut, others, _CLUMP, condition=in_reach, split_partners=True)
+
+    result = ["event_id", "event_time", "other_count", "other_id", _minutes_after()]
     return whole.select(*result).unionByName(opened.select(*result))
 
 
-def _head_count() -> list[Column]:
-    return [F.count("*").alias("other_count"), F.min("other_id").alias("other_id")]
+def _touched_clumps(
+    events: DataFrame, clumps: DataFrame, radius_km: float, min_minutes: int, max_minutes: int
+) -> DataFrame:
+    """Each event with the clumps of the right minutes whose outline reaches into its circle."""
+
+    def span(minute: Column) -> Column:
+        return F.floor(minute / (2 * max(max_minutes, 1)))
+
+    reached = [span(F.col("other_minute") + lag) for lag in (min_minutes, max_minutes)]
+    in_time = _minutes_after().between(min_minutes, max_minutes)
+    pairs = join_nearby(
+        events.withColumn("span", span(F.col("minute"))),
+        clumps.withColumn("span", F.explode(F.sequence(*reached))),
+        radius_km + cell_reach_km(_cells_per_degree(radius_km)) * _OUTLINE_MARGIN,
+        on=["span"],
+        condition=in_time & (F.col("other_id") != F.col("event_id")),
+        place_position=_OTHER_POSITION,
+    )
+    return pairs.where(F.col("distance_km") - F.col("spread_km") <= radius_km)
+
+
+def _cells_per_degree(radius_km: float) -> float:
+    return KM_PER_DEGREE / (radius_km * _CELL_SHARE)
+
+
+def _minutes_after() -> Column:
+    return (F.col("minute") - F.col("other_minute")).alias("minutes_after")
 
 
 def _outline() -> list[Column]:
     """Aggregates: the centre of a circle around a clump, and its radius ``spread_km``."""
     centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _OTHER_POSITION]
     diagonal = F.hypot(*[F.max(axis) - F.min(axis) for axis in _OTHER_POSITION])
-    # A little over half the diagonal, so that rounding can't leave an event outside.
-    return [*centre, (0.501 * KM_PER_DEGREE * diagonal).alias("spread_km")]
+    return [*centre, (diagonal / 2 * KM_PER_DEGREE * _OUTLINE_MARGIN).alias("spread_km")]

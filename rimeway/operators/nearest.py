@@ -56,7 +56,7 @@ def with_nearest_site(
 
 
 def _by_shortlist(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """Each map cell lists the few sites that can be nearest somewhere in it, and a row picks one."""
+    """Each map cell lists the few sites that can be nearest somewhere in it; a row picks one."""
     cells_per_degree = KM_PER_DEGREE / (radius_km * _CELL_SHARE)
     slack_km = cell_reach_km(cells_per_degree)
     valid = [F.when(is_valid_position(), F.col(axis)) for axis in POSITION]

@@ -27,35 +27,29 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    split_partners: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional ``condition``, spreading the hot keys of ``rows``.
 
     The rows of a hot key are dealt over several tasks and its partners are copied to each, so
     the result is that of the plain join. ``rows`` is read once beforehand to find those keys and
-    should be cheap to recompute. The keys must have the same types on both sides.
+    should be cheap to recompute. An inner join can also ``split_partners`` in the same way.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied partners")
-
-    splits = _hot_key_splits(rows, keys)
-    if splits is not None:
-        # The partition number tells copies of one row apart, and is the same when a task reruns.
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        rows = _with_salt(rows, keys, splits, F.pmod(spread, F.col("_ways")))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-        partners = _with_salt(partners, keys, splits, every_salt)
-        keys = [*keys, "_salt"]
-
-    if how == "inner":
-        # Going by estimates, Spark might broadcast the rows and pair them all in a few tasks.
-        partners = partners.hint("merge")
-
-    renamed = {key: f"_partner_{key}" for key in keys}
-    tests = [F.col(key) == F.col(partner_key) for key, partner_key in renamed.items()]
-    if condition is not None:
-        tests.append(condition)
-    joined = rows.join(partners.withColumnsRenamed(renamed), tests, how)
-    return joined.drop("_salt", *renamed.values())
+    if how != "inner" and (split_partners or how not in ("left", "left_semi", "left_anti")):
+        raise ValueError(f"a {how} join would count the copies")
+    if rows.select(*keys).dtypes != partners.select(*keys).dtypes:
+        raise TypeError("keys of different types hash differently; cast them to one type first")
+
+    salted_rows, salted_partners, salts = rows, partners, []
+    if (splits := _hot_key_splits(rows, keys)) is not None:
+        salts.append("_row_salt")
+        salted_rows = _deal(salted_rows, keys, splits, salts[-1])
+        salted_partners = _copy(salted_partners, keys, splits, salts[-1])
+    if split_partners and (splits := _hot_key_splits(partners, keys)) is not None:
+        salts.append("_partner_salt")
+        salted_rows = _copy(salted_rows, keys, splits, salts[-1])
+        salted_partners = _deal(salted_partners, keys, splits, salts[-1])
+    return _join(salted_rows, salted_partners, [*keys, *salts], how, condition).drop(*salts)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -88,6 +82,30 @@ def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return literal_table(rows.sparkSession, hot, "_key_hash long, _ways long") if hot else None
 
 
+def _deal(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: str) -> DataFrame:
+    # The partition number tells copies of one row apart, and is the same when a task reruns.
+    spread = F.xxhash64(*side.columns, F.spark_partition_id())
+    return _with_salt(side, keys, splits, F.pmod(spread, F.col("_ways")).alias(salt))
+
+
+def _copy(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: str) -> DataFrame:
+    every_way = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return _with_salt(side, keys, splits, every_way.alias(salt))
+
+
 def _with_salt(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: Column) -> DataFrame:
     sized = side.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-    return sized.fillna({"_ways": 1}).select(*side.columns, salt.alias("_salt"))
+    return sized.fillna({"_ways": 1}).select(*side.columns, salt)
+
+
+def _join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if how == "inner":
+        # Going by estimates, Spark might broadcast the rows and pair them all in a few tasks.
+        partners = partners.hint("merge")
+    renamed = {key: f"_other_{key}" for key in keys}
+    tests = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        tests.append(condition)
+    return rows.join(partners.withColumnsRenamed(renamed), tests, how).drop(*renamed.values())

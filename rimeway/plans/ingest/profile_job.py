@@ -21,7 +21,7 @@ from rimeway.period import YEAR_2017, Period
 from rimeway.plans.ingest.store import restore_feeds
 from rimeway.plans.profile.charts import write_chart_series
 from rimeway.plans.profile.strict import BrokenRulesError
-from rimeway.plans.profile.weekly import write_profile
+from rimeway.plans.profile.weekly import check_output_format, write_profile
 from rimeway.sources.csv_feeds import raw_line, scan_object_store
 from rimeway.sources.object_store import ObjectStore
 from rimeway.sources.tables import publish
@@ -42,6 +42,9 @@ class ProfileJob:
     output_format: str = "parquet"
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        check_output_format(self.output_format)
+
 
 def run_profile_job(spark: SparkSession, job: ProfileJob) -> DataFrame:
     """Read and validate both feeds, publish the profile, and return it as read back.

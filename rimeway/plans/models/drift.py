@@ -36,7 +36,7 @@ def detect_drift(
     min_degrees: float = 2.5,
     min_t_statistic: float = 6.0,
 ) -> DataFrame:
-    """One row per station, site and ``measure`` that has neighbours and weeks enough to judge.
+    """One row per station, site and ``measure`` that has enough neighbours and weeks for a fit.
 
     A sensor is ``drifting`` if a line that is level and then climbs or falls fits its weekly
     deviations with a slope of at least ``min_t_statistic`` standard errors, and has reached

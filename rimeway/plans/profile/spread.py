@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import SLOT, calendar_date, slot
 from rimeway.functions.measures import weighted_stddev
 from rimeway.operators.aggregates import stack_measures, temperature_partials
+from rimeway.operators.bootstrap import bootstrap_means
 from rimeway.operators.quantiles import exact_quantiles, ranked_values
 from rimeway.operators.selection import complete_readings
 from rimeway.period import YEAR_2017, Period
@@ -29,43 +30,16 @@ def describe_spread(conditions: DataFrame, period: Period = YEAR_2017) -> DataFr
     )
 
 
-def bootstrap_road_means(
-    conditions: DataFrame, period: Period = YEAR_2017, resamples: int = 1000, seed: int = 0
-) -> DataFrame:
+def bootstrap_road_means(conditions: DataFrame, period: Period = YEAR_2017) -> DataFrame:
     """The standard error of each weekday hour's mean road temperature.
 
-    Readings of one day are not independent, so whole days are drawn with replacement. A day is
-    just its sum and count, and a weekday hour has one per week of the period, so the resampling
-    doesn't grow with the number of readings. Draws are hashes, and so the same in every run.
+    Readings of one day are not independent, so whole days are resampled. A day is just its sum and
+    count, so only the first aggregation grows with the number of readings.
     """
     readings = complete_readings(conditions, period)
     days = temperature_partials(readings, [*slot("date_time"), calendar_date("date_time")])
-    day = F.struct("calendar_date", "road_sum", "road_n")
-    # Few bytes but much work per row: a fixed number of tasks keeps Spark from merging them.
-    tasks = int(conditions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = (
-        days.repartition(tasks, *SLOT)
-        .groupBy(*SLOT)
-        .agg(
-            F.count("*").alias("day_count"),
-            (F.sum("road_sum") / F.sum("road_n")).alias("avg_road_temp"),
-            F.sort_array(F.collect_list(day)).alias("days"),
-        )
-    )
-
-    pick = F.pmod(F.xxhash64(F.lit(seed), *SLOT, "resample", "draw"), "day_count").cast("int")
-    draws = (
-        slots.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "day_count")))
-        .withColumn("drawn", F.get("days", pick))
-    )
-    kept = [*SLOT, "day_count", "avg_road_temp"]
-    return (
-        draws.groupBy(*kept, "resample")
-        .agg((F.sum("drawn.road_sum") / F.sum("drawn.road_n")).alias("resampled_mean"))
-        .groupBy(*kept)
-        .agg(F.round(F.stddev_samp("resampled_mean"), 6).alias("standard_error"))
-    )
+    bands = bootstrap_means(days, SLOT, total="road_sum", size="road_n")
+    return bands.withColumnsRenamed({"block_count": "day_count", "mean": "avg_road_temp"})
 
 
 def profile_spread(spark: SparkSession, data_dir: str) -> DataFrame:

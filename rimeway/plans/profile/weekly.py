@@ -50,10 +50,15 @@ def build_weekly_profile(
     return finish_profile(align_profiles(means, counts))
 
 
-def write_profile(profile: DataFrame, output_dir: str, output_format: str = "parquet") -> DataFrame:
-    """Write a profile to ``output_dir/profile`` as one ordered file, and return it as read back."""
+def check_output_format(output_format: str) -> None:
+    """Raise unless ``write_profile`` knows the format."""
     if output_format not in OUTPUT_FORMATS:
         raise ValueError(f"output format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
+
+
+def write_profile(profile: DataFrame, output_dir: str, output_format: str = "parquet") -> DataFrame:
+    """Write a profile to ``output_dir/profile`` as one ordered file, and return it as read back."""
+    check_output_format(output_format)
     ordered = profile.repartition(1).sortWithinPartitions(*SLOT)
     if output_format == "parquet":
         return publish(ordered, output_dir, "profile")

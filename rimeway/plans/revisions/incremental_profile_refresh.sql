@@ -6,7 +6,8 @@ winners AS (
                                ORDER BY batch_no DESC, update_id DESC) = 1
 ),
 states AS (
-    SELECT * FROM (SELECT *, unnest((SELECT list(version) FROM versions)) AS version FROM conditions)
+    SELECT *
+    FROM (SELECT *, unnest((SELECT list(version) FROM versions)) AS version FROM conditions)
     ANTI JOIN winners USING (version, record_id)
     UNION ALL BY NAME
     SELECT * FROM winners

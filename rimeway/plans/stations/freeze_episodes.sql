@@ -5,7 +5,8 @@ WITH marked AS (
     FROM road_points WINDOW w AS (PARTITION BY station_name ORDER BY date_time)
 ),
 numbered AS (
-    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY station_name ORDER BY date_time) AS episode
+    SELECT *,
+           sum(if(continues, 0, 1)) OVER (PARTITION BY station_name ORDER BY date_time) AS episode
     FROM marked WHERE road_temp <= 32
 )
 SELECT station_name, min(date_time) AS episode_start, max(date_time) AS episode_end,

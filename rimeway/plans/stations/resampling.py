@@ -73,10 +73,5 @@ def time_weighted_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_hours_touched(stretches: DataFrame) -> DataFrame:
     """One row for the ``hour_start`` of each clock hour from ``date_time`` through ``until``."""
-    first_hour = F.col("hour_start")
-    last_step = F.floor((F.col("until") - first_hour).cast("long") / HOUR.total_seconds())
-    return (
-        stretches.select("*", hour_start("date_time"))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-        .withColumn("hour_start", first_hour + F.col("step") * F.lit(HOUR))
-    )
+    hours = F.sequence("hour_start", F.greatest("until", "hour_start"), F.lit(HOUR))
+    return stretches.select("*", hour_start("date_time")).withColumn("hour_start", F.explode(hours))

@@ -10,8 +10,6 @@ Every reader returns the columns of its schema and
 - ``malformed``: whether a field is present but unreadable as its type. That field is null.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader

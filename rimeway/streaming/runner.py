@@ -42,7 +42,7 @@ def start_stream(
 
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can have its own back."""
+    """A query copies the session's settings as it starts, so they can be put back at once."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -133,7 +133,7 @@ def test_the_accident_forecast_beats_the_flat_rate(spark, request, folder):
 
 
 def test_the_accident_forecast_ignores_the_accidents_it_predicts(spark):
-    past = [accident("12/31/2017 23:59"), accident("soon"), accident("1/2/2017 7:05", latitude=None)]
+    past = [accident("12/31/2017 23:59"), accident(None), accident("1/2/2017 7:05", latitude=None)]
     later = [accident("1/1/2018 0:00"), accident("1/2/2018 9:00", latitude=10.0)]
     blind, informed = (
         forecast_accidents(accidents_of(spark, rows)).drop("actual_count")
@@ -158,7 +158,11 @@ def test_climate_groups_are_a_tight_fixed_point(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("levels", "groups"),
-    [([5.0] * 3, [0] * 3), ([9.0, 1.0, 9.0], [0, 1, 0]), ([0.0, 0.001, 0.002, 900.0], [0, 1, 2, 3])],
+    [
+        ([5.0, 5.0, 5.0], [0, 0, 0]),
+        ([9.0, 1.0, 9.0], [0, 1, 0]),
+        ([0.0, 0.001, 0.002, 900.0], [0, 1, 2, 3]),
+    ],
 )
 def test_there_are_as_many_climate_groups_as_the_curves_allow(spark, levels, groups):
     rows = [(f"S{number}", [level] * 24) for number, level in enumerate(levels)]

@@ -56,10 +56,26 @@ def test_a_salted_join_equals_the_plain_one(spark, configure, how):
     assert_same_rows(salted_join(rows, partners, ["key"], how), rows.join(partners, "key", how))
 
 
+def test_both_sides_of_an_inner_join_can_be_split(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 5)
+    rows = literal_table(spark, list(enumerate("a" * 20 + "b" * 20 + "c")), "own int, key string")
+    partners = literal_table(spark, list(enumerate("a" * 20 + "b" + "c" * 20)), "n int, key string")
+    joined = salted_join(rows, partners, ["key"], split_partners=True)
+    assert_same_rows(joined, rows.join(partners, "key").select(*joined.columns))
+
+
+def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
+    longs = spark.range(3)
+    with pytest.raises(ValueError):
+        salted_join(longs, longs, ["id"], "full")
+    with pytest.raises(TypeError):
+        salted_join(longs, longs.select(F.col("id").cast("int")), ["id"])
+
+
 def test_a_salted_join_spreads_even_identical_rows(spark, configure):
     configure(ROWS_PER_TASK_SETTING, 100)
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(6400, numPartitions=64).select((F.col("id") / 10_000).cast("long").alias("id"))
+    rows = spark.range(6400, numPartitions=64).withColumn("id", F.floor(F.col("id") / 10_000))
     joined = salted_join(rows, spark.range(3), ["id"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6400 and max(sizes) < 6400 / 3
@@ -111,7 +127,8 @@ def test_readings_at_sites_are_kept_whatever_the_size_of_the_list(spark, configu
 
 def test_a_busy_junction_is_summarized_and_still_exact(spark, tmp_path):
     rng = random.Random(0)
-    positions = scatter(rng, 600, 47, -122, 0.0002, 0.0002) + scatter(rng, 300, 47, -122, 0.01, 0.02)
+    positions = scatter(rng, 600, 47, -122, 0.0002, 0.0002)
+    positions += scatter(rng, 300, 47, -122, 0.01, 0.02)
     reports = [
         accident(at("2017-01-02 07:50") + timedelta(minutes=8 * rng.randrange(4)), f"E{n}", *place)
         for n, place in enumerate(positions)
@@ -189,7 +206,8 @@ def test_sequences_are_mended_across_full_sparse_and_empty_days(spark, tmp_path,
 def test_clipping_drops_outliers_until_none_is_left(spark, crowded_readings):
     rng = random.Random(0)
     noise = [round(rng.gauss(40, 2), 1) for _ in range(200)]
-    hours = [[7.0], [0.1] * 40, [33.3] * 40 + [90.0], noise[:20] + [-99.99], noise + [60.0, 1e3, 1e12]]
+    hours = [[7.0], [0.1] * 40, [33.3] * 40 + [90.0], noise[:20] + [-99.99]]
+    hours.append(noise + [60.0, 1e3, 1e12])
     rows = [
         reading(at("2017-03-12") + timedelta(hours=hour), value, -value, station=None)
         for hour, values in enumerate(hours)

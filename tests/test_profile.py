@@ -1,7 +1,7 @@
 """The weekly profile on stored tables, and the jobs that store parts of it."""
 
+import itertools
 import math
-import random
 import statistics
 from datetime import date, timedelta
 
@@ -17,7 +17,7 @@ from rimeway.plans.profile.distinct_cases import estimate_distinct_cases, store_
 from rimeway.plans.profile.orphans import split_orphans
 from rimeway.plans.profile.partials import means_for_months, store_monthly_partials
 from rimeway.plans.profile.spread import bootstrap_road_means
-from rimeway.plans.profile.steps import weekly_means
+from rimeway.plans.profile.steps import readings_in_year, weekly_means
 from rimeway.plans.profile.strict import BrokenRulesError, publish_strictly
 from rimeway.plans.profile.weekdays import (
     partition_accidents_by_weekday,
@@ -25,7 +25,7 @@ from rimeway.plans.profile.weekdays import (
 )
 from rimeway.plans.profile.weekly import InputColumns, build_weekly_profile, weekly_profile
 from rimeway.schemas import REPORT_RANGES
-from rimeway.sources.tables import literal_table, read_inputs, read_table
+from rimeway.sources.tables import literal_table, read_inputs
 from tests.builders import accident, accidents_of, at, conditions_of, reading
 from tests.comparison import assert_same_rows
 
@@ -123,7 +123,7 @@ def test_every_timed_accident_is_matched_or_an_orphan_exactly_once(spark, tmp_pa
 
 
 def test_stored_partials_give_the_means_of_a_new_scan(spark, tiny_dir, tmp_path):
-    in_year = read_table(spark, tiny_dir, "conditions").where(Period.year(2017).contains("date_time"))
+    in_year = readings_in_year(spark, tiny_dir)
     partials = store_monthly_partials(in_year, str(tmp_path))
     merged = means_for_months(partials, [date(2017, month, 1) for month in range(1, 13)])
     assert_same_rows(merged, weekly_means(spark, tiny_dir))
@@ -149,24 +149,30 @@ def test_backfill_finishes_missing_periods_and_replaces_one_alone(spark, tmp_pat
     assert len(finished) == 2 and finished < files_below(tmp_path)
 
 
-def test_standard_errors_match_a_plain_bootstrap_of_whole_days(spark):
-    rng = random.Random(1)
-    days = [[rng.gauss(5 * week, 1) for _ in range(1 + week % 5)] for week in range(12)]
+@pytest.mark.parametrize(
+    "days",
+    [
+        [[40.0, 41.0]],
+        [[30.0], [50.0, 52.0, 47.0]],
+        [[30.0], [31.5, 33.0], [20.0] * 3, [45.0, 44.0], [-99.99]],
+        [[40.0] * 900, [40.0] * 800, [40.0] * 700, [10.0]],
+    ],
+    ids=["one day", "two days", "five days", "one rare resample decides"],
+)
+def test_the_standard_error_is_that_of_all_possible_resamples(spark, days):
     rows = [
         reading(at("2017-01-02 07:00") + timedelta(weeks=week), value)
         for week, values in enumerate(days)
         for value in values
     ]
-    conditions = conditions_of(spark, [*rows, TUESDAY, TUESDAY, reading(None), MONDAY[:4] + (None,) * 2])
-    monday, tuesday = sorted(bootstrap_road_means(conditions).collect())
-
-    resampled = [statistics.fmean(sum(rng.choices(days, k=12), [])) for _ in range(20_000)]
-    assert monday.day_count == 12
-    assert monday.avg_road_temp == pytest.approx(statistics.fmean(sum(days, [])))
-    assert monday.standard_error == pytest.approx(statistics.stdev(resampled), rel=0.08)
-    assert (tuesday.day_count, tuesday.standard_error) == (1, 0.0)
-    rerun = min(bootstrap_road_means(conditions.repartition(7)).collect())
-    assert rerun.standard_error == monday.standard_error
+    unusable = [reading(None), reading("2017-06-05 07:00", air=None)]
+    (band,) = bootstrap_road_means(conditions_of(spark, rows + unusable)).collect()
+
+    resamples = itertools.product(days, repeat=len(days))
+    spread = statistics.pstdev(statistics.fmean(sum(drawn, [])) for drawn in resamples)
+    assert band.day_count == len(days)
+    assert band.avg_road_temp == pytest.approx(statistics.fmean(sum(days, [])))
+    assert band.standard_error == pytest.approx(spread, abs=2e-6)
 
 
 def test_sketches_of_two_loads_merge_and_count_each_case_once(spark, tmp_path):
