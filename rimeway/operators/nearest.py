@@ -16,6 +16,7 @@ from rimeway.functions.geo import (
     is_valid_position,
     map_cell,
 )
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
@@ -77,7 +78,7 @@ def _by_shortlist(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
         name = site["station_location"]
         return F.struct(distance.alias("distance_km"), name.alias("station_location"))
 
-    listed = salted_join(in_cells, shortlists, CELL, "left")
+    listed = join_lookup(in_cells, shortlists, CELL, "left")
     return listed.withColumn("_best", F.array_min(F.transform("_shortlist", measure)))
 
 

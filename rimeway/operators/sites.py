@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.geo import SITE_POSITION, is_valid_position, parse_position
+from rimeway.operators.lookup import fits_broadcast
 from rimeway.operators.projection import with_column_once
-from rimeway.operators.sizing import fits_broadcast
 from rimeway.sources.workspace import checkpoint
 
 

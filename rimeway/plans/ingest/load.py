@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import slot
 from rimeway.operators.time_keys import normalize_event_time
-from rimeway.operators.validation import (
-    ACCIDENT_FEED,
-    CONDITION_FEED,
-    FEEDS,
-    Feed,
-    reject_bad_rows,
-)
+from rimeway.operators.validation import ACCIDENT_FEED, CONDITION_FEED, FEEDS, Feed, reject_bad_rows
 from rimeway.plans.ingest.store import restore_feeds
 from rimeway.sources.csv_feeds import parse_lines, raw_line, scan_object_store
 from rimeway.sources.object_store import ObjectStore

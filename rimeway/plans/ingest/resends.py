@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.operators.skew import salted_join, with_group_totals
+from rimeway.operators.lookup import join_lookup
+from rimeway.operators.skew import with_group_totals
 from rimeway.operators.validation import FEEDS
 from rimeway.sources.csv_feeds import record_lines
 from rimeway.sources.tables import read_table
@@ -22,7 +23,7 @@ def find_resent_objects(lines: DataFrame, min_share: float = 0.5) -> DataFrame:
     records = record_lines(lines)
     sizes = records.groupBy(*_OBJECT).agg(F.count("*").alias("record_count"))
     digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
-    sized = salted_join(records.select(*_OBJECT, digest), sizes, _OBJECT, "left")
+    sized = join_lookup(records.select(*_OBJECT, digest), sizes, _OBJECT)
 
     largest = F.min_by("object_key", F.struct(-F.col("record_count"), "object_key"))
     distinct_lines = sized.groupBy(*_OBJECT, "record_count", "digest").count()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import hour_of_day, month_of_year, month_start
-from rimeway.operators.skew import salted_join
+from rimeway.operators.lookup import join_lookup
 from rimeway.sources.workspace import checkpoint
 
 # An effect is drawn toward the level above it as if by this many more samples.
@@ -48,7 +48,7 @@ class DailyRhythm:
     def predict(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """Add the estimate as the column ``name``. It is never null."""
         keyed = rows.select("*", month_of_year(time), hour_of_day(time))
-        local = salted_join(keyed, self.stations, ["station_name", "hour_of_day"], "left")
+        local = join_lookup(keyed, self.stations, ["station_name", "hour_of_day"], "left")
         # 12 months by 24 hours.
         both = local.join(F.broadcast(self.seasons), _SEASON)
         estimate = F.col("season_level") + F.zeroifnull("station_offset")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import SLOT, hour_start, slot, wall_clock
 from rimeway.functions.geo import CELL, SITE_POSITION, cell_centre, map_cell
 from rimeway.functions.measures import FREEZING_POINT, freezing_probability, plausible
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.operators.sites import at_sites
 from rimeway.period import TRAINING_END
@@ -59,8 +60,7 @@ def map_ice_risk(
     # A blend is never colder than its coldest site, so hours without a cold site need no surface.
     is_cold = F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * surface.mean_error
     cold_hours = site_hours.where(is_cold).select("hour_start").distinct()
-    # At most 8,784 rows a year.
-    in_cold_hours = site_hours.join(F.broadcast(cold_hours), "hour_start", "left_semi")
+    in_cold_hours = join_lookup(site_hours, cold_hours, ["hour_start"], "left_semi")
     icy = checkpoint(
         surface.estimate(cells.select("*", *cell_centre(cells_per_degree)), in_cold_hours)
         .where(is_cold)

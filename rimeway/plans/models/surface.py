@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.geo import POSITION, SITE_POSITION
 from rimeway.functions.measures import weighted_mean
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.sizing import fits_broadcast
-from rimeway.sources.workspace import checkpoint
 
 # An estimate blends this many nearest sites, as far as they are within this distance.
 SITES_PER_ESTIMATE = 5
@@ -30,8 +29,7 @@ _UNTRAINED_ERROR = 3.0
 class TemperatureSurface:
     """Inverse-distance weighting with a learned ``power``, and its ``mean_error`` in degrees.
 
-    It works on site hours: one ``road_temp`` per site position and ``hour_start``. Each site has at
-    most one row per calendar hour, so joins on the site have no hot key.
+    It works on site hours: one ``road_temp`` per site position and ``hour_start``.
     """
 
     power: int
@@ -48,7 +46,7 @@ class TemperatureSurface:
 
         measured = F.max(F.when(is_own, F.col("road_temp")))
         misses = (
-            _follow(site_hours, links)
+            join_lookup(site_hours, links, SITE_POSITION)
             .groupBy(*POSITION, "hour_start")
             .agg(*[(weighted_mean("road_temp", name) - measured).alias(name) for name in weights])
         )
@@ -67,7 +65,7 @@ class TemperatureSurface:
         sites = site_hours.select(*SITE_POSITION).distinct()
         links = _nearest(targets, sites, SITES_PER_ESTIMATE)
         return (
-            _follow(site_hours, links.withColumn("weight", _weight(self.power)))
+            join_lookup(site_hours, links.withColumn("weight", _weight(self.power)), SITE_POSITION)
             .groupBy(*names, "hour_start")
             .agg(weighted_mean("road_temp", "weight").alias("road_temp"))
         )
@@ -80,11 +78,5 @@ def _nearest(targets: DataFrame, sites: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("rank") <= count).drop("rank")
 
 
-def _follow(site_hours: DataFrame, links: DataFrame) -> DataFrame:
-    links = checkpoint(links)
-    strategy = "broadcast" if fits_broadcast(links) else "merge"
-    return site_hours.join(links.hint(strategy), list(SITE_POSITION))
-
-
 def _weight(power: int) -> Column:
     return F.pow(F.col("distance_km") + _SOFTENING_KM, -power)

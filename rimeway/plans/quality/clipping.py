@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rimeway.functions.clock import hour_start
 from rimeway.functions.measures import weighted_mean, weighted_stddev
 from rimeway.operators.aggregates import stack_measures
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.selection import complete_readings
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_table
@@ -44,9 +45,8 @@ def clip_hourly_means(
     if crowded.isEmpty():
         return _clip_in_place(readings, deviations)
 
-    # There are at most 8,784 crowded hours a year, which bounds these broadcasts and the one below.
-    ordinary = readings.join(F.broadcast(crowded), "hour_start", "left_anti")
-    spread_out = readings.join(F.broadcast(crowded), "hour_start", "left_semi")
+    ordinary = join_lookup(readings, crowded, ["hour_start"], "left_anti")
+    spread_out = join_lookup(readings, crowded, ["hour_start"], "left_semi")
     return _clip_in_place(ordinary, deviations).unionByName(_clip_in_passes(spread_out, deviations))
 
 
@@ -98,7 +98,7 @@ def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
         if bounds.isEmpty():
             break
         inside = F.col("value").between(F.col("low"), F.col("high"))
-        kept = histogram.join(F.broadcast(bounds), _GROUP).where(inside)
+        kept = join_lookup(histogram, bounds, _GROUP).where(inside)
 
     return (
         reduce(DataFrame.unionByName, history)

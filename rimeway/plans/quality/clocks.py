@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.operators.skew import salted_join
+from rimeway.operators.lookup import join_lookup
 from rimeway.sources.tables import read_table
 
 # A reset clock falls back by many years. Smaller lags come from record ids that were used again.
@@ -32,8 +32,8 @@ def find_reset_clocks(
     )
     lag = F.col("estimated_time") - F.col("date_time")
     is_lost = F.col("date_time").isNull() | (lag > F.lit(reset_lag))
-    found = salted_join(numbered.select("*", block), blocks, ["id_block"], condition=is_lost)
-    return found.drop("id_block")
+    dated = join_lookup(numbered.select("*", block), blocks, ["id_block"])
+    return dated.where(is_lost).drop("id_block")
 
 
 def reset_clock_readings(spark: SparkSession, data_dir: str) -> DataFrame:

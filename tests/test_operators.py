@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from rimeway.operators.components import connected_components
 from rimeway.operators.encounters import earlier_neighbours
+from rimeway.operators.lookup import BROADCAST_BYTES_SETTING
 from rimeway.operators.nearest import with_nearest_site
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.quantiles import exact_quantiles, ranked_values
 from rimeway.operators.selection import accident_events
 from rimeway.operators.sites import keep_sited, list_sites
-from rimeway.operators.sizing import BROADCAST_BYTES_SETTING
 from rimeway.operators.skew import ROWS_PER_TASK_SETTING, salted_join
 from rimeway.plain_sql import plain_sql
 from rimeway.plans.places.related_accidents import accident_incident_groups, secondary_accidents

@@ -3,6 +3,7 @@
 import pytest
 
 from rimeway.cli import entry_points
+from rimeway.operators.lookup import BROADCAST_BYTES_SETTING
 from rimeway.operators.skew import ROWS_PER_TASK_SETTING
 from rimeway.plain_sql import has_plain_sql, plain_sql
 from tests.awkward import awkward_tables
@@ -33,8 +34,9 @@ def test_on_realistic_tables(spark, tiny_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys_split(spark, configure, awkward_dir, name):
+def test_on_awkward_tables_planned_as_if_they_were_large(spark, configure, awkward_dir, name):
     configure(ROWS_PER_TASK_SETTING, 3)
+    configure(BROADCAST_BYTES_SETTING, 0)
     check(spark, name, awkward_dir)
 
 

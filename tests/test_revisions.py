@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rimeway.plans.revisions.refresh import refresh_profile_versions
 from rimeway.plans.revisions.upserts import RevisedTable
-from rimeway.schemas import ACCIDENT_UPDATES, ACCIDENTS, CONDITION_UPDATES
+from rimeway.schemas import ACCIDENTS, ACCIDENT_UPDATES, CONDITION_UPDATES
 from rimeway.sources.tables import literal_table
 from tests.builders import accident, accidents_of, conditions_of, reading
 from tests.comparison import assert_same_rows
