@@ -89,9 +89,13 @@ def minute_number(time: ColumnOrName) -> Column:
     return (seconds / 60).cast("long")
 
 
-def minute_number_up(time: ColumnOrName) -> Column:
-    """Whole minutes since 1970, rounded up; see ``floor_time``."""
-    return minute_number(time) + (as_column(time) > floor_time(time, MINUTE)).cast("long")
+def minute_class(time: ColumnOrName) -> Column:
+    """A whole minute as it is, and any time between two as their middle; see ``floor_time``.
+
+    The result compares with every whole minute exactly as the time itself does.
+    """
+    minute = floor_time(time, MINUTE)
+    return F.when(as_column(time) > minute, minute + F.lit(MINUTE / 2)).otherwise(minute)
 
 
 def minute_text(time: ColumnOrName) -> Column:

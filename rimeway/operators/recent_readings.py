@@ -1,66 +1,53 @@
-"""Joining events to what nearby sites measured shortly before them.
+"""Joining events to what nearby sites measured shortly before them."""
 
-Events fall on whole minutes, so a reading's time rounded down and up to the minute decides a match
-exactly. Callers fold the readings that agree in these two, which leaves an event few partners per
-site however often the site reports.
-"""
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import minute_number
+from rimeway.functions.clock import DAY, HOUR, floor_time
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.sites import at_sites
 from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
 
 # A day is a whole number of spans.
-_DAY_MINUTES = 24 * 60
-_SPAN_MINUTES = 2 * 60
+_SPAN = 4 * HOUR
 
 
 def join_recent_readings(
     events: DataFrame,
     readings: DataFrame,
     radius_km: float,
-    max_age_minutes: int,
+    max_age: timedelta,
     activity: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair each event with the readings within the radius, from ``max_age_minutes`` before it on.
+    """Pair each event with the readings within the radius, from ``max_age`` before it up to it.
 
-    Events have a position and an ``event_time``; readings have a ``station_location``,
-    ``minute_down`` and ``minute_up``. Pairs have the columns of both, and ``distance_km``.
+    Events have a position and an ``event_time``; readings have a ``station_location`` and a
+    ``reading_time``. Pairs have the columns of both, and ``distance_km``. Callers first fold the
+    readings by ``minute_class``, which leaves an event few partners per site however often the
+    site reports.
 
     Events first find the sites that were active that day, and then ask each for a span of time.
     The readings, which are far more, are thus never copied and never measured for distance.
-    ``activity`` may offer their locations and ``minute_up`` from a source that is cheaper to read.
+    ``activity`` may offer their locations and times from a source that is cheaper to read.
     """
-    minute = F.col("_minute")
-    oldest = minute - max_age_minutes
-
     activity = readings if activity is None else activity
-    site_days = activity.select("station_location", _day(F.col("minute_up")).alias("_day"))
-    timed = events.withColumn("_minute", minute_number("event_time"))
-    dated = timed.withColumn("_day", F.explode(F.sequence(_day(oldest), _day(minute))))
-    sites = join_nearby(dated, at_sites(site_days.distinct()), radius_km, on=["_day"])
+    site_days = activity.select("station_location", floor_time("reading_time", DAY).alias("_day"))
 
-    requests = (
-        checkpoint(sites.select(*dated.columns, "station_location", "distance_km"))
-        .withColumn("_span", F.explode(F.sequence(_span(oldest), _span(minute))))
-        .where(_day(F.col("_span") * _SPAN_MINUTES) == F.col("_day"))
+    asking = (
+        events.withColumn("_oldest", F.col("event_time") - F.lit(max_age))
+        .withColumn("_span", floor_time("_oldest", _SPAN))
+        .withColumn("_span", F.explode(F.sequence("_span", "event_time", F.lit(_SPAN))))
     )
+    dated = asking.withColumn("_day", floor_time("_span", DAY))
+    requests = join_nearby(dated, at_sites(site_days.distinct()), radius_km, on=["_day"])
+
     pairs = salted_join(
-        requests,
-        readings.withColumn("_span", _span(F.col("minute_up"))),
+        checkpoint(requests.select(*asking.columns, "station_location", "distance_km")),
+        readings.withColumn("_span", floor_time("reading_time", _SPAN)),
         ["_span", "station_location"],
-        condition=(F.col("minute_down") >= oldest) & (F.col("minute_up") <= minute),
+        condition=F.col("reading_time").between(F.col("_oldest"), F.col("event_time")),
     )
     return pairs.select(*events.columns, *readings.columns, "distance_km")
-
-
-def _day(minutes: Column) -> Column:
-    return F.floor(minutes / _DAY_MINUTES)
-
-
-def _span(minutes: Column) -> Column:
-    return F.floor(minutes / _SPAN_MINUTES)

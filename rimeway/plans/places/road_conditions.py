@@ -1,9 +1,11 @@
 """The temperatures last measured near each accident."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import minute_number, minute_number_up
+from rimeway.functions.clock import HOUR, minute_class
 from rimeway.functions.geo import POSITION
 from rimeway.operators.recent_readings import join_recent_readings
 from rimeway.operators.selection import complete_readings, located_accidents, timed_accidents
@@ -12,12 +14,13 @@ from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
+_SCENE = ("event_time", *POSITION)
 _READING = ("reading_time", "road_temp", "air_temp")
 _MEASURED = ("station_location", *_READING)
 
 
 def attach_road_conditions(
-    conditions: DataFrame, accidents: DataFrame, radius_km: float = 5.0, max_age_minutes: int = 60
+    conditions: DataFrame, accidents: DataFrame, radius_km: float = 5.0, max_age: timedelta = HOUR
 ) -> DataFrame:
     """Each accident with the latest reading of the nearest site that reported shortly before.
 
@@ -25,22 +28,17 @@ def attach_road_conditions(
     averaged. The added columns are null without a valid position or such a site.
     """
     timed = checkpoint(timed_accidents(accidents, full_year=True))
-    scene = ["event_time", *POSITION]
-    scenes = located_accidents(timed).select(*scene).distinct()
-
-    readings = complete_readings(conditions)
-    activity = readings.withColumn("minute_up", minute_number_up("date_time"))
-    minutes = _last_of_each_minute(readings)
-    nearest = F.min(F.struct("distance_km", *_MEASURED))
+    scenes = located_accidents(timed).select(*_SCENE).distinct()
+    readings = complete_readings(conditions).withColumnRenamed("date_time", "reading_time")
     found = (
-        join_recent_readings(scenes, minutes, radius_km, max_age_minutes, activity)
-        .groupBy(*scene, "station_location", "distance_km")
+        join_recent_readings(scenes, _last_of_each_minute(readings), radius_km, max_age, readings)
+        .groupBy(*_SCENE, "station_location", "distance_km")
         .agg(*_latest_reading())
-        .groupBy(*scene)
-        .agg(nearest.alias("nearest"))
-        .select(*scene, "nearest.*")
+        .groupBy(*_SCENE)
+        .agg(F.min(F.struct("distance_km", *_MEASURED)).alias("nearest"))
+        .select(*_SCENE, "nearest.*")
     )
-    return salted_join(timed, found, scene, "left").select(*accidents.columns, *_MEASURED)
+    return salted_join(timed, found, _SCENE, "left").select(*accidents.columns, *_MEASURED)
 
 
 def accident_road_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +47,14 @@ def accident_road_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_of_each_minute(readings: DataFrame) -> DataFrame:
-    """Accidents fall on whole minutes, so only a site's last reading up to each can be chosen."""
-    moments = readings.groupBy("station_location", F.col("date_time").alias("reading_time")).agg(
-        F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp")
-    )
+    """Accidents fall on whole minutes, so only a site's last reading between two can be chosen."""
     return (
-        moments.withColumn("minute_up", minute_number_up("reading_time"))
-        .groupBy("station_location", "minute_up")
+        readings.groupBy("station_location", "reading_time")
+        .agg(F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp"))
+        .withColumn("minute", minute_class("reading_time"))
+        .groupBy("station_location", "minute")
         .agg(*_latest_reading())
-        .withColumn("minute_down", minute_number("reading_time"))
+        .drop("minute")
     )
 
 

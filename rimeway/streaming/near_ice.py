@@ -5,11 +5,13 @@ state for good, and a busy station's rows under one key. Here each micro-batch i
 kept in a Parquet history, of which later micro-batches read only the weeks that they touch.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimeway.functions.clock import minute_number, minute_number_up
+from rimeway.functions.clock import DAY, HOUR, calendar_date, minute_class
 from rimeway.functions.geo import POSITION
 from rimeway.functions.measures import is_finite, is_freezing
 from rimeway.operators.recent_readings import join_recent_readings
@@ -21,14 +23,14 @@ from rimeway.sources.workspace import checkpoint, fresh_folder
 from rimeway.streaming.live_table import LiveTable
 from rimeway.streaming.runner import start_stream
 
-_WEEK_MINUTES = 7 * 24 * 60
+_WEEK_DAYS = 7
 
 # A row of the history is either an accident or a frost; the other's columns are null.
 _ACCIDENT = ("event_id", "event_time", *POSITION)
-_FROST = ("station_location", "minute_down", "minute_up")
+_FROST = ("station_location", "reading_time")
 _HISTORY_SCHEMA = (
     "week bigint, event_id string, event_time timestamp_ntz, latitude double, longitude double, "
-    "station_location string, minute_down bigint, minute_up bigint, min_road_temp double"
+    "station_location string, reading_time timestamp_ntz, min_road_temp double"
 )
 _MATCH_SCHEMA = (
     "event_id string, event_time timestamp_ntz, station_location string, min_road_temp double"
@@ -40,7 +42,7 @@ def start_accidents_near_ice(
     accidents: DataFrame,
     output_dir: str,
     radius_km: float = 3.0,
-    max_age_minutes: int = 60,
+    max_age: timedelta = HOUR,
     every: str | None = None,
 ) -> StreamingQuery:
     """Record each accident with every nearby site whose road was freezing shortly before it."""
@@ -54,7 +56,7 @@ def start_accidents_near_ice(
             with_accidents.where(is_accident).select(*_ACCIDENT),
             with_frosts.where(~is_accident).select(*_FROST, "min_road_temp"),
             radius_km,
-            max_age_minutes,
+            max_age,
         )
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
@@ -62,7 +64,7 @@ def start_accidents_near_ice(
         if batch_no == 0:
             pairs = match(new, new)
         else:
-            weeks = _weeks_in_reach(new, max_age_minutes)
+            weeks = _weeks_in_reach(new, max_age)
             old = history.read(before=batch_no).where(F.col("week").isin(weeks))
             pairs = match(new, new.unionByName(old)).unionByName(match(old, new))
         matches.update(_coldest_per_match(pairs), batch_no)
@@ -88,17 +90,15 @@ def stream_accidents_near_ice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arrivals(conditions: DataFrame, accidents: DataFrame) -> DataFrame:
     frosts = conditions.where(is_finite(ROAD) & is_freezing(ROAD)).select(
-        F.floor(minute_number("date_time") / _WEEK_MINUTES).alias("week"),
         "station_location",
-        minute_number("date_time").alias("minute_down"),
-        minute_number_up("date_time").alias("minute_up"),
+        minute_class("date_time").alias("reading_time"),
         F.col(ROAD).alias("min_road_temp"),
     )
     numbered = located_accidents(accidents).where(F.col("event_id").isNotNull())
-    reports = timed_accidents(numbered, full_year=True).select(
-        F.floor(minute_number("event_time") / _WEEK_MINUTES).alias("week"), *_ACCIDENT
-    )
-    return frosts.unionByName(reports, allowMissingColumns=True)
+    reports = timed_accidents(numbered, full_year=True).select(*_ACCIDENT)
+    day = F.unix_date(calendar_date(F.coalesce("reading_time", "event_time")))
+    both = frosts.unionByName(reports, allowMissingColumns=True)
+    return both.withColumn("week", F.floor(day / _WEEK_DAYS))
 
 
 def _fold(arrivals: DataFrame) -> DataFrame:
@@ -107,9 +107,9 @@ def _fold(arrivals: DataFrame) -> DataFrame:
     return groups.agg(F.min("min_road_temp").alias("min_road_temp")).sortWithinPartitions("week")
 
 
-def _weeks_in_reach(arrivals: DataFrame, max_age_minutes: int) -> list[int]:
+def _weeks_in_reach(arrivals: DataFrame, max_age: timedelta) -> list[int]:
     """The weeks in which the arrivals can have partners. As literals they prune the scan."""
-    margin = max_age_minutes // _WEEK_MINUTES + 1
+    margin = max_age // (_WEEK_DAYS * DAY) + 1
     touched = [row.week for row in arrivals.select("week").distinct().collect()]
     return sorted({week + step for week in touched for step in range(-margin, margin + 1)})
 

@@ -84,10 +84,14 @@ def test_the_clock_ignores_the_session_zone(spark, configure, zone):
     ]
 
 
-def test_minute_numbers_round_the_right_way_before_1970(spark):
+def test_minutes_round_the_right_way_before_1970(spark):
     times = [at("1969-12-31 23:58:59.5"), at("1970-01-01 00:01"), at("1970-01-01 00:01:00.000001")]
-    both = clock.minute_number("x"), clock.minute_number_up("x")
-    assert evaluate(spark, times, "timestamp_ntz", *both) == [(-2, -1), (1, 1), (1, 2)]
+    both = clock.minute_number("x"), clock.minute_class("x")
+    assert evaluate(spark, times, "timestamp_ntz", *both) == [
+        (-2, at("1969-12-31 23:58:30")),
+        (1, at("1970-01-01 00:01:00")),
+        (1, at("1970-01-01 00:01:30")),
+    ]
 
 
 def test_a_period_refuses_zoned_bounds():
