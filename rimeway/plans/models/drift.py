@@ -3,13 +3,16 @@
 Weather moves all nearby stations together, so the difference between two of them is steady unless
 one drifts. Only night readings are compared, because by day the difference follows the season's
 sun. A station that moves starts afresh at its new site.
+
+A neighbour is a map cell, with the mean of its stations. That bounds the number of neighbours
+however many stations share a place.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import calendar_date
-from rimeway.functions.geo import POSITION, SITE_POSITION
+from rimeway.functions.geo import CELL, POSITION, SITE_POSITION, map_cell
 from rimeway.functions.measures import plausible
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.sites import at_sites
@@ -23,9 +26,13 @@ _NIGHT_END_HOUR = 6
 # The usual difference to a neighbour is learned from the first weeks that the two share.
 _LEARNING_WEEKS = 8
 
+# Cells are under a kilometre wide, so that a compact network still has several.
+_CELLS_PER_DEGREE = 128
+
 _MIN_NEIGHBOURS = 3
 _MIN_WEEKS_EACH_SIDE = 3
 
+_MEASURES = ["road", "air"]
 _STATION = ["station_name", "station_location"]
 _SENSOR = [*_STATION, "measure"]
 
@@ -80,18 +87,19 @@ def _weekly_deviations(nights: DataFrame, radius_km: float) -> DataFrame:
     The median keeps one drifting sensor from casting suspicion on those around it.
     """
     own = nights.withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
-    others = nights.select(
-        "day",
-        *SITE_POSITION,
-        *[F.col(name).alias(f"other_{name}") for name in ("station_name", "road", "air")],
+    own = own.withColumn("cell", F.struct(*map_cell(_CELLS_PER_DEGREE)))
+    cells = own.groupBy("day", F.col("cell").alias("other_cell")).agg(
+        *[F.avg(axis).alias(name) for axis, name in zip(POSITION, SITE_POSITION)],
+        *[F.avg(name).alias(f"other_{name}") for name in _MEASURES],
     )
-    another = F.col("station_name") != F.col("other_station_name")
-    pair = [*_STATION, "other_station_name", *SITE_POSITION]
+    elsewhere = F.col("cell") != F.col("other_cell")
+    pair = [*_STATION, *CELL]
     differences = (
-        join_nearby(own, others, radius_km, on=["day"], condition=another)
+        join_nearby(own, cells, radius_km, on=["day"], condition=elsewhere)
+        .select("*", "other_cell.*")
         .groupBy(*pair, F.floor(F.col("day") / 7).alias("week"))
-        .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in ("road", "air")])
-        .unpivot([*pair, "week"], ["road", "air"], "measure", "difference")
+        .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in _MEASURES])
+        .unpivot([*pair, "week"], _MEASURES, "measure", "difference")
         .dropna(subset="difference")
     )
     # Windows here and below hold one row per calendar week.

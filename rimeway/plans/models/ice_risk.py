@@ -13,20 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import SLOT, hour_start, slot, wall_clock
-from rimeway.functions.geo import CELL, SITE_POSITION, cell_centre, map_cell
-from rimeway.functions.measures import FREEZING_POINT, freezing_probability, plausible
-from rimeway.operators.lookup import join_lookup
+from rimeway.functions.geo import CELL, cell_centre, map_cell
 from rimeway.operators.selection import located_accidents, timed_accidents
-from rimeway.operators.sites import at_sites
 from rimeway.period import TRAINING_END
-from rimeway.plans.models.surface import TemperatureSurface
-from rimeway.schemas import ROAD
+from rimeway.plans.models.surface import TemperatureSurface, hourly_site_temperatures
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
-# This many mean errors above the freezing point, the chance of ice is under 6% and is not mapped.
-_ICE_FREE_ERRORS = 2
-
 # Factors are drawn toward 1 as if by this many more accidents.
 _PRIOR_ACCIDENTS = 10
 
@@ -44,7 +37,7 @@ def map_ice_risk(
     of at least one accident on ice. Nothing is learned from ``training_end`` on.
     """
     is_training = F.col("hour_start") < wall_clock(training_end)
-    site_hours = checkpoint(_site_hours(conditions))
+    site_hours = checkpoint(hourly_site_temperatures(conditions))
     surface = TemperatureSurface.fit(site_hours.where(is_training))
 
     observed = checkpoint(site_hours.where(is_training).select("hour_start").distinct())
@@ -57,23 +50,14 @@ def map_ice_risk(
     hourly_rate = F.sum("accidents") / observed.agg(F.count("*")).scalar()
     cells = past.groupBy(*CELL).agg(hourly_rate.alias("rate"))
 
-    # A blend is never colder than its coldest site, so hours without a cold site need no surface.
-    is_cold = F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * surface.mean_error
-    cold_hours = site_hours.where(is_cold).select("hour_start").distinct()
-    in_cold_hours = join_lookup(site_hours, cold_hours, ["hour_start"], "left_semi")
+    rhythm = F.coalesce("rhythm", F.lit(1.0))
     icy = checkpoint(
-        surface.estimate(cells.select("*", *cell_centre(cells_per_degree)), in_cold_hours)
-        .where(is_cold)
+        surface.icy_hours(cells.select("*", *cell_centre(cells_per_degree)), site_hours)
         .select("*", *slot("hour_start"))
         # One factor per hour of the week.
         .join(F.broadcast(_weekly_rhythm(observed, past)), list(SLOT), "left")
-        .select(
-            *CELL,
-            "hour_start",
-            "road_temp",
-            freezing_probability("road_temp", surface.mean_error).alias("ice_probability"),
-            (F.col("rate") * F.coalesce("rhythm", F.lit(1.0))).alias("usual"),
-        )
+        .withColumn("usual", F.col("rate") * rhythm)
+        .select(*CELL, "hour_start", "road_temp", "ice_probability", "usual")
     )
     on_ice = 1 - F.exp(-F.col("usual") * _ice_factor(icy.where(is_training), past))
     risks = icy.where(~is_training).withColumn("accident_risk", F.col("ice_probability") * on_ice)
@@ -85,20 +69,6 @@ def ice_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_ice_risk(*read_inputs(spark, data_dir))
 
 
-def _site_hours(conditions: DataFrame) -> DataFrame:
-    hours = (
-        conditions.where(plausible(ROAD).isNotNull())
-        .groupBy("station_location", hour_start("date_time"))
-        .agg(F.avg(ROAD).alias("road_temp"))
-    )
-    # With an hour of one square degree in one task, most blends are complete before any shuffle.
-    clustered = at_sites(hours).select("*", *map_cell(1, SITE_POSITION))
-    clustered = clustered.repartition(*CELL, "hour_start")
-    # Two texts can spell one position.
-    by_position = clustered.groupBy(*CELL, "hour_start", *SITE_POSITION)
-    return by_position.agg(F.avg("road_temp").alias("road_temp")).drop(*CELL)
-
-
 def _weekly_rhythm(observed: DataFrame, past: DataFrame) -> DataFrame:
     """For each observed hour of the week, its accident rate relative to the mean."""
     hours = observed.groupBy(slot("hour_start")).agg(F.count("*").alias("hours"))

@@ -7,15 +7,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import POSITION, SITE_POSITION
-from rimeway.functions.measures import weighted_mean
+from rimeway.functions.clock import hour_start
+from rimeway.functions.geo import CELL, POSITION, SITE_POSITION, map_cell
+from rimeway.functions.measures import (
+    FREEZING_POINT,
+    freezing_probability,
+    plausible,
+    weighted_mean,
+)
 from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
+from rimeway.operators.sites import at_sites
+from rimeway.schemas import ROAD
 
 # An estimate blends this many nearest sites, as far as they are within this distance.
 SITES_PER_ESTIMATE = 5
 REACH_KM = 10.0
 
+# Site positions are rounded to this many degrees, about 400 m.
+_SITE_STEP = 1 / 256
+
+# This many mean errors above the freezing point, the chance of ice is under 6%.
+_ICE_FREE_ERRORS = 2
+
 # A site weighs (distance + softening) ^ -power. These powers are tried.
 _POWERS = (0, 1, 2, 4)
 _SOFTENING_KM = 0.5
@@ -25,19 +39,39 @@ _UNTRAINED_POWER = 2
 _UNTRAINED_ERROR = 3.0
 
 
-@dataclass(frozen=True)
-class TemperatureSurface:
-    """Inverse-distance weighting with a learned ``power``, and its ``mean_error`` in degrees.
+def hourly_site_temperatures(conditions: DataFrame) -> DataFrame:
+    """One plausible ``road_temp`` per ``hour_start`` and site position.
 
-    It works on site hours: one ``road_temp`` per site position and ``hour_start``.
+    Positions are rounded, which bounds the number of sites within reach of any point.
     """
+    hours = (
+        conditions.where(plausible(ROAD).isNotNull())
+        .groupBy("station_location", hour_start("date_time"))
+        .agg(F.avg(ROAD).alias("road_temp"))
+    )
+    rounded = {axis: F.rint(F.col(axis) / _SITE_STEP) * _SITE_STEP for axis in SITE_POSITION}
+    return (
+        at_sites(hours)
+        .withColumns(rounded)
+        .select("*", *map_cell(1, SITE_POSITION))
+        # With an hour of a square degree in one task, most blends are complete before a shuffle.
+        .repartition(*CELL, "hour_start")
+        .groupBy(*CELL, "hour_start", *SITE_POSITION)
+        .agg(F.avg("road_temp").alias("road_temp"))
+        .drop(*CELL)
+    )
+
+
+@dataclass(frozen=True)
+class TemperatureSurface:
+    """Inverse-distance weighting with a learned ``power``, and its ``mean_error`` in degrees."""
 
     power: int
     mean_error: float
 
     @classmethod
     def fit(cls, site_hours: DataFrame) -> TemperatureSurface:
-        """Choose the power that best predicts each site from the others."""
+        """Choose the power that best predicts each site's hours from those of the others."""
         sites = site_hours.select(*SITE_POSITION).distinct()
         # Each site is its own nearest. It gets no weight, and brings along the value to predict.
         is_own = F.col("distance_km") == 0
@@ -70,6 +104,15 @@ class TemperatureSurface:
             .agg(weighted_mean("road_temp", "weight").alias("road_temp"))
         )
 
+    def icy_hours(self, targets: DataFrame, site_hours: DataFrame) -> DataFrame:
+        """The rows of ``estimate`` in which the road may be icy, with the ``ice_probability``."""
+        is_cold = F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * self.mean_error
+        # A blend is never colder than its coldest site, so hours without a cold site need none.
+        cold_hours = site_hours.where(is_cold).select("hour_start").distinct()
+        in_cold_hours = join_lookup(site_hours, cold_hours, ["hour_start"], "left_semi")
+        probability = freezing_probability("road_temp", self.mean_error).alias("ice_probability")
+        return self.estimate(targets, in_cold_hours).where(is_cold).select("*", probability)
+
 
 def _nearest(targets: DataFrame, sites: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy(*POSITION).orderBy("distance_km", *SITE_POSITION)

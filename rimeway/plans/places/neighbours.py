@@ -24,6 +24,7 @@ def compare_with_neighbours(
 
     Only hours in which at least ``min_neighbours`` other sites within the radius report are
     compared. A site's day travels as one row of 24 values, so the join handles a 24th of the rows.
+    The work follows the number of sites within each radius, not how often they report.
     """
     site_days = checkpoint(_site_days(conditions))
     own = site_days.select(

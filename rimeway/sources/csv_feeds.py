@@ -31,7 +31,8 @@ from rimeway.sources.tables import FILES_PER_BATCH, stream_options
 LINES_PER_PART = 100_000
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# The parser fails the job on a line with more than maxColumns fields, so that limit is generous.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
 
 _CONVERSIONS = {
     LongType(): parse_integer,

@@ -23,7 +23,7 @@ class LiveTable:
 
     Every ``fan_in``-th micro-batch also folds in those since the last such one, every
     ``fan_in``²-th those since the last such one, and so on. A reader thus opens few folders, and a
-    row is rewritten only logarithmically often.
+    row is rewritten only logarithmically often. Folded folders stay for readers still at work.
     """
 
     def __init__(

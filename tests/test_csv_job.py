@@ -129,6 +129,14 @@ def test_a_line_is_judged_by_all_fields_whichever_are_selected(spark, bucket):
         reject_bad_rows(scanned, CONDITION_FEED, strict=True).count()
 
 
+def test_windows_line_ends_and_thousands_of_extra_fields_do_no_harm(spark, bucket):
+    lines = ["\ufeffheader", "E1,1/2/2017 7:05,1,2", "E2,1/2/2017 7:05,3,4" + ",x" * 30_000]
+    (bucket / "wide.csv").write_bytes("\r\n".join(lines).encode())
+    records = scan_accidents_csv(spark, str(bucket / "wide.csv"))
+    assert_same_rows(records.select("latitude", "malformed"), [(2.0, False), (4.0, False)])
+    assert [row.event_id for row in records.collect()] == ["E1", "E2"]
+
+
 def test_loading_twice_adds_no_line_twice(spark, job, bucket):
     (bucket / "feed" / "area 1").mkdir(parents=True)
     (bucket / "feed" / "area 1" / "a+b.csv").write_text(DIRTY_CSV)
