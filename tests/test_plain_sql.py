@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rimeway.cli import entry_points
@@ -13,37 +15,44 @@ from tests.comparison import assert_matches_sql
 JOBS = entry_points()
 STATED = [name for name, job in JOBS.items() if has_plain_sql(job)]
 
+# With these, a few rows already take the paths meant for hot keys and large lookup tables.
+AS_IF_LARGE = {ROWS_PER_TASK_SETTING: "3", BROADCAST_BYTES_SETTING: "0"}
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def data_dirs(tiny_dir, tmp_path_factory):
+    return {
+        "realistic": tiny_dir,
+        "awkward": write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def comparisons(request, spark, data_dirs):
+    """Runs the selected comparisons side by side; one alone leaves most cores idle."""
 
+    def compare(name, tables):
+        session = spark.newSession()
+        for key, value in (AS_IF_LARGE if tables == "awkward" else {}).items():
+            session.conf.set(key, value)
+        job, data_dir = JOBS[name], data_dirs[tables]
+        assert_matches_sql(job(session, data_dir), plain_sql(job), data_dir)
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), plain_sql(JOBS[name]), data_dir)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, tiny_dir, name):
-    check(spark, name, tiny_dir)
+def test_a_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_planned_as_if_they_were_large(spark, configure, awkward_dir, name):
-    configure(ROWS_PER_TASK_SETTING, 3)
-    configure(BROADCAST_BYTES_SETTING, 0)
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        grand_total_rows = 1 if name == "approx_distinct_accidents" else 0
-        assert len(JOBS[name](spark, empty_dir).collect()) == grand_total_rows
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_a_job_without_sql_copes_with_empty_tables(spark, data_dirs, name):
+    grand_total_rows = 1 if name == "approx_distinct_accidents" else 0
+    assert len(JOBS[name](spark, data_dirs["empty"]).collect()) == grand_total_rows
