@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.operators.skew import salted_join
-
 DELIVERY_ORDER = ("batch_no", "update_id")
 
 
@@ -36,16 +34,3 @@ def latest_versions(
 def winning_updates(updates: DataFrame, key: str) -> DataFrame:
     """The last update of each id. Updates without an id are left out."""
     return latest_versions(updates.where(has_id(key)), [key])
-
-
-def apply_updates(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Replace all stored rows of each updated id with its last update, unless ``withdrawn``.
-
-    The result also has that update's ``batch_no``, which is null for untouched rows.
-    """
-    updated_ids = updates.where(has_id(key)).select(key).distinct()
-    untouched = salted_join(stored, updated_ids, [key], "left_anti")
-    current = winning_updates(updates, key).where(~F.col("withdrawn"))
-    return untouched.unionByName(
-        current.select(*stored.columns, "batch_no"), allowMissingColumns=True
-    )

@@ -4,33 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rimeway.operators.versions import apply_updates, delivery_numbers, has_id, latest_versions
+from rimeway.operators.skew import salted_join
+from rimeway.operators.versions import delivery_numbers, has_id, latest_versions
 from rimeway.schemas import ACCIDENTS, CONDITIONS
 from rimeway.sources.batch_table import BatchTable
 from rimeway.sources.paths import join_path
-from rimeway.sources.tables import read_table
+from rimeway.sources.tables import literal_table, read_table
 from rimeway.sources.workspace import fresh_folder
 
+_DELIVERY_COLUMNS = "update_id bigint, withdrawn boolean, status string"
+
 
 class RevisedTable:
     """A table of records that later deliveries replace by their ``key``.
 
     Corrections fall all over a table, so rewriting it for each delivery would cost the table's
-    size every time. Here the first load stays as it is in ``base``, each delivery commits its
-    winning versions to ``deliveries``, and reading lays the second over the first. A delivery
-    shows completely or not at all, and neither order nor repetition changes the result.
+    size every time. Here each delivery commits its winning versions to ``deliveries``, and reading
+    lays them over the ``base``. A delivery shows completely or not at all, and neither order nor
+    repetition changes the result.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str) -> None:
+        def table(name: str, columns: str) -> BatchTable:
+            return BatchTable(spark, join_path(folder, name), StructType.fromDDL(columns))
+
+        self._spark = spark
         self._key = key
-        self._base = BatchTable(spark, join_path(folder, "base"), schema)
-        delivered = StructType(list(schema))
-        delivered.add("update_id", "long").add("withdrawn", "boolean").add("status", "string")
-        self._deliveries = BatchTable(spark, join_path(folder, "deliveries"), delivered)
+        self._columns = schema.names
+        record = schema.toDDL()
+        self._deliveries = table("deliveries", f"{record}, {_DELIVERY_COLUMNS}")
+        # Each base is a whole table. The list of the same number names the deliveries in it.
+        self._bases = table("base", f"{record}, changed_in int")
+        self._folded = table("folded", "delivery int")
 
     def create(self, rows: DataFrame) -> None:
         """Store the first load, unless an earlier run has."""
-        self._base.add(0, rows)
+        self._bases.add(0, rows.withColumn("changed_in", F.lit(None).cast("int")))
 
     def merge(self, updates: DataFrame) -> None:
         """Commit the deliveries in ``updates`` one by one, skipping those already merged."""
@@ -51,15 +60,46 @@ class RevisedTable:
 
     def read(self) -> DataFrame:
         """The current records, with the ``batch_no`` that last changed each; null if none did."""
-        base = self._base.read().drop("batch_no")
-        return apply_updates(base, self._delivered("applied"), self._key)
+        return self._after(self._deliveries.batches())
 
     def quarantine(self) -> DataFrame:
         """The updates that were not applied because they have no id."""
-        return self._delivered("quarantined")
+        return self._deliveries.read().where(F.col("status") == "quarantined").drop("status")
+
+    def compact(self) -> None:
+        """Write the current records as a new base, so that reading them is a plain scan again.
+
+        Earlier bases stay for readers still at work.
+        """
+        delivered = self._deliveries.batches()
+        current = self._after(delivered).withColumnRenamed("batch_no", "changed_in")
+        number = (self._folded.latest() or 0) + 1
+        listed = [(batch_no,) for batch_no in delivered]
+        self._folded.add(number, literal_table(self._spark, listed, self._folded.schema))
+        self._bases.add(number, current)
+
+    def _after(self, delivered: list[int]) -> DataFrame:
+        base, folded = self._base()
+        pending = [batch_no for batch_no in delivered if batch_no not in folded]
+        if not pending:
+            return base
+
+        key = [self._key]
+        versions = self._deliveries.read(delivered).where(F.col("status") == "applied")
+        changed_ids = versions.where(F.col("batch_no").isin(pending)).select(*key).distinct()
+        # A folded delivery may still win, over one that was numbered lower but came later.
+        winners = latest_versions(versions, key).join(changed_ids, key, "left_semi")
+        standing = winners.where(~F.col("withdrawn")).select(*base.columns)
+        return salted_join(base, changed_ids, key, "left_anti").unionByName(standing)
 
-    def _delivered(self, status: str) -> DataFrame:
-        return self._deliveries.read().where(F.col("status") == status).drop("status")
+    def _base(self) -> tuple[DataFrame, set[int]]:
+        """The newest base and the deliveries that it contains."""
+        number = self._bases.latest()
+        if number is None:
+            raise FileNotFoundError(f"{self._bases.folder} has no first load; create the table")
+        rows = self._bases.read([number]).withColumn("batch_no", F.col("changed_in"))
+        folded = self._folded.read([number]).collect() if number else []
+        return rows.select(*self._columns, "batch_no"), {row.delivery for row in folded}
 
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:

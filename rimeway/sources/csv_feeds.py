@@ -40,9 +40,9 @@ _CONVERSIONS = {
     TimestampNTZType(): parse_reading_time,
 }
 
-# An object is one file, or a folder "object=<encoded key>.parts" of files that each have a header.
+# An object is one file, or several with a header each, in folders "object=<encoded key>@<part>".
 _OBJECT_FOLDER = "object"
-_PARTS_SUFFIX = ".parts"
+_PART_MARK = "@"
 
 
 def scan_conditions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -113,11 +113,11 @@ def export_objects(
     (
         placed.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .withColumn(_OBJECT_FOLDER, _folder_name("object_key"))
-        .repartition(_OBJECT_FOLDER, "part")
-        .sortWithinPartitions(_OBJECT_FOLDER, "part", F.asc_nulls_first("line_no"))
-        .select(_OBJECT_FOLDER, "part", "line_text")
-        .write.partitionBy(_OBJECT_FOLDER, "part")
+        .withColumn(_OBJECT_FOLDER, _folder_name("object_key", "part"))
+        .repartition(_OBJECT_FOLDER)
+        .sortWithinPartitions(_OBJECT_FOLDER, F.asc_nulls_first("line_no"))
+        .select(_OBJECT_FOLDER, "line_text")
+        .write.partitionBy(_OBJECT_FOLDER)
         .text(folder)
     )
 
@@ -153,19 +153,18 @@ def _is_blank(line: str) -> Column:
     return matches(line, r"[\x00-\x20]*")
 
 
-def _folder_name(key: str) -> Column:
-    """A key in URL encoding, with "~" for "%" so that Spark and Hadoop don't encode it again."""
+def _folder_name(key: str, part: str) -> Column:
+    """The key in URL encoding, with "~" for "%" so that Spark and Hadoop don't encode it again."""
     encoded = F.replace(F.url_encode(key), F.lit("*"), F.lit("%2A"))
-    return F.concat(F.replace(encoded, F.lit("%"), F.lit("~")), F.lit(_PARTS_SUFFIX))
+    return F.concat_ws(_PART_MARK, F.replace(encoded, F.lit("%"), F.lit("~")), part)
 
 
 def _object_key(key_prefix: str) -> Column:
-    """The key in the name of a folder of parts, or else the file's URI after ``key_prefix``."""
+    """The key in the name of a part's folder, or else the file's URI after ``key_prefix``."""
     uri = F.col("_metadata.file_path")
-    opening, closing = f"/{_OBJECT_FOLDER}=", f"{_PARTS_SUFFIX}/"
-    folder = F.substring_index(F.substring_index(uri, opening, -1), closing, 1)
-    relative = F.substr(uri, F.lit(len(key_prefix) + 1))
-    encoded = F.when(
-        uri.contains(opening) & uri.contains(closing), F.replace(folder, F.lit("~"), F.lit("%"))
-    ).otherwise(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return F.url_decode(encoded).alias("object_key")
+    opening = f"/{_OBJECT_FOLDER}="
+    folder = F.substring_index(uri, opening, -1)
+    from_folder = F.replace(F.substring_index(folder, _PART_MARK, 1), F.lit("~"), F.lit("%"))
+    from_uri = F.replace(F.substr(uri, F.lit(len(key_prefix) + 1)), F.lit("+"), F.lit("%2B"))
+    is_part = uri.contains(opening) & folder.contains(_PART_MARK)
+    return F.url_decode(F.when(is_part, from_folder).otherwise(from_uri)).alias("object_key")

@@ -17,7 +17,7 @@ from rimeway.operators.selection import road_readings
 from rimeway.schemas import ROAD
 from rimeway.sources.paths import join_path
 from rimeway.sources.tables import stream_table
-from rimeway.sources.workspace import fresh_folder
+from rimeway.sources.workspace import checkpoint, fresh_folder
 from rimeway.streaming.live_table import LiveTable, newest_per
 from rimeway.streaming.runner import start_stream
 
@@ -38,8 +38,10 @@ def start_freeze_alerts(
     alerts = _table(spark, output_dir)
 
     def take_in(triggers: DataFrame, batch_no: int) -> None:
-        standing = _standing(alerts.read(before=batch_no))
-        alerts.update(_revise(standing, _bursts(triggers, clear_after), clear_after), batch_no)
+        bursts = checkpoint(_bursts(triggers, clear_after))
+        horizon = bursts.agg(F.min("raised_at") - F.lit(clear_after)).scalar()
+        in_reach = alerts.read(before=batch_no, where=F.col("last_trigger_at") >= horizon)
+        alerts.update(_revise(_standing(in_reach), bursts, clear_after), batch_no)
 
     freezing = road_readings(conditions).where(is_freezing(ROAD))
     writer = freezing.select("station_name", "date_time", ROAD).writeStream.foreachBatch(take_in)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,11 +45,17 @@ class LiveTable:
             changes = self._merge(numbered.unionByName(self._batches.read(absorbed)))
         self._batches.add(batch_no, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a given micro-batch."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is, or as it was before a given micro-batch.
+
+        ``where`` prunes the files before the merge. Once it holds for a key, it must hold for all
+        later rows of that key.
+        """
         last = self._batches.latest() if before is None else before - 1
         folders = [] if last is None else self._folders(0, last)
         rows = self._batches.read(folders)
+        if where is not None:
+            rows = rows.where(where)
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self._batches.schema.names)
 
     def _span(self, batch_no: int) -> int:

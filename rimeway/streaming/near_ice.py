@@ -65,7 +65,7 @@ def start_accidents_near_ice(
             pairs = match(new, new)
         else:
             weeks = _weeks_in_reach(new, max_age)
-            old = history.read(before=batch_no).where(F.col("week").isin(weeks))
+            old = history.read(before=batch_no, where=F.col("week").isin(weeks))
             pairs = match(new, new.unionByName(old)).unionByName(match(old, new))
         matches.update(_coldest_per_match(pairs), batch_no)
         history.update(new, batch_no)

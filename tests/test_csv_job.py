@@ -154,7 +154,7 @@ def test_a_long_object_is_exported_in_ordered_parts_that_read_back_whole(spark,
     folder = tmp_path / "objects"
     export_objects(literal_table(spark, lines, CSV_LINES), str(folder), ACCIDENTS, lines_per_part=5)
 
-    parts = [part.read_text().split() for part in sorted(folder.glob("*/*/*.txt"))]
+    parts = [part.read_text().split() for part in sorted(folder.glob("*/*.txt"))]
     assert parts[0] == ["own,header", "E2", "E3", "E4", "E5"]
     assert parts[2] == ["event_id,date_text,longitude,latitude", "E11", "E12"]
     records = scan_accidents_csv(spark, str(folder)).select("object_key", "event_id")

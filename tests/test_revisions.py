@@ -63,6 +63,19 @@ def test_an_unfinished_delivery_is_invisible_until_a_restart_finishes_it(
     assert_same_rows(content(restarted), AFTER_BOTH)
 
 
+def test_compaction_changes_nothing_even_for_a_delivery_that_comes_after_it(spark, table, updates):
+    withdrawal = literal_table(spark, [(1, 3, *accident("gone", "A"), True)], ACCIDENT_UPDATES)
+    table.merge(updates.where(F.col("batch_no") == 2).unionByName(withdrawal))
+    table.compact()
+    assert all("/base/batch_no=1/" in file for file in table.read().inputFiles())
+    assert_same_rows(content(table), [*UNTOUCHED, ("B", "old", None), ("a", "late", 2)])
+
+    table.merge(updates)
+    assert_same_rows(content(table), [*UNTOUCHED, ("a", "late", 2)])
+    table.compact()
+    assert_same_rows(content(table), [*UNTOUCHED, ("a", "late", 2)])
+
+
 def test_profile_versions_are_added_one_delivery_at_a_time(spark, tmp_path):
     stored = [
         reading("2017-01-02 07:00", 1e300, record_id=1),
