@@ -15,7 +15,8 @@ PLAUSIBLE_RANGE = (-70.0, 160.0)
 # A standard deviation below this is rounding noise around a constant.
 _CONSTANT_SPREAD = 1e-9
 
-# No estimate is trusted to be better than this many degrees.
+# Mean errors in degrees: of a model with nothing to check it on, and the least that is believed.
+UNTRAINED_ERROR = 3.0
 _LEAST_ERROR = 0.1
 
 

@@ -48,19 +48,17 @@ def _best_fixed_point(
     points: DataFrame, key: str, vector: str, moving: Centres
 ) -> list[list[float]]:
     """Move centres to their clusters' means until no start reassigns a point; keep the best."""
-    dimensions = range(len(moving[0][0]))
+    mean = F.array(*[F.avg(F.col(vector)[index]) for index in range(len(moving[0][0]))])
+    summary = [
+        mean.alias("mean"),
+        F.sum("squared_distance").alias("cost"),
+        F.bit_xor(F.xxhash64(key)).alias("members"),
+    ]
     memberships, settled = {}, []
     for _ in range(_MAX_PASSES):
-        clusters = (
-            _assign(points, vector, moving)
-            .groupBy("start", "cluster")
-            .agg(
-                F.array(*[F.avg(F.col(vector)[index]) for index in dimensions]).alias("mean"),
-                F.sum("squared_distance").alias("cost"),
-                F.bit_xor(F.xxhash64(key)).alias("members"),
-            )
-            .collect()
-        )
+        assigned = _assign(points, vector, moving)
+        # One row per start and group.
+        clusters = assigned.groupBy("start", "cluster").agg(*summary).collect()
         for start in list(moving):
             own = sorted(cluster for cluster in clusters if cluster.start == start)
             moving[start] = [cluster.mean for cluster in own]

@@ -12,8 +12,8 @@ from rimeway.functions.geo import (
     distance_km,
     map_cell,
 )
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
 
 # Cells are this fraction of the radius wide, so any two events of a cell are within the radius.
@@ -71,7 +71,7 @@ def earlier_neighbours(
     whole = groups.where(F.col("cut_minute").isNull())
     cut = groups.where(F.col("cut_minute").isNotNull()).select(*_EVENT, *_CLUMP)
     in_reach = distance_km(POSITION, _OTHER_POSITION) <= radius_km
-    opened = salted_join(cut, others, _CLUMP, condition=in_reach, split_partners=True)
+    opened = join_lookup(others, cut, _CLUMP).where(in_reach)
 
     result = ["event_id", "event_time", "other_count", "other_id", _minutes_after()]
     return whole.select(*result).unionByName(opened.select(*result))

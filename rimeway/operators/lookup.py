@@ -25,7 +25,7 @@ def join_lookup(
     """
     lookup = checkpoint(lookup)
     if not fits_broadcast(lookup):
-        return salted_join(rows, lookup, keys, how)
+        return salted_join(rows, lookup, keys, how, split_partners=how == "inner")
     joined = rows.join(F.broadcast(lookup), list(keys), how)
     return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 

@@ -17,6 +17,7 @@ from rimeway.functions.geo import (
     map_cell,
 )
 from rimeway.operators.lookup import join_lookup
+from rimeway.operators.projection import with_column_once
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
@@ -66,7 +67,7 @@ def _by_shortlist(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
     centres = in_cells.select(*CELL).distinct().select("*", *cell_centre(cells_per_degree))
     closest = F.min("distance_km").over(Window.partitionBy(*CELL))
     shortlists = (
-        join_nearby(centres, sites, radius_km + slack_km)
+        join_nearby(centres, sites, radius_km + slack_km, on_grid=True)
         .withColumn("hopeful", F.col("distance_km") <= closest + 2 * slack_km)
         .where("hopeful")
         .groupBy(*CELL)
@@ -79,7 +80,7 @@ def _by_shortlist(rows: DataFrame, sites: DataFrame, radius_km: float) -> DataFr
         return F.struct(distance.alias("distance_km"), name.alias("station_location"))
 
     listed = join_lookup(in_cells, shortlists, CELL, "left")
-    return listed.withColumn("_best", F.array_min(F.transform("_shortlist", measure)))
+    return with_column_once(listed, "_best", F.array_min(F.transform("_shortlist", measure)))
 
 
 def _by_descent(rows: DataFrame, sites: DataFrame, radius_km: float, top_side: float) -> DataFrame:

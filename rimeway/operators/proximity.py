@@ -10,7 +10,7 @@ from rimeway.functions.geo import KM_PER_DEGREE, POSITION, SITE_POSITION, distan
 from rimeway.operators.skew import salted_join
 
 # Tiles are this many search radii wide. A place's circle then touches about three of them.
-TILE_RADII = 3
+_TILE_RADII = 3
 
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -22,15 +22,17 @@ def join_nearby(
     on: Sequence[str] = (),
     condition: Column | None = None,
     place_position: tuple[str, str] = SITE_POSITION,
+    on_grid: bool = False,
 ) -> DataFrame:
     """Pair each row with the places at most ``radius_km`` from it, and add ``distance_km``.
 
     Rows have ``latitude`` and ``longitude``. A pair must also agree in the ``on`` columns and meet
     ``condition``. This is an equi-join on map tiles: a row lies in one tile, and a place is listed
-    in each tile that its circle touches, also across the 180th meridian and the poles.
+    in each tile that its circle touches, also across the 180th meridian and the poles. Busy
+    tiles are split, unless the rows lie ``on_grid`` and so can't crowd into one.
     """
     reach = radius_km / KM_PER_DEGREE * _ROUNDING_MARGIN
-    height = TILE_RADII * reach
+    height = _TILE_RADII * reach
     latitude, longitude = map(F.col, POSITION)
     place_latitude, place_longitude = map(F.col, place_position)
 
@@ -61,7 +63,8 @@ def join_nearby(
     plausible = F.abs(latitude - place_latitude) <= reach
     if condition is not None:
         plausible &= condition
-    candidates = salted_join(homed, listed, [*on, "_band", "_tile"], condition=plausible)
+    keys = [*on, "_band", "_tile"]
+    candidates = salted_join(homed, listed, keys, condition=plausible, split_rows=not on_grid)
     measured = candidates.withColumn("distance_km", distance_km(POSITION, place_position))
     return measured.where(F.col("distance_km") <= radius_km).drop("_band", "_tile")
 

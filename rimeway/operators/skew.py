@@ -27,6 +27,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    split_rows: bool = True,
     split_partners: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional ``condition``, spreading the hot keys of ``rows``.
@@ -41,7 +42,7 @@ def salted_join(
         raise TypeError("keys of different types hash differently; cast them to one type first")
 
     salted_rows, salted_partners, salts = rows, partners, []
-    if (splits := _hot_key_splits(rows, keys)) is not None:
+    if split_rows and (splits := _hot_key_splits(rows, keys)) is not None:
         salts.append("_row_salt")
         salted_rows = _deal(salted_rows, keys, splits, salts[-1])
         salted_partners = _copy(salted_partners, keys, splits, salts[-1])

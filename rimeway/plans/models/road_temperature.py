@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import HOUR, hour_start, wall_clock
-from rimeway.functions.measures import freezing_probability, is_freezing, plausible
+from rimeway.functions.measures import UNTRAINED_ERROR, freezing_probability, is_freezing, plausible
 from rimeway.operators.aggregates import mean_temperatures
 from rimeway.operators.selection import road_readings, station_readings
 from rimeway.period import TRAINING_END
@@ -18,9 +18,6 @@ from rimeway.sources.workspace import checkpoint
 # A difference of more degrees than this is a sensor fault, and is not learned from.
 _FAULT_DIFFERENCE = 30.0
 
-# The forecast error in degrees that is assumed while there is nothing to measure it on.
-_UNTRAINED_ERROR = 3.0
-
 
 def estimate_road_temperatures(
     conditions: DataFrame, training_end: datetime = TRAINING_END
@@ -65,7 +62,7 @@ def forecast_freezing(
     (mean_error,) = fitted.agg(F.avg(F.abs(change - F.col("usual_change")))).first()
     probability = freezing_probability(
         F.col("level") + F.col("usual_change"),
-        _UNTRAINED_ERROR if mean_error is None else mean_error,
+        UNTRAINED_ERROR if mean_error is None else mean_error,
     )
 
     later = hours.where(F.col("hour_start") >= wall_clock(training_end))

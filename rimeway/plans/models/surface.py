@@ -11,6 +11,7 @@ from rimeway.functions.clock import hour_start
 from rimeway.functions.geo import CELL, POSITION, SITE_POSITION, map_cell
 from rimeway.functions.measures import (
     FREEZING_POINT,
+    UNTRAINED_ERROR,
     freezing_probability,
     plausible,
     weighted_mean,
@@ -36,7 +37,6 @@ _SOFTENING_KM = 0.5
 
 # Used while no site has a neighbour to be checked against.
 _UNTRAINED_POWER = 2
-_UNTRAINED_ERROR = 3.0
 
 
 def hourly_site_temperatures(conditions: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ class TemperatureSurface:
         )
         errors = misses.agg(*[F.avg(F.abs(name)) for name in weights]).first()
         if errors[0] is None:
-            return cls(_UNTRAINED_POWER, _UNTRAINED_ERROR)
+            return cls(_UNTRAINED_POWER, UNTRAINED_ERROR)
         mean_error, power = min(zip(errors, _POWERS))
         return cls(power, mean_error)
 
     def estimate(self, targets: DataFrame, site_hours: DataFrame) -> DataFrame:
         """Each target's ``road_temp`` in every hour in which one of its sites reports.
 
-        Targets are distinct positions. Their other columns name them in the result.
+        Targets are points of a grid. Their other columns name them in the result.
         """
         names = [column for column in targets.columns if column not in POSITION]
         sites = site_hours.select(*SITE_POSITION).distinct()
@@ -116,7 +116,7 @@ class TemperatureSurface:
 
 def _nearest(targets: DataFrame, sites: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy(*POSITION).orderBy("distance_km", *SITE_POSITION)
-    pairs = join_nearby(targets, sites, REACH_KM)
+    pairs = join_nearby(targets, sites, REACH_KM, on_grid=True)
     ranked = pairs.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= count).drop("rank")
 
