@@ -1,11 +1,12 @@
 """Joining events to what nearby sites measured shortly before them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import DAY, HOUR, floor_time
+from rimeway.functions.clock import DAY, HOUR, floor_time, minute_class
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.sites import at_sites
 from rimeway.operators.skew import salted_join
@@ -13,25 +14,28 @@ from rimeway.sources.workspace import checkpoint
 
 # A day is a whole number of spans.
 _SPAN = 4 * HOUR
+_SITE_SPAN = ("_span", "station_location")
 
 
-def join_recent_readings(
+def summarize_recent_readings(
     events: DataFrame,
     readings: DataFrame,
+    summary: Sequence[Column],
     radius_km: float,
     max_age: timedelta,
     activity: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair each event with the readings within the radius, from ``max_age`` before it up to it.
+    """For each event and site within the radius, its readings from ``max_age`` before up to it.
 
-    Events have a position and an ``event_time``; readings have a ``station_location`` and a
-    ``reading_time``. Pairs have the columns of both, and ``distance_km``. Callers first fold the
-    readings by ``minute_class``, which leaves an event few partners per site however often the
-    site reports.
+    Events are distinct, with a position and an ``event_time`` on a whole minute. Readings are
+    distinct in ``station_location`` and ``reading_time``. A result row has the event, the site, its
+    ``distance_km``, the latest ``reading_time`` and the ``summary``: aggregates that are named like
+    their input, so that they can be applied again. One site's readings may take several rows.
 
     Events first find the sites that were active that day, and then ask each for a span of time.
-    The readings, which are far more, are thus never copied and never measured for distance.
-    ``activity`` may offer their locations and times from a source that is cheaper to read.
+    The readings, which are far more, are never copied and never measured for distance, and they are
+    folded by minute, so an event meets few of them however often a site reports. ``activity`` may
+    offer their locations and times from a source that is cheaper to read.
     """
     activity = readings if activity is None else activity
     site_days = activity.select("station_location", floor_time("reading_time", DAY).alias("_day"))
@@ -44,10 +48,19 @@ def join_recent_readings(
     dated = asking.withColumn("_day", floor_time("_span", DAY))
     requests = join_nearby(dated, at_sites(site_days.distinct()), radius_km, on=["_day"])
 
+    fold = [F.max("reading_time").alias("reading_time"), *summary]
+    # The fold, the join and the summary after it all work within this partitioning.
+    minutes = (
+        readings.withColumn("_span", floor_time("reading_time", _SPAN))
+        .repartition(*_SITE_SPAN)
+        .withColumn("_minute", minute_class("reading_time"))
+        .groupBy(*_SITE_SPAN, "_minute")
+        .agg(*fold)
+    )
     pairs = salted_join(
         checkpoint(requests.select(*asking.columns, "station_location", "distance_km")),
-        readings.withColumn("_span", floor_time("reading_time", _SPAN)),
-        ["_span", "station_location"],
+        minutes,
+        _SITE_SPAN,
         condition=F.col("reading_time").between(F.col("_oldest"), F.col("event_time")),
     )
-    return pairs.select(*events.columns, *readings.columns, "distance_km")
+    return pairs.groupBy(*_SITE_SPAN, *events.columns, "distance_km").agg(*fold).drop("_span")

@@ -2,21 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import HOUR, minute_class
+from rimeway.functions.clock import HOUR
 from rimeway.functions.geo import POSITION
-from rimeway.operators.recent_readings import join_recent_readings
+from rimeway.operators.recent_readings import summarize_recent_readings
 from rimeway.operators.selection import complete_readings, located_accidents, timed_accidents
-from rimeway.operators.skew import salted_join
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
-_SCENE = ("event_time", *POSITION)
-_READING = ("reading_time", "road_temp", "air_temp")
-_MEASURED = ("station_location", *_READING)
+_TEMPERATURES = ("road_temp", "air_temp")
+_MEASURED = ("station_location", "reading_time", *_TEMPERATURES)
 
 
 def attach_road_conditions(
@@ -27,37 +25,26 @@ def attach_road_conditions(
     Accidents need a real time with a four-digit year. Several readings of that site and time are
     averaged. The added columns are null without a valid position or such a site.
     """
-    timed = checkpoint(timed_accidents(accidents, full_year=True))
-    scenes = located_accidents(timed).select(*_SCENE).distinct()
+    # Numbered and then stored, so that each report keeps its number when a task reruns.
+    timed = timed_accidents(accidents, full_year=True)
+    reports = checkpoint(timed.withColumn("report_no", F.monotonically_increasing_id()))
+    events = located_accidents(reports).select("report_no", "event_time", *POSITION)
+
     readings = complete_readings(conditions).withColumnRenamed("date_time", "reading_time")
+    moments = readings.groupBy("station_location", "reading_time").agg(
+        F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp")
+    )
+    latest = [F.max_by(name, "reading_time").alias(name) for name in _TEMPERATURES]
+    age = F.col("event_time") - F.col("reading_time")
+    best = F.min_by(F.struct(*_MEASURED), F.struct("distance_km", "station_location", age))
     found = (
-        join_recent_readings(scenes, _last_of_each_minute(readings), radius_km, max_age, readings)
-        .groupBy(*_SCENE, "station_location", "distance_km")
-        .agg(*_latest_reading())
-        .groupBy(*_SCENE)
-        .agg(F.min(F.struct("distance_km", *_MEASURED)).alias("nearest"))
-        .select(*_SCENE, "nearest.*")
+        summarize_recent_readings(events, moments, latest, radius_km, max_age, activity=readings)
+        .groupBy("report_no")
+        .agg(best.alias("best"))
     )
-    return salted_join(timed, found, _SCENE, "left").select(*accidents.columns, *_MEASURED)
+    return reports.join(found, "report_no", "left").select(*accidents.columns, "best.*")
 
 
 def accident_road_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed accident with the temperatures measured within 5 km in the hour before it."""
     return attach_road_conditions(*read_inputs(spark, data_dir))
-
-
-def _last_of_each_minute(readings: DataFrame) -> DataFrame:
-    """Accidents fall on whole minutes, so only a site's last reading between two can be chosen."""
-    return (
-        readings.groupBy("station_location", "reading_time")
-        .agg(F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp"))
-        .withColumn("minute", minute_class("reading_time"))
-        .groupBy("station_location", "minute")
-        .agg(*_latest_reading())
-        .drop("minute")
-    )
-
-
-def _latest_reading() -> list[Column]:
-    """Aggregates over one site's readings, whose times all differ."""
-    return [F.max_by(name, "reading_time").alias(name) for name in _READING]

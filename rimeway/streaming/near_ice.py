@@ -7,14 +7,14 @@ kept in a Parquet history, of which later micro-batches read only the weeks that
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimeway.functions.clock import DAY, HOUR, calendar_date, minute_class
 from rimeway.functions.geo import POSITION
 from rimeway.functions.measures import is_finite, is_freezing
-from rimeway.operators.recent_readings import join_recent_readings
+from rimeway.operators.recent_readings import summarize_recent_readings
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.schemas import ROAD
 from rimeway.sources.paths import join_path
@@ -52,9 +52,10 @@ def start_accidents_near_ice(
 
     def match(with_accidents: DataFrame, with_frosts: DataFrame) -> DataFrame:
         is_accident = F.col("event_id").isNotNull()
-        return join_recent_readings(
+        return summarize_recent_readings(
             with_accidents.where(is_accident).select(*_ACCIDENT),
             with_frosts.where(~is_accident).select(*_FROST, "min_road_temp"),
+            [_coldest()],
             radius_km,
             max_age,
         )
@@ -104,7 +105,7 @@ def _arrivals(conditions: DataFrame, accidents: DataFrame) -> DataFrame:
 def _fold(arrivals: DataFrame) -> DataFrame:
     """Distinct accidents and each site's lowest temperature per minute, clustered by week."""
     groups = arrivals.groupBy("week", *_ACCIDENT, *_FROST)
-    return groups.agg(F.min("min_road_temp").alias("min_road_temp")).sortWithinPartitions("week")
+    return groups.agg(_coldest()).sortWithinPartitions("week")
 
 
 def _weeks_in_reach(arrivals: DataFrame, max_age: timedelta) -> list[int]:
@@ -114,9 +115,12 @@ def _weeks_in_reach(arrivals: DataFrame, max_age: timedelta) -> list[int]:
     return sorted({week + step for week in touched for step in range(-margin, margin + 1)})
 
 
+def _coldest() -> Column:
+    return F.min("min_road_temp").alias("min_road_temp")
+
+
 def _coldest_per_match(pairs: DataFrame) -> DataFrame:
-    groups = pairs.groupBy("event_id", "event_time", "station_location")
-    return groups.agg(F.min("min_road_temp").alias("min_road_temp"))
+    return pairs.groupBy("event_id", "event_time", "station_location").agg(_coldest())
 
 
 def _matches(spark: SparkSession, output_dir: str) -> LiveTable:
