@@ -52,12 +52,6 @@ def road_readings(conditions: DataFrame) -> DataFrame:
     return named.where(is_finite(ROAD))
 
 
-def road_points(conditions: DataFrame) -> DataFrame:
-    """One ``road_temp`` per ``station_name`` and ``date_time``: the lowest that was reported."""
-    by_point = road_readings(conditions).groupBy("station_name", "date_time")
-    return by_point.agg(F.min(ROAD).alias("road_temp"))
-
-
 def timed_accidents(
     accidents: DataFrame, period: Period = ALL_TIME, full_year: bool = False
 ) -> DataFrame:

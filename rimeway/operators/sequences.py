@@ -1,10 +1,8 @@
 """Walking each station's readings in time order without putting a station into one task.
 
 A window over a whole station would sort all its readings in one place. These operators work
-inside blocks of one station and one day. The seams are covered by letting blocks overlap, or are
-mended in a second window that sees only a few rows per block.
-
-Their input has one row per ``station_name`` and ``date_time``, and neither is null.
+inside blocks of one station and a short stretch of time, and then mend the seams in a second window
+that sees only a few rows per block. Their input comes from ``to_points``.
 """
 
 from collections.abc import Sequence
@@ -13,35 +11,59 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import DAY, floor_time
+from rimeway.functions.clock import DAY, MINUTE, floor_time
+from rimeway.operators.selection import road_readings
+from rimeway.operators.skew import flag_hot_keys
+from rimeway.schemas import ROAD
 
 # The time comes first because Spark sorts by a fixed-width prefix much faster than by text.
 _BLOCK = ("_block", "station_name")
 
+_SHORT_BLOCK = 5 * MINUTE
 
-def with_next_point(
-    points: DataFrame, value: str, within: timedelta, block: timedelta = DAY
-) -> DataFrame:
-    """Add the station's ``next_time`` and ``next_value``; null unless it comes ``within`` reach."""
-    block = max(block, within)
-    time, home = F.col("date_time"), F.col("_home")
-    also_in_previous = F.when(time - home < F.lit(within), F.array(home, home - F.lit(block)))
-    overlapping = points.withColumn("_home", floor_time(time, block)).withColumn(
-        "_block", F.explode(also_in_previous.otherwise(F.array(home)))
-    )
-    order = Window.partitionBy(*_BLOCK).orderBy(time)
-    upcoming = {"next_time": F.lead(time).over(order), "next_value": F.lead(value).over(order)}
-    in_reach = F.col("next_time") <= time + F.lit(within)
-    return (
-        overlapping.withColumns(upcoming)
-        .where(F.col("_block") == home)
-        .select(*points.columns, *[F.when(in_reach, F.col(name)).alias(name) for name in upcoming])
+
+def to_points(readings: DataFrame, value: Column) -> DataFrame:
+    """One row per non-null ``station_name`` and ``date_time``, with the aggregate ``value``.
+
+    Each point is given its block: its day, or a few minutes if that day is too much for one task.
+    """
+
+    def with_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", floor_time("date_time", DAY))
+
+    named = readings.where(F.col("station_name").isNotNull())
+    points = named.groupBy("date_time", "station_name").agg(value)
+    short_block = F.when(F.col("is_hot"), floor_time("date_time", _SHORT_BLOCK))
+    flagged = flag_hot_keys(with_day(points), _BLOCK, source=with_day(named))
+    return flagged.withColumn("_block", short_block.otherwise(F.col("_block"))).drop("is_hot")
+
+
+def road_points(conditions: DataFrame) -> DataFrame:
+    """Points with the lowest finite road temperature that was reported, as ``road_temp``."""
+    return to_points(road_readings(conditions), F.min(ROAD).alias("road_temp"))
+
+
+def with_next_point(points: DataFrame, value: str) -> DataFrame:
+    """Add the ``next_time`` and ``next_value`` of the station; null for its last point."""
+    blocked = points.repartition(*_BLOCK)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("date_time")
+    upcoming = {"next_time": "date_time", "next_value": value}
+    inside = blocked.withColumns({name: F.lead(of).over(in_block) for name, of in upcoming.items()})
+
+    # As a struct the value is never pruned, so both sides of the join read the same shuffle.
+    opener = F.struct(*[F.min_by(of, "date_time").alias(of) for of in upcoming.values()])
+    next_opener = F.lead("opener").over(Window.partitionBy("station_name").orderBy("_block"))
+    openers = blocked.groupBy(*_BLOCK).agg(opener.alias("opener"))
+    beyond = openers.select(*_BLOCK, next_opener.alias("_beyond"))
+
+    # The points are already sorted by block, so merging costs them nothing.
+    return inside.join(beyond.hint("merge"), list(_BLOCK), "left").select(
+        *points.drop("_block").columns,
+        *[F.coalesce(name, f"_beyond.{of}").alias(name) for name, of in upcoming.items()],
     )
 
 
-def filter_by_surroundings(
-    points: DataFrame, value: str, steps: int, keep: Column, block: timedelta = DAY
-) -> DataFrame:
+def filter_by_surroundings(points: DataFrame, value: str, steps: int, keep: Column) -> DataFrame:
     """The points that pass ``keep``, a test on their ``surroundings``, with that column added.
 
     The surroundings are an array of the non-null ``value`` from ``steps`` points before through
@@ -53,13 +75,10 @@ def filter_by_surroundings(
 
     # Points this close to a seam lack neighbours, or are the neighbours of points that do.
     ends = [F.lead(value, step).over(order).isNull() for step in (-2 * steps, 2 * steps)]
-    in_blocks = (
-        points.withColumn("_block", floor_time("date_time", block))
-        .withColumns({"surroundings": around, "_at_seam": ends[0] | ends[1]})
-        .where(F.col("_at_seam") | keep)
-    )
+    in_blocks = points.withColumns({"surroundings": around, "_at_seam": ends[0] | ends[1]})
+    at_seam = F.col("_at_seam")
     return (
-        _gather_seams(in_blocks, F.col("_at_seam"))
+        _gather_seams(in_blocks.where(at_seam | keep), at_seam)
         .withColumn("surroundings", F.when(complete, F.col("surroundings")).otherwise(around))
         .where(complete & keep)
         .drop("_block", "_at_seam")
@@ -72,7 +91,6 @@ def find_runs(
     max_gap: timedelta | None = None,
     minimum_of: Sequence[str] = (),
     keep: Column | None = None,
-    block: timedelta = DAY,
 ) -> DataFrame:
     """Maximal runs of a station's consecutive points that have the same non-null ``label``.
 
@@ -83,8 +101,7 @@ def find_runs(
     """
     keep = F.lit(True) if keep is None else keep
     single_points = points.select(
-        "station_name",
-        floor_time("date_time", block).alias("_block"),
+        *_BLOCK,
         label,
         F.col("date_time").alias("run_start"),
         F.col("date_time").alias("run_end"),
@@ -123,7 +140,7 @@ def _join_runs(
     )
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = marked.withColumn("_run", F.count_if("_starts").over(so_far))
-    return numbered.groupBy("station_name", "_block", "_run", label).agg(
+    return numbered.groupBy(*_BLOCK, "_run", label).agg(
         F.min("run_start").alias("run_start"),
         F.max("run_end").alias("run_end"),
         F.sum("point_count").alias("point_count"),

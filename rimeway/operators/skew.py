@@ -59,6 +59,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return salted_join(stored, stored.groupBy(*keys).agg(*totals), keys, "left")
 
 
+def flag_hot_keys(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    """Add ``is_hot``: whether the row's key is too large for one task in ``source``."""
+    splits = _hot_key_splits(source, keys)
+    if splits is None:
+        return rows.withColumn("is_hot", F.lit(False))
+    return _with_ways(rows, keys, splits, (F.col("_ways") > 1).alias("is_hot"))
+
+
 def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Hash and number of ways to split for each hot key; None if no key is hot.
 
@@ -86,17 +94,18 @@ def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def _deal(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: str) -> DataFrame:
     # The partition number tells copies of one row apart, and is the same when a task reruns.
     spread = F.xxhash64(*side.columns, F.spark_partition_id())
-    return _with_salt(side, keys, splits, F.pmod(spread, F.col("_ways")).alias(salt))
+    return _with_ways(side, keys, splits, F.pmod(spread, F.col("_ways")).alias(salt))
 
 
 def _copy(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: str) -> DataFrame:
     every_way = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    return _with_salt(side, keys, splits, every_way.alias(salt))
+    return _with_ways(side, keys, splits, every_way.alias(salt))
 
 
-def _with_salt(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: Column) -> DataFrame:
+def _with_ways(side: DataFrame, keys: Sequence[str], splits: DataFrame, new: Column) -> DataFrame:
+    """Add a column that is computed from ``_ways``, the number of tasks that the key needs."""
     sized = side.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-    return sized.fillna({"_ways": 1}).select(*side.columns, salt)
+    return sized.fillna({"_ways": 1}).select(*side.columns, new)
 
 
 def _join(

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.operators.sequences import find_runs
+from rimeway.operators.sequences import find_runs, to_points
 from rimeway.operators.sites import keep_sited
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
@@ -59,12 +59,7 @@ def trace_locations(conditions: DataFrame) -> DataFrame:
 
     If a station names several sites at one time, the smallest text stands.
     """
-    points = (
-        keep_sited(conditions)
-        .where(F.col("station_name").isNotNull() & F.col("date_time").isNotNull())
-        .groupBy("date_time", "station_name")
-        .agg(F.min("station_location").alias("station_location"))
-    )
+    points = to_points(keep_sited(conditions), F.min("station_location").alias("station_location"))
     return find_runs(points, "station_location").select(
         "station_name",
         "station_location",

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import HOUR, floor_time, seconds_between
 from rimeway.functions.measures import median_of_sorted
-from rimeway.operators.selection import road_points
-from rimeway.operators.sequences import filter_by_surroundings, find_runs
+from rimeway.operators.sequences import filter_by_surroundings, find_runs, road_points
 from rimeway.sources.tables import read_table
 
 
@@ -45,7 +44,7 @@ def find_spikes(conditions: DataFrame, tolerance: float = 10.0) -> DataFrame:
     # Ruling out calm stretches first spares nearly all points the sorting and rounding.
     is_restless = F.array_max("surroundings") - F.array_min("surroundings") >= tolerance
     spikes = filter_by_surroundings(road_points(conditions), "road_temp", 2, is_restless & is_spike)
-    return spikes.withColumn("local_median", median).drop("surroundings")
+    return spikes.select("station_name", "date_time", "road_temp", median.alias("local_median"))
 
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:

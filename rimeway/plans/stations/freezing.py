@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import HOUR
 from rimeway.functions.measures import is_freezing
-from rimeway.operators.selection import road_points
-from rimeway.operators.sequences import find_runs
+from rimeway.operators.sequences import find_runs, road_points
 from rimeway.sources.tables import read_table
 
 

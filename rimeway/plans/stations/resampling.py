@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import HOUR, hour_start, seconds_between, slot, wall_clock
 from rimeway.functions.measures import weighted_mean
-from rimeway.operators.selection import filter_time_range, road_points
-from rimeway.operators.sequences import with_next_point
+from rimeway.operators.selection import filter_time_range
+from rimeway.operators.sequences import road_points, with_next_point
 from rimeway.period import REPORT_YEAR, Period
 from rimeway.sources.tables import read_table
 
@@ -16,8 +16,9 @@ from rimeway.sources.tables import read_table
 def resample_hourly(conditions: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
     """Each station's road temperature on the full hour, interpolated across short gaps."""
     time, next_time = F.col("date_time"), F.col("next_time")
-    points = with_next_point(road_points(conditions), "road_temp", within=max_gap)
-    stretches = points.withColumn("until", F.coalesce(next_time, time))
+    points = with_next_point(road_points(conditions), "road_temp")
+    bridged = next_time - time <= F.lit(max_gap)
+    stretches = points.withColumn("until", F.when(bridged, next_time).otherwise(time))
 
     grid_time = F.col("hour_start")
     interpolated = grid_time > time
@@ -45,7 +46,7 @@ def weigh_profile_by_time(
     start, stop = datetime(year, 1, 1), datetime(year + 1, 1, 1)
     points = road_points(filter_time_range(conditions, period=Period(start - max_hold, stop)))
     until = F.least("next_time", F.col("date_time") + F.lit(max_hold), wall_clock(stop))
-    stretches = with_next_point(points, "road_temp", within=max_hold).withColumn("until", until)
+    stretches = with_next_point(points, "road_temp").withColumn("until", until)
 
     held_from = F.greatest("date_time", "hour_start", wall_clock(start))
     held_to = F.least("until", F.col("hour_start") + F.lit(HOUR))

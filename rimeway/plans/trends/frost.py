@@ -38,7 +38,7 @@ def rate_by_temperature_band(hours: DataFrame, band_width: int = 5) -> DataFrame
     ``expected_accidents`` is what the band's hours would have if only the weekly rhythm mattered.
     """
     # Rounding first keeps a mean that lies on a band's edge from falling below it by accident.
-    band_low = F.floor(F.round("road_temp", 6) / band_width) * band_width
+    band_low = F.try_multiply(F.floor(F.round("road_temp", 6) / band_width), F.lit(band_width))
     usual = F.avg("accident_count").over(Window.partitionBy(*SLOT))
     return (
         hours.withColumn("usual_count", usual)

@@ -1,15 +1,22 @@
 """Properties of the plans and of the scratch space that matter on a cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from rimeway.functions.clock import MINUTE, wall_clock
+from rimeway.operators.sequences import road_points, with_next_point
+from rimeway.operators.skew import ROWS_PER_TASK_SETTING
 from rimeway.plans.profile.weekly import weekly_profile
 from rimeway.plans.stations.faults import stuck_sensor_runs, temperature_spikes
 from rimeway.plans.stations.freezing import freeze_episodes
 from rimeway.plans.stations.resampling import station_hourly_resample, time_weighted_profile
+from rimeway.schemas import ROAD
 from rimeway.sources.workspace import shared_folder
+from tests.builders import at
 
 
 def plan_of(result, capsys):
@@ -28,16 +35,7 @@ def test_the_profile_scans_each_input_once_and_only_what_it_needs(spark, tiny_di
     assert plan.count("RLIKE") == 1
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        stuck_sensor_runs,
-        temperature_spikes,
-        freeze_episodes,
-        station_hourly_resample,
-        time_weighted_profile,
-    ],
-)
+@pytest.mark.parametrize("job", [stuck_sensor_runs, temperature_spikes, freeze_episodes])
 def test_no_shuffle_gathers_a_whole_station(spark, tiny_dir, capsys, job):
     plan = plan_of(job(spark, tiny_dir), capsys)
     shuffle_keys = re.findall(r"hashpartitioning\((.*station_name.*?)\)", plan)
@@ -45,6 +43,33 @@ def test_no_shuffle_gathers_a_whole_station(spark, tiny_dir, capsys, job):
     assert plan.count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize("job", [station_hourly_resample, time_weighted_profile])
+def test_a_station_meets_only_as_one_row_per_block_and_is_scanned_once(
+    spark, tiny_dir, capsys, job
+):
+    result = job(spark, tiny_dir)
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    (gathered,) = re.findall(r"hashpartitioning\(station_name#\d+, \d+\).*\n(.*)", plan)
+    assert "HashAggregate(keys=[_block" in gathered
+    assert plan.count("FileScan") == 1
+
+
+def test_a_single_hot_day_is_walked_in_many_tasks(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 1000)
+    configure("spark.sql.adaptive.enabled", "false")
+    readings = spark.range(20_000).select(
+        F.lit("Busy").alias("station_name"),
+        (wall_clock(at("2017-01-02")) + F.col("id") * F.lit(MINUTE / 60)).alias("date_time"),
+        F.col("id").cast("double").alias(ROAD),
+    )
+    walked = with_next_point(road_points(readings), "road_temp")
+    rows = walked.select("road_temp", "next_value", F.spark_partition_id().alias("task")).collect()
+    assert [row.next_value for row in sorted(rows)] == [*range(1, 20_000), None]
+    assert max(Counter(row.task for row in rows).values()) < 20_000 / 3
+
+
 def cluster_session(settings):
     folders = []
     context = SimpleNamespace(
