@@ -15,7 +15,7 @@ from rimeway.sources.workspace import checkpoint
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK_SETTING = "spark.rimeway.skew.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 200_000
+_DEFAULT_ROWS_PER_TASK = 50_000
 
 # Key sizes are estimated from this many probes per task's worth of rows, to about 10%.
 _PROBES_PER_TASK = 100
@@ -34,7 +34,8 @@ def salted_join(
 
     The rows of a hot key are dealt over several tasks and its partners are copied to each, so
     the result is that of the plain join. ``rows`` is read once beforehand to find those keys and
-    should be cheap to recompute. An inner join can also ``split_partners`` in the same way.
+    should be cheap to recompute; ``split_rows=False`` skips that where no key can be hot. An inner
+    join can also ``split_partners`` in the same way.
     """
     if how != "inner" and (split_partners or how not in ("left", "left_semi", "left_anti")):
         raise ValueError(f"a {how} join would count the copies")
