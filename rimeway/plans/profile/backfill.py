@@ -109,7 +109,7 @@ def _write_periods(profiles: DataFrame, periods: Mapping[str, Period], table: st
     (
         literal_table(profiles.sparkSession, keys, "range_name string, period string")
         .join(profiles, "range_name", "left")
-        .repartition("period")
+        .repartition(len(periods), "period")
         .sortWithinPartitions("period", *SLOT)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(table, mode="overwrite", partitionBy="period")

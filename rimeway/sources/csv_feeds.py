@@ -10,7 +10,7 @@ Every reader returns the columns of its schema and
 - ``malformed``: whether a field is present but unreadable as its type. That field is null.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
@@ -101,21 +101,17 @@ def export_objects(
     Long objects are cut into parts, so that no object has to pass through one task. A part
     without the object's own header gets the column names as its first line.
     """
-    is_header = F.col("line_no") == 1
-    placed = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    own_header = F.when(is_header & ~_is_blank("line_text"), F.col("line_text"))
-    headers = (
-        placed.select("object_key", "part", own_header.alias("header"))
-        .distinct()
-        .groupBy("object_key", "part")
-        .agg(F.coalesce(F.max("header"), F.lit(",".join(schema.names))).alias("line_text"))
-    )
+    part = F.floor((F.col("line_no") - 1) / lines_per_part)
+    is_first = F.row_number().over(Window.partitionBy(_OBJECT_FOLDER).orderBy("line_no")) == 1
+    lacks_header = is_first & ((F.col("line_no") != 1) | _is_blank("line_text"))
+    added_header = F.when(lacks_header, ",".join(schema.names))
+    # Opening a file costs more than its bytes, so small tasks must not be merged by size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        placed.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
-        .withColumn(_OBJECT_FOLDER, _folder_name("object_key", "part"))
-        .repartition(_OBJECT_FOLDER)
-        .sortWithinPartitions(_OBJECT_FOLDER, F.asc_nulls_first("line_no"))
+        lines.withColumn(_OBJECT_FOLDER, _folder_name("object_key", part))
+        .repartition(tasks, _OBJECT_FOLDER)
+        .withColumn("line_text", F.concat_ws("\n", added_header, "line_text"))
+        .sortWithinPartitions(_OBJECT_FOLDER, "line_no")
         .select(_OBJECT_FOLDER, "line_text")
         .write.partitionBy(_OBJECT_FOLDER)
         .text(folder)
@@ -153,7 +149,7 @@ def _is_blank(line: str) -> Column:
     return matches(line, r"[\x00-\x20]*")
 
 
-def _folder_name(key: str, part: str) -> Column:
+def _folder_name(key: str, part: Column) -> Column:
     """The key in URL encoding, with "~" for "%" so that Spark and Hadoop don't encode it again."""
     encoded = F.replace(F.url_encode(key), F.lit("*"), F.lit("%2A"))
     return F.concat_ws(_PART_MARK, F.replace(encoded, F.lit("%"), F.lit("~")), part)
