@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimeway.functions.arrays import lowest_reachable
 from rimeway.operators.skew import salted_join
 from rimeway.sources.workspace import checkpoint
 
@@ -43,20 +43,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def _solve_chunks(links: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Replace each chunk of links by one link from every node to the lowest node it reaches.
-
-    The helpers are nested so that Spark ships their code and executors need not have this package.
-    """
+    """Replace each chunk of links by one link from every node to the lowest node it reaches."""
 
     def solve(frames: list[pd.DataFrame]) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
-        root = np.arange(len(nodes))
-        left, right = codes[0::2], codes[1::2]
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            left, right = root[left], root[right]
+        root = lowest_reachable(codes[0::2], codes[1::2], len(nodes))
         return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
     def solve_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
