@@ -10,7 +10,7 @@ from rimeway.functions.clock import slot
 from rimeway.operators.time_keys import normalize_event_time
 from rimeway.operators.validation import ACCIDENT_FEED, CONDITION_FEED, FEEDS, Feed, reject_bad_rows
 from rimeway.plans.ingest.store import restore_feeds
-from rimeway.sources.csv_feeds import parse_lines, raw_line, scan_object_store
+from rimeway.sources.csv_feeds import parse_lines, scan_object_store
 from rimeway.sources.object_store import ObjectStore
 from rimeway.sources.tables import publish, read_table
 from rimeway.sources.workspace import fresh_folder
@@ -29,13 +29,12 @@ def route_records(scanned: DataFrame, feed: Feed) -> DataFrame:
     Written with one folder per status, table and quarantine take one pass and one commit.
     """
     rejected = F.col("reject_reason").isNotNull()
-    routed = reject_bad_rows(scanned, feed).withColumns(
+    return reject_bad_rows(scanned, feed).withColumns(
         {
-            "line_text": F.when(rejected, raw_line()),
+            "line_text": F.when(rejected, F.col("line_text")),
             "status": F.when(rejected, "rejected").otherwise("accepted"),
         }
     )
-    return routed.drop("raw_fields")
 
 
 def split_by_status(routed: DataFrame) -> LoadedFeed:
@@ -74,22 +73,31 @@ def find_rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return rejected.select(F.lit(feed.name).alias("feed"), *lines.columns, "reject_reason")
 
 
-def load_conditions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_conditions_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The accepted readings of all CSV objects, as stored."""
+    output_dir = output_dir or fresh_folder(spark, "load")
     store = restore_feeds(spark, data_dir, CONDITION_FEED)
-    return load_conditions(spark, store, CONDITION_FEED.name, fresh_folder(spark, "load")).accepted
+    return load_conditions(spark, store, CONDITION_FEED.name, output_dir).accepted
 
 
-def load_accidents_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_accidents_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The accepted accidents of all CSV objects, as stored."""
+    output_dir = output_dir or fresh_folder(spark, "load")
     store = restore_feeds(spark, data_dir, ACCIDENT_FEED)
-    return load_accidents(spark, store, ACCIDENT_FEED.name, fresh_folder(spark, "load")).accepted
+    return load_accidents(spark, store, ACCIDENT_FEED.name, output_dir).accepted
 
 
-def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_csv_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every unusable line of both feeds with its place and reason, for the supplier to repair."""
+    output_dir = output_dir or fresh_folder(spark, "rejected-lines")
     per_feed = [
         find_rejected_lines(read_table(spark, data_dir, feed.lines_table), feed) for feed in FEEDS
     ]
     rejected = reduce(DataFrame.unionByName, per_feed)
-    return publish(rejected, fresh_folder(spark, "rejected-lines"), "quarantine")
+    return publish(rejected, output_dir, "quarantine")

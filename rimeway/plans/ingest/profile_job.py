@@ -22,7 +22,7 @@ from rimeway.plans.ingest.store import restore_feeds
 from rimeway.plans.profile.charts import write_chart_series
 from rimeway.plans.profile.strict import BrokenRulesError
 from rimeway.plans.profile.weekly import check_output_format, write_profile
-from rimeway.sources.csv_feeds import raw_line, scan_object_store
+from rimeway.sources.csv_feeds import scan_object_store
 from rimeway.sources.object_store import ObjectStore
 from rimeway.sources.tables import publish
 from rimeway.sources.workspace import checkpoint, fresh_folder
@@ -77,13 +77,16 @@ def run_profile_job(spark: SparkSession, job: ProfileJob) -> DataFrame:
     return stored
 
 
-def weekly_profile_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_profile_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 2017 profile of the archived CSV objects."""
+    output_dir = output_dir or fresh_folder(spark, "profile-job")
     job = ProfileJob(
         store=restore_feeds(spark, data_dir, *FEEDS),
         conditions_object=CONDITION_FEED.name,
         accidents_object=ACCIDENT_FEED.name,
-        output_dir=fresh_folder(spark, "profile-job"),
+        output_dir=output_dir,
     )
     return run_profile_job(spark, job)
 
@@ -95,7 +98,7 @@ def _tally(checked: DataFrame, time: Column, *sums: Column) -> tuple[DataFrame,
         *slot(F.when(~is_bad, time)),
         "feed",
         F.when(is_bad, F.col("object_key")).alias("object_key"),
-        F.when(is_bad, raw_line()).alias("line_text"),
+        F.when(is_bad, F.col("line_text")).alias("line_text"),
         "reject_reason",
     )
     tally = checkpoint(groups.agg(F.count("*").alias("copies"), *sums))

@@ -37,13 +37,13 @@ def take_inventory(spark: SparkSession, store: ObjectStore, prefix: str, feed: F
 def scanned_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the reading files as typed columns, before any is rejected."""
     store = restore_feeds(spark, data_dir, CONDITION_FEED)
-    return scan_conditions_csv(spark, store.uri(CONDITION_FEED.name)).drop("raw_fields")
+    return scan_conditions_csv(spark, store.uri(CONDITION_FEED.name)).drop("line_text")
 
 
 def scanned_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the accident files as typed columns, before any is rejected."""
     store = restore_feeds(spark, data_dir, ACCIDENT_FEED)
-    return scan_accidents_csv(spark, store.uri(ACCIDENT_FEED.name)).drop("raw_fields")
+    return scan_accidents_csv(spark, store.uri(ACCIDENT_FEED.name)).drop("line_text")
 
 
 def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

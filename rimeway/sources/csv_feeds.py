@@ -1,12 +1,13 @@
 """The two CSV feeds: reading them with fixed schemas, and writing stored lines back to files.
 
-Fields are read as text and converted afterwards. Spark's typed CSV reader checks only the columns
-that a query selects, so the same line could be good for one reader and bad for another.
+Each line is read whole, split into text fields and only then converted. Spark's typed CSV reader
+checks only the columns that a query selects, so the same line could be good for one reader and bad
+for another, and it forgets the line that a quarantine has to show.
 
 Every reader returns the columns of its schema and
 
 - ``object_key``: the object that holds the line;
-- ``raw_fields``: the fields as text;
+- ``line_text``: the line as it stands there;
 - ``malformed``: whether a field is present but unreadable as its type. That field is null.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from rimeway.functions.parsing import matches, parse_integer, parse_number, parse_reading_time
+from rimeway.operators.projection import with_column_once
 from rimeway.schemas import ACCIDENTS, CONDITIONS
 from rimeway.sources.object_store import ObjectStore
 from rimeway.sources.paths import full_uri
@@ -31,8 +33,14 @@ from rimeway.sources.tables import FILES_PER_BATCH, stream_options
 LINES_PER_PART = 100_000
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is an ordinary character.
-# The parser fails the job on a line with more than maxColumns fields, so that limit is generous.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "100000"}
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+
+# No line holds a line break, so with these the reader sees each as one unquoted field.
+_WHOLE_LINES = {"sep": "\r", "quote": "\n", "escape": "\n"}
+
+# The parser fails the job on a line of over 20,480 fields, which no line of this length can have.
+_SAFE_LINE_BYTES = 20_000
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 _CONVERSIONS = {
     LongType(): parse_integer,
@@ -41,8 +49,11 @@ _CONVERSIONS = {
 }
 
 # An object is one file, or several with a header each, in folders "object=<encoded key>@<part>".
+# A key that is too long for a folder's name leaves its digest there, and opens each line instead.
 _OBJECT_FOLDER = "object"
 _PART_MARK = "@"
+_DIGEST_MARK = "~~"
+_MAX_NAMED_KEY = 200
 
 
 def scan_conditions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -82,15 +93,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Read a table of CSV lines as its files would be read, keeping the table's own columns."""
-    fields = F.from_csv("line_text", _as_text(schema).toDDL(), _DIALECT)
-    split = record_lines(lines).withColumn("fields", fields)
-    return _convert(split.select(*lines.columns, "fields.*"), schema)
-
-
-def raw_line() -> Column:
-    """The ``raw_fields`` of a record, put together again as a CSV line."""
-    untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return F.to_csv("raw_fields", _DIALECT | untrimmed)
+    return _convert(record_lines(lines), schema)
 
 
 def export_objects(
@@ -99,18 +102,23 @@ def export_objects(
     """Lay a table of CSV lines out as files in a new folder.
 
     Long objects are cut into parts, so that no object has to pass through one task. A part
-    without the object's own header gets the column names as its first line.
+    without the object's own header gets the column names as its first line. Keys may have any
+    length; one too long for a folder name becomes an extra first field, which the readers take off.
     """
     part = F.floor((F.col("line_no") - 1) / lines_per_part)
     is_first = F.row_number().over(Window.partitionBy(_OBJECT_FOLDER).orderBy("line_no")) == 1
     lacks_header = is_first & ((F.col("line_no") != 1) | _is_blank("line_text"))
     added_header = F.when(lacks_header, ",".join(schema.names))
+    key = _encode_key("object_key")
+    is_long = F.length(key) > _MAX_NAMED_KEY
+    name = F.when(is_long, F.concat(F.lit(_DIGEST_MARK), F.sha2(key, 256))).otherwise(key)
+    keyed_line = F.concat_ws(",", F.when(_is_digest(F.col(_OBJECT_FOLDER)), key), "line_text")
     # Opening a file costs more than its bytes, so small tasks must not be merged by size.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.withColumn(_OBJECT_FOLDER, _folder_name("object_key", part))
+        lines.withColumn(_OBJECT_FOLDER, F.concat_ws(_PART_MARK, name, part))
         .repartition(tasks, _OBJECT_FOLDER)
-        .withColumn("line_text", F.concat_ws("\n", added_header, "line_text"))
+        .withColumn("line_text", F.concat_ws("\n", added_header, keyed_line))
         .sortWithinPartitions(_OBJECT_FOLDER, "line_no")
         .select(_OBJECT_FOLDER, "line_text")
         .write.partitionBy(_OBJECT_FOLDER)
@@ -121,9 +129,11 @@ def export_objects(
 def _scan(
     reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, key_prefix: str = ""
 ) -> DataFrame:
-    reader = reader.schema(_as_text(schema)).options(**_DIALECT)
-    fields = reader.csv(str(path), header=True, recursiveFileLookup=True)
-    return _convert(fields.select(_object_key(key_prefix), "*"), schema)
+    reader = reader.schema("line string").options(**_WHOLE_LINES)
+    stored = reader.csv(str(path), header=True, recursiveFileLookup=True)
+    named = stored.select("line", F.col("_metadata.file_path").alias("uri"))
+    lines = with_column_once(named, "found", _key_and_line(key_prefix)).select("found.*")
+    return _convert(lines.where(~_is_blank("line_text")), schema)
 
 
 def _bucket_uri(spark: SparkSession, store: ObjectStore) -> str:
@@ -131,17 +141,23 @@ def _bucket_uri(spark: SparkSession, store: ObjectStore) -> str:
     return store.uri("") if store.is_remote else full_uri(spark, store.uri("")) + "/"
 
 
-def _convert(fields: DataFrame, schema: StructType) -> DataFrame:
+def _convert(lines: DataFrame, schema: StructType) -> DataFrame:
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    fields = F.from_csv(_without_excess_fields(len(schema)), as_text.toDDL(), _DIALECT)
+    split = with_column_once(lines, "fields", fields).select("*", "fields.*")
+
     typed = {f.name: _CONVERSIONS[f.dataType](f.name) for f in schema if f.dataType != StringType()}
     malformed = F.lit(False)
     for name in typed:
-        malformed |= F.col(name).isNull() & F.col("raw_fields")[name].isNotNull()
-    with_raw = fields.withColumn("raw_fields", F.struct(*schema.names))
-    return with_raw.withColumns(typed).withColumn("malformed", malformed)
+        malformed |= F.col(name).isNull() & F.col("fields")[name].isNotNull()
+    return split.withColumns(typed).withColumn("malformed", malformed).drop("fields")
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def _without_excess_fields(wanted: int) -> Column:
+    """A very long line up to the end of its last wanted field, or of one with a stray quote."""
+    line = F.col("line_text")
+    head = F.regexp_extract(line, rf"\A(?:{_FIELD},){{0,{wanted - 1}}}+{_FIELD}?[^,]*", 0)
+    return F.when(F.octet_length(line) > _SAFE_LINE_BYTES, head).otherwise(line)
 
 
 def _is_blank(line: str) -> Column:
@@ -149,18 +165,27 @@ def _is_blank(line: str) -> Column:
     return matches(line, r"[\x00-\x20]*")
 
 
-def _folder_name(key: str, part: Column) -> Column:
+def _encode_key(key: str) -> Column:
     """The key in URL encoding, with "~" for "%" so that Spark and Hadoop don't encode it again."""
     encoded = F.replace(F.url_encode(key), F.lit("*"), F.lit("%2A"))
-    return F.concat_ws(_PART_MARK, F.replace(encoded, F.lit("%"), F.lit("~")), part)
+    return F.replace(encoded, F.lit("%"), F.lit("~"))
 
 
-def _object_key(key_prefix: str) -> Column:
-    """The key in the name of a part's folder, or else the file's URI after ``key_prefix``."""
-    uri = F.col("_metadata.file_path")
+def _is_digest(folder_name: Column) -> Column:
+    return folder_name.startswith(_DIGEST_MARK)
+
+
+def _key_and_line(key_prefix: str) -> Column:
+    """An exported part's own key, or else the file's URI after ``key_prefix``, and the line."""
+    uri, line = F.col("uri"), F.col("line")
     opening = f"/{_OBJECT_FOLDER}="
     folder = F.substring_index(uri, opening, -1)
-    from_folder = F.replace(F.substring_index(folder, _PART_MARK, 1), F.lit("~"), F.lit("%"))
-    from_uri = F.replace(F.substr(uri, F.lit(len(key_prefix) + 1)), F.lit("+"), F.lit("%2B"))
     is_part = uri.contains(opening) & folder.contains(_PART_MARK)
-    return F.url_decode(F.when(is_part, from_folder).otherwise(from_uri)).alias("object_key")
+    is_keyed = is_part & _is_digest(folder)
+
+    first_field = F.substring_index(line, ",", 1)
+    encoded = F.when(is_keyed, first_field).otherwise(F.substring_index(folder, _PART_MARK, 1))
+    from_uri = F.replace(F.substr(uri, F.lit(len(key_prefix) + 1)), F.lit("+"), F.lit("%2B"))
+    key = F.when(is_part, F.replace(encoded, F.lit("~"), F.lit("%"))).otherwise(from_uri)
+    own_line = F.when(is_keyed, F.substr(line, F.length(first_field) + 2)).otherwise(line)
+    return F.struct(F.url_decode(key).alias("object_key"), own_line.alias("line_text"))

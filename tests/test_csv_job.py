@@ -8,12 +8,13 @@ from rimeway.cli import main
 from rimeway.operators.validation import CONDITION_FEED, reject_bad_rows
 from rimeway.plans.ingest.load import load_conditions
 from rimeway.plans.ingest.profile_job import ProfileJob, run_profile_job
+from rimeway.plans.ingest.store import restore_feeds
 from rimeway.plans.profile.strict import BrokenRulesError
 from rimeway.schemas import ACCIDENTS, CSV_LINES
 from rimeway.sources.csv_feeds import export_objects, scan_accidents_csv, scan_conditions_csv
 from rimeway.sources.object_store import Credentials, ObjectStore
 from rimeway.sources.tables import literal_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 
 CONDITIONS_CSV = """\
 StationName,StationLocation,DateTime,RecordId,RoadSurfaceTemperature,AirTemperature
@@ -102,7 +103,7 @@ def test_orphans_and_bad_lines_are_quarantined_and_stop_a_strict_run(spark, job,
         spark.read.parquet(f"{job.output_dir}/quarantine"),
         [
             ("accidents", "accidents.csv", "E7,1/4/2017 12:00,,", "weekday_without_readings", 2),
-            ("accidents", "accidents.csv", "E8,soon,,", "bad_time", 1),
+            ("accidents", "accidents.csv", "E8,soon", "bad_time", 1),
         ],
     )
 
@@ -129,12 +130,35 @@ def test_a_line_is_judged_by_all_fields_whichever_are_selected(spark, bucket):
         reject_bad_rows(scanned, CONDITION_FEED, strict=True).count()
 
 
-def test_windows_line_ends_and_thousands_of_extra_fields_do_no_harm(spark, bucket):
-    lines = ["\ufeffheader", "E1,1/2/2017 7:05,1,2", "E2,1/2/2017 7:05,3,4" + ",x" * 30_000]
+def test_windows_line_ends_and_any_number_of_extra_fields_do_no_harm(spark, bucket):
+    commas = "," * 200_000
+    lines = ["\ufeffheader" + commas, "E1,1/2/2017 7:05,1,2", "E2,,3,4" + ",x" * 200_000]
+    lines += [f'"E""3","{commas}",5,"6"{commas}', f'"E4"x,",",{commas}']
     (bucket / "wide.csv").write_bytes("\r\n".join(lines).encode())
-    records = scan_accidents_csv(spark, str(bucket / "wide.csv"))
-    assert_same_rows(records.select("latitude", "malformed"), [(2.0, False), (4.0, False)])
-    assert [row.event_id for row in records.collect()] == ["E1", "E2"]
+    records = scan_accidents_csv(spark, str(bucket / "wide.csv")).collect()
+    assert [row.line_text for row in records] == lines[1:]
+    assert [(row.event_id, row.date_text, row.latitude, row.malformed) for row in records[:3]] == [
+        ("E1", "1/2/2017 7:05", 2.0, False),
+        ("E2", None, 4.0, False),
+        ('E"3', commas, 6.0, False),
+    ]
+
+
+def test_keys_of_any_length_and_script_read_back(spark, tmp_path):
+    keys = ["路" * 300 + ".csv", "路" * 300 + ",other.csv", "x" * 10_000, "~~short"]
+    texts = ["header", '"E,1",soon', " ", "", "\0#E2"]
+    lines = [(key, number, text) for key in keys for number, text in enumerate(texts, 1)]
+    export_objects(literal_table(spark, lines, CSV_LINES), str(tmp_path / "objects"), ACCIDENTS)
+    records = scan_accidents_csv(spark, str(tmp_path / "objects"))
+    expected = [(key, text) for key in keys for text in (texts[1], texts[4])]
+    assert_same_rows(records.select("object_key", "line_text"), expected)
+
+
+def test_the_quarantine_holds_each_line_as_it_was_sent(spark, sample_dir, tmp_path):
+    store = restore_feeds(spark, sample_dir, CONDITION_FEED)
+    quarantine = load_conditions(spark, store, CONDITION_FEED.name, str(tmp_path)).quarantine
+    sent = "SELECT object_key, line_text, reject_reason AS why FROM csv_conditions WHERE why > ''"
+    assert_same_rows(quarantine, run_sql(sent, sample_dir))
 
 
 def test_loading_twice_adds_no_line_twice(spark, job, bucket):
