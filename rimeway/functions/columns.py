@@ -1,4 +1,6 @@
-"""Lets expressions take either a column or its name."""
+"""Expressions on columns of any type."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -13,11 +13,6 @@ def has_id(key: str) -> Column:
     return F.col(key).isNotNull() & (F.col(key).cast("string") != "")
 
 
-def delivery_numbers(updates: DataFrame) -> list[int]:
-    """The distinct ``batch_no`` values, ascending: one number per delivery."""
-    return sorted(row.batch_no for row in updates.select("batch_no").distinct().collect())
-
-
 def latest_versions(
     versions: DataFrame, keys: Sequence[str], order: Sequence[str] = DELIVERY_ORDER
 ) -> DataFrame:

@@ -1,82 +1,127 @@
-"""Weekly mean temperatures that follow deliveries of corrections, with every version kept."""
+"""Weekly mean temperatures that follow deliveries of corrections, with every version kept.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+The first run stores what each reading adds to the profile, in buckets of neighbouring record ids,
+and each bucket's sums. A later delivery recomputes only the buckets that its ids fall in. Sums are
+only ever added up: subtracting a corrected spike from a total would leave its rounding error.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimeway.functions.clock import SLOT, slot
-from rimeway.operators.aggregates import pooled_means, temperature_partials
+from rimeway.operators.aggregates import PARTIALS, pooled_means, temperature_partials
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.selection import complete_readings
-from rimeway.operators.skew import salted_join
-from rimeway.operators.versions import delivery_numbers, has_id, latest_versions
+from rimeway.operators.versions import has_id, latest_versions
 from rimeway.period import YEAR_2017, Period
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.batch_table import BatchTable
+from rimeway.sources.delivery_log import DeliveryLog, Offer, list_offers
 from rimeway.sources.paths import join_path
-from rimeway.sources.tables import read_table
+from rimeway.sources.tables import Partitions, read_table
 from rimeway.sources.workspace import checkpoint, fresh_folder
 
-_VERSION_SCHEMA = (
-    "day_of_week int, hour_of_day int, reading_count bigint, "
-    "avg_road_temp double, avg_air_temp double"
-)
+# Runs of 65,536 consecutive ids are dealt over this many buckets. Stored tables depend on both.
+_RUN_BITS = 16
+_BUCKETS = 16_384
+
+_READING = f"record_id bigint, date_time timestamp_ntz, {ROAD} double, {AIR} double, bucket bigint"
+_SLOT = "day_of_week int, hour_of_day int"
+_PARTIAL = f"bucket bigint, {_SLOT}, road_sum double, road_n bigint, air_sum double, air_n bigint"
+_VERSION = f"{_SLOT}, reading_count bigint, avg_road_temp double, avg_air_temp double"
 
 
 def refresh_profile_versions(
     conditions: DataFrame, updates: DataFrame, output_dir: str, period: Period = YEAR_2017
 ) -> DataFrame:
-    """Add a version to ``output_dir/profile_versions`` for each delivery that has none yet.
+    """Add a version to ``output_dir/profile_versions`` for each new delivery, and return them all.
 
-    ``updates`` holds all deliveries so far. However many are new, the readings are scanned once,
-    and not at all if none is. Versions on record never change, so a delivery that turns up after
-    a later one is refused. Returns all versions.
+    ``conditions`` is read by the first run only, and ``updates`` need not repeat old deliveries.
+    Versions on record never change. So a delivery is refused if it turns up after a later one, or
+    again with other rows; those rows can come as a new delivery.
     """
-    folder = join_path(output_dir, "profile_versions")
-    versions = BatchTable(conditions.sparkSession, folder, StructType.fromDDL(_VERSION_SCHEMA))
-    on_record = versions.batches()
-    pending = [number for number in delivery_numbers(updates) if number not in on_record]
+    spark = conditions.sparkSession
+
+    def table(kind: type, name: str, columns: str):
+        return kind(spark, join_path(output_dir, name), StructType.fromDDL(columns))
+
+    versions = table(BatchTable, "profile_versions", _VERSION)
+    originals = table(BatchTable, "readings", _READING)
+    log = table(DeliveryLog, "corrections", f"update_id bigint, {_READING}")
+    bucket_sums = table(BatchTable, "bucket_sums", _PARTIAL)
+
+    for offer in _new_offers(list_offers(updates), log.offers(), versions.latest()):
+        delivery = updates.where((F.col("batch_no") == offer.batch_no) & has_id("record_id"))
+        log.add(offer, _in_buckets(latest_versions(delivery, ["record_id"])), ["bucket"])
+
+    logged, summed = log.offers(), bucket_sums.latest()
+    pending = [offer for offer in logged if summed is None or offer.batch_no > summed]
     if not pending:
         return versions.read()
-    if on_record and pending[0] < on_record[-1]:
-        raise ValueError(f"delivery {pending[0]} comes after version {on_record[-1]} was stored")
-
-    partials = checkpoint(_partials_by_lifespan(conditions, updates, period))
-    for batch_no in pending:
-        arrived = F.col("added_in").isNull() | (F.col("added_in") <= batch_no)
-        standing = F.col("replaced_in").isNull() | (F.col("replaced_in") > batch_no)
-        slots = partials.where(arrived & standing).groupBy(*SLOT)
+
+    originals.add(0, _in_buckets(complete_readings(conditions, period)), ["bucket"])
+    touched, unchanged = None, bucket_sums.read([])
+    if summed is not None:
+        touched = Partitions.of(log.read(pending), "bucket")
+        unchanged = bucket_sums.read([summed]).where(~F.col("bucket").isin(touched.values))
+    changed = _partials_by_lifespan(originals.read([0], touched), log.read(logged, touched), period)
+    partials = checkpoint(changed.unionByName(unchanged, allowMissingColumns=True))
+
+    for batch_no, _ in pending:
+        slots = partials.where(_stands_in(batch_no)).groupBy(*SLOT)
         versions.add(batch_no, slots.agg(F.sum("road_n").alias("reading_count"), *pooled_means()))
+    buckets = partials.where(_stands_in(pending[-1].batch_no)).groupBy("bucket", *SLOT)
+    bucket_sums.add(pending[-1].batch_no, buckets.agg(*(F.sum(x).alias(x) for x in PARTIALS)))
     return versions.read()
 
 
-def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_profile_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 2017 mean temperatures by weekday and hour as they stood after each delivery."""
+    output_dir = output_dir or fresh_folder(spark, "refresh")
     return refresh_profile_versions(
         read_table(spark, data_dir, "conditions"),
         read_table(spark, data_dir, "condition_updates"),
-        fresh_folder(spark, "refresh"),
+        output_dir,
     )
 
 
-def _partials_by_lifespan(conditions: DataFrame, updates: DataFrame, period: Period) -> DataFrame:
-    """Sums per slot, apart by the deliveries that added and replaced the readings (null: none).
+def _new_offers(
+    offered: Sequence[Offer], logged: Sequence[Offer], last_version: int | None
+) -> list[Offer]:
+    new = [offer for offer in offered if offer not in logged]
+    if new and last_version is not None and (number := new[0].batch_no) <= last_version:
+        if any(offer.batch_no == number for offer in logged):
+            raise ValueError(f"delivery {number} has other rows than when its version was stored")
+        raise ValueError(f"delivery {number} comes after version {last_version} was stored")
+    return new
+
+
+def _in_buckets(readings: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(F.shiftright("record_id", _RUN_BITS)), F.lit(_BUCKETS))
+    return readings.withColumn("bucket", bucket).hint("rebalance", "bucket")
+
+
+def _stands_in(batch_no: int) -> Column:
+    arrived = F.col("added_in").isNull() | (F.col("added_in") <= batch_no)
+    return arrived & (F.col("replaced_in").isNull() | (F.col("replaced_in") > batch_no))
 
-    A version then only adds sums up. Subtracting a corrected spike from a running total would
-    leave its rounding error behind for good.
-    """
-    needed = ["record_id", "date_time", ROAD, AIR]
-    keyed = updates.where(has_id("record_id")).select(*needed, "batch_no", "update_id")
 
-    first_changes = keyed.groupBy("record_id").agg(F.min("batch_no").alias("replaced_in"))
-    originals = complete_readings(conditions, period).select(*needed)
-    originals = salted_join(originals, first_changes, ["record_id"], "left")
+def _partials_by_lifespan(originals: DataFrame, logged: DataFrame, period: Period) -> DataFrame:
+    """Sums per bucket and slot, apart by the deliveries that added and replaced the readings."""
+    first_changes = logged.groupBy("record_id").agg(F.min("batch_no").alias("replaced_in"))
+    dated = join_lookup(originals.drop("batch_no"), first_changes, ["record_id"], "left")
 
     # One row per id and delivery is left, which bounds the window.
-    history = Window.partitionBy("record_id").orderBy("batch_no")
-    corrections = latest_versions(keyed, ["record_id", "batch_no"]).select(
-        *needed,
-        F.col("batch_no").alias("added_in"),
-        F.lead("batch_no").over(history).alias("replaced_in"),
+    history = Window.partitionBy("record_id").orderBy("added_in")
+    corrections = (
+        latest_versions(logged, ["record_id", "batch_no"])
+        .withColumnRenamed("batch_no", "added_in")
+        .withColumn("replaced_in", F.lead("added_in").over(history))
     )
-    rows = originals.unionByName(complete_readings(corrections, period), allowMissingColumns=True)
-    return temperature_partials(rows, ["added_in", "replaced_in", *slot("date_time")])
+    rows = dated.unionByName(complete_readings(corrections, period), allowMissingColumns=True)
+    return temperature_partials(rows, ["bucket", "added_in", "replaced_in", *slot("date_time")])

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimeway.operators.skew import salted_join
-from rimeway.operators.versions import delivery_numbers, has_id, latest_versions
+from rimeway.operators.versions import has_id, latest_versions
 from rimeway.schemas import ACCIDENTS, CONDITIONS
 from rimeway.sources.batch_table import BatchTable
+from rimeway.sources.delivery_log import DeliveryLog, Offer, list_offers
 from rimeway.sources.paths import join_path
 from rimeway.sources.tables import literal_table, read_table
 from rimeway.sources.workspace import fresh_folder
@@ -21,7 +22,7 @@ class RevisedTable:
     Corrections fall all over a table, so rewriting it for each delivery would cost the table's
     size every time. Here each delivery commits its winning versions to ``deliveries``, and reading
     lays them over the ``base``. A delivery shows completely or not at all, and neither order nor
-    repetition changes the result.
+    repetition changes the result. One that is offered again with other rows adds those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str) -> None:
@@ -32,17 +33,18 @@ class RevisedTable:
         self._key = key
         self._columns = schema.names
         record = schema.toDDL()
-        self._deliveries = table("deliveries", f"{record}, {_DELIVERY_COLUMNS}")
+        delivered = StructType.fromDDL(f"{record}, {_DELIVERY_COLUMNS}")
+        self._deliveries = DeliveryLog(spark, join_path(folder, "deliveries"), delivered)
         # Each base is a whole table. The list of the same number names the deliveries in it.
         self._bases = table("base", f"{record}, changed_in int")
-        self._folded = table("folded", "delivery int")
+        self._folded = table("folded", "delivery int, digest string")
 
     def create(self, rows: DataFrame) -> None:
         """Store the first load, unless an earlier run has."""
         self._bases.add(0, rows.withColumn("changed_in", F.lit(None).cast("int")))
 
     def merge(self, updates: DataFrame) -> None:
-        """Commit the deliveries in ``updates`` one by one, skipping those already merged."""
+        """Commit the deliveries in ``updates`` one by one, except exact repetitions."""
         if "withdrawn" not in updates.columns:
             updates = updates.withColumn("withdrawn", F.lit(False))
         keyed = has_id(self._key)
@@ -53,34 +55,34 @@ class RevisedTable:
                 "stray_id": F.when(~keyed, F.col("update_id")),
             }
         )
-        for batch_no in delivery_numbers(updates):
-            delivery = routed.where(F.col("batch_no") == batch_no)
+        for offer in list_offers(updates):
+            delivery = routed.where(F.col("batch_no") == offer.batch_no)
             winners = latest_versions(delivery, [self._key, "stray_id"])
-            self._deliveries.add(batch_no, winners, partition_by=["status"])
+            self._deliveries.add(offer, winners, partition_by=["status"])
 
     def read(self) -> DataFrame:
         """The current records, with the ``batch_no`` that last changed each; null if none did."""
-        return self._after(self._deliveries.batches())
+        return self._after(self._deliveries.offers())
 
     def quarantine(self) -> DataFrame:
         """The updates that were not applied because they have no id."""
-        return self._deliveries.read().where(F.col("status") == "quarantined").drop("status")
+        delivered = self._deliveries.read(self._deliveries.offers())
+        return delivered.where(F.col("status") == "quarantined").drop("status").distinct()
 
     def compact(self) -> None:
         """Write the current records as a new base, so that reading them is a plain scan again.
 
         Earlier bases stay for readers still at work.
         """
-        delivered = self._deliveries.batches()
+        delivered = self._deliveries.offers()
         current = self._after(delivered).withColumnRenamed("batch_no", "changed_in")
         number = (self._folded.latest() or 0) + 1
-        listed = [(batch_no,) for batch_no in delivered]
-        self._folded.add(number, literal_table(self._spark, listed, self._folded.schema))
+        self._folded.add(number, literal_table(self._spark, delivered, self._folded.schema))
         self._bases.add(number, current)
 
-    def _after(self, delivered: list[int]) -> DataFrame:
+    def _after(self, delivered: list[Offer]) -> DataFrame:
         base, folded = self._base()
-        pending = [batch_no for batch_no in delivered if batch_no not in folded]
+        pending = [offer.batch_no for offer in delivered if offer not in folded]
         if not pending:
             return base
 
@@ -92,27 +94,32 @@ class RevisedTable:
         standing = winners.where(~F.col("withdrawn")).select(*base.columns)
         return salted_join(base, changed_ids, key, "left_anti").unionByName(standing)
 
-    def _base(self) -> tuple[DataFrame, set[int]]:
+    def _base(self) -> tuple[DataFrame, set[Offer]]:
         """The newest base and the deliveries that it contains."""
         number = self._bases.latest()
         if number is None:
             raise FileNotFoundError(f"{self._bases.folder} has no first load; create the table")
         rows = self._bases.read([number]).withColumn("batch_no", F.col("changed_in"))
         folded = self._folded.read([number]).collect() if number else []
-        return rows.select(*self._columns, "batch_no"), {row.delivery for row in folded}
+        offers = {Offer(row.delivery, row.digest) for row in folded}
+        return rows.select(*self._columns, "batch_no"), offers
 
 
-def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored readings after all deliveries of corrected and late ones."""
-    table = RevisedTable(spark, fresh_folder(spark, "readings"), CONDITIONS, "record_id")
+    output_dir = output_dir or fresh_folder(spark, "readings")
+    table = RevisedTable(spark, output_dir, CONDITIONS, "record_id")
     table.create(read_table(spark, data_dir, "conditions"))
     table.merge(read_table(spark, data_dir, "condition_updates"))
     return table.read()
 
 
-def upsert_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_accidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored accidents after all deliveries of amended, late and withdrawn reports."""
-    table = RevisedTable(spark, fresh_folder(spark, "accidents"), ACCIDENTS, "event_id")
+    output_dir = output_dir or fresh_folder(spark, "accidents")
+    table = RevisedTable(spark, output_dir, ACCIDENTS, "event_id")
     table.create(read_table(spark, data_dir, "accidents"))
     table.merge(read_table(spark, data_dir, "accident_updates"))
     return table.read()

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rimeway.sources.paths import exists, join_path, list_names
-from rimeway.sources.tables import literal_table, write_table
+from rimeway.sources.paths import join_path, list_names
+from rimeway.sources.tables import Partitions, is_finished, read_folders, write_table
 
 _PREFIX = "batch_no="
 
@@ -34,21 +34,20 @@ class BatchTable:
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch is finished."""
-        return exists(self.spark, join_path(self._path(batch_no), "_SUCCESS"))
+        return is_finished(self.spark, self._path(batch_no))
 
     def add(self, batch_no: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, unless it is already finished."""
         if not self.has(batch_no):
             write_table(rows.select(*self.schema.names), self._path(batch_no), partition_by)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+    def read(
+        self, batches: Sequence[int] | None = None, partitions: Partitions | None = None
+    ) -> DataFrame:
         """Rows of the given finished batches, or of all, with their ``batch_no``."""
-        batches = self.batches() if batches is None else batches
+        folders = list(map(self._path, self.batches() if batches is None else batches))
         schema = StructType([StructField("batch_no", IntegerType()), *self.schema])
-        if not batches:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches)).select(*schema.names)
+        return read_folders(self.spark, self.folder, folders, schema, partitions)
 
     def _started(self) -> list[int]:
         names = list_names(self.spark, self.folder)

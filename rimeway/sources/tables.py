@@ -1,6 +1,7 @@
 """Parquet tables. A data folder holds each input as ``<name>.parquet``, a file or a folder."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rimeway import schemas
-from rimeway.sources.paths import join_path
+from rimeway.sources.paths import exists, join_path, list_names
 
 INPUT_SCHEMAS = {
     "conditions": schemas.CONDITIONS,
@@ -24,6 +25,18 @@ INPUT_SCHEMAS = {
 FILES_PER_BATCH = 1000
 
 
+class Partitions(NamedTuple):
+    """Some values of an integer column by which a table's files are laid out in folders."""
+
+    column: str
+    values: Collection[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Partitions":
+        """The partitions that the rows fall in: one collected number for each folder."""
+        return cls(column, [row[0] for row in rows.select(column).distinct().collect()])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a data folder, with its fixed schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
@@ -60,6 +73,32 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     )
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a ``write_table`` into this folder has run to its end."""
+    return exists(spark, join_path(folder, "_SUCCESS"))
+
+
+def read_folders(
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    schema: StructType,
+    partitions: Partitions | None = None,
+) -> DataFrame:
+    """The rows of some folders of the table at ``root``.
+
+    With ``partitions``, only those subfolders are opened; a filter would first list them all.
+    """
+    if partitions is not None:
+        wanted = {f"{partitions.column}={value}" for value in partitions.values}
+        named = ((folder, name) for folder in folders for name in list_names(spark, folder))
+        folders = [join_path(folder, name) for folder, name in named if name in wanted]
+    if not folders:
+        return literal_table(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*folders).select(*schema.names)
+
+
 def publish(
     rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Deliveries that come twice, out of order, or are cut short."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,11 +51,21 @@ def test_order_and_repetition_of_deliveries_do_not_matter(table, updates):
     assert_same_rows(table.quarantine().select("update_id"), [(3,), (4,), (8,)])
 
 
+def test_a_delivery_offered_in_part_and_then_in_full_counts_in_full(table, updates):
+    table.merge(updates.where(F.col("update_id").isin(9, 3, 5)))
+    table.compact()
+    assert_same_rows(content(table), [*UNTOUCHED, ("B", "old", None)])
+    table.merge(updates)
+    assert_same_rows(content(table), AFTER_BOTH)
+    assert_same_rows(table.quarantine().select("update_id"), [(3,), (4,), (8,)])
+
+
 def test_an_unfinished_delivery_is_invisible_until_a_restart_finishes_it(
     spark, table, updates, tmp_path
 ):
     table.merge(updates)
-    (tmp_path / "deliveries" / "batch_no=2" / "_SUCCESS").unlink()
+    (marker,) = tmp_path.glob("deliveries/batch_no=2/*/_SUCCESS")
+    marker.unlink()
     assert_same_rows(content(table), AFTER_FIRST)
 
     restarted = RevisedTable(spark, str(tmp_path), ACCIDENTS, "event_id")
@@ -98,3 +109,29 @@ def test_profile_versions_are_added_one_delivery_at_a_time(spark, tmp_path):
     assert_same_rows(refresh(corrections[:2] * 2), both)
     with pytest.raises(ValueError, match="delivery 2 comes after version 3"):
         refresh(corrections)
+    with pytest.raises(ValueError, match="delivery 3 has other rows"):
+        refresh([*corrections[:2], (4, 3, *reading("2017-01-02 07:10", 0.0, record_id=2))])
+    assert_same_rows(refresh([]), both)
+
+
+def test_a_refresh_reads_only_the_buckets_that_its_delivery_touches(spark, tmp_path):
+    stored = [reading("2017-01-02 07:00", 10.0 * n, record_id=n * 10**6) for n in range(5)]
+    stored.append(reading("2017-01-02 07:00", 20.0, record_id=None))
+
+    def refresh(conditions, batch_no, record_id, road):
+        update = (batch_no, batch_no, *reading("2017-01-02 07:00", road, record_id=record_id))
+        updates = literal_table(spark, [update], CONDITION_UPDATES)
+        readings = conditions_of(spark, conditions)
+        versions = refresh_profile_versions(readings, updates, str(tmp_path))
+        return versions.select("batch_no", "reading_count", "avg_road_temp")
+
+    assert_same_rows(refresh(stored, 1, 0, 6.0), [(1, 6, 21.0)])
+
+    # Every other file is corrupted on purpose, so that reading one would fail the job.
+    files = [*tmp_path.glob("readings/**/*.parquet"), *tmp_path.glob("corrections/**/*.parquet")]
+    others = [x for x in files if 10**6 not in pq.read_table(x)["record_id"].to_pylist()]
+    assert len(others) == len(files) - 1 == 6
+    for file in others:
+        file.write_text("not Parquet")
+    refresh([], 2, 10**6, 22.0)
+    assert_same_rows(refresh([], 3, 10**6, 4.0), [(1, 6, 21.0), (2, 6, 23.0), (3, 6, 20.0)])
