@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import DAY, HOUR, floor_time, minute_class
+from rimeway.operators.lookup import fits_broadcast
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.sites import at_sites
-from rimeway.operators.skew import salted_join
+from rimeway.operators.sites import at_sites, keep_sited
+from rimeway.operators.skew import salt_hot_keys, salted_join
 from rimeway.sources.workspace import checkpoint
 
 # A day is a whole number of spans.
@@ -20,26 +21,49 @@ _SITE_SPAN = ("_span", "station_location")
 def summarize_recent_readings(
     events: DataFrame,
     readings: DataFrame,
-    summary: Sequence[Column],
     radius_km: float,
     max_age: timedelta,
-    activity: DataFrame | None = None,
+    at_one_time: Sequence[Column],
+    over_time: Sequence[Column],
 ) -> DataFrame:
     """For each event and site within the radius, its readings from ``max_age`` before up to it.
 
-    Events are distinct, with a position and an ``event_time`` on a whole minute. Readings are
-    distinct in ``station_location`` and ``reading_time``. A result row has the event, the site, its
-    ``distance_km``, the latest ``reading_time`` and the ``summary``: aggregates that are named like
-    their input, so that they can be applied again. One site's readings may take several rows.
+    Events are distinct, with a position and an ``event_time`` on a whole minute. The aggregates
+    ``at_one_time`` merge the readings of one ``station_location`` and ``reading_time``, and those
+    ``over_time`` merge the outcomes of several times under the same names. A result row has the
+    event, the site, its ``distance_km``, the latest ``reading_time`` and those summaries. One
+    site's readings may take several rows, even those of one time, so summaries must be mergeable.
 
     Events first find the sites that were active that day, and then ask each for a span of time.
-    The readings, which are far more, are never copied and never measured for distance, and they are
-    folded by minute, so an event meets few of them however often a site reports. ``activity`` may
-    offer their locations and times from a source that is cheaper to read.
+    The readings, which are far more, are shuffled once and never measured for distance. A very
+    busy site is dealt over several tasks, and readings are folded by minute, so an event meets
+    few of them however often a site reports.
     """
-    activity = readings if activity is None else activity
-    site_days = activity.select("station_location", floor_time("reading_time", DAY).alias("_day"))
+    requests = checkpoint(_requests(events, readings, radius_km, max_age))
+    spans = _requested(readings.withColumn("_span", floor_time("reading_time", _SPAN)), requests)
+    spans, requests, salts = salt_hot_keys(spans, requests, _SITE_SPAN, "_reading_salt")
+    keys = [*_SITE_SPAN, *salts]
 
+    fold = [F.max("reading_time").alias("reading_time"), *over_time]
+    # Both folds, the join and the summary after it all work within this partitioning.
+    minutes = (
+        spans.repartition(*keys)
+        .groupBy(*keys, "reading_time")
+        .agg(*at_one_time)
+        .withColumn("_minute", minute_class("reading_time"))
+        .groupBy(*keys, "_minute")
+        .agg(*fold)
+    )
+    in_time = F.col("reading_time").between(F.col("_oldest"), F.col("event_time"))
+    pairs = salted_join(requests, minutes, keys, condition=in_time)
+    return pairs.groupBy(*keys, *events.columns, "distance_km").agg(*fold).drop("_span", *salts)
+
+
+def _requests(
+    events: DataFrame, readings: DataFrame, radius_km: float, max_age: timedelta
+) -> DataFrame:
+    """Each event with every site and span in which it may find a reading."""
+    site_days = readings.select("station_location", floor_time("reading_time", DAY).alias("_day"))
     asking = (
         events.withColumn("_oldest", F.col("event_time") - F.lit(max_age))
         .withColumn("_span", floor_time("_oldest", _SPAN))
@@ -47,20 +71,12 @@ def summarize_recent_readings(
     )
     dated = asking.withColumn("_day", floor_time("_span", DAY))
     requests = join_nearby(dated, at_sites(site_days.distinct()), radius_km, on=["_day"])
+    return requests.select(*asking.columns, "station_location", "distance_km")
 
-    fold = [F.max("reading_time").alias("reading_time"), *summary]
-    # The fold, the join and the summary after it all work within this partitioning.
-    minutes = (
-        readings.withColumn("_span", floor_time("reading_time", _SPAN))
-        .repartition(*_SITE_SPAN)
-        .withColumn("_minute", minute_class("reading_time"))
-        .groupBy(*_SITE_SPAN, "_minute")
-        .agg(*fold)
-    )
-    pairs = salted_join(
-        checkpoint(requests.select(*asking.columns, "station_location", "distance_km")),
-        minutes,
-        _SITE_SPAN,
-        condition=F.col("reading_time").between(F.col("_oldest"), F.col("event_time")),
-    )
-    return pairs.groupBy(*_SITE_SPAN, *events.columns, "distance_km").agg(*fold).drop("_span")
+
+def _requested(spans: DataFrame, requests: DataFrame) -> DataFrame:
+    """Drop readings before their shuffle: all that nobody asks for, or else those of no site."""
+    wanted = checkpoint(requests.select(*_SITE_SPAN).distinct())
+    if fits_broadcast(wanted):
+        return spans.join(F.broadcast(wanted), list(_SITE_SPAN), "left_semi")
+    return keep_sited(spans)

@@ -42,16 +42,27 @@ def salted_join(
     if rows.select(*keys).dtypes != partners.select(*keys).dtypes:
         raise TypeError("keys of different types hash differently; cast them to one type first")
 
-    salted_rows, salted_partners, salts = rows, partners, []
-    if split_rows and (splits := _hot_key_splits(rows, keys)) is not None:
-        salts.append("_row_salt")
-        salted_rows = _deal(salted_rows, keys, splits, salts[-1])
-        salted_partners = _copy(salted_partners, keys, splits, salts[-1])
-    if split_partners and (splits := _hot_key_splits(partners, keys)) is not None:
-        salts.append("_partner_salt")
-        salted_rows = _copy(salted_rows, keys, splits, salts[-1])
-        salted_partners = _deal(salted_partners, keys, splits, salts[-1])
-    return _join(salted_rows, salted_partners, [*keys, *salts], how, condition).drop(*salts)
+    salts = []
+    if split_rows:
+        rows, partners, added = salt_hot_keys(rows, partners, keys, "_row_salt")
+        salts += added
+    if split_partners:
+        partners, rows, added = salt_hot_keys(partners, rows, [*keys, *salts], "_partner_salt")
+        salts += added
+    return _join(rows, partners, [*keys, *salts], how, condition).drop(*salts)
+
+
+def salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the rows of each hot key over several values of ``salt``, and copy its partners to each.
+
+    Returns both tables and the columns to add to the keys, which are none if no key is hot.
+    """
+    splits = _hot_key_splits(rows, keys)
+    if splits is None:
+        return rows, partners, []
+    return _deal(rows, keys, splits, salt), _copy(partners, keys, splits, salt), [salt]
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

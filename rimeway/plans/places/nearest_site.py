@@ -39,10 +39,10 @@ def build_site_profiles(
     means = mean_temperatures(readings, ["station_location", *slot("date_time")])
     means = checkpoint(at_sites(means))
 
-    located = located_accidents(accidents).select("date_text", *POSITION)
+    located = timed_accidents(located_accidents(accidents), period).select("event_time", *POSITION)
     assigned = with_nearest_site(located, list_sites(means), radius_km)
     counts = (
-        timed_accidents(assigned.where(F.col("station_location").isNotNull()), period)
+        assigned.where(F.col("station_location").isNotNull())
         .groupBy("station_location", *slot("event_time"))
         .agg(F.count("*").alias("accident_count"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import HOUR
@@ -13,8 +13,7 @@ from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
-_TEMPERATURES = ("road_temp", "air_temp")
-_MEASURED = ("station_location", "reading_time", *_TEMPERATURES)
+_TOTALS = ("road_sum", "air_sum", "readings")
 
 
 def attach_road_conditions(
@@ -30,19 +29,30 @@ def attach_road_conditions(
     reports = checkpoint(timed.withColumn("report_no", F.monotonically_increasing_id()))
     events = located_accidents(reports).select("report_no", "event_time", *POSITION)
 
-    readings = complete_readings(conditions).withColumnRenamed("date_time", "reading_time")
-    moments = readings.groupBy("station_location", "reading_time").agg(
-        F.avg(ROAD).alias("road_temp"), F.avg(AIR).alias("air_temp")
+    readings = complete_readings(conditions).select(
+        "station_location", F.col("date_time").alias("reading_time"), ROAD, AIR
     )
-    latest = [F.max_by(name, "reading_time").alias(name) for name in _TEMPERATURES]
-    age = F.col("event_time") - F.col("reading_time")
-    best = F.min_by(F.struct(*_MEASURED), F.struct("distance_km", "station_location", age))
+    totals = [F.sum(ROAD), F.sum(AIR), F.count("*")]
+    parts = summarize_recent_readings(
+        events,
+        readings,
+        radius_km,
+        max_age,
+        at_one_time=[total.alias(name) for total, name in zip(totals, _TOTALS)],
+        over_time=[F.max_by(name, "reading_time").alias(name) for name in _TOTALS],
+    )
+    # The readings of the winning site and time may come in several parts, which tie for rank 1.
+    preference = ["distance_km", "station_location", F.desc("reading_time")]
     found = (
-        summarize_recent_readings(events, moments, latest, radius_km, max_age, activity=readings)
-        .groupBy("report_no")
-        .agg(best.alias("best"))
+        parts.withColumn("rank", F.rank().over(Window.partitionBy("report_no").orderBy(preference)))
+        .where(F.col("rank") == 1)
+        .groupBy("report_no", "station_location", "reading_time")
+        .agg(
+            (F.sum("road_sum") / F.sum("readings")).alias("road_temp"),
+            (F.sum("air_sum") / F.sum("readings")).alias("air_temp"),
+        )
     )
-    return reports.join(found, "report_no", "left").select(*accidents.columns, "best.*")
+    return reports.join(found, "report_no", "left").drop("report_no", "event_time")
 
 
 def accident_road_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
