@@ -54,6 +54,17 @@ def calendar_date(time: ColumnOrName) -> Column:
     return as_column(time).cast("date").alias("calendar_date")
 
 
+def period_number(time: ColumnOrName, width: timedelta) -> Column:
+    """The number of the period, whole hours wide and counted from 1970, that holds a time."""
+    hours = F.unix_date(calendar_date(time)) * 24 + F.hour(time)
+    return F.floor(hours / (width // HOUR))
+
+
+def periods_between(start: ColumnOrName, end: ColumnOrName, width: timedelta) -> Column:
+    """A generator of every ``period_number`` from one time through a later one."""
+    return F.explode(F.sequence(period_number(start, width), period_number(end, width)))
+
+
 def month_of_year(time: ColumnOrName) -> Column:
     """Month number, 1 to 12."""
     return F.month(time).alias("month_of_year")

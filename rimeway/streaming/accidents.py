@@ -71,17 +71,21 @@ def read_accident_surges(spark: SparkSession, output_dir: str) -> DataFrame:
     return _surges(spark, output_dir).read()
 
 
-def stream_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_accidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each distinct report once, after all accidents have arrived as a stream."""
-    output_dir = fresh_folder(spark, "live-distinct")
+    output_dir = output_dir or fresh_folder(spark, "live-distinct")
     accidents = stream_table(spark, data_dir, "accidents")
     start_distinct_accidents(accidents, output_dir).awaitTermination()
     return read_distinct_accidents(spark, output_dir)
 
 
-def stream_accident_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_surges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Districts with four accidents or more in an hour, after all have arrived as a stream."""
-    output_dir = fresh_folder(spark, "live-surges")
+    output_dir = output_dir or fresh_folder(spark, "live-surges")
     start_accident_surges(stream_table(spark, data_dir, "accidents"), output_dir).awaitTermination()
     return read_accident_surges(spark, output_dir)
 

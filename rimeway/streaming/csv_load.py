@@ -1,19 +1,21 @@
 """Loading reading objects as they land, each exactly once, with a ledger of them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.validation import CONDITION_FEED
 from rimeway.plans.ingest.load import LoadedFeed, route_records, split_by_status
-from rimeway.plans.ingest.store import restore_feeds
 from rimeway.schemas import CONDITIONS
-from rimeway.sources.batch_table import BatchTable
-from rimeway.sources.csv_feeds import stream_object_store
-from rimeway.sources.paths import join_path
+from rimeway.sources.csv_feeds import export_objects, record_lines, stream_object_store
+from rimeway.sources.object_store import ObjectStore
+from rimeway.sources.paths import exists, join_path
+from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import fresh_folder
-from rimeway.streaming.live_table import LiveTable
+from rimeway.streaming.live_table import LiveTable, keep_all
 from rimeway.streaming.runner import start_stream
 
 _LEDGER_SCHEMA = (
@@ -28,9 +30,10 @@ def start_csv_load(records: DataFrame, output_dir: str, every: str | None = None
     loaded, ledger = _loaded(spark, output_dir), _ledger(spark, output_dir)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        loaded.add(batch_no, batch, partition_by=["status"])
+        loaded.update(batch.withColumn("loaded_in", F.lit(batch_no)), batch_no)
         # The ledger is made from what was stored, so the two agree and the CSV is parsed once.
-        ledger.update(_ledger_entries(loaded.read([batch_no])), batch_no)
+        stored = loaded.read(before=batch_no + 1, narrow=lambda rows: _own_rows(rows, batch_no))
+        ledger.update(_ledger_entries(stored), batch_no)
 
     writer = route_records(records, CONDITION_FEED).writeStream.foreachBatch(load)
     return start_stream(spark, writer, output_dir, every)
@@ -38,7 +41,7 @@ def start_csv_load(records: DataFrame, output_dir: str, every: str | None = None
 
 def read_loaded(spark: SparkSession, output_dir: str) -> LoadedFeed:
     """The readings accepted and the lines rejected so far."""
-    return split_by_status(_loaded(spark, output_dir).read().drop("batch_no"))
+    return split_by_status(_loaded(spark, output_dir).read().drop("loaded_in"))
 
 
 def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -46,15 +49,35 @@ def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     return _ledger(spark, output_dir).read()
 
 
-def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ledger after all reading objects have landed in a folder."""
-    store = restore_feeds(spark, data_dir, CONDITION_FEED)
-    output_dir = fresh_folder(spark, "live-load")
-    records = stream_object_store(spark, store, CONDITION_FEED.name, CONDITIONS)
-    start_csv_load(records, output_dir).awaitTermination()
+    output_dir = output_dir or fresh_folder(spark, "live-load")
+    store = ObjectStore(output_dir, bucket="landed")
+
+    def catch_up() -> None:
+        records = stream_object_store(spark, store, CONDITION_FEED.name, CONDITIONS)
+        start_csv_load(records, output_dir).awaitTermination()
+
+    lines = read_table(spark, data_dir, CONDITION_FEED.lines_table)
+    if exists(spark, store.uri(CONDITION_FEED.name)):
+        # Once the objects that landed before are loaded, the ledger tells which are still missing.
+        catch_up()
+        known = read_ledger(spark, output_dir).select("object_key")
+        lines = join_lookup(lines, known, ["object_key"], "left_anti")
+        if record_lines(lines).isEmpty():
+            return read_ledger(spark, output_dir)
+    export_objects(lines, store.uri(f"{CONDITION_FEED.name}/{uuid.uuid4().hex}"), CONDITIONS)
+    catch_up()
     return read_ledger(spark, output_dir)
 
 
+def _own_rows(rows: DataFrame, batch_no: int) -> DataFrame:
+    """A micro-batch's folder may also hold the rows of those that it has folded in."""
+    return rows.where((F.col("batch_no") == batch_no) & (F.col("loaded_in") == batch_no))
+
+
 def _ledger_entries(routed: DataFrame) -> DataFrame:
     accepted = F.col("status") == "accepted"
     return routed.groupBy("object_key").agg(
@@ -75,10 +98,11 @@ def _add_up_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def _loaded(spark: SparkSession, output_dir: str) -> BatchTable:
-    routing = "reject_reason string, line_text string, status string"
-    schema = StructType.fromDDL(f"object_key string, {CONDITIONS.toDDL()}, {routing}")
-    return BatchTable(spark, join_path(output_dir, "conditions"), schema)
+def _loaded(spark: SparkSession, output_dir: str) -> LiveTable:
+    routing = "reject_reason string, line_text string, loaded_in int, status string"
+    schema = f"object_key string, {CONDITIONS.toDDL()}, {routing}"
+    folder = join_path(output_dir, "conditions")
+    return LiveTable(spark, folder, schema, keep_all, partition_by=["status"])
 
 
 def _ledger(spark: SparkSession, output_dir: str) -> LiveTable:

@@ -3,6 +3,9 @@
 Spark's session windows need either a watermark, which drops late readings, or complete mode, which
 rewrites every alert in every micro-batch. Here the alert table is the state: a micro-batch merges
 its triggers with the stored alerts around them and writes back only what changed.
+
+The table has a folder for each week, and an alert is filed in every week that it lasts. So a
+micro-batch opens only the weeks of its own triggers, however old one of them is.
 """
 
 from datetime import timedelta
@@ -11,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimeway.functions.clock import MINUTE, floor_time
+from rimeway.functions.clock import DAY, MINUTE, floor_time, period_number, periods_between
 from rimeway.functions.measures import is_freezing
 from rimeway.operators.selection import road_readings
 from rimeway.schemas import ROAD
 from rimeway.sources.paths import join_path
-from rimeway.sources.tables import stream_table
+from rimeway.sources.tables import Partitions, stream_table
 from rimeway.sources.workspace import checkpoint, fresh_folder
 from rimeway.streaming.live_table import LiveTable, newest_per
 from rimeway.streaming.runner import start_stream
 
+_WEEK = 7 * DAY
+
 _SCHEMA = (
     "station_name string, raised_at timestamp_ntz, last_trigger_at timestamp_ntz, "
-    "trigger_count bigint, min_road_temp double, absorbed boolean"
+    "trigger_count bigint, min_road_temp double, absorbed boolean, week bigint"
 )
 
 
@@ -39,9 +44,15 @@ def start_freeze_alerts(
 
     def take_in(triggers: DataFrame, batch_no: int) -> None:
         bursts = checkpoint(_bursts(triggers, clear_after))
-        horizon = bursts.agg(F.min("raised_at") - F.lit(clear_after)).scalar()
-        in_reach = alerts.read(before=batch_no, where=F.col("last_trigger_at") >= horizon)
-        alerts.update(_revise(_standing(in_reach), bursts, clear_after), batch_no)
+        reach = F.lit(clear_after)
+        weeks = periods_between(F.col("raised_at") - reach, F.col("last_trigger_at") + reach, _WEEK)
+        touched = bursts.select("station_name", weeks.alias("week")).distinct()
+        filed = alerts.read(
+            before=batch_no,
+            partitions=Partitions.of(touched, "week"),
+            narrow=lambda stored: stored.join(touched, touched.columns, "left_semi"),
+        )
+        alerts.update(_revise(_standing(filed).distinct(), bursts, clear_after), batch_no)
 
     freezing = road_readings(conditions).where(is_freezing(ROAD))
     writer = freezing.select("station_name", "date_time", ROAD).writeStream.foreachBatch(take_in)
@@ -50,12 +61,15 @@ def start_freeze_alerts(
 
 def read_freeze_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """All alerts so far, those still open included."""
-    return _standing(_table(spark, output_dir).read())
+    in_first_week = F.col("week") == period_number("raised_at", _WEEK)
+    return _standing(_table(spark, output_dir).read(narrow=lambda rows: rows.where(in_first_week)))
 
 
-def stream_freeze_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_freeze_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The frost alerts after all readings have arrived as a stream."""
-    output_dir = fresh_folder(spark, "live-alerts")
+    output_dir = output_dir or fresh_folder(spark, "live-alerts")
     start_freeze_alerts(stream_table(spark, data_dir, "conditions"), output_dir).awaitTermination()
     return read_freeze_alerts(spark, output_dir)
 
@@ -77,34 +91,41 @@ def _revise(standing: DataFrame, bursts: DataFrame, clear_after: timedelta) -> D
     A station has at most one burst and one alert per block, which bounds the window.
     """
     pieces = bursts.withColumn("is_new", F.lit(True)).unionByName(
-        standing.join(bursts, "station_name", "left_semi").withColumn("is_new", F.lit(False))
+        standing.withColumn("is_new", F.lit(False))
     )
     in_order = Window.partitionBy("station_name").orderBy("raised_at")
     reached = F.max("last_trigger_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span = F.struct("raised_at", "last_trigger_at")
     changed = (
         pieces.withColumn("opens", F.col("raised_at") - reached > F.lit(clear_after))
         .withColumn("alert_no", F.count_if("opens").over(in_order))
         .groupBy("station_name", "alert_no")
         .agg(
-            F.min("raised_at").alias("first_trigger_at"),
-            F.max("last_trigger_at").alias("last_trigger_at"),
+            F.struct(
+                F.min("raised_at").alias("raised_at"),
+                F.max("last_trigger_at").alias("last_trigger_at"),
+            ).alias("whole"),
             F.sum("trigger_count").alias("trigger_count"),
             F.min("min_road_temp").alias("min_road_temp"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("raised_at"))).alias("stored_as"),
+            F.collect_list(F.when(~F.col("is_new"), span)).alias("stored_as"),
             F.bool_or("is_new").alias("is_changed"),
         )
         .where("is_changed")
     )
-    every_key = F.explode(F.array_union("stored_as", F.array("first_trigger_at")))
-    return changed.withColumn("raised_at", every_key).select(
-        *standing.columns, (F.col("raised_at") != F.col("first_trigger_at")).alias("absorbed")
+    swallowed = F.filter("stored_as", lambda old: old["raised_at"] != F.col("whole.raised_at"))
+    spans = F.posexplode(F.concat(F.array("whole"), swallowed)).alias("place", "span")
+    return (
+        changed.select("*", spans)
+        .select("*", "span.*", (F.col("place") > 0).alias("absorbed"))
+        .select(*standing.columns, "absorbed")
+        .withColumn("week", periods_between("raised_at", "last_trigger_at", _WEEK))
     )
 
 
 def _standing(alerts: DataFrame) -> DataFrame:
-    return alerts.where(~F.col("absorbed")).drop("absorbed")
+    return alerts.where(~F.col("absorbed")).drop("absorbed", "week")
 
 
 def _table(spark: SparkSession, output_dir: str) -> LiveTable:
-    merge = newest_per(["station_name", "raised_at"])
-    return LiveTable(spark, join_path(output_dir, "alerts"), _SCHEMA, merge)
+    merge = newest_per(["week", "station_name", "raised_at"])
+    return LiveTable(spark, join_path(output_dir, "alerts"), _SCHEMA, merge, partition_by=["week"])

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimeway.operators.versions import latest_versions
 from rimeway.sources.batch_table import BatchTable
+from rimeway.sources.tables import Partitions
 
 # Folds the rows of several micro-batches, each with its ``batch_no``, into one row per key.
 Merge = Callable[[DataFrame], DataFrame]
@@ -18,6 +19,11 @@ def newest_per(keys: Sequence[str]) -> Merge:
     return lambda rows: latest_versions(rows, keys, order=["batch_no"])
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge for append mode, where no row replaces another."""
+    return rows
+
+
 class LiveTable:
     """Each micro-batch stores only the rows that it changed, one per key; reading merges them.
 
@@ -27,11 +33,18 @@ class LiveTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, merge: Merge, fan_in: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Merge,
+        fan_in: int = 16,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._batches = BatchTable(spark, folder, StructType.fromDDL(schema))
         self._merge = merge
         self._fan_in = fan_in
+        self._partition_by = partition_by
 
     def update(self, changes: DataFrame, batch_no: int) -> None:
         """Store a micro-batch; made for ``foreachBatch``. A replay changes nothing."""
@@ -43,19 +56,26 @@ class LiveTable:
         if absorbed:
             numbered = changes.withColumn("batch_no", F.lit(batch_no))
             changes = self._merge(numbered.unionByName(self._batches.read(absorbed)))
-        self._batches.add(batch_no, changes)
+        if self._partition_by:
+            changes = changes.hint("rebalance", *self._partition_by)
+        self._batches.add(batch_no, changes, self._partition_by)
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        partitions: Partitions | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """The table as it is, or as it was before a given micro-batch.
 
-        ``where`` prunes the files before the merge. Once it holds for a key, it must hold for all
-        later rows of that key.
+        Only the given ``partitions`` are opened. ``narrow`` drops rows before the merge, and must
+        keep either all rows of a key or none.
         """
         last = self._batches.latest() if before is None else before - 1
         folders = [] if last is None else self._folders(0, last)
-        rows = self._batches.read(folders)
-        if where is not None:
-            rows = rows.where(where)
+        rows = self._batches.read(folders, partitions)
+        if narrow is not None:
+            rows = narrow(rows)
         return (self._merge(rows) if len(folders) > 1 else rows).select(*self._batches.schema.names)
 
     def _span(self, batch_no: int) -> int:

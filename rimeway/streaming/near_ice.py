@@ -2,7 +2,8 @@
 
 Either side can be any amount late, so a stream-stream join would have to hold every raw row in its
 state for good, and a busy station's rows under one key. Here each micro-batch is folded first and
-kept in a Parquet history, of which later micro-batches read only the weeks that they touch.
+kept in a Parquet history with a folder for each day. Later micro-batches open only the days, and
+shuffle only the hours, in which their rows can have a partner.
 """
 
 from datetime import timedelta
@@ -11,25 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rimeway.functions.clock import DAY, HOUR, calendar_date, minute_class
+from rimeway.functions.clock import DAY, HOUR, minute_class, period_number, periods_between
 from rimeway.functions.geo import POSITION
 from rimeway.functions.measures import is_finite, is_freezing
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.recent_readings import summarize_recent_readings
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.schemas import ROAD
 from rimeway.sources.paths import join_path
-from rimeway.sources.tables import stream_table
+from rimeway.sources.tables import Partitions, stream_table
 from rimeway.sources.workspace import checkpoint, fresh_folder
 from rimeway.streaming.live_table import LiveTable
 from rimeway.streaming.runner import start_stream
 
-_WEEK_DAYS = 7
-
 # A row of the history is either an accident or a frost; the other's columns are null.
 _ACCIDENT = ("event_id", "event_time", *POSITION)
 _FROST = ("station_location", "reading_time")
 _HISTORY_SCHEMA = (
-    "week bigint, event_id string, event_time timestamp_ntz, latitude double, longitude double, "
+    "day bigint, event_id string, event_time timestamp_ntz, latitude double, longitude double, "
     "station_location string, reading_time timestamp_ntz, min_road_temp double"
 )
 _MATCH_SCHEMA = (
@@ -47,7 +47,8 @@ def start_accidents_near_ice(
 ) -> StreamingQuery:
     """Record each accident with every nearby site whose road was freezing shortly before it."""
     spark = conditions.sparkSession
-    history = LiveTable(spark, join_path(output_dir, "history"), _HISTORY_SCHEMA, _fold)
+    folder = join_path(output_dir, "history")
+    history = LiveTable(spark, folder, _HISTORY_SCHEMA, _fold, partition_by=["day"])
     matches = _matches(spark, output_dir)
 
     def match(with_accidents: DataFrame, with_frosts: DataFrame) -> DataFrame:
@@ -55,9 +56,10 @@ def start_accidents_near_ice(
         return summarize_recent_readings(
             with_accidents.where(is_accident).select(*_ACCIDENT),
             with_frosts.where(~is_accident).select(*_FROST, "min_road_temp"),
-            [_coldest()],
             radius_km,
             max_age,
+            at_one_time=[_coldest()],
+            over_time=[_coldest()],
         )
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
@@ -65,8 +67,7 @@ def start_accidents_near_ice(
         if batch_no == 0:
             pairs = match(new, new)
         else:
-            weeks = _weeks_in_reach(new, max_age)
-            old = history.read(before=batch_no, where=F.col("week").isin(weeks))
+            old = checkpoint(_history_in_reach(history, batch_no, new, max_age))
             pairs = match(new, new.unionByName(old)).unionByName(match(old, new))
         matches.update(_coldest_per_match(pairs), batch_no)
         history.update(new, batch_no)
@@ -80,9 +81,11 @@ def read_accidents_near_ice(spark: SparkSession, output_dir: str) -> DataFrame:
     return _matches(spark, output_dir).read()
 
 
-def stream_accidents_near_ice(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accidents_near_ice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Accidents within 3 km and an hour of a freezing road, after both streams have arrived."""
-    output_dir = fresh_folder(spark, "live-near-ice")
+    output_dir = output_dir or fresh_folder(spark, "live-near-ice")
     conditions = stream_table(spark, data_dir, "conditions")
     accidents = stream_table(spark, data_dir, "accidents")
     start_accidents_near_ice(conditions, accidents, output_dir).awaitTermination()
@@ -97,22 +100,33 @@ def _arrivals(conditions: DataFrame, accidents: DataFrame) -> DataFrame:
     )
     numbered = located_accidents(accidents).where(F.col("event_id").isNotNull())
     reports = timed_accidents(numbered, full_year=True).select(*_ACCIDENT)
-    day = F.unix_date(calendar_date(F.coalesce("reading_time", "event_time")))
     both = frosts.unionByName(reports, allowMissingColumns=True)
-    return both.withColumn("week", F.floor(day / _WEEK_DAYS))
+    return both.withColumn("day", period_number(_time(), DAY))
+
+
+def _time() -> Column:
+    return F.coalesce("reading_time", "event_time")
 
 
 def _fold(arrivals: DataFrame) -> DataFrame:
-    """Distinct accidents and each site's lowest temperature per minute, clustered by week."""
-    groups = arrivals.groupBy("week", *_ACCIDENT, *_FROST)
-    return groups.agg(_coldest()).sortWithinPartitions("week")
+    """Distinct accidents and each site's lowest temperature per minute."""
+    return arrivals.groupBy("day", *_ACCIDENT, *_FROST).agg(_coldest())
+
+
+def _history_in_reach(
+    history: LiveTable, batch_no: int, arrivals: DataFrame, max_age: timedelta
+) -> DataFrame:
+    """The earlier rows of the hours in which the arrivals can have partners."""
+
+    def reached(width: timedelta, name: str) -> DataFrame:
+        periods = periods_between(_time() - F.lit(max_age), _time() + F.lit(max_age), width)
+        return arrivals.select(periods.alias(name)).distinct()
 
+    def in_reached_hours(stored: DataFrame) -> DataFrame:
+        timed = stored.withColumn("hour", period_number(_time(), HOUR))
+        return join_lookup(timed, reached(HOUR, "hour"), ["hour"], "left_semi")
 
-def _weeks_in_reach(arrivals: DataFrame, max_age: timedelta) -> list[int]:
-    """The weeks in which the arrivals can have partners. As literals they prune the scan."""
-    margin = max_age // (_WEEK_DAYS * DAY) + 1
-    touched = [row.week for row in arrivals.select("week").distinct().collect()]
-    return sorted({week + step for week in touched for step in range(-margin, margin + 1)})
+    return history.read(batch_no, Partitions.of(reached(DAY, "day"), "day"), in_reached_hours)
 
 
 def _coldest() -> Column:

@@ -51,9 +51,11 @@ def read_profile(spark: SparkSession, output_dir: str) -> DataFrame:
     return finish_profile(_table(spark, output_dir).read())
 
 
-def stream_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 2017 profile after all readings and accidents have arrived as streams."""
-    output_dir = fresh_folder(spark, "live-profile")
+    output_dir = output_dir or fresh_folder(spark, "live-profile")
     conditions = stream_table(spark, data_dir, "conditions")
     accidents = stream_table(spark, data_dir, "accidents")
     start_profile(conditions, accidents, output_dir).awaitTermination()

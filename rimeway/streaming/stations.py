@@ -88,16 +88,20 @@ def read_station_status(
     return board.withColumn("silent", newest - F.col("last_time") > F.lit(silent_after))
 
 
-def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_hourly(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each station's hourly temperatures after all readings have arrived as a stream."""
-    output_dir = fresh_folder(spark, "live-hourly")
+    output_dir = output_dir or fresh_folder(spark, "live-hourly")
     start_station_hourly(stream_table(spark, data_dir, "conditions"), output_dir).awaitTermination()
     return read_station_hourly(spark, output_dir)
 
 
-def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The station board after all readings have arrived as a stream."""
-    output_dir = fresh_folder(spark, "live-status")
+    output_dir = output_dir or fresh_folder(spark, "live-status")
     start_station_status(stream_table(spark, data_dir, "conditions"), output_dir).awaitTermination()
     return read_station_status(spark, output_dir)
 

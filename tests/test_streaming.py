@@ -1,6 +1,7 @@
 """Streams end in the stated result whatever the order, the batches and the restarts."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from rimeway.sources.tables import literal_table, read_table, stream_table
 from rimeway.streaming import accidents, csv_load, freeze_alerts, near_ice, profile, stations
 from rimeway.streaming.live_table import LiveTable
 from tests.awkward import awkward_tables
-from tests.builders import add_file, at, reading, write_data_folder
+from tests.builders import SITE, accident, add_file, at, reading, write_data_folder
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 BOTH = ("conditions", "accidents")
@@ -129,6 +130,58 @@ def test_a_late_trigger_joins_two_alerts_in_a_running_stream(spark, tmp_path):
     )
 
 
+def spoil_partitions(table, keep):
+    """Corrupts the files of all other partitions on purpose, so that reading one fails the job."""
+    spoiled = [file for file in Path(table).rglob("*.parquet") if file.parent.name not in keep]
+    contents = {file: file.read_bytes() for file in spoiled}
+    for file in spoiled:
+        file.write_text("not Parquet")
+    return contents
+
+
+def day_number(text):
+    return (at(text) - at("1970-01-01")).days
+
+
+def test_alerts_read_only_the_weeks_of_a_small_batch(spark, tmp_path):
+    nights = [reading(at("2017-01-01") + timedelta(days=3 * n), 30.0) for n in range(40)]
+    cold_spell = [at("2017-02-01") + timedelta(hours=n) for n in range(24 * 20 + 1)]
+    history = nights + [reading(time, 25.0, station="Peak") for time in cold_spell]
+    data_dir, output_dir = write_data_folder(tmp_path / "in", conditions=history), f"{tmp_path}/out"
+
+    def catch_up():
+        conditions = stream_table(spark, data_dir, "conditions")
+        freeze_alerts.start_freeze_alerts(conditions, output_dir).awaitTermination()
+
+    catch_up()
+    spoiled = spoil_partitions(f"{output_dir}/alerts", {f"week={day_number('2017-02-21') // 7}"})
+    assert len(spoiled) > 15
+    late = [reading("2000-01-01 00:05", 20.0), reading("2017-02-21 01:00", 21.0, station="Peak")]
+    add_file(data_dir, "conditions", late)
+    catch_up()
+
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+    alerts = freeze_alerts.read_freeze_alerts(spark, output_dir)
+    assert_matches_sql(alerts, plain_sql(freeze_alerts.stream_freeze_alerts), data_dir)
+    assert ("Peak", at("2017-02-01"), at("2017-02-21 01:00"), 482, 21.0) in alerts.collect()
+
+
+def test_ice_matches_read_only_the_days_of_a_small_batch(spark, tmp_path):
+    frosts = [reading(at("2017-01-01 23:30") + timedelta(days=n), 30.0 - n) for n in range(30)]
+    data_dir, output_dir = write_data_folder(tmp_path / "in", conditions=frosts), f"{tmp_path}/out"
+    near_ice.stream_accidents_near_ice(spark, data_dir, output_dir)
+
+    touched = {f"day={day_number(day)}" for day in ("2017-01-10", "2017-01-11")}
+    assert len(spoil_partitions(f"{output_dir}/history", touched)) == 28
+    add_file(data_dir, "accidents", [accident("1/11/2017 0:30"), accident("1/1/2000 0:10", "Old")])
+    add_file(data_dir, "conditions", [reading("2000-01-01 00:05", 5.0)])
+    assert_same_rows(
+        near_ice.stream_accidents_near_ice(spark, data_dir, output_dir),
+        [("E", at("2017-01-11 00:30"), SITE, 21.0), ("Old", at("2000-01-01 00:10"), SITE, 5.0)],
+    )
+
+
 def test_a_live_table_folds_old_batches_without_losing_or_doubling_any(spark, tmp_path):
     schema = "key int, total bigint"
 
