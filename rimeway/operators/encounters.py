@@ -4,27 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import minute_number
-from rimeway.functions.geo import (
-    CELL,
-    KM_PER_DEGREE,
-    POSITION,
-    cell_reach_km,
-    distance_km,
-    map_cell,
-)
-from rimeway.operators.lookup import join_lookup
+from rimeway.functions.geo import POSITION
+from rimeway.operators.clumps import CLUMP, OTHER_POSITION, Clumps
 from rimeway.operators.proximity import join_nearby
 from rimeway.sources.workspace import checkpoint
 
-# Cells are this fraction of the radius wide, so any two events of a cell are within the radius.
-_CELL_SHARE = 0.25
-
-# Outlines are drawn a little wide, so that rounding can't leave an event outside.
-_OUTLINE_MARGIN = 1.001
-
 _EVENT = ("minute", "event_id", "event_time", *POSITION)
-_OTHER_POSITION = ("other_latitude", "other_longitude")
-_CLUMP = (*CELL, "other_minute")
 
 
 def earlier_neighbours(
@@ -33,7 +18,7 @@ def earlier_neighbours(
     """For each event, the events within the radius and ``min_minutes`` to ``max_minutes`` earlier.
 
     ``events`` has a unique ``event_id``, an ``event_time`` and a position, and is read more than
-    once. A busy junction would have quadratically many pairs, so neighbours come in groups that lie
+    once. A busy area would have quadratically many pairs, so neighbours come in groups that lie
     in one small map cell. Each neighbour is in exactly one group, and a group is one row:
 
     - ``event_id``, ``event_time``: the later event;
@@ -41,27 +26,18 @@ def earlier_neighbours(
     - ``other_id``, ``minutes_after``: its latest event (the smallest id of that minute), and the
       time since.
 
-    The events of one cell and minute form a clump. A clump wholly inside or outside the circle is
-    decided by its outline; only one that the circle cuts is opened. With ``min_minutes`` 0, an
-    event's own clump is listed for all its members but the one that it is named after.
+    An event has at most one group per cell and minute, however crowded these are. With
+    ``min_minutes`` 0, its own cell and minute is listed unless the group is named after it.
     """
     timed = events.withColumn("minute", minute_number("event_time")).select(*_EVENT)
-    others = timed.select(
-        *map_cell(_cells_per_degree(radius_km)),
-        F.col("minute").alias("other_minute"),
-        F.col("event_id").alias("other_id"),
-        F.lit(1).alias("other_count"),
-        *[F.col(own).alias(other) for own, other in zip(POSITION, _OTHER_POSITION)],
-    )
-    clumps = others.groupBy(*_CLUMP).agg(
-        F.count("*").alias("other_count"), F.min("other_id").alias("other_id"), *_outline()
-    )
+    others = timed.select("minute", "event_id", *POSITION)
+    others = others.toDF("other_minute", "other_id", *OTHER_POSITION)
+    clumps = Clumps(others, radius_km, on=["other_minute"])
 
     # The whole clumps of a cell merge into one group; a cut one stays apart under its minute.
-    is_cut = F.col("distance_km") + F.col("spread_km") > radius_km
     groups = checkpoint(
-        _touched_clumps(timed, clumps, radius_km, min_minutes, max_minutes)
-        .groupBy(*_EVENT, *CELL, F.when(is_cut, F.col("other_minute")).alias("cut_minute"))
+        _touched_clumps(timed, clumps, min_minutes, max_minutes)
+        .groupBy(*_EVENT, *CLUMP, F.when(clumps.is_cut, F.col("other_minute")).alias("cut_minute"))
         .agg(
             F.sum("other_count").alias("other_count"),
             F.max_by("other_id", "other_minute").alias("other_id"),
@@ -69,16 +45,18 @@ def earlier_neighbours(
         )
     )
     whole = groups.where(F.col("cut_minute").isNull())
-    cut = groups.where(F.col("cut_minute").isNotNull()).select(*_EVENT, *_CLUMP)
-    in_reach = distance_km(POSITION, _OTHER_POSITION) <= radius_km
-    opened = join_lookup(others, cut, _CLUMP).where(in_reach)
-
+    cut = groups.where(F.col("cut_minute").isNotNull()).drop("cut_minute")
+    inner_parts = (
+        clumps.resolve(cut.withColumnRenamed("other_id", "clump_id"))
+        .groupBy(*_EVENT, "other_minute", "clump_id")
+        .agg(F.sum("other_count").alias("other_count"), F.min("other_id").alias("other_id"))
+    )
     result = ["event_id", "event_time", "other_count", "other_id", _minutes_after()]
-    return whole.select(*result).unionByName(opened.select(*result))
+    return whole.select(*result).unionByName(inner_parts.select(*result))
 
 
 def _touched_clumps(
-    events: DataFrame, clumps: DataFrame, radius_km: float, min_minutes: int, max_minutes: int
+    events: DataFrame, clumps: Clumps, min_minutes: int, max_minutes: int
 ) -> DataFrame:
     """Each event with the clumps of the right minutes whose outline reaches into its circle."""
 
@@ -89,25 +67,14 @@ def _touched_clumps(
     in_time = _minutes_after().between(min_minutes, max_minutes)
     pairs = join_nearby(
         events.withColumn("span", span(F.col("minute"))),
-        clumps.withColumn("span", F.explode(F.sequence(*reached))),
-        radius_km + cell_reach_km(_cells_per_degree(radius_km)) * _OUTLINE_MARGIN,
+        clumps.outlines().withColumn("span", F.explode(F.sequence(*reached))),
+        clumps.reach_km,
         on=["span"],
         condition=in_time & (F.col("other_id") != F.col("event_id")),
-        place_position=_OTHER_POSITION,
+        place_position=OTHER_POSITION,
     )
-    return pairs.where(F.col("distance_km") - F.col("spread_km") <= radius_km)
-
-
-def _cells_per_degree(radius_km: float) -> float:
-    return KM_PER_DEGREE / (radius_km * _CELL_SHARE)
+    return pairs.where(clumps.is_touched)
 
 
 def _minutes_after() -> Column:
     return (F.col("minute") - F.col("other_minute")).alias("minutes_after")
-
-
-def _outline() -> list[Column]:
-    """Aggregates: the centre of a circle around a clump, and its radius ``spread_km``."""
-    centre = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in _OTHER_POSITION]
-    diagonal = F.hypot(*[F.max(axis) - F.min(axis) for axis in _OTHER_POSITION])
-    return [*centre, (diagonal / 2 * KM_PER_DEGREE * _OUTLINE_MARGIN).alias("spread_km")]

@@ -1,15 +1,10 @@
 """Setting each site against the sites around it."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import calendar_date, hour_of_day, month_start
-from rimeway.functions.geo import POSITION, SITE_POSITION
-from rimeway.functions.measures import median_of_sorted
-from rimeway.operators.projection import with_column_once
-from rimeway.operators.proximity import join_nearby
+from rimeway.operators.neighbour_medians import neighbour_medians
 from rimeway.operators.selection import complete_readings
 from rimeway.operators.sites import at_sites
 from rimeway.schemas import AIR
@@ -23,37 +18,16 @@ def compare_with_neighbours(
     """Per site and month, its mean air temperature beside the mean of its neighbours' medians.
 
     Only hours in which at least ``min_neighbours`` other sites within the radius report are
-    compared. A site's day travels as one row of 24 values, so the join handles a 24th of the rows.
-    The work follows the number of sites within each radius, not how often they report.
+    compared.
     """
-    site_days = checkpoint(_site_days(conditions))
-    own = site_days.select(
-        "station_location",
-        "calendar_date",
-        *[F.col(site).alias(name) for site, name in zip(SITE_POSITION, POSITION)],
-    )
-    others = site_days.withColumnRenamed("station_location", "other_location")
-
-    is_own = F.col("station_location") == F.col("other_location")
-    days = (
-        join_nearby(own, others, radius_km, on=["calendar_date"])
-        .groupBy("station_location", "calendar_date")
-        .agg(
-            F.first(F.when(is_own, F.col("hours")), ignorenulls=True).alias("own"),
-            F.collect_list(F.when(~is_own, F.col("hours"))).alias("around"),
-        )
-    )
-    at_hour = F.transform("around", lambda hours: F.coalesce(hours[F.col("hour")], F.lit(math.nan)))
-    hours = days.select("*", F.posexplode("own").alias("hour", "own_temp"))
     return (
-        # Silent neighbours pass as NaN, because Spark sorts arrays without nulls much faster.
-        with_column_once(hours, "around", F.sort_array(F.array_remove(at_hour, math.nan)))
-        .where(F.col("own_temp").isNotNull() & (F.size("around") >= min_neighbours))
+        neighbour_medians(checkpoint(_site_days(conditions)), radius_km)
+        .where(F.col("neighbours") >= min_neighbours)
         .groupBy("station_location", month_start("calendar_date"))
         .agg(
             F.count("*").alias("compared_hours"),
-            F.avg("own_temp").alias("site_air_temp"),
-            F.avg(median_of_sorted("around")).alias("neighbour_air_temp"),
+            F.avg("value").alias("site_air_temp"),
+            F.avg("median").alias("neighbour_air_temp"),
         )
     )
 
