@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.geo import KM_PER_DEGREE, POSITION, SITE_POSITION, distance_km
+from rimeway.functions.geo import KM_PER_DEGREE, POSITION, SITE_POSITION, cell_centre, distance_km
 from rimeway.operators.skew import salted_join
 
 # Tiles are this many search radii wide. A place's circle then touches about three of them.
@@ -69,6 +69,28 @@ def join_nearby(
     return measured.where(F.col("distance_km") <= radius_km).drop("_band", "_tile")
 
 
+def cells_around(places: DataFrame, radius_km: float, cells_per_degree: int) -> DataFrame:
+    """Each site with every ``map_cell`` whose centre is in reach, and its ``distance_km``."""
+    reach = radius_km / KM_PER_DEGREE * _ROUNDING_MARGIN
+    latitude, longitude = map(F.col, SITE_POSITION)
+    half_turn = 180 * cells_per_degree
+
+    def index(degrees: Column) -> Column:
+        return F.floor(degrees * cells_per_degree).cast("int")
+
+    rows = F.sequence(index(latitude - reach), index(latitude + reach))
+    west = index(longitude - _half_width(latitude, reach))
+    east = F.least(index(longitude + _half_width(latitude, reach)), west + 2 * half_turn - 1)
+    return (
+        places.withColumn("cell_y", F.explode(rows))
+        .where(F.abs(F.col("cell_y") + 0.5) < half_turn / 2)
+        .withColumn("cell_x", F.explode(F.sequence(west, east)))
+        .withColumn("cell_x", F.pmod(F.col("cell_x") + half_turn, 2 * half_turn) - half_turn)
+        .withColumn("distance_km", distance_km(cell_centre(cells_per_degree), SITE_POSITION))
+        .where(F.col("distance_km") <= radius_km)
+    )
+
+
 def _half_width(latitude: Column, reach: float) -> Column:
     """Degrees of longitude that a circle spans to either side; all of them if it holds a pole."""
     sine = math.sin(math.radians(reach)) / F.cos(F.radians(latitude))

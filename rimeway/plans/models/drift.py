@@ -1,30 +1,36 @@
 """Finding sensors that slowly walk away from their neighbours.
 
-Weather moves all nearby stations together, so the difference between two of them is steady unless
-one drifts. Only night readings are compared, because by day the difference follows the season's
-sun. A station that moves starts afresh at its new site.
+Weather moves all nearby stations together, so the difference between two of them at a given time
+of day is steady unless one drifts. By day it also follows the season's sun, which the fit allows
+for. Each three-hour watch is fitted on its own as well as the whole day, so a drift that shows only
+by day or only by night is found too. A station that moves starts afresh at its new site.
 
 A neighbour is a map cell, with the mean of its stations. That bounds the number of neighbours
 however many stations share a place.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import calendar_date
-from rimeway.functions.geo import CELL, POSITION, SITE_POSITION, map_cell
+from rimeway.functions.geo import POSITION, SITE_POSITION, map_cell
 from rimeway.functions.measures import plausible
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
-from rimeway.operators.sites import at_sites
+from rimeway.operators.sites import at_sites, list_sites
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
 
-# A night is the hours before this one. It counts if its readings span at least half of it.
-_NIGHT_END_HOUR = 6
+_WATCH_HOURS = 3
 
-# The usual difference to a neighbour is learned from the first weeks that the two share.
-_LEARNING_WEEKS = 8
+# The sun's height follows a cosine that peaks at a solstice, here counted in days from 1970.
+_SOLSTICE_DAY = 171
+_DAYS_PER_YEAR = 365.2425
+# Keeps a sun that hardly changed during a short record from explaining anything.
+_SUN_RIDGE = 0.1
 
 # Cells are under a kilometre wide, so that a compact network still has several.
 _CELLS_PER_DEGREE = 128
@@ -41,118 +47,171 @@ def detect_drift(
     conditions: DataFrame,
     radius_km: float = 15.0,
     min_degrees: float = 2.5,
-    min_t_statistic: float = 6.0,
+    min_t_statistic: float = 8.0,
+    learning_weeks: int = 8,
 ) -> DataFrame:
-    """One row per station, site and ``measure`` that has enough neighbours and weeks for a fit.
+    """One row for every station name, location and ``measure``, with its ``status``.
 
-    A sensor is ``drifting`` if a line that is level and then climbs or falls fits its weekly
+    A sensor's usual difference to a neighbour is learned from the first ``learning_weeks`` that the
+    two share. It is ``drifting`` if a line that is level and then climbs or falls fits its weekly
     deviations with a slope of at least ``min_t_statistic`` standard errors, and has reached
-    ``min_degrees``. Then ``drift_start``, ``degrees_per_month`` and ``current_error`` describe
-    that line; otherwise they are null.
+    both ``min_degrees`` and the sensor's seasonal swing. Then ``drift_start``,
+    ``degrees_per_month`` and ``current_error`` describe that line, and ``watch_start`` is the first
+    hour of the watch that shows it best, or null if the whole day does. Otherwise the sensor is
+    ``steady``, or can't be judged because it has ``no_site``, ``no_readings``,
+    ``too_few_neighbours`` or ``too_few_weeks``.
     """
-    fits = _fit_ramps(_weekly_deviations(checkpoint(_nights(conditions)), radius_km))
-    drifting = (F.abs("current_error") >= min_degrees) & (F.col("t_statistic") >= min_t_statistic)
-    findings = ("drift_start", "degrees_per_month", "current_error")
-    return fits.select(
-        *_SENSOR,
-        "weeks_compared",
-        "t_statistic",
-        drifting.alias("drifting"),
-        *[F.when(drifting, F.col(finding)).alias(finding) for finding in findings],
+    watches = checkpoint(_watches(conditions))
+    weeks = checkpoint(_weekly_deviations(watches, radius_km, learning_weeks))
+
+    # The sun's course is only roughly a cosine, so a large seasonal swing leaves some error too.
+    is_large = F.abs("current_error") >= F.greatest(F.lit(min_degrees), "sun_swing")
+    drifting = is_large & (F.col("t_statistic") >= min_t_statistic)
+    findings = ("drift_start", "degrees_per_month", "current_error", "watch_start")
+    best = F.max(F.struct(drifting.alias("drifting"), "t_statistic", *findings)).alias("fit")
+    fits = _fit_ramps(weeks).groupBy("sensor").agg(best)
+    compared = weeks.groupBy("sensor").agg(F.count_if(F.isnull("watch_start")).alias("weeks"))
+
+    status = (
+        F.when(F.col("fit.drifting"), "drifting")
+        .when(F.col("fit").isNotNull(), "steady")
+        .when(F.col("weeks").isNotNull(), "too_few_weeks")
+        .when(F.col("site_latitude").isNull(), "no_site")
+        .when(F.col("watches") == 0, "no_readings")
+        .otherwise("too_few_neighbours")
+    )
+    judged = _list_sensors(watches).join(compared, "sensor", "left").join(fits, "sensor", "left")
+    return judged.select(
+        "sensor.*",
+        status.alias("status"),
+        F.zeroifnull("weeks").alias("weeks_compared"),
+        "fit.t_statistic",
+        "fit.drifting",
+        *[F.when(F.col("fit.drifting"), F.col("fit")[name]).alias(name) for name in findings],
     )
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, since when and how fast each road and air sensor drifts."""
+    """Whether, since when and how fast each road and air sensor drifts, or why that is unknown."""
     return detect_drift(read_table(spark, data_dir, "conditions"))
 
 
-def _nights(conditions: DataFrame) -> DataFrame:
+def _watches(conditions: DataFrame) -> DataFrame:
+    """Each station's mean temperatures per day and watch. Readings without a time have no mean."""
     hour = F.hour("date_time")
-    nights = (
-        conditions.where(F.col("station_name").isNotNull() & (hour < _NIGHT_END_HOUR))
-        .groupBy(*_STATION, F.unix_date(calendar_date("date_time")).alias("day"))
-        .agg(
-            F.avg(plausible(ROAD)).alias("road"),
-            F.avg(plausible(AIR)).alias("air"),
-            (F.max(hour) - F.min(hour)).alias("hours_spanned"),
+    means = [F.avg(F.when(hour.isNotNull(), plausible(column))) for column in (ROAD, AIR)]
+    return (
+        conditions.where(F.col("station_name").isNotNull())
+        .groupBy(
+            *_STATION,
+            F.unix_date(calendar_date("date_time")).alias("day"),
+            (hour - hour % _WATCH_HOURS).alias("watch_start"),
         )
+        .agg(*[mean.alias(name) for mean, name in zip(means, _MEASURES)])
     )
-    return at_sites(nights.where(F.col("hours_spanned") >= _NIGHT_END_HOUR / 2))
 
 
-def _weekly_deviations(nights: DataFrame, radius_km: float) -> DataFrame:
-    """Per sensor and week, the median over its neighbours of how far their difference is off.
+def _list_sensors(watches: DataFrame) -> DataFrame:
+    """Each ``sensor`` with its number of measured ``watches``, and its site's latitude."""
+    stations = watches.groupBy(*_STATION).agg(*[F.count(name).alias(name) for name in _MEASURES])
+    placed = join_lookup(stations, list_sites(watches), ["station_location"], "left")
+    sensors = placed.unpivot([*_STATION, "site_latitude"], _MEASURES, "measure", "watches")
+    return sensors.select(F.struct(*_SENSOR).alias("sensor"), "site_latitude", "watches")
 
-    The median keeps one drifting sensor from casting suspicion on those around it.
+
+def _weekly_deviations(watches: DataFrame, radius_km: float, learning_weeks: int) -> DataFrame:
+    """Per sensor, week and watch, the median over neighbours of how far their difference is off.
+
+    The median keeps one drifting sensor from casting suspicion on those around it. A null watch
+    is the mean of the whole day.
     """
-    own = nights.withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
-    own = own.withColumn("cell", F.struct(*map_cell(_CELLS_PER_DEGREE)))
-    cells = own.groupBy("day", F.col("cell").alias("other_cell")).agg(
-        *[F.avg(axis).alias(name) for axis, name in zip(POSITION, SITE_POSITION)],
-        *[F.avg(name).alias(f"other_{name}") for name in _MEASURES],
-    )
-    elsewhere = F.col("cell") != F.col("other_cell")
-    pair = [*_STATION, *CELL]
-    differences = (
-        join_nearby(own, cells, radius_km, on=["day"], condition=elsewhere)
-        .select("*", "other_cell.*")
-        .groupBy(*pair, F.floor(F.col("day") / 7).alias("week"))
-        .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in _MEASURES])
-        .unpivot([*pair, "week"], _MEASURES, "measure", "difference")
-        .dropna(subset="difference")
-    )
     # Windows here and below hold one row per calendar week.
-    history = Window.partitionBy(*pair, "measure")
-    is_early = F.row_number().over(history.orderBy("week")) <= _LEARNING_WEEKS
+    history = Window.partitionBy("sensor", "other_cell", "watch_start")
+    is_early = F.row_number().over(history.orderBy("week")) <= learning_weeks
     usual = F.avg(F.when(F.col("is_early"), F.col("difference"))).over(history)
     return (
-        differences.withColumn("is_early", is_early)
+        _weekly_differences(watches, radius_km)
+        .withColumn("is_early", is_early)
         .withColumn("deviation", F.col("difference") - usual)
-        .groupBy(*_SENSOR, "week")
+        .groupBy("sensor", "week", "watch_start")
         .agg(F.percentile_approx("deviation", 0.5).alias("deviation"), F.count("*").alias("others"))
         .where(F.col("others") >= _MIN_NEIGHBOURS)
+        .withColumn("watch_start", F.explode(F.array("watch_start", F.lit(None))))
+        .groupBy("sensor", "week", "watch_start")
+        .agg(F.avg("deviation").alias("deviation"))
+    )
+
+
+def _weekly_differences(watches: DataFrame, radius_km: float) -> DataFrame:
+    own = at_sites(watches).withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
+    own = own.withColumn("cell", F.xxhash64(*map_cell(_CELLS_PER_DEGREE)))
+    moment = ["day", "watch_start"]
+    cells = own.groupBy(*moment, F.col("cell").alias("other_cell")).agg(
+        *[F.avg(axis).alias(name) for axis, name in zip(POSITION, SITE_POSITION)],
+        *[F.avg(name).alias(f"other_{name}") for name in _MEASURES],
+    )
+    keys = [*_STATION, "other_cell", "watch_start", "week"]
+    return (
+        join_nearby(own, cells, radius_km, moment, condition=F.col("cell") != F.col("other_cell"))
+        .withColumn("week", F.floor(F.col("day") / 7))
+        .groupBy(*keys)
+        .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in _MEASURES])
+        .unpivot(keys, _MEASURES, "measure", "difference")
+        .dropna(subset="difference")
+        .withColumn("sensor", F.struct(*_SENSOR))
     )
 
 
 def _fit_ramps(weeks: DataFrame) -> DataFrame:
-    """Least squares of deviation = level + slope × max(0, week - start), at the best start.
+    """Least squares of deviation = level + factor × sun + slope × max(0, week - start).
 
     Every week is tried as the start at once: the sums of each try are sums over the later weeks.
+    What the sun explains is taken out of both the deviations and the ramp. The best try is kept.
     """
-    sensor = Window.partitionBy(*_SENSOR)
-    later = sensor.orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
+    series = Window.partitionBy("sensor", "watch_start")
+    later = series.orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
 
     def after(value: Column) -> Column:
         return F.sum(value).over(later)
 
-    week, y = F.col("week"), F.col("centred")
-    n, n_after = F.count("*").over(sensor), F.count("*").over(later)
+    week, y, s = F.col("week"), F.col("deviation"), F.col("sun")
+    n, n_after = F.count("*").over(series), F.count("*").over(later)
     sum_x = after(week) - n_after * week
     sum_xx = after(week * week) - 2 * week * after(week) + n_after * week * week
-    centred = weeks.withColumn("centred", F.col("deviation") - F.avg("deviation").over(sensor))
-    tries = centred.select(
-        *_SENSOR,
+    sun = F.cos(2 * math.pi * (_middle_day(week) - _SOLSTICE_DAY) / _DAYS_PER_YEAR)
+    centred = {"deviation": y - F.avg(y).over(series), "sun": sun - F.avg(sun).over(series)}
+    tries = weeks.withColumns(centred).select(
+        "sensor",
+        "watch_start",
         "week",
         n.alias("n"),
         n_after.alias("n_after"),
-        F.max(week).over(sensor).alias("last_week"),
+        F.max(week).over(series).alias("last_week"),
         (sum_xx - sum_x * sum_x / n).alias("xx"),
         (after(week * y) - week * after(y)).alias("xy"),
-        F.sum(y * y).over(sensor).alias("yy"),
+        (after(week * s) - week * after(s)).alias("xs"),
+        F.sum(y * y).over(series).alias("yy"),
+        F.sum(y * s).over(series).alias("ys"),
+        (F.sum(s * s).over(series) + _SUN_RIDGE).alias("ss"),
     )
 
-    slope = F.col("xy") / F.col("xx")
-    explained = slope * F.col("xy")
-    noise = F.greatest((F.col("yy") - explained) / (F.col("n") - 2), F.lit(1e-6))
+    def beyond_sun(a: str, b: str) -> Column:
+        return F.col(a + b) - F.col(f"{a}s") * F.col(f"{b}s") / F.col("ss")
+
+    slope = beyond_sun("x", "y") / beyond_sun("x", "x")
+    explained = slope * beyond_sun("x", "y")
+    noise = F.greatest((beyond_sun("y", "y") - explained) / (F.col("n") - 3), F.lit(1e-6))
     ramp = F.struct(
         F.sqrt(explained / noise).alias("t_statistic"),
-        # A week's deviation belongs to its middle day.
-        F.date_from_unix_date((week * 7 + 3).cast("int")).alias("drift_start"),
+        F.date_from_unix_date(_middle_day(week)).alias("drift_start"),
         (slope * 30 / 7).alias("degrees_per_month"),
         (slope * (F.col("last_week") - week)).alias("current_error"),
-        F.col("n").alias("weeks_compared"),
+        F.abs((F.col("ys") - slope * F.col("xs")) / F.col("ss")).alias("sun_swing"),
     )
     enough = F.least("n_after", F.col("n") - F.col("n_after")) >= _MIN_WEEKS_EACH_SIDE
-    best = tries.where(enough).groupBy(*_SENSOR).agg(F.max(ramp).alias("ramp"))
-    return best.select(*_SENSOR, "ramp.*")
+    best = tries.where(enough).groupBy("sensor", "watch_start").agg(F.max(ramp).alias("ramp"))
+    return best.select("sensor", "watch_start", "ramp.*")
+
+
+def _middle_day(week: Column) -> Column:
+    return (week * 7 + 3).cast("int")

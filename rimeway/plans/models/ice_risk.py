@@ -13,16 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import SLOT, hour_start, slot, wall_clock
-from rimeway.functions.geo import CELL, cell_centre, map_cell
+from rimeway.functions.geo import CELL, SITE_POSITION, map_cell
+from rimeway.operators.lookup import join_lookup
 from rimeway.operators.selection import located_accidents, timed_accidents
 from rimeway.period import TRAINING_END
-from rimeway.plans.models.surface import TemperatureSurface, hourly_site_temperatures
+from rimeway.plans.models.surface import TemperatureSurface, daily_site_temperatures, each_hour
 from rimeway.sources.tables import read_inputs
 from rimeway.sources.workspace import checkpoint
 
 # Factors are drawn toward 1 as if by this many more accidents.
 _PRIOR_ACCIDENTS = 10
 
+# Every cell is credited with this much of an accident, so one that has had none is not called safe.
+_PRIOR_CELL_ACCIDENTS = 0.25
+_LEAST_OBSERVED_HOURS = 168
+
 
 def map_ice_risk(
     conditions: DataFrame,
@@ -30,45 +35,59 @@ def map_ice_risk(
     cells_per_degree: int = 40,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """One row per cell and hour from ``training_end`` on in which the road may be icy.
+    """One row per cell and hour, from ``training_end`` on, that has a reporting site in reach.
 
-    The map covers the cells that have had an accident and have a site in reach. A row has the
-    estimated ``road_temp``, the ``ice_probability`` and the ``accident_risk``, which is the chance
-    of at least one accident on ice. Nothing is learned from ``training_end`` on.
+    A row has the estimated ``road_temp``, the ``ice_probability`` and the ``accident_risk``, which
+    is the chance of at least one accident on ice. Nothing is learned from ``training_end`` on. The
+    map of the past is summed up as it is computed and never stored.
     """
-    is_training = F.col("hour_start") < wall_clock(training_end)
-    site_hours = checkpoint(hourly_site_temperatures(conditions))
-    surface = TemperatureSurface.fit(site_hours.where(is_training))
+    is_training = F.col("date_time") < wall_clock(training_end)
+    past_days, later_days = (_site_days(conditions.where(x)) for x in (is_training, ~is_training))
+    surface = TemperatureSurface.fit(past_days)
 
-    observed = checkpoint(site_hours.where(is_training).select("hour_start").distinct())
+    observed = checkpoint(each_hour(past_days).select("hour_start").distinct())
     past = checkpoint(
         timed_accidents(located_accidents(accidents))
+        .where(F.col("event_time") < wall_clock(training_end))
         .groupBy(*map_cell(cells_per_degree), hour_start("event_time"))
         .agg(F.count("*").alias("accidents"))
         .join(observed, "hour_start", "left_semi")
     )
-    hourly_rate = F.sum("accidents") / observed.agg(F.count("*")).scalar()
-    cells = past.groupBy(*CELL).agg(hourly_rate.alias("rate"))
-
-    rhythm = F.coalesce("rhythm", F.lit(1.0))
-    icy = checkpoint(
-        surface.icy_hours(cells.select("*", *cell_centre(cells_per_degree)), site_hours)
-        .select("*", *slot("hour_start"))
-        # One factor per hour of the week.
-        .join(F.broadcast(_weekly_rhythm(observed, past)), list(SLOT), "left")
-        .withColumn("usual", F.col("rate") * rhythm)
-        .select(*CELL, "hour_start", "road_temp", "ice_probability", "usual")
-    )
-    on_ice = 1 - F.exp(-F.col("usual") * _ice_factor(icy.where(is_training), past))
-    risks = icy.where(~is_training).withColumn("accident_risk", F.col("ice_probability") * on_ice)
+    cells = past.groupBy(*CELL).agg(F.sum("accidents").alias("cell_accidents"))
+    rhythm = checkpoint(_weekly_rhythm(observed, past))
+    hours = max(observed.count(), _LEAST_OBSERVED_HOURS)
+
+    def mapped(site_days: DataFrame) -> DataFrame:
+        grid = surface.estimate(site_days, cells_per_degree)
+        rate = (F.zeroifnull("cell_accidents") + _PRIOR_CELL_ACCIDENTS) / hours
+        return (
+            join_lookup(grid.select("*", *slot("hour_start")), cells, CELL, "left")
+            # One factor per hour of the week.
+            .join(F.broadcast(rhythm), list(SLOT), "left")
+            .select(*grid.columns, (rate * F.coalesce("rhythm", F.lit(1.0))).alias("usual"))
+        )
+
+    on_ice = 1 - F.exp(-F.col("usual") * _ice_factor(mapped(past_days), past))
+    risks = mapped(later_days).withColumn("accident_risk", F.col("ice_probability") * on_ice)
     return risks.drop("usual")
 
 
 def ice_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of an accident on ice per cell of 0.025 degrees and cold hour, from 2018 on."""
+    """The risk of an accident on ice per cell of 0.025 degrees and hour, from 2018 on."""
     return map_ice_risk(*read_inputs(spark, data_dir))
 
 
+def _site_days(conditions: DataFrame) -> DataFrame:
+    """Each row fans out to dozens of cells, so these partitions must not be merged by size.
+
+    With a date of a square degree in one task, most blends are complete before their shuffle.
+    """
+    tasks = int(conditions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    region = [F.floor(axis) for axis in SITE_POSITION]
+    site_days = daily_site_temperatures(conditions)
+    return checkpoint(site_days.repartition(tasks, "calendar_date", *region))
+
+
 def _weekly_rhythm(observed: DataFrame, past: DataFrame) -> DataFrame:
     """For each observed hour of the week, its accident rate relative to the mean."""
     hours = observed.groupBy(slot("hour_start")).agg(F.count("*").alias("hours"))
@@ -81,9 +100,9 @@ def _weekly_rhythm(observed: DataFrame, past: DataFrame) -> DataFrame:
     return slots.select(*SLOT, rhythm.alias("rhythm"))
 
 
-def _ice_factor(icy: DataFrame, past: DataFrame) -> float:
+def _ice_factor(grid: DataFrame, past: DataFrame) -> float:
     def on_ice(count: str) -> Column:
         return F.zeroifnull(F.sum(F.col("ice_probability") * F.col(count))) + _PRIOR_ACCIDENTS
 
-    compared = icy.join(past, [*CELL, "hour_start"], "left")
+    compared = join_lookup(grid, past, [*CELL, "hour_start"], "left")
     return compared.agg(on_ice("accidents") / on_ice("usual")).first()[0]

@@ -1,36 +1,30 @@
-"""Road temperature between the measuring sites."""
+"""Road temperature between the measuring sites.
+
+A site's day travels as one row of 24 values, so joins and shuffles handle a 24th of the hours.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import hour_start
-from rimeway.functions.geo import CELL, POSITION, SITE_POSITION, map_cell
-from rimeway.functions.measures import (
-    FREEZING_POINT,
-    UNTRAINED_ERROR,
-    freezing_probability,
-    plausible,
-    weighted_mean,
-)
+from rimeway.functions.clock import HOUR, calendar_date
+from rimeway.functions.geo import CELL, POSITION, SITE_POSITION
+from rimeway.functions.measures import UNTRAINED_ERROR, freezing_probability, plausible
 from rimeway.operators.lookup import join_lookup
-from rimeway.operators.proximity import join_nearby
+from rimeway.operators.proximity import cells_around, join_nearby
 from rimeway.operators.sites import at_sites
 from rimeway.schemas import ROAD
 
-# An estimate blends this many nearest sites, as far as they are within this distance.
-SITES_PER_ESTIMATE = 5
+# An estimate blends all sites within this distance that report in its hour.
 REACH_KM = 10.0
 
 # Site positions are rounded to this many degrees, about 400 m.
 _SITE_STEP = 1 / 256
 
-# This many mean errors above the freezing point, the chance of ice is under 6%.
-_ICE_FREE_ERRORS = 2
-
 # A site weighs (distance + softening) ^ -power. These powers are tried.
 _POWERS = (0, 1, 2, 4)
 _SOFTENING_KM = 0.5
@@ -38,28 +32,32 @@ _SOFTENING_KM = 0.5
 # Used while no site has a neighbour to be checked against.
 _UNTRAINED_POWER = 2
 
+_HOURS = range(24)
+
 
-def hourly_site_temperatures(conditions: DataFrame) -> DataFrame:
-    """One plausible ``road_temp`` per ``hour_start`` and site position.
+def daily_site_temperatures(conditions: DataFrame) -> DataFrame:
+    """One row per site position and date, with the plausible road temperature of all ``hours``.
 
     Positions are rounded, which bounds the number of sites within reach of any point.
     """
-    hours = (
-        conditions.where(plausible(ROAD).isNotNull())
-        .groupBy("station_location", hour_start("date_time"))
-        .agg(F.avg(ROAD).alias("road_temp"))
-    )
-    rounded = {axis: F.rint(F.col(axis) / _SITE_STEP) * _SITE_STEP for axis in SITE_POSITION}
-    return (
-        at_sites(hours)
-        .withColumns(rounded)
-        .select("*", *map_cell(1, SITE_POSITION))
-        # With an hour of a square degree in one task, most blends are complete before a shuffle.
-        .repartition(*CELL, "hour_start")
-        .groupBy(*CELL, "hour_start", *SITE_POSITION)
-        .agg(F.avg("road_temp").alias("road_temp"))
-        .drop(*CELL)
+    means = [F.avg(F.when(F.col("hour") == hour, F.col(ROAD))) for hour in _HOURS]
+    days = (
+        conditions.where(plausible(ROAD).isNotNull() & F.col("date_time").isNotNull())
+        .withColumn("hour", F.hour("date_time"))
+        .groupBy("station_location", calendar_date("date_time"))
+        .agg(F.array(*means).alias("hours"))
     )
+    rounded = [(F.rint(F.col(x) / _SITE_STEP) * _SITE_STEP).alias(x) for x in SITE_POSITION]
+    merged = [F.avg(F.col("hours")[hour]) for hour in _HOURS]
+    return at_sites(days).groupBy(*rounded, "calendar_date").agg(F.array(*merged).alias("hours"))
+
+
+def each_hour(days: DataFrame) -> DataFrame:
+    """Rows with a date and its ``hours`` as one row per ``hour_start`` that has a ``road_temp``."""
+    hours = days.select("*", F.posexplode("hours").alias("hour", "road_temp"))
+    start = F.col("calendar_date").cast("timestamp_ntz") + F.col("hour") * F.lit(HOUR)
+    others = days.drop("calendar_date", "hours").columns
+    return hours.dropna(subset="road_temp").select(*others, start.alias("hour_start"), "road_temp")
 
 
 @dataclass(frozen=True)
@@ -70,56 +68,50 @@ class TemperatureSurface:
     mean_error: float
 
     @classmethod
-    def fit(cls, site_hours: DataFrame) -> TemperatureSurface:
+    def fit(cls, site_days: DataFrame) -> TemperatureSurface:
         """Choose the power that best predicts each site's hours from those of the others."""
-        sites = site_hours.select(*SITE_POSITION).distinct()
-        # Each site is its own nearest. It gets no weight, and brings along the value to predict.
-        is_own = F.col("distance_km") == 0
-        weights = {f"weight_{power}": F.when(~is_own, _weight(power)) for power in _POWERS}
-        links = _nearest(sites.toDF(*POSITION), sites, SITES_PER_ESTIMATE + 1).withColumns(weights)
-
-        measured = F.max(F.when(is_own, F.col("road_temp")))
-        misses = (
-            join_lookup(site_hours, links, SITE_POSITION)
-            .groupBy(*POSITION, "hour_start")
-            .agg(*[(weighted_mean("road_temp", name) - measured).alias(name) for name in weights])
+        sites = site_days.select(*SITE_POSITION).distinct()
+        links = (
+            join_nearby(sites.toDF(*POSITION), sites, REACH_KM, on_grid=True)
+            .where(F.col("distance_km") > 0)
+            .withColumn("power", F.explode(F.lit(list(_POWERS))))
+            .withColumn("weight", _weight(F.col("power")))
         )
-        errors = misses.agg(*[F.avg(F.abs(name)) for name in weights]).first()
-        if errors[0] is None:
-            return cls(_UNTRAINED_POWER, UNTRAINED_ERROR)
-        mean_error, power = min(zip(errors, _POWERS))
-        return cls(power, mean_error)
-
-    def estimate(self, targets: DataFrame, site_hours: DataFrame) -> DataFrame:
-        """Each target's ``road_temp`` in every hour in which one of its sites reports.
-
-        Targets are points of a grid. Their other columns name them in the result.
-        """
-        names = [column for column in targets.columns if column not in POSITION]
-        sites = site_hours.select(*SITE_POSITION).distinct()
-        links = _nearest(targets, sites, SITES_PER_ESTIMATE)
-        return (
-            join_lookup(site_hours, links.withColumn("weight", _weight(self.power)), SITE_POSITION)
-            .groupBy(*names, "hour_start")
-            .agg(weighted_mean("road_temp", "weight").alias("road_temp"))
+        measured = site_days.toDF(*POSITION, "calendar_date", "measured")
+        misses = F.zip_with("hours", "measured", lambda blend, own: F.abs(blend - own))
+        errors = (
+            _blend(site_days, links, [*POSITION, "power"])
+            .join(measured, [*POSITION, "calendar_date"])
+            .select("power", F.explode(misses).alias("miss"))
+            .dropna()
+            .groupBy("power")
+            .agg(F.round(F.avg("miss"), 6).alias("mean_error"))
+            .collect()
         )
+        if not errors:
+            return cls(_UNTRAINED_POWER, UNTRAINED_ERROR)
+        return cls(*min(errors, key=lambda row: (row.mean_error, row.power)))
+
+    def estimate(self, site_days: DataFrame, cells_per_degree: int) -> DataFrame:
+        """``road_temp`` and ``ice_probability`` per cell and hour with a reporting site near."""
+        sites = site_days.select(*SITE_POSITION).distinct()
+        links = cells_around(sites, REACH_KM, cells_per_degree)
+        blended = _blend(site_days, links.withColumn("weight", _weight(F.lit(self.power))), CELL)
+        probability = freezing_probability("road_temp", self.mean_error)
+        return each_hour(blended).withColumn("ice_probability", probability)
+
 
-    def icy_hours(self, targets: DataFrame, site_hours: DataFrame) -> DataFrame:
-        """The rows of ``estimate`` in which the road may be icy, with the ``ice_probability``."""
-        is_cold = F.col("road_temp") <= FREEZING_POINT + _ICE_FREE_ERRORS * self.mean_error
-        # A blend is never colder than its coldest site, so hours without a cold site need none.
-        cold_hours = site_hours.where(is_cold).select("hour_start").distinct()
-        in_cold_hours = join_lookup(site_hours, cold_hours, ["hour_start"], "left_semi")
-        probability = freezing_probability("road_temp", self.mean_error).alias("ice_probability")
-        return self.estimate(targets, in_cold_hours).where(is_cold).select("*", probability)
+def _blend(site_days: DataFrame, links: DataFrame, target: Sequence[str]) -> DataFrame:
+    """Each target's ``hours`` per date: the weighted mean of those of its sites that report."""
 
+    def blend(value: Column) -> Column:
+        weight = F.when(value.isNotNull(), F.col("weight"))
+        return F.sum(value * weight) / F.sum(weight)
 
-def _nearest(targets: DataFrame, sites: DataFrame, count: int) -> DataFrame:
-    nearest_first = Window.partitionBy(*POSITION).orderBy("distance_km", *SITE_POSITION)
-    pairs = join_nearby(targets, sites, REACH_KM, on_grid=True)
-    ranked = pairs.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= count).drop("rank")
+    hours = F.array(*[blend(F.col("hours")[hour]) for hour in _HOURS]).alias("hours")
+    linked = join_lookup(site_days, links.select(*SITE_POSITION, *target, "weight"), SITE_POSITION)
+    return linked.groupBy(*target, "calendar_date").agg(hours)
 
 
-def _weight(power: int) -> Column:
+def _weight(power: Column) -> Column:
     return F.pow(F.col("distance_km") + _SOFTENING_KM, -power)

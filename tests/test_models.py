@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,6 +28,10 @@ from rimeway.schemas import ROAD
 from rimeway.sources.tables import literal_table, read_table
 from tests.builders import accident, accidents_of, at, conditions_of, reading
 from tests.comparison import assert_same_rows, run_sql
+from tests.geometry import kilometres
+
+FIRST_DAY = at("2017-01-01")
+DRIFT_ONSET = 120
 
 
 def test_road_estimates_beat_the_air_temperature_on_later_readings(spark, sample_dir):
@@ -170,42 +176,80 @@ def test_there_are_as_many_climate_groups_as_the_curves_allow(spark, levels, gro
     assert [row.group_id for row in sorted(grouped.collect())] == groups
 
 
-def test_only_the_drifting_sensor_is_reported_with_its_start_and_speed(spark):
+def drifting_network(drifting_hours):
+    """Six stations, where the sun warms some roads more than others, and S2's air sensor drifts."""
     rng = random.Random(0)
-    first_day, onset = at("2017-01-01"), 120
-    rows = [reading(None), reading(first_day, site="unknown"), reading(first_day, station=None)]
+    rows = []
     for day in range(280):
-        weather = 45 - 20 * math.cos(day / 58) + rng.gauss(0, 5)
-        for number in range(6):
-            drift = 0.04 * max(0, day - onset) if number == 2 else 0
-            for hour in (0, 2, 5):
-                road, air = (weather + 2 * number + rng.gauss(0, 1) for _ in range(2))
-                road = -99.99 if rng.random() < 0.01 else road
-                time = first_day + timedelta(days=day, hours=hour)
-                rows.append(reading(time, road, air + drift, f"S{number}", f"(47.6{number}, -122)"))
-
-    sensors = detect_drift(conditions_of(spark, rows)).collect()
-    assert len(sensors) == 12
+        weather, summer = 45 - 20 * math.cos(day / 58) + rng.gauss(0, 5), 1 - math.cos(day / 58)
+        for number, hour in product(range(6), (0, 2, 5, 10, 13, 14, 20)):
+            drift = 0.04 * max(0, day - DRIFT_ONSET) * (number == 2 and hour in drifting_hours)
+            sun = 2 * (number + 1) * summer if 10 <= hour <= 14 else 0
+            road, air = (weather + 2 * number + rng.gauss(0, 1) for _ in range(2))
+            road = -99.99 if rng.random() < 0.01 else road + sun
+            time = FIRST_DAY + timedelta(days=day, hours=hour)
+            rows.append(reading(time, road, air + drift, f"S{number}", f"(47.6{number}, -122)"))
+    return rows
+
+
+@pytest.mark.parametrize(("hours", "watch"), [(range(24), None), (range(12, 15), 12)])
+def test_only_the_drifting_sensor_is_reported_with_its_start_and_speed(spark, hours, watch):
+    sensors = detect_drift(conditions_of(spark, drifting_network(hours))).collect()
+    assert Counter(sensor.status for sensor in sensors) == {"steady": 11, "drifting": 1}
     (found,) = [sensor for sensor in sensors if sensor.drifting]
-    assert (found.station_name, found.measure) == ("S2", "air")
-    assert abs((found.drift_start - first_day.date()).days - onset) <= 14
+    assert (found.station_name, found.measure, found.watch_start) == ("S2", "air", watch)
+    assert abs((found.drift_start - FIRST_DAY.date()).days - DRIFT_ONSET) <= 14
     assert found.degrees_per_month == pytest.approx(1.2, rel=0.15)
 
 
+def test_a_sensor_that_cannot_be_judged_says_why(spark):
+    weeks = [FIRST_DAY + timedelta(weeks=n) for n in range(20)]
+    rows = [reading(time, station="Alone", site="(10, 10)") for time in weeks]
+    rows += [reading(FIRST_DAY, station=f"New{n}", site=f"(47.6{n}, -122)") for n in range(4)]
+    rows += [reading(None, station="Timeless"), reading(FIRST_DAY, station="Lost", site=None)]
+    statuses = {"Alone": "too_few_neighbours", "Timeless": "no_readings", "Lost": "no_site"}
+    statuses |= {f"New{n}": "too_few_weeks" for n in range(4)}
+    sensors = detect_drift(conditions_of(spark, [*rows, reading(FIRST_DAY, station=None)]))
+    assert_same_rows(
+        sensors.select("station_name", "status", "measure", "drifting"),
+        [(*station, measure, None) for station in statuses.items() for measure in ("road", "air")],
+    )
+
+
 def test_the_ice_map_interpolates_between_sites_and_follows_past_accidents(spark):
     rows = [reading(None), reading("2018-01-01 06:00", -99.99, site="(47.5, -122.3)")]
     for time in ("2017-12-25 06:00", "2018-01-01 06:00"):
         rows += [reading(time, 22.0 + n, site=f"({47.5 + 0.03 * n:.2f}, -122.3)") for n in range(6)]
-    rows.append(reading("2018-01-01 14:00", 60.0, site="(47.5, -122.3)"))
     reports = [accident("12/25/2017 6:10", latitude=47.545)] * 5
     reports += [accident("12/25/2017 6:10", latitude=47.605), accident("soon")]
     reports += [accident("1/1/2018 6:10", latitude=47.605)] * 50
 
     risks = map_ice_risk(conditions_of(spark, rows), accidents_of(spark, reports))
-    south, north = sorted(risks.collect())
+    on_road = {row.cell_y: row for row in risks.where(F.col("cell_x") == -4892).collect()}
+    south, spared, north = on_road[1901], on_road[1902], on_road[1904]
     assert south.hour_start == north.hour_start == at("2018-01-01 06:00")
     assert 23 < south.road_temp < 24 and 25 < north.road_temp < 26
-    assert 1 > south.accident_risk > north.accident_risk > 0
+    assert 1 > south.accident_risk > north.accident_risk > spared.accident_risk > 0
+
+
+def test_the_ice_map_has_every_cell_and_hour_in_reach_of_a_reporting_site(spark):
+    # At 14:00 it is warm, and of the six sites at the date line only the farthest reports.
+    cluster, lone = [(10 + n / 256, 180.0) for n in range(5)], (10.0625, 180.0)
+    reporting = {at("2018-01-01 06:00"): (20.0, cluster), at("2018-01-01 14:00"): (70.0, [lone])}
+    rows = [
+        reading(time, road, site=str(site))
+        for time, (road, sites) in reporting.items()
+        for site in sites
+    ]
+    expected = [
+        (y, x, time, road)
+        for y, x in product(range(390, 415), [*range(7190, 7200), *range(-7200, -7190)])
+        for time, (road, sites) in reporting.items()
+        if any(kilometres(((y + 0.5) / 40, (x + 0.5) / 40), site) <= 10 for site in sites)
+    ]
+    risks = map_ice_risk(conditions_of(spark, rows), accidents_of(spark, []))
+    assert_same_rows(risks.drop("ice_probability", "accident_risk"), expected)
+    assert (400, 7199, at("2018-01-01 14:00"), 70.0) in expected
 
 
 def test_later_accidents_fall_where_the_ice_map_expects_them(spark, sample_dir):
