@@ -16,7 +16,8 @@ def with_running_totals(
     An amount of 1 numbers the rows. Sorted slices add up on their own, and only their totals meet.
     """
     # Range bounds differ from run to run, so both uses below must read the same stored slices.
-    sliced = checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
     totals = sliced.groupBy("_slice").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
