@@ -9,7 +9,10 @@ from rimeway.functions.columns import ColumnOrName, as_column
 
 FREEZING_POINT = 32.0  # degrees Fahrenheit
 
-# No road or air is outside this range, in degrees Fahrenheit. Fault values such as -99.99 are.
+# What a failed sensor sends in place of a temperature.
+FAULT_VALUE = -99.99
+
+# No road or air is outside this range, in degrees Fahrenheit. The fault value is.
 PLAUSIBLE_RANGE = (-70.0, 160.0)
 
 # A standard deviation below this is rounding noise around a constant.

@@ -69,13 +69,8 @@ def filter_by_surroundings(points: DataFrame, value: str, steps: int, keep: Colu
     The surroundings are an array of the non-null ``value`` from ``steps`` points before through
     ``steps`` points after, however far away in time. Points that lack any of these are left out.
     """
-    order = Window.partitionBy(*_BLOCK).orderBy("date_time")
-    around = F.array(*[F.lead(value, step).over(order) for step in range(-steps, steps + 1)])
-    complete = F.col("surroundings")[0].isNotNull() & F.col("surroundings")[2 * steps].isNotNull()
-
-    # Points this close to a seam lack neighbours, or are the neighbours of points that do.
-    ends = [F.lead(value, step).over(order).isNull() for step in (-2 * steps, 2 * steps)]
-    in_blocks = points.withColumns({"surroundings": around, "_at_seam": ends[0] | ends[1]})
+    around, complete, near_seam = _surroundings(value, steps)
+    in_blocks = points.withColumns({"surroundings": around, "_at_seam": near_seam})
     at_seam = F.col("_at_seam")
     return (
         _gather_seams(in_blocks.where(at_seam | keep), at_seam)
@@ -85,6 +80,21 @@ def filter_by_surroundings(points: DataFrame, value: str, steps: int, keep: Colu
     )
 
 
+def label_by_surroundings(points: DataFrame, value: str, steps: int, label: Column) -> DataFrame:
+    """All points with a ``label``, never null, that is computed from their ``surroundings``.
+
+    Those are as in ``filter_by_surroundings``, with nulls beyond a station's first and last point.
+    """
+    around, complete, near_seam = _surroundings(value, steps)
+    in_blocks = points.withColumns({"surroundings": around, "_at_seam": near_seam})
+    return (
+        _gather_seams(in_blocks.withColumn("label", F.when(complete, label)), F.col("_at_seam"))
+        .withColumn("surroundings", around)
+        .withColumn("label", F.coalesce("label", label))
+        .drop("_block", "_at_seam", "surroundings")
+    )
+
+
 def find_runs(
     points: DataFrame,
     label: str,
@@ -115,6 +125,16 @@ def find_runs(
     return _join_runs(regrouped, label, max_gap, minimum_of).where(keep).drop("_block", "_run")
 
 
+def _surroundings(value: str, steps: int) -> tuple[Column, Column, Column]:
+    """The values around a point in its block, whether all exist, and whether it is at a seam."""
+    order = Window.partitionBy(*_BLOCK).orderBy("date_time")
+    around = F.array(*[F.lead(value, step).over(order) for step in range(-steps, steps + 1)])
+    complete = F.col("surroundings")[0].isNotNull() & F.col("surroundings")[2 * steps].isNotNull()
+    # Points this close to a seam lack neighbours, or are the neighbours of points that do.
+    ends = [F.lead(value, step).over(order).isNull() for step in (-2 * steps, 2 * steps)]
+    return around, complete, ends[0] | ends[1]
+
+
 def _gather_seams(rows: DataFrame, at_seam: Column) -> DataFrame:
     """A station's rows from all seams meet in a null block; the other rows stay in their own."""
     return rows.withColumn("_block", F.when(~at_seam, F.col("_block")))

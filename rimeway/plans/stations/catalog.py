@@ -1,9 +1,9 @@
 """Which stations there are and where they stood."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimeway.functions.names import station_key
 from rimeway.operators.sequences import find_runs, to_points
 from rimeway.operators.sites import keep_sited
 from rimeway.sources.tables import read_table
@@ -22,7 +22,7 @@ def build_station_catalog(conditions: DataFrame) -> DataFrame:
         )
     )
     # Names are normalized after this aggregation, so Python sees sightings and not readings.
-    sightings = checkpoint(sightings.withColumn("station_key", _station_key("station_name")))
+    sightings = checkpoint(sightings.withColumn("station_key", station_key("station_name")))
 
     time_span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
     names = (
@@ -79,16 +79,6 @@ def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_locations(read_table(spark, data_dir, "conditions"))
 
 
-def _station_key(name: str) -> Column:
-    """The name in Unicode form NFC, which Spark has no function for, trimmed and in lower case."""
-
-    @F.pandas_udf("string")
-    def normalize(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.strip(" ").str.lower()
-
-    return normalize(name)
-
-
 def _most_frequent(text: str) -> Column:
     """Aggregate: the text with the most ``rows``; of several, the smallest."""
     return F.min_by(text, F.struct(-F.col("rows"), text))
