@@ -130,14 +130,16 @@ def awkward_tables(seed=0):
         headers = ["\ufeffa,b", "", line(), "x,y,z", "h"]
         rows = [(key, 1, header) for key, header in zip(_OBJECT_KEYS, headers)]
         rows += [(key, number, line()) for key in _OBJECT_KEYS for number in range(2, 60)]
-        return [*rows, ("header-only.csv", 1, "a,b"), ("headless.csv", 5, line())]
+        resent = [("resent.csv", *row[1:]) for row in rows if row[0] == "007" and row[1] < 40]
+        return [*rows, *resent, ("header-only.csv", 1, "a,b"), ("headless.csv", 5, line())]
 
     days_long = [at("2017-01-01 20:00") + timedelta(hours=2 * step) for step in range(32)]
     stuck = [reading(time, road=30.0, station="Stuck") for time in days_long]
+    remote = [accident(_STARTS[1], f"R{n}", 47.02 + 0.002 * n, -122.0) for n in range(9)]
     one_line_times = [text for text in _ODD_TIMES if "\n" not in text]
     return {
         "conditions": with_repeats([a_reading() for _ in range(1500)]) + stuck,
-        "accidents": with_repeats([an_accident() for _ in range(1200)]),
+        "accidents": with_repeats([an_accident() for _ in range(1200)]) + remote,
         "condition_updates": [(n, pick([2, 3, 7]), *a_reading()) for n in range(400)],
         "accident_updates": [
             (n, pick([2, 3, 7]), *an_accident(), rng.random() < 0.3) for n in range(400)
