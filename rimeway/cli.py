@@ -16,9 +16,13 @@ from rimeway.plans.ingest.profile_job import ProfileJob, run_profile_job
 from rimeway.plans.profile.strict import BrokenRulesError
 from rimeway.plans.profile.weekly import OUTPUT_FORMATS
 from rimeway.sources.object_store import ObjectStore
+from rimeway.sources.paths import join_path
 from rimeway.sources.tables import publish
 
-EntryPoint = Callable[[SparkSession, str], DataFrame]
+EntryPoint = Callable[..., DataFrame]
+
+# A job that writes tables of its own takes a folder for them; without one they go to scratch.
+_SIGNATURES = (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
 
 
 def entry_points() -> dict[str, EntryPoint]:
@@ -29,7 +33,7 @@ def entry_points() -> dict[str, EntryPoint]:
             functions = inspect.getmembers(import_module(listed.name), inspect.isfunction)
             for name, function in functions:
                 parameters = list(inspect.signature(function).parameters)
-                if parameters == ["spark", "data_dir"] and _is_own(function, listed.name):
+                if parameters in _SIGNATURES and _is_own(function, listed.name):
                     found[name] = function
     return found
 
@@ -68,7 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on the tables of a data folder")
     run.add_argument("job", choices=entry_points(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--output", required=True, help="folder that gets a table named after the job")
+    run.add_argument(
+        "--output",
+        required=True,
+        help="folder that gets the table JOB, and in JOB_outputs all else that the job writes",
+    )
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="name the jobs that run takes").set_defaults(command=_list)
@@ -89,8 +97,10 @@ def _profile(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = entry_points()[arguments.job](_session(), arguments.data)
-    publish(result, arguments.output, arguments.job)
+    job, folders = entry_points()[arguments.job], [arguments.data]
+    if "output_dir" in inspect.signature(job).parameters:
+        folders.append(join_path(arguments.output, f"{arguments.job}_outputs"))
+    publish(job(_session(), *folders), arguments.output, arguments.job)
 
 
 def _list(_: argparse.Namespace) -> None:

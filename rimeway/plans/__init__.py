@@ -1,6 +1,7 @@
 """The batch jobs, grouped by subject.
 
 A job is a function of DataFrames with its thresholds as arguments. Beside it stands an entry point
-of ``(spark, data_dir)`` that runs it with the usual settings on the tables of a data folder; if the
-job stores something, the entry point gives it a fresh folder under ``spark.checkpoint.dir``.
+of ``(spark, data_dir)`` that runs it with the usual settings on the tables of a data folder. If the
+job stores something, the entry point also takes an ``output_dir``, in which a later run resumes or
+replaces the work. Without one it uses a fresh folder under ``spark.checkpoint.dir``.
 """

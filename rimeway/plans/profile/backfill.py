@@ -94,10 +94,13 @@ def build_period_profiles(
     return finish_profile(aligned, "range_name")
 
 
-def profile_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The weekly profile of every period in ``report_ranges``."""
+    output_dir = output_dir or fresh_folder(spark, "backfill")
     ranges = read_table(spark, data_dir, "report_ranges")
-    return backfill_profiles(*read_inputs(spark, data_dir), ranges, fresh_folder(spark, "backfill"))
+    return backfill_profiles(*read_inputs(spark, data_dir), ranges, output_dir)
 
 
 def _write_periods(profiles: DataFrame, periods: Mapping[str, Period], table: str) -> None:

@@ -20,10 +20,13 @@ def write_chart_series(profile: DataFrame, output_dir: str) -> DataFrame:
     return profile.sparkSession.read.json(folder, schema=series.schema)
 
 
-def weekly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Three stacked panels (air, road, accidents), each with one line per weekday."""
+    output_dir = output_dir or fresh_folder(spark, "chart")
     profile = build_weekly_profile(*read_inputs(spark, data_dir))
-    return write_chart_series(profile, fresh_folder(spark, "chart"))
+    return write_chart_series(profile, output_dir)
 
 
 def profile_points(spark: SparkSession, data_dir: str) -> DataFrame:

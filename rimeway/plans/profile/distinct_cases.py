@@ -35,7 +35,10 @@ def estimate_distinct_cases(sketches: DataFrame) -> DataFrame:
     return by_weekday.unionByName(overall, allowMissingColumns=True).fillna(ALL, SLOT)
 
 
-def approx_distinct_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_accidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Reports and estimated distinct cases per weekday and hour, with totals."""
+    output_dir = output_dir or fresh_folder(spark, "sketches")
     accidents = read_table(spark, data_dir, "accidents")
-    return estimate_distinct_cases(store_case_sketches(accidents, fresh_folder(spark, "sketches")))
+    return estimate_distinct_cases(store_case_sketches(accidents, output_dir))

@@ -38,9 +38,11 @@ def split_orphans(
     )
 
 
-def orphan_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_accidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Accidents on weekdays that have no reading from 2 through 4 January 2017."""
-    output_dir = fresh_folder(spark, "orphans")
+    output_dir = output_dir or fresh_folder(spark, "orphans")
     return split_orphans(*read_inputs(spark, data_dir), FIRST_WORKDAYS, output_dir).orphans
 
 

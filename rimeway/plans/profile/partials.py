@@ -26,7 +26,10 @@ def means_for_months(partials: DataFrame, first_days: Iterable[date]) -> DataFra
     return merge_partials(partials.where(F.col("month_start").isin(list(first_days))))
 
 
-def monthly_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_partials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored sum and count of each temperature per month, weekday and hour, for all years."""
+    output_dir = output_dir or fresh_folder(spark, "partials")
     conditions = read_table(spark, data_dir, "conditions")
-    return store_monthly_partials(conditions, fresh_folder(spark, "partials"))
+    return store_monthly_partials(conditions, output_dir)

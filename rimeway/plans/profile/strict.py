@@ -56,9 +56,12 @@ def publish_strictly(
         raise BrokenRulesError(broken)
 
 
-def strict_profile_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_profile_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rows checked and violations per rule, and whether the 2017 profile may be published."""
-    return gate_profile(*read_inputs(spark, data_dir), fresh_folder(spark, "strict-profile"))
+    output_dir = output_dir or fresh_folder(spark, "strict-profile")
+    return gate_profile(*read_inputs(spark, data_dir), output_dir)
 
 
 def _tally(conditions: DataFrame, accidents: DataFrame, period: Period) -> DataFrame:

@@ -41,17 +41,23 @@ def partition_accidents_by_weekday(accidents: DataFrame, output_dir: str) -> Dat
     return publish(keyed, output_dir, "accidents", partition_by=["time_status", "day_of_week"])
 
 
-def readings_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_by_weekday(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every 2017 reading with its date, weekday and hour, read back from the weekday folders."""
+    output_dir = output_dir or fresh_folder(spark, "weekdays")
     conditions = read_table(spark, data_dir, "conditions")
-    stored = partition_conditions_by_weekday(conditions, fresh_folder(spark, "weekdays"))
+    stored = partition_conditions_by_weekday(conditions, output_dir)
     return stored.select(
         "record_id", "reading_date", "day_of_week", "day_name", "hour_of_day", ROAD, AIR
     )
 
 
-def accidents_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def accidents_by_weekday(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every accident with its time in ISO form, read back from the weekday folders."""
+    output_dir = output_dir or fresh_folder(spark, "weekdays")
     accidents = read_table(spark, data_dir, "accidents")
-    stored = partition_accidents_by_weekday(accidents, fresh_folder(spark, "weekdays"))
+    stored = partition_accidents_by_weekday(accidents, output_dir)
     return stored.select(*ACCIDENTS.names, minute_text("event_time").alias("event_time_iso"), *SLOT)

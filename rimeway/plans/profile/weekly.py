@@ -72,7 +72,10 @@ def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_profile(build_weekly_profile(*read_inputs(spark, data_dir)))
 
 
-def exported_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The 2017 profile as it reads back from its CSV export."""
+    output_dir = output_dir or fresh_folder(spark, "profile-export")
     profile = build_weekly_profile(*read_inputs(spark, data_dir))
-    return write_profile(profile, fresh_folder(spark, "profile-export"), "csv")
+    return write_profile(profile, output_dir, "csv")

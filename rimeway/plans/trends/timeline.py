@@ -83,10 +83,11 @@ def build_daily_trend(
     )
 
 
-def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All 8,760 hours of 2017 with their readings and accidents, stored as a base table."""
+    output_dir = output_dir or fresh_folder(spark, "timeline")
     timeline = build_hourly_timeline(*read_inputs(spark, data_dir))
-    return publish(timeline, fresh_folder(spark, "timeline"), "hourly_timeline")
+    return publish(timeline, output_dir, "hourly_timeline")
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

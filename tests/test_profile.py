@@ -54,6 +54,23 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys)
     assert_same_rows(stored, weekly_means(spark, tiny_dir))
 
 
+def test_a_job_leaves_its_own_tables_in_the_output_folder(spark, tiny_dir, tmp_path):
+    assert main(["run", "readings_by_weekday", "--data", tiny_dir, "--output", str(tmp_path)]) == 0
+    assert len(list(tmp_path.glob("readings_by_weekday_outputs/readings/day_of_week=*"))) == 7
+
+
+@pytest.mark.parametrize("job", ["profile_backfill", "stream_csv_load", "stream_station_hourly"])
+def test_a_second_run_resumes_in_the_output_folder(spark, tiny_dir, tmp_path, job):
+    def run():
+        assert main(["run", job, "--data", tiny_dir, "--output", str(tmp_path)]) == 0
+        files = set(tmp_path.glob(f"{job}_outputs/**/*.parquet"))
+        return files, spark.read.parquet(str(tmp_path / job)).collect()
+
+    (files, rows), (files_after, rows_after) = run(), run()
+    assert files and files == files_after
+    assert_same_rows(rows, rows_after)
+
+
 def test_column_names_and_period_are_parameters(spark):
     rows = [(at("2020-06-01 09:10"), 1.0, 2.0), (at("2017-01-02 09:10"), 7.0, 7.0)]
     conditions = literal_table(spark, rows, "seen timestamp_ntz, surface double, ambient double")
