@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimeway.llm.batches import python_column
-from rimeway.llm.words import most_frequent, word_spans, words_of
+from rimeway.llm.words import MAX_KNOWN_WORD, most_frequent, word_spans, words_of
 from rimeway.sources.workspace import checkpoint
 
 # A word's Dirichlet prior is centred on its longest stem, that stem's on the next shorter one, and
@@ -98,8 +98,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has its ``start`` and ``end`` in code points from 0, its ``score`` and its
     ``p_value``; of two stretches with the same score it is the shorter. The whole text is scanned,
-    and nothing but the text, so repeated texts score alike. A null or empty text has no passage
-    and the lowest score, like any other text without one.
+    however long, and nothing but the text, so repeated texts score alike. A null or empty text has
+    no passage and the lowest score, like any other text without one. Other columns stay unless
+    named like a result, and an empty table stays empty.
     """
     found = _findings(
         documents.sparkSession, model.word_scores, model.tail, model.significance, F.lit(_ALL_FOLDS)
@@ -150,12 +151,14 @@ def _longest_known_stem(features: dict[str, int], word: str) -> int:
 
 def _distinct_features(text: str | None) -> list[str]:
     words = set(words_of(text))
-    return [*words, *{stem for word in words for stem in _stems(word)}]
+    stems = {stem for word in words for stem in _stems(word)}
+    return [*(word for word in words if len(word) <= MAX_KNOWN_WORD), *stems]
 
 
 def _feature_counts(examples: DataFrame, max_features: int) -> tuple[list[str], np.ndarray]:
     """The most frequent features, and the documents that have each, by fold and label."""
-    found = python_column(examples.sparkSession, lambda: _distinct_features, "array<string>", "text")
+    spark = examples.sparkSession
+    found = python_column(spark, lambda: _distinct_features, "array<string>", "text")
     cell = (2 * F.col("fold") + F.col("toxic")).alias("cell")
     by_cell = F.array(*(F.count_if(F.col("cell") == n).cast("int") for n in range(2 * _FOLDS)))
     counts = (
@@ -186,7 +189,8 @@ def _log_odds(
         share = np.full(len(names) + 1, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2))
         # Each turn settles one more level below the corpus.
         for _ in range(len(_STEM_LENGTHS) + 1):
-            share[:-1] = (toxic + prior_strength * share[parents]) / (toxic + clean + prior_strength)
+            prior = prior_strength * share[parents]
+            share[:-1] = (toxic + prior) / (toxic + clean + prior_strength)
         odds = share / (1 - share)
         log_odds[fold] = np.log(odds / odds[-1])
     return features, log_odds
@@ -229,7 +233,7 @@ def _findings(
 def _significant_passages(
     word_scores: tuple, tail: Tail, significance: float, text: str | None, fold: int
 ) -> tuple[float, list[tuple]]:
-    """The evidence is how far, in all, the passages exceed the significance level, on a log scale."""
+    """The evidence is how far the passages exceed the significance level, on a log scale."""
     words, segments = _scan(word_scores, text, fold)
     log_allowed = math.log(-math.log1p(-significance))
     excess, passages, spans = 0.0, [], None

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 # Chinese and Japanese leave no spaces, so each of their characters counts as a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _WORD = regex.compile(rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]+|{_UNSPACED}", regex.VERSION1)
-_LETTER_RUN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+
+# No model knows a longer word, so that a bound on its entries is also a bound on its bytes.
+MAX_KNOWN_WORD = 64
+_LETTER_RUN = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{MAX_KNOWN_WORD - 1}}}")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -23,7 +26,7 @@ def word_spans(text: str) -> list[tuple[int, int]]:
 
 
 def letter_runs(text: str | None) -> list[str]:
-    """The runs of letters of a text, in lower case. Only a text without letters has none."""
+    """The runs of letters of a text, in lower case. An overlong one comes in several pieces."""
     return _LETTER_RUN.findall(text.lower(), concurrent=False) if text else []
 
 

@@ -14,6 +14,7 @@ def model(spark):
     rows = [(n, f"tututu {prose(n, 40, NORTH)}", "north") for n in range(30)]
     rows += [(n, prose(n, 30, SOUTH), "south") for n in range(30, 50)]
     rows += [(50, None, "north"), (51, "", "mute"), (52, "qqq qqq", None), (None, "abc", "north")]
+    rows.append((53, "ab" * 500_000, "north"))
     documents = with_clashes(documents_of(spark, rows + rows[:3]), "feature")
     return train_language_model(documents)
 
@@ -69,5 +70,6 @@ def test_the_model_stays_within_its_bound(spark, sample_dir):
 
 def test_the_job_recognizes_held_out_documents(spark, sample_dir):
     documents = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang")
-    rows = document_languages(spark, sample_dir).where("held_out").join(documents, "doc_id").collect()
+    held_out = document_languages(spark, sample_dir).where("held_out")
+    rows = held_out.join(documents, "doc_id").collect()
     assert sum(row.lang_pred == row.lang for row in rows) / len(rows) > 0.97
