@@ -9,6 +9,7 @@ is the article, together with those of its siblings that read like more of it.
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,14 +29,16 @@ _CLUTTER_ROLES = frozenset(
 _CLUTTER_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "pagination popup promo related replies share sidebar social sponsor sponsored "
+    "subscribe".split()
 )
 # A class that starts with one of these describes the layout or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
+_ARTICLE_BONUS, _NAME_FACTOR = 25, 1.5
+_WRAPPER_CHARS = 250
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "table", "ul"}
 _PROSE_LINK_DENSITY, _PROSE_CHARS = 0.25, 80
@@ -51,7 +54,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by an empty line. Broken markup and any depth of nesting are read. A null
     or empty page, or one with nothing but clutter, has the empty text. Of containers that tie,
-    the first wins, and repeated pages get the same text.
+    the first wins, and repeated pages get the same text. Pages may have any length, all columns
+    but ``text`` stay, and an empty table stays empty.
     """
     text = python_column(pages.sparkSession, lambda: _main_text, "string", "html")
     return pages.withColumn("text", text)
@@ -90,10 +94,11 @@ class _Scores:
     def plain(self, element: Element) -> float:
         return self.points[element] * (1 - self.link_density(element))
 
-    def with_bonus(self, element: Element) -> float:
-        is_marked = _is_article(element) or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-        points = self.points[element] + _ARTICLE_BONUS * is_marked
-        return points * (1 - self.link_density(element))
+    def with_hints(self, element: Element, article: Element | None) -> float:
+        """All containers of an article get its bonus, so among them the points still decide."""
+        factor = 1 if _ARTICLE_WORDS.isdisjoint(_name_words(element)) else _NAME_FACTOR
+        bonus = _ARTICLE_BONUS * (1 - self.link_density(article)) if article else 0
+        return factor * self.plain(element) + bonus
 
     def is_menu(self, element: Element) -> bool:
         is_list_of_links = element.tag in CONTAINERS and self.links[element] >= _MENU_LINKS
@@ -102,20 +107,34 @@ class _Scores:
 
 def _main_text(page: str | None) -> str:
     elements, blocks = read_html(page or "")
-    clutter = _clutter(elements)
+    articles = {None: None}
+    for element in elements:
+        articles[element] = element if _is_article(element) else articles[element.parent]
+
+    wrappers, clutter = _wrappers(elements, blocks), set()
+    for element in elements:
+        is_marked = element not in wrappers and _is_marked_clutter(element, articles[element])
+        if is_marked or element.parent in clutter:
+            clutter.add(element)
     paragraphs = [found for runs in blocks if (found := _paragraph(runs, clutter))]
     if not paragraphs:
         return ""
 
     scores = _Scores([element for element in elements if element not in clutter], paragraphs)
-    best = _whole_article(max(scores.points, key=scores.with_bonus), scores)
+    best = max(scores.points, key=lambda element: scores.with_hints(element, articles[element]))
+    kept = _with_siblings(_whole_article(best, scores), elements, scores)
+    return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
+
+
+def _with_siblings(best: Element, elements: list[Element], scores: _Scores) -> set[Element]:
+    """Everything in the best container and in the siblings that continue it, except menus."""
     kept = set()
     for element in elements:
         is_sibling = element.parent is best.parent
         wanted = element.parent in kept or (is_sibling and _continues(best, element, scores))
         if wanted and (_is_article(element) or not scores.is_menu(element)):
             kept.add(element)
-    return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
+    return kept
 
 
 def _paragraph(runs: list[Run], clutter: set[Element]) -> _Paragraph | None:
@@ -125,34 +144,31 @@ def _paragraph(runs: list[Run], clutter: set[Element]) -> _Paragraph | None:
     return _Paragraph(runs[0][0].block, text, link_chars) if text else None
 
 
-def _clutter(elements: list[Element]) -> set[Element]:
-    """The elements marked as something else, and all inside them.
+def _wrappers(elements: list[Element], blocks: list[list[Run]]) -> set[Element]:
+    """What holds the main article, or a headline and most of the text.
 
-    A form or a layout class often wraps the whole page, so what holds the main article is spared.
+    A form or a layout class often wraps the whole page, and is then no clutter.
     """
-    article_of = {None: None}
-    spared = set()
-    for element in elements:
-        article_of[element] = element if _is_article(element) else article_of[element.parent]
-        if element.tag in ("h1", "main"):
-            for ancestor in _upwards(article_of[element]):
-                if ancestor in spared:
-                    break
-                spared.add(ancestor)
-
-    clutter = set()
-    for element in elements:
-        if element.parent in clutter or (
-            element not in spared and _is_marked_clutter(element, article_of[element] is not None)
-        ):
-            clutter.add(element)
-    return clutter
-
-
-def _is_marked_clutter(element: Element, in_article: bool) -> bool:
+    chars = Counter()
+    for element, text in chain.from_iterable(blocks):
+        chars[element] += 0 if element.in_link else len(text.strip())
+    most = max(_WRAPPER_CHARS, chars.total() / 2)
+
+    with_headline, wrappers = set(), set()
+    for element in reversed(elements):
+        chars[element.parent] += chars[element]
+        if element.tag == "h1" or element in with_headline:
+            with_headline.add(element.parent)
+        is_main = element in with_headline and (_is_article(element) or chars[element] > most)
+        if is_main or element.tag == "main" or element in wrappers:
+            wrappers.update((element, element.parent))
+    return wrappers
+
+
+def _is_marked_clutter(element: Element, article: Element | None) -> bool:
     marks = ({element.tag} & _CLUTTER_TAGS) | (_name_words(element) & _CLUTTER_WORDS)
     # The header of an article holds its headline.
-    if marks - ({"header"} if in_article else set()):
+    if marks - ({"header"} if article else set()):
         return True
     attributes = element.attributes
     return bool(attributes) and (
@@ -164,7 +180,7 @@ def _is_marked_clutter(element: Element, in_article: bool) -> bool:
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words of an element's classes and id. Those of the whole page or a heading say nothing."""
+    """The words of an element's classes and id. Those of the page or a heading say nothing."""
     if not element.attributes or element.tag in ("html", "body") or element.tag in HEADINGS:
         return set()
     names = [*element.attributes.get("class", "").split(), element.attributes.get("id", "")]
@@ -193,7 +209,8 @@ def _continues(best: Element, sibling: Element, scores: _Scores) -> bool:
     scores_well = scores.plain(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * scores.plain(best))
     if _is_article(best):
         return sibling.tag == "h1" or (sibling.tag == best.tag and scores_well)
-    is_alike = bool(best.attributes) and sibling.attributes == best.attributes
+    is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
+    is_alike = is_twin and (best.tag == "section" or bool(best.attributes))
     is_prose = scores.chars[sibling] > _PROSE_CHARS or sibling in scores.sentences
     is_text = sibling.tag in HEADINGS or (sibling.tag in _PROSE_TAGS and is_prose)
     return scores_well or is_alike or is_text

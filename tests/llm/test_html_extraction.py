@@ -11,10 +11,10 @@ from rimeway.llm.tables import read_corpus_table
 from tests.llm.corpus import assert_clashes_survive, table_of, with_clashes
 
 # All pages are made up for the test.
-ONE = "The river rose overnight, flooding the lower fields, and the ferry, for once, stayed in port."
+ONE = "The river rose overnight, flooding the low fields, and the ferry, for once, stayed in port."
 TWO = "By noon the water fell again, leaving mud, branches and, to some surprise, a piano behind."
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, told at length, number {n}</a>' for n in range(9))
+LINKS = "".join(f'<li><a href="/{n}">Another story, told at length, no. {n}</a>' for n in range(9))
 REMARKS = "<p>First, I think, this is wrong, wrong, wrong, and long, too, as comments go.</p>" * 8
 
 PAGES = {
@@ -22,7 +22,7 @@ PAGES = {
         f"<header><h1>Site</h1></header><nav>Home</nav><div id=cookieBanner>We bake.</div><main>"
         f"<article><header><h1>Flood</h1></header><p>{ONE}</p><div class='ad-slot'>Buy</div>"
         f"<aside>See also</aside><p hidden>Secret<p>{TWO}<form><label>Mail</label></form></article>"
-        f'<section id="comments"><article>{REMARKS}</article></section></main><footer>Ours</footer>',
+        f"<section id=comments><article>{REMARKS}</article></section></main><footer>Ours</footer>",
         ["Flood", ONE, TWO],
     ),
     "no marks at all": (
@@ -45,6 +45,14 @@ PAGES = {
         f'<body class="menu-open"><form><div class="has-sidebar"><main>{STORY}</main></div></form>',
         [ONE, TWO],
     ),
+    "a form around everything": (
+        f"<form><header><h1>Site</h1></header><div><h1>Flood</h1>{STORY * 2}</div></form>",
+        ["Flood", *[ONE, TWO] * 2],
+    ),
+    "unmarked clutter inside and outside the main part": (
+        f"<main><div class=post-meta>Ours</div><div>{STORY}</div></main><div>{REMARKS[:240]}</div>",
+        [ONE, TWO],
+    ),
     "markup and references": (
         '<title>T</title><script>a="</p>"</script><article><P title="a>b">Fi<B>sh</b> &amp;\n\t'
         "<a href=x>chips</a> &lt;p&gt; 1 < 2<!-- <p>no -->&#233;&nbsp;</i><style>p{}</style><p>x<a",
