@@ -48,7 +48,8 @@ def find_leaks(
     A null or empty document has none. Items of fewer than ``min_item_words``, null ones included,
     are ignored, because any text may hold them by chance. A repeated item counts once, and one
     without an id is reported with a null id. Repeated documents get the same leaks. Documents are
-    never shuffled; a benchmark of over ``max_index_words`` is applied in several passes.
+    never shuffled; a benchmark of over ``max_index_words`` is applied in several passes. Texts
+    of any length are searched whole, all columns but ``leaks`` stay, and no rows give no rows.
     """
     if not 0 <= max_error_rate < 1 or min_item_words < 1:
         raise ValueError("the error rate must be from 0 to under 1, and an item needs a word")
@@ -65,7 +66,8 @@ def find_leaks(
         found = python_column(spark, lambda: partial(_leaks, index.value), _LEAKS, "row.text")
         return rows.withColumn("leaks", F.concat("leaks", found))
 
-    searched = in_passes(pack(documents).withColumn("leaks", F.array().cast(_LEAKS)), shards, search)
+    unsearched = pack(documents).withColumn("leaks", F.array().cast(_LEAKS))
+    searched = in_passes(unsearched, shards, search)
     return unpack(searched, leaks=F.sort_array("leaks"))
 
 

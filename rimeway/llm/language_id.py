@@ -74,7 +74,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's share of the evidence, times the share of words of which anything is
     known; an unknown script scores 0. A tie goes to the language with more training words. A null
     text, a text without letters, and any text under a model without languages is ``und`` with
-    score 0. Repeated texts get the same answer.
+    score 0. Repeated texts get the same answer, and texts may have any length. Other columns stay
+    unless named like a result, and an empty table stays empty.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tuple(model))
@@ -92,7 +93,7 @@ def keep_identified(
     min_score: float = 0.5,
     languages: list[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages``, or in any, with at least ``min_score``.
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, or else in any.
 
     A model without languages can't judge, so it rejects only the texts without letters.
     """

@@ -32,7 +32,8 @@ def deduplicate_lines(
     except in the largest id that holds it. The number of ``batches`` does not affect the result.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id, repeated
-    rows among them, are one document, and all rows without an id are one below every other.
+    rows among them, are one document, and all rows without an id are one below every other. Texts
+    may have any length, other columns stay unless named like a result, and no rows give no rows.
     """
     cleaned = _without_repeats(documents, min_chars, min_documents, batches)
     return unpack(cleaned, **{name: F.col(name) for name in ("kept_text", "n_lines", "n_dropped")})
@@ -41,7 +42,7 @@ def deduplicate_lines(
 def drop_repeated_lines(
     documents: DataFrame, min_chars: int = 20, min_documents: int = 3, batches: int = 4
 ) -> DataFrame:
-    """Every row with the kept text of ``deduplicate_lines`` as its ``text``, even if that is empty."""
+    """Every row with what ``deduplicate_lines`` keeps as its ``text``, even if that is empty."""
     cleaned = _without_repeats(documents, min_chars, min_documents, batches)
     return unpack(cleaned, text=F.col("kept_text"))
 
@@ -70,7 +71,7 @@ def repeats_in_batch(runs: LineRuns, batch_no: int, lines: DataFrame) -> DataFra
 def _without_repeats(
     documents: DataFrame, min_chars: int, min_documents: int, batches: int
 ) -> DataFrame:
-    """Packed documents with their results. The texts are shuffled once, to meet the line numbers."""
+    """Packed documents with their results. Texts are shuffled once, to meet the line numbers."""
     if min(min_chars, batches) < 1:
         raise ValueError("a key needs a character, and the documents need a batch")
     repeats = _all_repeats(documents, min_chars, batches)

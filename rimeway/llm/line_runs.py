@@ -30,7 +30,7 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class LineRuns:
-    """A folder of runs, each a Parquet table of ``hash`` and ``owner``, bucketed and sorted by hash.
+    """A folder of runs: Parquet tables of ``hash`` and ``owner``, bucketed and sorted by hash.
 
     Stored runs are never shuffled: a batch is sorted into the same buckets and merged against
     them. Whenever ``fan_in`` runs of one level stand together, they are compacted into one of the

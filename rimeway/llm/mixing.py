@@ -46,7 +46,8 @@ def plan_mixture(
     ``copies``, and the ``unit`` by which ``apply_mixture`` finds the document. A null or blank text
     has size 0 and no copy. Null is a source of its own, last in name order, and a source that a
     mapping leaves out weighs 0. Rows equal in id, text and source are rounded together; they have
-    one row here, whose ``rows`` counts them.
+    one row here, whose ``rows`` counts them. Texts of any length count whole, documents of equal
+    size are taken in id order, other columns are ignored, and an empty table gives an empty plan.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, budget, max_copies) < 0 or fan_in < 2:

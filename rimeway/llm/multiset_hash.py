@@ -31,7 +31,9 @@ _PARAGRAPHS_PER_BLOCK = 4096
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Add the binary ``fingerprint`` of each whole ``text``, without a shuffle.
 
-    Texts with the same paragraphs, equally often and in any order, have the same one.
+    Texts with the same paragraphs, equally often and in any order, have the same one, and so have
+    all null and blank texts. Texts may have any length, all columns but ``fingerprint`` stay, and
+    an empty table stays empty. The same holds for the two operators below.
     """
     found = python_column(documents.sparkSession, lambda: _fingerprint, "binary", "text")
     return documents.withColumn("fingerprint", found)
@@ -50,7 +52,7 @@ def update_fingerprints(rows: DataFrame, deleted: str, inserted: str) -> DataFra
 
 
 def compare_versions(documents: DataFrame, versions: Sequence[str]) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, and ``<version>_fingerprint`` and ``<version>_likeness``.
+    """Add the text's ``fingerprint``, and ``<version>_fingerprint`` and ``<version>_likeness``.
 
     Each version is another text column. Its fingerprint is derived from the first by deleting and
     inserting only the paragraphs that differ. The likeness is 1 exactly for equal fingerprints,
@@ -73,7 +75,7 @@ def _paragraphs(text: str | None) -> list[str]:
 def _vector_sum(paragraphs: Iterable[str]) -> np.ndarray:
     total = np.zeros(_UNIFORM_LANES + _SIGN_LANES, _LANE)
     for block in batched(paragraphs, _PARAGRAPHS_PER_BLOCK):
-        hashed = b"".join(shake_128(paragraph.encode()).digest(_DIGEST_BYTES) for paragraph in block)
+        hashed = b"".join(shake_128(text.encode()).digest(_DIGEST_BYTES) for text in block)
         digests = np.frombuffer(hashed, np.uint8).reshape(len(block), -1)
         ones = np.unpackbits(digests[:, _UNIFORM_BYTES:], axis=1).sum(axis=0, dtype=_LANE)
         total[:_UNIFORM_LANES] += digests[:, :_UNIFORM_BYTES].view(_LANE).sum(axis=0, dtype=_LANE)

@@ -6,7 +6,8 @@ meet are verified. No near pair is missed, and no bucket is compared pair by pai
 
 A variant's shuffle bucket is its bits folded together by XOR. Folding is linear, so the flips
 that lead to one bucket are the same for all fingerprints: such a part of the ball travels as one
-row and is spelled out where it arrives. At radius 3 that is some 60 rows for 2,081 variants.
+row and is spelled out where it arrives. At distance 3 the 2,081 variants take 56 rows for a
+thousand buckets, and 211 for a million.
 """
 
 import math
@@ -48,7 +49,8 @@ def near_duplicate_groups(
 
     The component is the smallest id that links of at most ``max_distance`` bits reach. Repeated
     rows each have their row. A null id links its neighbours but names a component only if that
-    has no other id.
+    has no other id. Texts of any length are hashed whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     prints = _fingerprints(documents, shingle_words)
     grouped = salted_join(prints, _leaders(prints, max_distance), ["fingerprint"])
@@ -191,7 +193,7 @@ def _collisions(bucket: pa.Table, ball: _Ball) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verified_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> pa.Table:
-    """The pairs that really are near, reduced to one link per fingerprint that connects the same."""
+    """The pairs that really are near, reduced to at most one link from each fingerprint."""
     is_near = np.bitwise_count(left ^ right) <= max_distance
     prints, ends = np.unique(np.stack([left[is_near], right[is_near]]), return_inverse=True)
     prints = prints.view(np.int64)

@@ -51,9 +51,11 @@ def count_tokens(documents: DataFrame, ranks: Ranks, leaf_chars: int = 256) -> D
 
     Store the tree beside the text for ``apply_edits``; it takes at most 32 bytes for each
     ``leaf_chars``. A null or empty text has 0 tokens, the names of special tokens are ordinary
-    text, and repeated texts get the same count.
+    text, and repeated texts get the same count. Texts may have any length, other columns stay
+    unless named like a result, and an empty table stays empty.
     """
-    found = _with_counter(documents, ranks, leaf_chars, _counted, "tokens long, tree binary", "text")
+    fields = "tokens long, tree binary"
+    found = _with_counter(documents, ranks, leaf_chars, _counted, fields, "text")
     return documents.withColumns({"n_tokens": found["tokens"], "token_tree": found["tree"]})
 
 
@@ -69,7 +71,8 @@ def apply_edits(documents: DataFrame, ranks: Ranks, leaf_chars: int = 256) -> Da
     fields = "text string, tokens long, tree binary, reencoded long"
     edits = F.transform("edits", lambda x: F.struct(x["offset"], x["deleted"], x["inserted"]))
     edits = edits.cast("array<struct<offset: long, deleted: long, inserted: string>>")
-    found = _with_counter(documents, ranks, leaf_chars, _edited, fields, "text", "token_tree", edits)
+    arguments = ("text", "token_tree", edits)
+    found = _with_counter(documents, ranks, leaf_chars, _edited, fields, *arguments)
     names = {"text": "text", "n_tokens": "tokens", "token_tree": "tree"}
     columns = {name: found[field] for name, field in names.items()}
     return documents.withColumns(columns | {"reencoded_chars": found["reencoded"]})

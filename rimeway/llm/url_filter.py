@@ -45,7 +45,8 @@ def judge_urls(
     The host follows the first ``://`` and has A-Z in lower case. A null URL or one without
     ``://`` has an empty host and path and is allowed. Null, empty and repeated entries are
     ignored, and repeated pages get the same verdict. The pages are never shuffled; a list whose
-    cascade would exceed ``max_cascade_bytes`` is applied in several passes.
+    cascade would exceed ``max_cascade_bytes`` is applied in several passes. URLs may have any
+    length, other columns stay unless named like a result, and an empty table stays empty.
     """
     located = pack(pages).select("row", *_host_and_path(F.col("row.url")))
     listed = checkpoint(_listed_keys(blocklist))

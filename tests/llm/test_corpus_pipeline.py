@@ -52,4 +52,5 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert mix.count() == 0
     assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy_no"]
-    assert {path.name for path in (tmp_path / "out").iterdir()} == dict(corpus_pipeline.STAGES).keys()
+    written = {path.name for path in (tmp_path / "out").iterdir()}
+    assert written == dict(corpus_pipeline.STAGES).keys()

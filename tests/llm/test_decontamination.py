@@ -63,8 +63,8 @@ def test_odd_documents_and_items(spark):
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "Yes."), (None, nameless)]
     shouted = "Yes. WHAT is\nthe *capital* of the MOON"
     long = f"{prose(1, 200_000)} {item}"
-    rows = [(1, None), (2, ""), (3, "Yes."), (4, shouted), (4, shouted), (None, nameless), (6, long)]
-    rows.append((7, f"{item} {item}"))
+    rows = [(1, None), (2, ""), (3, "Yes."), (4, shouted), (4, shouted), (None, nameless)]
+    rows += [(6, long), (7, f"{item} {item}")]
     documents = with_clashes(documents_of(spark, rows), "leaks")
     benchmark = table_of(spark, "benchmark", items)
 
@@ -86,7 +86,8 @@ def test_odd_documents_and_items(spark):
 def test_empty_tables(spark):
     item = [(1, prose(1, 10))]
     assert find_leaks(documents_of(spark, []), table_of(spark, "benchmark", item)).count() == 0
-    assert drop_contaminated(documents_of(spark, item), table_of(spark, "benchmark", [])).count() == 1
+    kept = drop_contaminated(documents_of(spark, item), table_of(spark, "benchmark", []))
+    assert kept.count() == 1
 
 
 def test_the_job_finds_the_documents_that_hold_an_item(spark, sample_dir):

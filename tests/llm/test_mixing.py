@@ -77,9 +77,12 @@ def test_odd_rows_are_planned_and_copied(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (None, "a\x0bb\xa0c"), (4, "x y"), (4, "x y"), long]
     documents = with_clashes(documents_of(spark, rows), "copies", "target")
     plan = plan_mixture(documents, [1], budget=2)
-    assert Counter((row.doc_id, row.size, row.copies, row.rows) for row in plan.collect()) == Counter(
-        [(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 1), (None, 2, 2, 1), (4, 2, 2, 2), (5, 300_000, 2, 1)]
-    )
+    assert {row.doc_id: (row.size, row.copies, row.rows) for row in plan.collect()} == {
+        **dict.fromkeys([1, 2, 3], (0, 0, 1)),
+        None: (2, 2, 1),
+        4: (2, 2, 2),
+        5: (300_000, 2, 1),
+    }
     mixed = apply_mixture(documents, plan).collect()
     expected = {(doc_id, n): rows for doc_id, rows in [(None, 1), (4, 2), (5, 1)] for n in (1, 2)}
     assert Counter((row.doc_id, row.copy_no) for row in mixed) == expected

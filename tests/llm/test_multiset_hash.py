@@ -49,7 +49,8 @@ def test_likeness_follows_the_shared_paragraphs(spark):
     likeness = [row.new_likeness for row in found]
     assert likeness == pytest.approx([1, 1, 0.75, 0.5, 0, 1, 0], abs=0.2)
     assert likeness[0] == likeness[5] == 1 > likeness[1] and min(likeness) == 0
-    assert [bytes(row.new_fingerprint) for row in found] == fingerprints(spark, [b for _, b in rows])
+    derived = [bytes(row.new_fingerprint) for row in found]
+    assert derived == fingerprints(spark, [new for _, new in rows])
 
 
 def test_an_empty_table_has_no_fingerprints(spark):

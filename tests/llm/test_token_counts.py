@@ -28,7 +28,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def plain_count(ranks):
-    whole = tiktoken.Encoding("", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    whole = tiktoken.Encoding(
+        "plain", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: len(whole.encode_ordinary(text or ""))
 
 
@@ -58,7 +60,8 @@ def test_the_tree_follows_any_edits(counter, plain_count, text, edits):
 def test_a_stored_tree_spares_the_rest_of_a_long_text(spark, ranks, plain_count, tmp_path):
     text = prose(1, 150_000)
     edits = [(500_000, 3, " word's "), (len(text) + 5, 0, "!")]
-    count_tokens(literal_table(spark, [(text, edits)], EDITED), ranks).write.parquet(f"{tmp_path}/t")
+    counted = count_tokens(literal_table(spark, [(text, edits)], EDITED), ranks)
+    counted.write.parquet(f"{tmp_path}/t")
     [row] = apply_edits(spark.read.parquet(f"{tmp_path}/t"), ranks).collect()
     assert row.text == f"{text[:500_000]} word's {text[500_003:]}!"
     assert row.n_tokens == plain_count(row.text)
