@@ -33,7 +33,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that three documents share, except from the largest id, and recount ``n_chars``.
+    """Drop the lines that three documents share, except from the largest id; recount ``n_chars``.
 
     Every row stays, even if it loses all its lines. A null text stays null.
     """
@@ -42,12 +42,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Null and blank texts are one group."""
+    """Keep the smallest id of each group of near copies, once. Null and blank texts are a group."""
     return drop_near_duplicates(docs, **settings.NEAR_DUPLICATES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), **settings.LEAKS)
 
 
