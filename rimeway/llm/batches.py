@@ -32,8 +32,15 @@ def python_column(
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            values = [field.to_pylist() for field in batch.flatten()]
-            yield pa.array(list(map(compute, *values)), arrow_type)
+            yield pa.array(list(map(compute, *map(_values, batch.flatten()))), arrow_type)
 
     fields = [as_column(argument).alias(f"_{place}") for place, argument in enumerate(arguments)]
     return over_batches(F.struct(*fields))
+
+
+def _values(field: pa.Array) -> list:
+    """Spark lets a text hold invalid UTF-8. Such bytes become the replacement character."""
+    if not pa.types.is_string(field.type):
+        return field.to_pylist()
+    encoded = field.view(pa.binary()).to_pylist()
+    return [None if text is None else text.decode(errors="replace") for text in encoded]

@@ -4,6 +4,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rimeway.llm.html_extraction import _main_text, extract_main_text
 from rimeway.llm.jobs import page_texts
@@ -96,3 +97,9 @@ def test_the_job_returns_each_article_whole(spark, sample_dir):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page.page_id, page.url, text, len(text)))
     assert sorted(page_texts(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_invalid_bytes_do_not_stop_the_job(spark):
+    # Deliberately corrupted for the test.
+    pages = spark.range(1).select(F.lit(b"<p>caf\xe9</p>").cast("string").alias("html"))
+    assert extract_main_text(pages).select("text").first().text == "caf\ufffd"
