@@ -189,7 +189,7 @@ def _leaks(index: dict, text: str | None) -> list[tuple]:
         if distance <= budget:
             before_end = words[max(0, end - size - budget) : end].tolist()
             _, length = closest_passage(item[::-1], before_end[::-1])
-            spans = spans or word_spans(text)
+            spans = word_spans(text) if spans is None else spans
             item_id = index["item_ids"][item_no].as_py()
-            leaks.append((item_id, distance, spans[end - length][0], spans[end - 1][1]))
+            leaks.append((item_id, distance, spans[end - length, 0], spans[end - 1, 1]))
     return leaks

@@ -8,8 +8,9 @@ which allows for the document's length. The significant ones add up to the docum
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,11 @@ _PRIOR_EXAMPLES = [(0.0, 0, 9), (3.0, 1, 1)]
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
+_CACHED_WORDS = 2**18
+
+# From a text and a fold to the text's number of words and its maximal segments.
+Scanner = Callable[[str | None, int], tuple[int, list[tuple]]]
+
 _FINDINGS = (
     "evidence double, passages array<struct<start: int, end: int, score: double, p_value: double>>"
 )
@@ -196,25 +202,30 @@ def _log_odds(
     return features, log_odds
 
 
-def _scan(word_scores: tuple, text: str | None, fold: int) -> tuple[int, list[tuple]]:
-    """The number of words of a text, and its maximal segments."""
-    features, scores = word_scores
-    numbers = [
-        features[word] if word in features else _longest_known_stem(features, word)
-        for word in words_of(text)
-    ]
-    return len(numbers), maximal_segments(scores[fold, numbers])
+def _scanner(features: dict[str, int], scores: np.ndarray) -> Scanner:
+    @lru_cache(_CACHED_WORDS)
+    def number(word: str) -> int:
+        return features[word] if word in features else _longest_known_stem(features, word)
+
+    def scan(text: str | None, fold: int) -> tuple[int, list[tuple]]:
+        numbers = np.fromiter(map(number, words_of(text)), int)
+        return len(numbers), maximal_segments(scores[fold, numbers])
+
+    return scan
 
 
 def _fit_tail(clean: DataFrame, word_scores: Broadcast) -> Tail:
     """The maximum-likelihood exponential law of the segment scores in clean examples."""
 
-    def summary(text: str | None, fold: int) -> tuple[int, int, float]:
-        words, segments = _scan(word_scores.value, text, fold)
+    def summary(scan: Scanner, text: str | None, fold: int) -> tuple[int, int, float]:
+        words, segments = scan(text, fold)
         return words, len(segments), sum(score for _, _, score in segments)
 
+    def prepare():
+        return partial(summary, _scanner(*word_scores.value))
+
     fields = "words long, segments long, score double"
-    found = python_column(clean.sparkSession, lambda: summary, fields, "text", "fold")
+    found = python_column(clean.sparkSession, prepare, fields, "text", "fold")
     sums = clean.select(found.alias("found")).select("found.*").groupBy().sum().first()
     words, segments, score = (1 + (total or 0) for total in sums)
     # Rounding hides the order in which the scores were added up.
@@ -225,25 +236,25 @@ def _findings(
     spark: SparkSession, word_scores: Broadcast, tail: Tail, significance: float, fold: Column
 ) -> Column:
     def prepare():
-        return partial(_significant_passages, word_scores.value, tail, significance)
+        return partial(_significant_passages, _scanner(*word_scores.value), tail, significance)
 
     return python_column(spark, prepare, _FINDINGS, "text", fold)
 
 
 def _significant_passages(
-    word_scores: tuple, tail: Tail, significance: float, text: str | None, fold: int
+    scan: Scanner, tail: Tail, significance: float, text: str | None, fold: int
 ) -> tuple[float, list[tuple]]:
     """The evidence is how far the passages exceed the significance level, on a log scale."""
-    words, segments = _scan(word_scores, text, fold)
+    words, segments = scan(text, fold)
     log_allowed = math.log(-math.log1p(-significance))
     excess, passages, spans = 0.0, [], None
     for start, end, score in segments:
         log_expected = math.log(tail.density * words) - tail.decay * score
         if log_expected < log_allowed:
             excess += log_allowed - log_expected
-            spans = spans or word_spans(text)
+            spans = word_spans(text) if spans is None else spans
             p_value = -math.expm1(-math.exp(log_expected))
-            passages.append((spans[start][0], spans[end - 1][1], score, p_value))
+            passages.append((spans[start, 0], spans[end - 1, 1], score, p_value))
     return math.log1p(excess), passages
 
 

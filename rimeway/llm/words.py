@@ -1,33 +1,68 @@
 """Words as the models and the benchmark search see them: lower case, without punctuation."""
 
 import string
+from itertools import batched
 
+import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Chinese and Japanese leave no spaces, so each of their characters counts as a word.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
-_WORD = regex.compile(rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]+|{_UNSPACED}", regex.VERSION1)
-
 # No model knows a longer word, so that a bound on its entries is also a bound on its bytes.
 MAX_KNOWN_WORD = 64
-_LETTER_RUN = regex.compile(rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{MAX_KNOWN_WORD - 1}}}")
+
+# Chinese and Japanese leave no spaces, so each of their letters counts as a word.
+_OTHER, _DIGIT, _MARK, _LETTER, _UNSPACED_LETTER = range(5)
+_KIND_PATTERNS = {
+    _DIGIT: r"\p{N}+",
+    _MARK: r"\p{M}+",
+    _LETTER: r"\p{L}+",
+    _UNSPACED_LETTER: r"(?V1)[\p{L}&&[\p{Han}\p{Hiragana}\p{Katakana}]]+",
+}
+# Unicode has no letters or digits beyond its first four planes.
+_CODE_POINTS = 4 * 2**16
+
+
+def _kind_table() -> np.ndarray:
+    """The kind of each code point. Looking kinds up is five times as fast as matching words."""
+    characters = "".join(map(chr, range(_CODE_POINTS)))
+    kinds = np.full(_CODE_POINTS, _OTHER, np.uint8)
+    for kind, pattern in _KIND_PATTERNS.items():
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+_KINDS = _kind_table()
 
 
 def words_of(text: str | None) -> list[str]:
     """The runs of letters and digits of a text, in lower case. A null text has none."""
-    return _WORD.findall(text.lower(), concurrent=False) if text else []
+    codes, kinds = _classify((text or "").lower())
+    codes = np.where(kinds == _OTHER, ord(" "), codes)
+    if len(alone := np.flatnonzero(kinds == _UNSPACED_LETTER)):
+        codes = np.insert(codes, np.concatenate([alone, alone + 1]), ord(" "))
+    return _split(codes)
 
 
-def word_spans(text: str) -> list[tuple[int, int]]:
+def word_spans(text: str) -> np.ndarray:
     """Where each of ``words_of(text)`` starts and ends, in code points from 0."""
-    return [word.span() for word in _WORD.finditer(text)]
+    _, kinds = _classify(f" {text} ")
+    in_word, joins = kinds != _OTHER, (kinds != _OTHER) & (kinds != _UNSPACED_LETTER)
+    is_break = ~(joins[:-1] & joins[1:])
+    starts, ends = np.flatnonzero(is_break & in_word[1:]), np.flatnonzero(is_break & in_word[:-1])
+    return np.column_stack([starts, ends])
 
 
 def letter_runs(text: str | None) -> list[str]:
     """The runs of letters of a text, in lower case. An overlong one comes in several pieces."""
-    return _LETTER_RUN.findall(text.lower(), concurrent=False) if text else []
+    codes, kinds = _classify((text or "").lower())
+    if not (kinds >= _LETTER).any():
+        return []
+    runs = _split(np.where(kinds >= _MARK, codes, ord(" ")))
+    if max(map(len, runs)) <= MAX_KNOWN_WORD:
+        return runs
+    return ["".join(piece) for run in runs for piece in batched(run, MAX_KNOWN_WORD)]
 
 
 def ascii_lower(text: Column) -> Column:
@@ -49,3 +84,12 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if taken > limit:
             return counts.where(F.col("count") > count)
     return counts
+
+
+def _classify(text: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return codes, _KINDS.take(codes, mode="clip")
+
+
+def _split(codes: np.ndarray) -> list[str]:
+    return codes.tobytes().decode("utf-32-le").split()

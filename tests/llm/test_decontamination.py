@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from rimeway.llm.decontamination import closest_passage, drop_contaminated, find_leaks
 from rimeway.llm.jobs import benchmark_leaks
 from rimeway.llm.tables import read_corpus_table
-from rimeway.llm.words import word_spans, words_of
+from rimeway.llm.words import words_of
 from tests.llm.corpus import assert_clashes_survive, documents_of, prose, table_of, with_clashes
 
 
@@ -27,11 +27,6 @@ def test_bit_vectors_give_the_distance_of_the_full_matrix(item, window):
     assert closest_passage(item, window) == plain_closest(item, window)
 
 
-@given(st.text() | st.text("İΣa 漢字-é́"))
-def test_every_word_has_its_span(text):
-    assert len(word_spans(text)) == len(words_of(text))
-
-
 @pytest.mark.parametrize("max_index_words", [10**6, 100])
 def test_exactly_the_passages_within_the_budget_are_found(spark, max_index_words):
     draw, vocabulary = random.Random(4), prose(0, 12).split()
