@@ -5,14 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rimeway.sources.paths import exists, join_path, list_names
+from rimeway.sources.paths import join_path, list_names
+from rimeway.sources.tables import is_finished
 
+_COLUMNS = "hash binary, owner bigint"
 _RUN_NAME = re.compile(r"batches-(\d+)-(\d+)-buckets-(\d+)")
 
 
@@ -32,7 +32,7 @@ class Run(NamedTuple):
 class LineRuns:
     """A folder of runs: Parquet tables of ``hash`` and ``owner``, bucketed and sorted by hash.
 
-    Stored runs are never shuffled: a batch is sorted into the same buckets and merged against
+    A lookup shuffles no stored run: the batch is sorted into the same buckets and merged against
     them. Whenever ``fan_in`` runs of one level stand together, they are compacted into one of the
     next, so n batches leave O(log n) runs. A run counts once it is complete, so a stopped job can
     offer its batches again. Superseded runs are left for the folder's expiry rule.
@@ -68,7 +68,7 @@ class LineRuns:
         runs = (Run(*map(int, name.groups())) for name in named)
         for run in sorted(runs, key=lambda run: (run.first, -run.last)):
             is_next = run.first == (live[-1].last + 1 if live else 0)
-            if is_next and exists(self.spark, join_path(self.folder, run.name, "_SUCCESS")):
+            if is_next and is_finished(self.spark, self._path(run)):
                 live.append(run)
         return live
 
@@ -81,11 +81,12 @@ class LineRuns:
         while len(newest := self.live_runs()[-self.fan_in :]) == self.fan_in:
             if len({run.last - run.first for run in newest}) > 1:
                 return
-            together = reduce(DataFrame.union, map(self.read, newest))
-            # Grouping makes one task merge each bucket, so that it becomes a single sorted file.
-            by_hash = together.repartition(self.buckets, "hash").groupBy("hash")
+            together = self.spark.read.schema(_COLUMNS).parquet(*map(self._path, newest))
             larger = Run(newest[0].first, newest[-1].last, self.buckets)
-            self._write(larger, by_hash.agg(F.max("owner").alias("owner")))
+            self._write(larger, together.repartition(self.buckets, "hash"))
+
+    def _path(self, run: Run) -> str:
+        return join_path(self.folder, run.name)
 
     def _write(self, run: Run, hashes: DataFrame) -> None:
         with self._as_table(run) as table:
@@ -95,9 +96,9 @@ class LineRuns:
     def _as_table(self, run: Run) -> Iterator[str]:
         """Only the catalog can tell Spark about buckets. Dropping the entry leaves the files."""
         table = f"line_run_{uuid.uuid4().hex}"
-        location = re.sub(r"(['\\])", r"\\\1", join_path(self.folder, run.name))
+        location = re.sub(r"(['\\])", r"\\\1", self._path(run))
         self.spark.sql(
-            f"CREATE TABLE {table} (hash BINARY, owner BIGINT) USING parquet "
+            f"CREATE TABLE {table} ({_COLUMNS}) USING parquet "
             "OPTIONS ('mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'true') "
             f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
         )

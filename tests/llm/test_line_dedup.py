@@ -80,7 +80,7 @@ def test_an_empty_table_stays_empty(spark):
     assert (cleaned.columns, cleaned.count()) == (documents.columns, 0)
 
 
-def test_runs_are_compacted_resumed_and_never_shuffled(spark, tmp_path, capsys):
+def test_runs_are_compacted_resumed_and_joined_without_a_shuffle(spark, tmp_path, capsys):
     def runs():
         return LineRuns(spark, str(tmp_path / "it's here"), buckets=3, fan_in=2)
 
