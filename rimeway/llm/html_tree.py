@@ -65,7 +65,7 @@ def read_html(page: str) -> tuple[list[Element], list[list[Run]]]:
     end tags are ignored, and an end tag also ends what is still open inside its element.
     """
     reader, done = _Reader(), 0
-    page = _OVERLONG_REFERENCE.sub("�", page)
+    page = _OVERLONG_REFERENCE.sub("\ufffd", page)
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[done : markup.start()])
         done = markup.end()

@@ -61,7 +61,7 @@ PAGES = {
     ),
     "tie": ("<div><p>one</p></div><nav></nav><div><div><div><p>two</p></div></div></div>", ["one"]),
     "only clutter": ("<nav>Home</nav><article> </article><footer>Ours</footer>", []),
-    "overlong reference": (f"<p>a&#{'1' * 5000};", ["a�"]),
+    "overlong reference": (f"<p>a&#{'1' * 5000};", ["a\ufffd"]),
 }
 
 
