@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rimeway.functions.clock import SLOT, hour_start, slot, wall_clock
+from rimeway.functions.clock import SLOT, calendar_date, hour_start, slot, wall_clock
 from rimeway.functions.geo import CELL, SITE_POSITION, map_cell
 from rimeway.operators.lookup import join_lookup
 from rimeway.operators.selection import located_accidents, timed_accidents
@@ -57,19 +57,21 @@ def map_ice_risk(
     rhythm = checkpoint(_weekly_rhythm(observed, past))
     hours = max(observed.count(), _LEAST_OBSERVED_HOURS)
 
-    def mapped(site_days: DataFrame) -> DataFrame:
-        grid = surface.estimate(site_days, cells_per_degree)
+    def hourly(cell_days: DataFrame) -> DataFrame:
         rate = (F.zeroifnull("cell_accidents") + _PRIOR_CELL_ACCIDENTS) / hours
         return (
-            join_lookup(grid.select("*", *slot("hour_start")), cells, CELL, "left")
+            each_hour(join_lookup(cell_days, cells, CELL, "left"))
+            .select("*", *slot("hour_start"), surface.ice_probability())
             # One factor per hour of the week.
             .join(F.broadcast(rhythm), list(SLOT), "left")
-            .select(*grid.columns, (rate * F.coalesce("rhythm", F.lit(1.0))).alias("usual"))
+            .withColumn("usual", rate * F.coalesce("rhythm", F.lit(1.0)))
         )
 
-    on_ice = 1 - F.exp(-F.col("usual") * _ice_factor(mapped(past_days), past))
-    risks = mapped(later_days).withColumn("accident_risk", F.col("ice_probability") * on_ice)
-    return risks.drop("usual")
+    past_map = _with_accidents(surface.estimate(past_days, cells_per_degree), past)
+    on_ice = 1 - F.exp(-F.col("usual") * _ice_factor(hourly(past_map)))
+    risk = (F.col("ice_probability") * on_ice).alias("accident_risk")
+    later_map = hourly(surface.estimate(later_days, cells_per_degree))
+    return later_map.select(*CELL, "hour_start", "road_temp", "ice_probability", risk)
 
 
 def ice_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,16 @@ def _weekly_rhythm(observed: DataFrame, past: DataFrame) -> DataFrame:
     return slots.select(*SLOT, rhythm.alias("rhythm"))
 
 
-def _ice_factor(grid: DataFrame, past: DataFrame) -> float:
-    def on_ice(count: str) -> Column:
-        return F.zeroifnull(F.sum(F.col("ice_probability") * F.col(count))) + _PRIOR_ACCIDENTS
+def _with_accidents(cell_days: DataFrame, past: DataFrame) -> DataFrame:
+    """Add a map of at most 24 hours to their ``accidents``. The days are already partitioned so."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_start", "accidents")))
+    days = past.groupBy(*CELL, calendar_date("hour_start")).agg(by_hour.alias("accidents"))
+    return cell_days.join(days, [*CELL, "calendar_date"], "left")
 
-    compared = join_lookup(grid, past, [*CELL, "hour_start"], "left")
-    return compared.agg(on_ice("accidents") / on_ice("usual")).first()[0]
+
+def _ice_factor(grid: DataFrame) -> float:
+    def on_ice(count: Column) -> Column:
+        return F.zeroifnull(F.sum(F.col("ice_probability") * count)) + _PRIOR_ACCIDENTS
+
+    happened = F.try_element_at("accidents", "hour_start")
+    return grid.agg(on_ice(happened) / on_ice(F.col("usual"))).first()[0]

@@ -93,12 +93,14 @@ class TemperatureSurface:
         return cls(*min(errors, key=lambda row: (row.mean_error, row.power)))
 
     def estimate(self, site_days: DataFrame, cells_per_degree: int) -> DataFrame:
-        """``road_temp`` and ``ice_probability`` per cell and hour with a reporting site near."""
+        """The ``hours`` of every cell and date that has a reporting site in reach."""
         sites = site_days.select(*SITE_POSITION).distinct()
         links = cells_around(sites, REACH_KM, cells_per_degree)
-        blended = _blend(site_days, links.withColumn("weight", _weight(F.lit(self.power))), CELL)
-        probability = freezing_probability("road_temp", self.mean_error)
-        return each_hour(blended).withColumn("ice_probability", probability)
+        return _blend(site_days, links.withColumn("weight", _weight(F.lit(self.power))), CELL)
+
+    def ice_probability(self) -> Column:
+        """The chance that a road with an estimated ``road_temp`` is freezing."""
+        return freezing_probability("road_temp", self.mean_error).alias("ice_probability")
 
 
 def _blend(site_days: DataFrame, links: DataFrame, target: Sequence[str]) -> DataFrame:
