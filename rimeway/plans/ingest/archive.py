@@ -17,6 +17,7 @@ from rimeway.sources.workspace import fresh_folder
 
 ROWS_PER_FILE = 1_000_000
 ROWS_PER_ARRIVAL = 10_000
+_LEAST_WRITERS = 24
 
 _LANDING = "landing"
 _MONTH = "month_start"
@@ -122,7 +123,9 @@ def compact_reading_archive(
     output_dir = output_dir or fresh_folder(spark, "archive")
     archive = ReadingArchive(spark, output_dir)
     if archive.read().isEmpty():
-        archive.land(read_table(spark, data_dir, "conditions"))
+        # The table starts the archive, dealt over as many writers as a collector would have.
+        writers = max(_LEAST_WRITERS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        archive.land(read_table(spark, data_dir, "conditions").repartition(writers))
     archive.compact()
     return archive.read()
 

@@ -138,7 +138,7 @@ def test_each_post_covers_the_most_that_is_left(spark):
 
 def test_every_reading_gets_the_first_verdict_that_applies(spark, tmp_path):
     roads = [80.0, 31.0, 32.0, 60.0, 33.0, *[34.0] * 5, 99.0, 35.0]
-    start, names = at("2017-01-02 20:00"), ["Jörn", " jörn "]
+    start, names = at("2017-01-02 20:00"), ["Jörn", " jo\u0308rn "]
     rows = [
         reading(start + timedelta(hours=7 * n), road, 20.0 + n, names[n % 2], record_id=n)
         for n, road in enumerate(roads)
