@@ -105,8 +105,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has its ``start`` and ``end`` in code points from 0, its ``score`` and its
     ``p_value``; of two stretches with the same score it is the shorter. The whole text is scanned,
     however long, and nothing but the text, so repeated texts score alike. A null or empty text has
-    no passage and the lowest score, like any other text without one. Other columns stay unless
-    named like a result, and an empty table stays empty.
+    no passage and the lowest score. Other columns stay unless named like a result, and an empty
+    table stays empty.
     """
     found = _findings(
         documents.sparkSession, model.word_scores, model.tail, model.significance, F.lit(_ALL_FOLDS)
@@ -244,14 +244,17 @@ def _findings(
 def _significant_passages(
     scan: Scanner, tail: Tail, significance: float, text: str | None, fold: int
 ) -> tuple[float, list[tuple]]:
-    """The evidence is how far the passages exceed the significance level, on a log scale."""
+    """The evidence is how far the passages exceed the significance level, on a log scale.
+
+    Segments just short of it add a little, so that texts without a passage are still ranked.
+    """
     words, segments = scan(text, fold)
     log_allowed = math.log(-math.log1p(-significance))
     excess, passages, spans = 0.0, [], None
     for start, end, score in segments:
         log_expected = math.log(tail.density * words) - tail.decay * score
+        excess += np.logaddexp(0, log_allowed - log_expected)
         if log_expected < log_allowed:
-            excess += log_allowed - log_expected
             spans = word_spans(text) if spans is None else spans
             p_value = -math.expm1(-math.exp(log_expected))
             passages.append((spans[start, 0], spans[end - 1, 1], score, p_value))
