@@ -131,8 +131,7 @@ def _scan(
 ) -> DataFrame:
     reader = reader.schema("line string").options(**_WHOLE_LINES)
     stored = reader.csv(str(path), header=True, recursiveFileLookup=True)
-    named = stored.select("line", F.col("_metadata.file_path").alias("uri"))
-    lines = with_column_once(named, "found", _key_and_line(key_prefix)).select("found.*")
+    lines = stored.select(*_key_and_line(key_prefix))
     return _convert(lines.where(~_is_blank("line_text")), schema)
 
 
@@ -175,9 +174,9 @@ def _is_digest(folder_name: Column) -> Column:
     return folder_name.startswith(_DIGEST_MARK)
 
 
-def _key_and_line(key_prefix: str) -> Column:
+def _key_and_line(key_prefix: str) -> list[Column]:
     """An exported part's own key, or else the file's URI after ``key_prefix``, and the line."""
-    uri, line = F.col("uri"), F.col("line")
+    uri, line = F.col("_metadata.file_path"), F.col("line")
     opening = f"/{_OBJECT_FOLDER}="
     folder = F.substring_index(uri, opening, -1)
     is_part = uri.contains(opening) & folder.contains(_PART_MARK)
@@ -188,4 +187,4 @@ def _key_and_line(key_prefix: str) -> Column:
     from_uri = F.replace(F.substr(uri, F.lit(len(key_prefix) + 1)), F.lit("+"), F.lit("%2B"))
     key = F.when(is_part, F.replace(encoded, F.lit("~"), F.lit("%"))).otherwise(from_uri)
     own_line = F.when(is_keyed, F.substr(line, F.length(first_field) + 2)).otherwise(line)
-    return F.struct(F.url_decode(key).alias("object_key"), own_line.alias("line_text"))
+    return [F.url_decode(key).alias("object_key"), own_line.alias("line_text")]
