@@ -76,7 +76,8 @@ def _without_repeats(
         raise ValueError("a key needs a character, and the documents need a batch")
     repeats = _all_repeats(documents, min_chars, batches)
     holders = repeats.select("hash", "key.doc_id").distinct().groupBy("hash").count()
-    common = holders.where(F.col("count") + 1 >= min_documents).select("hash")
+    # Between two stored tables, Spark also splits the common lines that are too rare to salt.
+    common = checkpoint(holders.where(F.col("count") + 1 >= min_documents).select("hash"))
     dropped = (
         salted_join(repeats, common, ["hash"], "left_semi")
         .groupBy("key")
