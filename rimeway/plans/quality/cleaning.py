@@ -1,13 +1,11 @@
 """The whole cleaning job: from stored readings and their corrections to a table to be trusted."""
 
-import operator
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimeway.functions.measures import FAULT_VALUE, is_finite, median_of_sorted
+from rimeway.functions.measures import FAULT_VALUE, is_finite
 from rimeway.functions.names import station_key
 from rimeway.operators.lookup import join_lookup
 from rimeway.operators.sequences import label_by_surroundings, to_points
@@ -101,27 +99,34 @@ def _judge_series(usable: DataFrame, stuck_values: int, spike_degrees: float) ->
         F.col("station_key").alias("station_name"), "date_time", F.struct(*_PREFERENCE).alias("own")
     )
     moment = F.max("own").withField("readings", F.count("*")).alias("best")
-    both = F.array(f"best.{ROAD}", f"best.{AIR}")
+    both = F.struct(f"best.{ROAD}", f"best.{AIR}")
     points = to_points(candidates, moment).withColumn("both", both)
 
     steps = max(stuck_values - 1, _SPIKE_STEPS)
 
-    def value(measure: int, step: int) -> Column:
+    def value(measure: str, step: int) -> Column:
         return F.col("surroundings")[steps + step][measure]
 
-    def is_stuck(measure: int) -> Column:
-        def equal_from(first: int) -> Column:
-            same = [value(measure, first + n) == value(measure, 0) for n in range(stuck_values)]
-            return reduce(operator.and_, same)
+    def change(measure: str, step: int) -> Column:
+        return F.abs(value(measure, step) - value(measure, 0))
 
-        return reduce(operator.or_, map(equal_from, range(1 - stuck_values, 1)))
+    def is_stuck(measure: str) -> Column:
+        def repeats(direction: int) -> Column:
+            changes = [change(measure, direction * step) for step in range(1, stuck_values)]
+            ends = [F.when(~by.eqNullSafe(0), equal) for equal, by in enumerate(changes)]
+            return F.coalesce(*ends, F.lit(len(changes)))
 
-    def is_spike(measure: int) -> Column:
+        return repeats(-1) + 1 + repeats(1) >= stuck_values
+
+    def is_spike(measure: str) -> Column:
         five = [value(measure, step) for step in range(-_SPIKE_STEPS, _SPIKE_STEPS + 1)]
-        jump = F.round(F.abs(value(measure, 0) - median_of_sorted(F.sort_array(F.array(*five)))), 6)
-        return five[0].isNotNull() & five[-1].isNotNull() & (jump > spike_degrees)
+        jump = F.round(F.abs(value(measure, 0) - F.sort_array(F.array(*five))[_SPIKE_STEPS]), 6)
+        # A look at the two adjacent values spares almost every reading the sorting.
+        is_apart = F.greatest(change(measure, -1), change(measure, 1)) > spike_degrees / 2
+        return is_apart & five[0].isNotNull() & five[-1].isNotNull() & (jump > spike_degrees)
 
-    verdict = F.when(is_stuck(0) | is_stuck(1), "stuck").when(is_spike(0) | is_spike(1), "spike")
+    stuck, spike = (test(ROAD) | test(AIR) for test in (is_stuck, is_spike))
+    verdict = F.when(stuck, "stuck").when(spike, "spike")
     return label_by_surroundings(points, "both", steps, verdict.otherwise(CLEAN)).select(
         F.col("station_name").alias("station_key"),
         "date_time",
