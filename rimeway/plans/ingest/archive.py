@@ -63,8 +63,8 @@ class ReadingArchive:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         """Rewrite the months that have new readings, and return their names.
 
-        Readings without a time are one more month. Files are cut by size and not by month or day,
-        so a huge month is written by many tasks, and two files share at most one instant.
+        Readings without a time are one more month. A large month is cut into equally large ranges
+        of time, so it is written by many tasks, and two files share at most one instant.
         """
         contents = self._contents()
         arrived = self._scan(contents.waiting).select(_month()).distinct().collect()
@@ -76,8 +76,8 @@ class ReadingArchive:
         checksums = _checksums(old)
 
         generation = f"months-{uuid.uuid4().hex}"
-        tasks = sum(rows for rows, _ in checksums.values()) // (_FILES_PER_TASK * rows_per_file)
-        self._write_in_order(old, generation, max(1, tasks), rows_per_file)
+        sizes = [rows for rows, _ in checksums.values()]
+        self._write_in_order(old, generation, sizes, rows_per_file)
         rewritten = {month: f"{generation}/{_MONTH}={month}" for month in touched}
         if _checksums(self._scan(list(rewritten.values()))) != checksums:
             raise RuntimeError(f"{generation} does not hold the rows that it was to replace")
@@ -103,13 +103,19 @@ class ReadingArchive:
         rows = reader.parquet(*(join_path(self._folder, path) for path in paths))
         return rows.withColumn("file_name", F.substring_index("_metadata.file_path", "/", -2))
 
-    def _write_in_order(self, rows: DataFrame, name: str, tasks: int, rows_per_file: int) -> None:
-        # The last key lets one crowded instant, even of identical rows, spread over several tasks.
+    def _write_in_order(
+        self, rows: DataFrame, name: str, month_sizes: list[int], rows_per_file: int
+    ) -> None:
+        # This key lets one crowded instant, even of identical rows, spread over several tasks.
         spread = F.xxhash64(*rows.columns).alias("spread")
+        keyed, per_task = rows.select("*", _month(), spread), _FILES_PER_TASK * rows_per_file
+        if max(month_sizes) <= per_task:
+            dealt = keyed.repartition(len(month_sizes), _MONTH)
+        else:
+            tasks = sum(month_sizes) // per_task
+            dealt = keyed.repartitionByRange(tasks, _MONTH, "date_time", "spread")
         (
-            rows.select(*CONDITIONS.names, _month(), spread)
-            .repartitionByRange(tasks, _MONTH, "date_time", "spread")
-            .drop("spread")
+            dealt.select(*CONDITIONS.names, _MONTH)
             .sortWithinPartitions(_MONTH, "date_time")
             .write.option("maxRecordsPerFile", rows_per_file)
             .parquet(join_path(self._folder, name), partitionBy=_MONTH)
