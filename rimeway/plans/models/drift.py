@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import calendar_date
+from rimeway.functions.columns import row_hash
 from rimeway.functions.geo import POSITION, SITE_POSITION, map_cell
 from rimeway.functions.measures import plausible
 from rimeway.operators.lookup import join_lookup
@@ -40,7 +41,6 @@ _MIN_WEEKS_EACH_SIDE = 3
 
 _MEASURES = ["road", "air"]
 _STATION = ["station_name", "station_location"]
-_SENSOR = [*_STATION, "measure"]
 
 
 def detect_drift(
@@ -82,7 +82,8 @@ def detect_drift(
     )
     judged = _list_sensors(watches).join(compared, "sensor", "left").join(fits, "sensor", "left")
     return judged.select(
-        "sensor.*",
+        *_STATION,
+        "measure",
         status.alias("status"),
         F.zeroifnull("weeks").alias("weeks_compared"),
         "fit.t_statistic",
@@ -116,7 +117,7 @@ def _list_sensors(watches: DataFrame) -> DataFrame:
     stations = watches.groupBy(*_STATION).agg(*[F.count(name).alias(name) for name in _MEASURES])
     placed = join_lookup(stations, list_sites(watches), ["station_location"], "left")
     sensors = placed.unpivot([*_STATION, "site_latitude"], _MEASURES, "measure", "watches")
-    return sensors.select(F.struct(*_SENSOR).alias("sensor"), "site_latitude", "watches")
+    return sensors.withColumn("sensor", F.xxhash64(row_hash(_STATION), "measure"))
 
 
 def _weekly_deviations(watches: DataFrame, radius_km: float, learning_weeks: int) -> DataFrame:
@@ -144,13 +145,15 @@ def _weekly_deviations(watches: DataFrame, radius_km: float, learning_weeks: int
 
 def _weekly_differences(watches: DataFrame, radius_km: float) -> DataFrame:
     own = at_sites(watches).withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
-    own = own.withColumn("cell", F.xxhash64(*map_cell(_CELLS_PER_DEGREE)))
+    # Stations, cells and sensors travel as numbers, which Spark sorts far faster than their names.
+    cell = F.xxhash64(*map_cell(_CELLS_PER_DEGREE))
+    own = own.withColumns({"station": row_hash(_STATION), "cell": cell}).drop(*_STATION)
     moment = ["day", "watch_start"]
     cells = own.groupBy(*moment, F.col("cell").alias("other_cell")).agg(
         *[F.avg(axis).alias(name) for axis, name in zip(POSITION, SITE_POSITION)],
         *[F.avg(name).alias(f"other_{name}") for name in _MEASURES],
     )
-    keys = [*_STATION, "other_cell", "watch_start", "week"]
+    keys = ["station", "other_cell", "watch_start", "week"]
     return (
         join_nearby(own, cells, radius_km, moment, condition=F.col("cell") != F.col("other_cell"))
         .withColumn("week", F.floor(F.col("day") / 7))
@@ -158,7 +161,7 @@ def _weekly_differences(watches: DataFrame, radius_km: float) -> DataFrame:
         .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in _MEASURES])
         .unpivot(keys, _MEASURES, "measure", "difference")
         .dropna(subset="difference")
-        .withColumn("sensor", F.struct(*_SENSOR))
+        .withColumn("sensor", F.xxhash64("station", "measure"))
     )
 
 
