@@ -53,7 +53,8 @@ def near_duplicate_groups(
     table gives an empty result.
     """
     prints = _fingerprints(documents, shingle_words)
-    grouped = salted_join(prints, _leaders(prints, max_distance), ["fingerprint"])
+    # Between two stored tables, Spark also splits the groups of copies that are too small to salt.
+    grouped = salted_join(prints, checkpoint(_leaders(prints, max_distance)), ["fingerprint"])
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
