@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from rimeway.plain_sql import with_definitions
-from rimeway.sources.tables import INPUT_SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -21,10 +20,9 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        table = Path(data_dir, f"{name}.parquet")
+    for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
