@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -137,38 +138,62 @@ def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
     # Most words of a document start no piece, which this table shows without a search.
     maybe = np.zeros(16 * len(hashes) + 1, bool)
     maybe[hashes % len(maybe)] = True
-    order = np.argsort(hashes)
+    entries = np.unique(np.rec.fromarrays([hashes, item], names="hash,item"))
     return {
         "item_ids": items["item_id"].combine_chunks(),
         "extents": np.column_stack([firsts, sizes, budgets]),
         "words": words,
         "piece_lengths": lengths,
-        "piece_hashes": hashes[order],
-        "piece_items": item[order],
-        "piece_offsets": offsets[order],
+        "piece_hashes": entries["hash"].copy(),
+        "piece_items": entries["item"].copy(),
         "maybe": maybe,
     }
 
 
-def _piece_hits(index: dict, words: np.ndarray) -> dict[int, set[int]]:
-    """For each item with an exact piece in the text, the words at which it would start."""
-    starts = defaultdict(set)
+def _piece_hits(index: dict, words: np.ndarray) -> dict[range, list[int]]:
+    """For each exact piece in a text, as its range of index entries, the words where it starts."""
+    hits = defaultdict(list)
     for _, hashes in _chained(words, index["piece_lengths"]):
         places = np.flatnonzero(index["maybe"][hashes % len(index["maybe"])])
         low = np.searchsorted(index["piece_hashes"], hashes[places], "left")
         high = np.searchsorted(index["piece_hashes"], hashes[places], "right")
-        hit, piece = expand_ranges(low, high - low)
-        aligned = places[hit] - index["piece_offsets"][piece]
-        for item, start in zip(index["piece_items"][piece].tolist(), aligned.tolist()):
-            starts[item].add(start)
-    return starts
+        for hit in np.flatnonzero(low < high).tolist():
+            hits[range(low[hit], high[hit])].append(int(places[hit]))
+    return hits
 
 
-def _windows(starts: Iterable[int], size: int, budget: int) -> list[list[int]]:
-    """The stretches that could hold the item, merged so that no word is verified twice."""
+def _candidates(index: dict, words: np.ndarray) -> Iterator[tuple[int, Iterable[int]]]:
+    """Each item that is worth verifying, with the places of its pieces.
+
+    Many items may share an opening that a text has many times. They then share one list of its
+    places, so memory grows with the text and with the items, but not with their product.
+    """
+    place_lists = defaultdict(list)
+    for entries, places in _piece_hits(index, words).items():
+        items = index["piece_items"][entries.start : entries.stop]
+        for item in items[_has_enough_words(index, items, words, places)].tolist():
+            place_lists[item].append(places)
+    return ((item, chain.from_iterable(lists)) for item, lists in place_lists.items())
+
+
+def _has_enough_words(
+    index: dict, items: np.ndarray, words: np.ndarray, places: list[int]
+) -> np.ndarray:
+    """Whether each item can be within its budget: a word that is near no place costs an edit."""
+    firsts, sizes, budgets = index["extents"][items].T
+    windows = _windows(places, int((sizes + budgets).max()))
+    nearby = np.sort(np.concatenate([words[low:high] for low, high in windows]))
+    owner, word_no = expand_ranges(firsts, sizes)
+    wanted = index["words"][word_no]
+    is_missing = nearby.take(np.searchsorted(nearby, wanted), mode="clip") != wanted
+    return np.bincount(owner, is_missing) <= budgets
+
+
+def _windows(places: Iterable[int], reach: int) -> list[list[int]]:
+    """The stretches within ``reach`` of the places, merged so that no word is in two."""
     windows = []
-    for start in sorted(starts):
-        low, high = max(0, start - budget), start + size + budget
+    for place in sorted(places):
+        low, high = max(0, place - reach), place + reach
         if windows and low <= windows[-1][1]:
             windows[-1][1] = high
         else:
@@ -178,11 +203,11 @@ def _windows(starts: Iterable[int], size: int, budget: int) -> list[list[int]]:
 
 def _leaks(index: dict, text: str | None) -> list[tuple]:
     words, leaks, spans = _word_hashes(text), [], None
-    for item_no, starts in _piece_hits(index, words).items():
+    for item_no, places in _candidates(index, words):
         first, size, budget = index["extents"][item_no].tolist()
         item = index["words"][first : first + size].tolist()
         verified = []
-        for low, high in _windows(starts, size, budget):
+        for low, high in _windows(places, size + budget):
             distance, length = closest_passage(item, words[low:high].tolist())
             verified.append((distance, low + length))
         distance, end = min(verified)

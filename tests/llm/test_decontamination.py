@@ -1,9 +1,12 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rimeway.llm import decontamination
 from rimeway.llm.decontamination import closest_passage, drop_contaminated, find_leaks
 from rimeway.llm.jobs import benchmark_leaks
 from rimeway.llm.tables import read_corpus_table
@@ -78,6 +81,21 @@ def test_odd_documents_and_items(spark):
     assert_clashes_survive(kept, "leaks")
 
 
+def test_an_opening_that_all_items_share_does_not_multiply_the_memory():
+    opening = "which of the following is"
+    items = [f"{opening} {prose(n, 19)}" for n in range(300)]
+    words = list(map(decontamination._signed_word_hashes, items))
+    index = decontamination._piece_index(pa.table({"item_id": range(300), "words": words}), 0.2)
+    quiz = f"{opening} it? " * 1000
+
+    tracemalloc.start()
+    leaks = decontamination._leaks(index, quiz + items[7])
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert leaks == [(7, 0, len(quiz), len(quiz + items[7]))]
+    assert peak_bytes < 100 * len(quiz)
+
+
 def test_empty_tables(spark):
     item = [(1, prose(1, 10))]
     assert find_leaks(documents_of(spark, []), table_of(spark, "benchmark", item)).count() == 0
