@@ -26,6 +26,11 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return pack(documents).select("row", document_key("row.doc_id", "row.text"))
 
 
+def tie_break() -> Column:
+    """Orders the packed rows of one key by their other columns, whatever types those have."""
+    return F.to_json(F.col("row").dropFields("text"))
+
+
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` again, with ``results`` added or replacing those of their names."""
     row = F.col("row")

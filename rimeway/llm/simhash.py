@@ -24,9 +24,9 @@ from xxhash import xxh64_intdigest
 
 from rimeway.functions.arrays import expand_ranges, lowest_reachable
 from rimeway.llm.batches import python_column
-from rimeway.llm.rows import document_key, pack_documents, unpack
+from rimeway.llm.rows import document_key, pack_documents, tie_break, unpack
 from rimeway.operators.components import connected_components
-from rimeway.operators.skew import salted_join, with_group_totals
+from rimeway.operators.skew import flag_hot_keys, salted_join, with_group_totals
 from rimeway.sources.workspace import checkpoint
 
 # The ball has 679,121 variants at this distance, and twelve times as many at the next.
@@ -65,12 +65,12 @@ def drop_near_duplicates(
 
     The smallest id stays, a null id last. Of rows that tie, the same one stays in every run.
     """
-    leaders = _leaders(_fingerprints(documents, shingle_words), max_distance)
-    kept = leaders.where("is_leading").select(F.col("leader").alias("key"))
-    details = F.to_json(F.col("row").dropFields("text"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(details))
-    candidates = pack_documents(documents).join(kept, "key", "left_semi")
-    return unpack(candidates.withColumn("place", place).where(F.col("place") == 1))
+    prints = _fingerprints(documents, shingle_words)
+    kept = _leaders(prints, max_distance).where("is_leading").select(F.col("leader").alias("key"))
+    # A row that is repeated very often is thinned out in each task before its copies meet.
+    packed, is_hot = flag_hot_keys(pack_documents(documents), ["key"], prints), F.col("is_hot")
+    thinned = packed.where(~is_hot).union(_first_of_each_key(packed.where(is_hot)))
+    return unpack(_first_of_each_key(thinned.join(kept, "key", "left_semi")))
 
 
 def fingerprint_components(
@@ -143,6 +143,11 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _first_of_each_key(packed: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("key").orderBy(tie_break()))
+    return packed.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
 def _flips(radius: int) -> np.ndarray:
     """Every mask of at most ``radius`` bits."""
     bits = [1 << place for place in range(_BITS)]

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from rimeway.llm.tables import CORPUS_SCHEMAS
+from rimeway.operators.skew import ROWS_PER_TASK_SETTING
 from rimeway.plain_sql import plain_sql
 from rimeway.sources.tables import literal_table
 from tests.comparison import assert_matches_sql
@@ -12,6 +13,14 @@ from tests.comparison import assert_matches_sql
 # Names that the operators use for their own working columns, and some that are awkward in SQL.
 CLASHING = ["row", "key", "unit", "hash", "count", "size", "lines", "place", "words", "a.b", "c`d"]
 
+# Settings under which Spark plans a small table as it would a huge one.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    ROWS_PER_TASK_SETTING: 100,
+}
+
 
 def prose(seed, words, letters="abcdefghijklmnopqrstuvwxyz"):
     """Words that no other seed is likely to share."""

@@ -10,7 +10,7 @@ from rimeway.llm.jobs import near_duplicates
 from rimeway.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_groups
 from rimeway.llm.tables import read_corpus_table
 from rimeway.sources.tables import literal_table
-from tests.llm.corpus import assert_clashes_survive, documents_of, prose, with_clashes
+from tests.llm.corpus import AS_IF_HUGE, assert_clashes_survive, documents_of, prose, with_clashes
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -102,5 +102,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashes_survive(kept, "fingerprint")
 
 
+def test_a_row_that_fills_the_table_is_thinned_before_the_shuffle(spark, configure, capsys):
+    for setting in AS_IF_HUGE.items():
+        configure(*setting)
+    rows = [(1, "again and again", f"{n:04}") for n in range(3000)] + [(2, prose(2, 30))]
+    kept = drop_near_duplicates(documents_of(spark, rows).repartition(4))
+    assert sorted((row.doc_id, row.lang) for row in kept.collect()) == [(1, "0000"), (2, "en")]
+    kept.explain()
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", capsys.readouterr().out)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).collect() == []
