@@ -8,7 +8,7 @@ from rimeway.llm.decontamination import find_leaks
 from rimeway.llm.html_extraction import extract_main_text
 from rimeway.llm.language_id import identify_language, train_language_model
 from rimeway.llm.line_dedup import deduplicate_lines
-from rimeway.llm.mixing import plan_mixture
+from rimeway.llm.mixing import plan_mixture, plan_per_row
 from rimeway.llm.simhash import near_duplicate_groups
 from rimeway.llm.tables import read_corpus_table
 from rimeway.llm.toxicity import score_toxicity, train_toxicity_model
@@ -18,8 +18,8 @@ from rimeway.sources.tables import literal_table
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, beside its source's target."""
-    plan = plan_mixture(read_corpus_table(spark, data_dir, "documents"), **settings.MIXTURE)
-    each_row = plan.withColumn("row_no", F.explode(F.sequence(F.lit(1), "rows")))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    each_row = plan_per_row(plan_mixture(documents, **settings.MIXTURE))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return each_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

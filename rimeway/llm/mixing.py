@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimeway.llm.rows import document_key, pack, unpack
+from rimeway.llm.rows import document_key, pack, tie_break, unpack
 from rimeway.operators.lookup import join_lookup
 from rimeway.operators.numbering import with_running_totals
 from rimeway.sources.workspace import checkpoint
@@ -25,6 +25,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAWS = 2**53
+_ROWS_PER_BLOCK = 2**16
 
 
 def plan_mixture(
@@ -45,9 +46,10 @@ def plan_mixture(
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``,
     ``copies``, and the ``unit`` by which ``apply_mixture`` finds the document. A null or blank text
     has size 0 and no copy. Null is a source of its own, last in name order, and a source that a
-    mapping leaves out weighs 0. Rows equal in id, text and source are rounded together; they have
-    one row here, whose ``rows`` counts them. Texts of any length count whole, documents of equal
-    size are taken in id order, other columns are ignored, and an empty table gives an empty plan.
+    mapping leaves out weighs 0. Rows equal in id, text and source have one row here: ``rows``
+    counts them, and ``extra`` of them are taken once more than ``copies``. Texts of any length
+    count whole, documents of equal size trade in id order, other columns are ignored, and an empty
+    table gives an empty plan.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, budget, max_copies) < 0 or fan_in < 2:
@@ -55,44 +57,79 @@ def plan_mixture(
 
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
     unit = F.struct(document_key(), F.struct("source").alias("origin"))
-    sized = documents.select(unit.alias("unit"), size.alias("size"))
-    units = checkpoint(sized.groupBy("unit", "size").agg(F.count("*").alias("rows"))).withColumns(
-        {"origin": F.col("unit.origin"), "words": F.col("size") * F.col("rows")}
-    )
+    sized = documents.select(unit.alias("unit"), size.alias("words"))
+    counted = checkpoint(sized.groupBy("unit", "words").agg(F.count("*").alias("rows")))
+    units = counted.withColumn("origin", F.col("unit.origin"))
 
-    totals = [F.sum("words").alias("source_size"), F.count("*").alias("units")]
+    words, rows = F.col("words"), F.col("rows")
+    totals = [F.sum(words * rows).alias("source_size"), F.count("*").alias("units")]
     sources = _with_weights(units.groupBy("origin").agg(*totals), weights)
     rated = join_lookup(units, _with_targets(checkpoint(sources), budget, max_copies), ["origin"])
 
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Equal rows pool their probabilities, which leaves at most one of them undecided.
+    expected = F.when(words > 0, F.col("target") / F.col("source_size") * rows).otherwise(0.0)
     leaves = rated.withColumns(
         {
-            "mass": (rate - F.floor(rate)) * F.col("words"),
+            "mass": (expected - F.floor(expected)) * words,
             "node": F.pmod(F.xxhash64(F.lit(seed), "unit"), F.ceil(F.col("units") / fan_in)),
         }
     )
     # Each source's last undecided document goes to the nearer side.
-    copies = F.floor(rate) + (2 * F.col("mass") > F.col("words")).cast("long")
+    all_copies = F.floor(expected) + (2 * F.col("mass") > words).cast("long")
     return _round_up_the_tree(leaves, seed, fan_in).select(
         "unit.key.doc_id",
         "origin.source",
-        "size",
+        words.alias("size"),
         "source_size",
         "target",
-        copies.alias("copies"),
+        F.floor(all_copies / rows).alias("copies"),
         "rows",
+        (all_copies % rows).alias("extra"),
         "unit",
     )
 
 
 def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row as often as the plan takes it, with all its columns and a ``copy_no`` from 1."""
+    """Each row as often as the plan takes it, with all its columns and a ``copy_no`` from 1.
+
+    Of rows equal in id, text and source, the same ones get the extra copies in every run.
+    """
     origin = F.struct(F.col("row.source").alias("source"))
     unit = F.struct(document_key("row.doc_id", "row.text"), origin.alias("origin"))
-    taken = plan.where(F.col("copies") > 0).select("unit", "copies")
-    chosen = pack(documents).withColumn("unit", unit).join(taken, "unit")
-    repeated = chosen.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
-    return unpack(repeated, copy_no=F.col("copy_no"))
+    packed = pack(documents).withColumn("unit", unit)
+    chosen = packed.join(plan.where(F.col("copies") > 0).select("unit", "copies"), "unit")
+    mixed = chosen.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+
+    uneven = plan.where(F.col("extra") > 0).select("unit", "copies", "rows", "extra")
+    if not uneven.isEmpty():
+        mixed = mixed.union(_extra_copies(join_lookup(packed, uneven, ["unit"])))
+    return unpack(mixed, copy_no=F.col("copy_no"))
+
+
+def plan_per_row(plan: DataFrame) -> DataFrame:
+    """A plan spelled out for every input row, each with its own ``copies``."""
+    first, rows = F.col("first"), F.col("rows")
+    firsts = F.explode(F.sequence(F.lit(0), rows - 1, F.lit(_ROWS_PER_BLOCK)))
+    blocks = plan.withColumn("first", firsts)
+    # Only a row that is repeated very often has later blocks, and those are dealt over all tasks.
+    tasks = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later = blocks.where(first > 0).repartition(tasks, "unit", "first")
+    spread = blocks.where(first == 0).union(later)
+
+    row_no = F.explode(F.sequence(first, F.least(first + _ROWS_PER_BLOCK, rows) - 1))
+    copies = F.col("copies") + (F.col("row_no") < F.col("extra")).cast("long")
+    each_row = spread.withColumn("row_no", row_no).withColumn("copies", copies)
+    return each_row.drop("first", "row_no", "rows", "extra")
+
+
+def _extra_copies(repeated: DataFrame) -> DataFrame:
+    """One more copy for ``extra`` of the ``rows`` of each unit, however many tasks those fill."""
+    distinct = checkpoint(repeated.withColumn("tie", F.monotonically_increasing_id()))
+    order = [F.col("unit"), tie_break(), F.col("tie")]
+    numbered = with_running_totals(distinct, order, {"place": F.lit(1)})
+    # A unit's places are consecutive, so each remainder occurs once among them.
+    chosen = numbered.where(F.col("place") % F.col("rows") < F.col("extra"))
+    return chosen.select("row", (F.col("copies") + 1).alias("copy_no"))
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from rimeway.llm.jobs import source_mixture
 from rimeway.llm.mixing import _pivot, apply_mixture, plan_mixture
+from rimeway.sources.tables import publish
 from tests.llm.corpus import assert_clashes_survive, documents_of, with_clashes
 
 
@@ -89,6 +90,28 @@ def test_odd_rows_are_planned_and_copied(spark):
     assert_clashes_survive(mixed, "copies", "target")
 
 
+def test_repeated_rows_are_rounded_one_by_one(spark):
+    rows = [(None, "a b c", f"lang{n}") for n in range(10)] + [(1, "d e")] * 20
+    documents = with_clashes(documents_of(spark, rows), "extra", "rows", "tie")
+    plan = plan_mixture(documents, [1], budget=1.5)
+    mixed = apply_mixture(documents, plan).collect()
+    assert Counter((row.doc_id, row.copy_no) for row in mixed) == {
+        (None, 1): 10,
+        (None, 2): 5,
+        (1, 1): 20,
+        (1, 2): 10,
+    }
+    assert len({row.lang for row in mixed if (row.doc_id, row.copy_no) == (None, 2)}) == 5
+    assert Counter(apply_mixture(documents.repartition(3), plan).collect()) == Counter(mixed)
+    assert_clashes_survive(mixed, "extra", "rows", "tie")
+
+
+def test_a_source_of_one_repeated_row_meets_its_target(spark, tmp_path):
+    publish(documents_of(spark, [(7, "a b c")] * 150_001), str(tmp_path), "documents.parquet")
+    taken = dict(source_mixture(spark, str(tmp_path)).groupBy("taken").count().collect())
+    assert taken == {3: 75_001, 6: 75_000}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = documents_of(spark, [])
     mixed = apply_mixture(documents, plan_mixture(documents, [1]))
