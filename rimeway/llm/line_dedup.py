@@ -47,8 +47,25 @@ def drop_repeated_lines(
     return unpack(cleaned, text=F.col("kept_text"))
 
 
+def drop_seen_lines(
+    documents: DataFrame, runs: LineRuns, batch_no: int, min_chars: int = 20
+) -> DataFrame:
+    """One batch of a corpus that keeps growing, without the lines that another document owns.
+
+    Earlier batches are already published, so a line stays where it came first: in the largest id
+    of the first batch that had it. No earlier text is read. Offering a batch again gives the same
+    rows, so this can serve a stream's ``foreachBatch``. Keys, nulls, repeated rows, long texts,
+    other columns and empty batches are treated as in ``drop_repeated_lines``.
+    """
+    lines = checkpoint(hashed_lines(documents, min_chars))
+    cleaned = _without_lines(documents, repeats_in_batch(runs, batch_no, lines))
+    return unpack(cleaned, text=F.col("kept_text"))
+
+
 def hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """The document's ``key``, the ``line_no`` from 0 and the 128-bit ``hash`` of each long line."""
+    if min_chars < 1:
+        raise ValueError("a key needs a character")
     lines = documents.select(document_key(), F.split("text", "\n").alias("lines"))
     numbered = lines.select("key", F.posexplode_outer("lines").alias("line_no", "line"))
     stripped = F.btrim("line", F.lit(_WHITE_SPACE))
@@ -57,10 +74,7 @@ def hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def repeats_in_batch(runs: LineRuns, batch_no: int, lines: DataFrame) -> DataFrame:
-    """Add a batch of ``hashed_lines`` to the runs, and return those that another document owns.
-
-    This is the step for a corpus that keeps growing: it reads no text of earlier batches.
-    """
+    """Add a batch of ``hashed_lines`` to the runs, and return those that another document owns."""
     claims = lines.groupBy("hash").agg(F.max("key.doc_id").alias("owner"))
     owned = runs.add(batch_no, claims).withColumnRenamed("hash", "owned_hash")
     # The id is part of the join key, so the holders of a very common line are spread out.
@@ -71,18 +85,19 @@ def repeats_in_batch(runs: LineRuns, batch_no: int, lines: DataFrame) -> DataFra
 def _without_repeats(
     documents: DataFrame, min_chars: int, min_documents: int, batches: int
 ) -> DataFrame:
-    """Packed documents with their results. Texts are shuffled once, to meet the line numbers."""
-    if min(min_chars, batches) < 1:
-        raise ValueError("a key needs a character, and the documents need a batch")
+    if batches < 1:
+        raise ValueError("the documents need a batch")
     repeats = _all_repeats(documents, min_chars, batches)
     holders = repeats.select("hash", "key.doc_id").distinct().groupBy("hash").count()
     # Between two stored tables, Spark also splits the common lines that are too rare to salt.
     common = checkpoint(holders.where(F.col("count") + 1 >= min_documents).select("hash"))
-    dropped = (
-        salted_join(repeats, common, ["hash"], "left_semi")
-        .groupBy("key")
-        .agg(F.collect_set("line_no").alias("dropped"))
-    )
+    return _without_lines(documents, salted_join(repeats, common, ["hash"], "left_semi"))
+
+
+def _without_lines(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Packed documents with their results. Texts are shuffled once, to meet the line numbers."""
+    # These are stored so that Spark can split the join where one row is repeated very often.
+    dropped = checkpoint(unwanted.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
 
     lines = F.col("lines")
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")

@@ -46,18 +46,21 @@ class LineRuns:
     def add(self, batch_no: int, hashes: DataFrame) -> DataFrame:
         """Store and return those of a batch's distinct hashes that no earlier batch had.
 
-        Batches are numbered from 0 without gaps. A batch that is already stored is only read.
+        Batches are numbered from 0 without gaps. A batch that is already stored is only read. It
+        is refused if it now has a hash that no run holds, because that line would have no owner.
         """
         live = self.live_runs()
         expected = live[-1].last + 1 if live else 0
         if batch_no > expected or self.fan_in < 2:
             raise ValueError(f"batch {expected} is next, and compaction takes two runs or more")
         own = Run(batch_no, batch_no, self.buckets)
+        unseen = hashes.repartition(self.buckets, "hash")
+        for run in live:
+            unseen = unseen.join(self.read(run).hint("merge"), "hash", "left_anti")
         if batch_no == expected:
-            unseen = hashes.repartition(self.buckets, "hash")
-            for run in live:
-                unseen = unseen.join(self.read(run).hint("merge"), "hash", "left_anti")
             self._write(own, unseen)
+        elif not unseen.isEmpty():
+            raise ValueError(f"batch {batch_no} has gained lines; offer it as batch {expected}")
         self._compact()
         return self.read(own)
 

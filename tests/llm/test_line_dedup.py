@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimeway.llm.jobs import kept_lines
-from rimeway.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from rimeway.llm.line_dedup import deduplicate_lines, drop_repeated_lines, drop_seen_lines
 from rimeway.llm.line_runs import LineRuns
 from rimeway.sources.tables import literal_table
 from tests.llm.corpus import (
+    AS_IF_HUGE,
     assert_clashes_survive,
     assert_job_matches_sql,
     documents_of,
@@ -107,5 +108,43 @@ def test_runs_are_compacted_resumed_and_joined_without_a_shuffle(spark, tmp_path
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_stored_batch_is_refused_if_it_comes_back_with_more_lines(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path), buckets=2)
+    whole = literal_table(spark, [(b"a", 1), (b"b", 2)], "hash binary, owner long")
+    runs.add(0, whole.where("owner = 1"))
+    with pytest.raises(ValueError, match="as batch 1"):
+        runs.add(0, whole)
+    assert [row.owner for row in runs.add(1, whole).collect()] == [2]
+
+
+def test_a_growing_corpus_keeps_each_line_where_it_came_first(spark, tmp_path):
+    runs, news = LineRuns(spark, str(tmp_path), buckets=2), "A line that came a day later"
+    batches = [
+        [(1, f"one\n{NOTICE}"), (2, NOTICE), (2, NOTICE), (3, None)],
+        [],
+        [(9, f"{NOTICE.upper()}\n{news}"), (None, f"{news}\nshort"), (4, "")],
+    ]
+    expected = [
+        [(1, "one"), (2, NOTICE), (2, NOTICE), (3, None)],
+        [],
+        [(9, news), (None, "short"), (4, "")],
+    ]
+    for number in (0, 1, 2, 0):
+        batch = with_clashes(documents_of(spark, batches[number]))
+        kept = drop_seen_lines(batch, runs, number).collect()
+        assert Counter(row[:2] for row in kept) == Counter(expected[number])
+    assert_clashes_survive(kept)
+
+
+def test_a_row_that_fills_the_table_is_spread_over_tasks(spark, configure):
+    for setting in AS_IF_HUGE.items():
+        configure(*setting)
+    rows = [(None, NOTICE, str(n)) for n in range(6000)] + [(1, NOTICE), (2, NOTICE)]
+    cleaned = deduplicate_lines(documents_of(spark, rows).repartition(6), batches=1)
+    found = cleaned.select("lang", "n_dropped", F.spark_partition_id().alias("task")).collect()
+    assert sum(row.n_dropped for row in found) == 6001
+    assert max(Counter(row.task for row in found).values()) < 3000
+
+
 def test_the_job_equals_its_sql(spark, sample_dir):
     assert_job_matches_sql(spark, kept_lines, sample_dir)
