@@ -27,20 +27,29 @@ _CLUTTER_ROLES = frozenset(
     "search".split()
 )
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share sharing sidebar sidenav signup social sponsor sponsored subscribe "
+    "toolbar topbar topnav".split()
+)
+# The schema.org types with which a page's microdata marks the same.
+_CLUTTER_TYPES = frozenset(
+    "BreadcrumbList Comment SiteNavigationElement UserComments WPAdBlock WPFooter WPHeader "
+    "WPSideBar".split()
 )
 # A class that starts with one of these describes the layout or topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+_FREELY_NAMED_TAGS = HEADINGS | {"body", "html"}
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS, _NAME_FACTOR = 25, 1.5
 _WRAPPER_CHARS = 250
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
-_PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "table", "ul"}
+# These stand within a running text, so the paragraphs beside them belong to it.
+_INSET_TAGS = frozenset("blockquote dl ol ul".split())
+_PROSE_TAGS = PARAGRAPHS | _INSET_TAGS | {"table"}
 _PROSE_LINK_DENSITY, _PROSE_CHARS = 0.25, 80
 _MENU_LINK_DENSITY, _MENU_LINKS = 0.7, 3
 
@@ -128,10 +137,15 @@ def _main_text(page: str | None) -> str:
 
 def _with_siblings(best: Element, elements: list[Element], scores: _Scores) -> set[Element]:
     """Everything in the best container and in the siblings that continue it, except menus."""
+    siblings = [element for element in elements if element.parent is best.parent]
+    places = [place for place, other in enumerate(siblings) if _continues(best, other, scores)]
+    parts = {siblings[place] for place in places}
+    # Between two parts of the article, even the shortest paragraph is one too.
+    parts.update(other for other in siblings[places[0] : places[-1]] if other.tag in _PROSE_TAGS)
+
     kept = set()
     for element in elements:
-        is_sibling = element.parent is best.parent
-        wanted = element.parent in kept or (is_sibling and _continues(best, element, scores))
+        wanted = element.parent in kept or element in parts
         if wanted and (_is_article(element) or not scores.is_menu(element)):
             kept.add(element)
     return kept
@@ -175,13 +189,14 @@ def _is_marked_clutter(element: Element, article: Element | None) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _CLUTTER_ROLES
+        or attributes.get("itemtype", "").rpartition("/")[2] in _CLUTTER_TYPES
         or _HIDDEN_STYLE.search(attributes.get("style", "")) is not None
     )
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words of an element's classes and id. Those of the page or a heading say nothing."""
-    if not element.attributes or element.tag in ("html", "body") or element.tag in HEADINGS:
+    """The words of an element's classes and id, unless it is the page, a heading or code."""
+    if not element.attributes or element.tag in _FREELY_NAMED_TAGS or element.block.tag == "pre":
         return set()
     names = [*element.attributes.get("class", "").split(), element.attributes.get("id", "")]
     split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
@@ -209,11 +224,15 @@ def _continues(best: Element, sibling: Element, scores: _Scores) -> bool:
     scores_well = scores.plain(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * scores.plain(best))
     if _is_article(best):
         return sibling.tag == "h1" or (sibling.tag == best.tag and scores_well)
-    is_twin = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-    is_alike = is_twin and (best.tag == "section" or bool(best.attributes))
+    is_twin = (sibling.tag, _styling(sibling)) == (best.tag, _styling(best))
+    is_alike = is_twin and (best.tag == "section" or bool(_styling(best)))
     is_prose = scores.chars[sibling] > _PROSE_CHARS or sibling in scores.sentences
-    is_text = sibling.tag in HEADINGS or (sibling.tag in _PROSE_TAGS and is_prose)
-    return scores_well or is_alike or is_text
+    is_text = sibling.tag in _PROSE_TAGS and (is_prose or best.tag in _INSET_TAGS)
+    return scores_well or is_alike or is_text or sibling.tag in HEADINGS
+
+
+def _styling(element: Element) -> dict[str, str]:
+    return {name: value for name, value in element.attributes.items() if name != "id"}
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:

@@ -54,6 +54,27 @@ PAGES = {
         f"<main><div class=post-meta>Ours</div><div>{STORY}</div></main><div>{REMARKS[:240]}</div>",
         [ONE, TWO],
     ),
+    "comments that outweigh the article": (
+        f"<div><div>{STORY}</div><div itemtype='https://schema.org/Comment'>{REMARKS}</div>"
+        f"<ol class=commentlist><li>{REMARKS}</ol><div class=reply>{REMARKS}</div></div>",
+        [ONE, TWO],
+    ),
+    "a short lead": (
+        f"<div><h1>Flood</h1><p>In brief</p><div>{STORY * 3}</div><p>Print</p></div>",
+        ["Flood", "In brief", *[ONE, TWO] * 3],
+    ),
+    "mostly a list": (
+        f"<div><p>We saw</p><ul><li>{ONE}<li>{TWO}</ul><p>The end</p></div><div>Imprint</div>",
+        ["We saw", ONE, TWO, "The end"],
+    ),
+    "sections with anchors": (
+        f"<main><section id=a>{STORY * 9}</section><section id=b><h2>Later</h2><p>Dry</section>",
+        [*[ONE, TWO] * 9, "Later", "Dry"],
+    ),
+    "highlighted code": (
+        f"<article>{STORY}<pre><code>x = 1 <span class=comment># one</span></code></pre></article>",
+        [ONE, TWO, "x = 1 # one"],
+    ),
     "markup and references": (
         '<title>T</title><script>a="</p>"</script><article><P title="a>b">Fi<B>sh</b> &amp;\n\t'
         "<a href=x>chips</a> &lt;p&gt; 1 < 2<!-- <p>no -->&#233;&nbsp;</i><style>p{}</style><p>x<a",
