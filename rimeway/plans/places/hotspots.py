@@ -1,5 +1,7 @@
 """Where accidents gather."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from rimeway.sources.workspace import checkpoint
 # Half of the eight directions; the other half are the same edges seen from the other end.
 _TOUCHING = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# For each position that can be frequent. At most one rare position in so many is shuffled.
+_BUCKETS_PER_SPOT = 32
+
 
 def summarize_grid(accidents: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Accidents per map cell, with the cell's worst weekday hour; ties go to the earliest."""
@@ -65,27 +70,28 @@ def find_hotspot_regions(
 def find_frequent_spots(accidents: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The exact positions that hold at least ``min_share`` of all finite positions.
 
-    A first pass keeps a fixed number of candidates per task, sure to include every such position,
-    and a second counts just those. The many rare positions are never shuffled.
+    A first pass counts the rows in a fixed number of hash buckets. A frequent position makes its
+    bucket frequent, so a second pass counts only the positions of those buckets. Nearly all rare
+    positions are never shuffled, and both passes add up across tasks.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError("a share is above 0 and at most 1")
     axes = ("longitude", "latitude")
-    spot = F.struct(*[canonical_double(axis).alias(axis) for axis in axes]).alias("spot")
-    spots = accidents.where(is_finite("longitude") & is_finite("latitude")).select(spot)
-
-    # At most 2 / min_share rows.
-    frequent = spots.freqItems(["spot"], support=min_share / 2)
-    candidates = frequent.select(F.explode("spot_freqItems").alias("candidate"))
-    counts = checkpoint(
-        spots.join(F.broadcast(candidates), F.col("spot") == F.col("candidate"), "left")
-        .groupBy("candidate")
-        .agg(F.count("*").alias("estimated_count"))
-    )
-    return (
-        counts.withColumn("total_count", counts.agg(F.sum("estimated_count")).scalar())
-        .where(F.col("candidate").isNotNull())
-        .where(F.col("estimated_count") / F.col("total_count") >= min_share)
-        .select("candidate.*", "estimated_count", "total_count")
+    buckets = math.ceil(_BUCKETS_PER_SPOT / min_share)
+    spots = (
+        accidents.where(is_finite("longitude") & is_finite("latitude"))
+        .select(*[canonical_double(axis).alias(axis) for axis in axes])
+        .withColumn("bucket", F.pmod(F.xxhash64(*axes), F.lit(buckets)))
     )
+    count = F.count("*").alias("estimated_count")
+    loads = checkpoint(spots.groupBy("bucket").agg(count))
+    total = loads.agg(F.sum("estimated_count")).first()[0]
+    is_frequent = F.col("estimated_count") / total >= min_share
+
+    # At most 1 / min_share rows.
+    frequent = F.broadcast(loads.where(is_frequent).select("bucket"))
+    counts = spots.join(frequent, "bucket", "left_semi").groupBy(*axes).agg(count)
+    return counts.where(is_frequent).withColumn("total_count", F.lit(total).cast("long"))
 
 
 def accident_grid_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from rimeway.operators.neighbour_medians import group_neighbours, neighbour_medi
 from rimeway.operators.recent_readings import summarize_recent_readings
 from rimeway.operators.skew import ROWS_PER_TASK_SETTING
 from rimeway.plain_sql import plain_sql
+from rimeway.plans.places.hotspots import find_frequent_spots
 from rimeway.plans.places.patrol_posts import plan_patrol_posts
 from rimeway.plans.places.related_accidents import accident_incident_groups, secondary_accidents
 from rimeway.plans.places.road_conditions import accident_road_conditions
@@ -122,3 +123,13 @@ def test_patrol_posts_are_those_of_the_sequential_rule(spark, tile_cells):
     reports = [accident(None, "E", (y + 0.5) / 100, (x + 0.5) / 100) for y, x in counts.elements()]
     plan = plan_patrol_posts(accidents_of(spark, reports), tile_cells=tile_cells)
     assert_same_rows(plan, [(*post, share) for post, share in zip(posts, shares)])
+
+
+def test_frequent_spots_are_told_from_the_rare_ones_in_their_buckets(spark):
+    # With 320 buckets, each frequent spot shares its own with some twenty rare ones.
+    rare = [(n / 100, 5.0) for n in range(7001)]
+    exactly_a_tenth = [(0.0, 1.0), (-0.0, 1.0)] * 500 + [(2.0, 2.0)] * 1000
+    rows = rare + exactly_a_tenth + [(3.0, 3.0)] * 999 + [(None, 1.0), (float("nan"), 1.0)]
+    positions = literal_table(spark, rows, "longitude double, latitude double")
+    expected = [(0.0, 1.0, 1000, 10_000), (2.0, 2.0, 1000, 10_000)]
+    assert_same_rows(find_frequent_spots(positions, min_share=0.1), expected)
