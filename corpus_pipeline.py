@@ -19,7 +19,8 @@ from rimeway.llm.line_dedup import drop_repeated_lines
 from rimeway.llm.mixing import apply_mixture, plan_mixture
 from rimeway.llm.simhash import drop_near_duplicates
 from rimeway.llm.tables import read_corpus_table
-from rimeway.sources.tables import publish
+from rimeway.sources.paths import join_path
+from rimeway.sources.tables import is_finished, publish
 from rimeway.sources.workspace import fresh_folder
 
 
@@ -65,14 +66,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, after: str | None = None
+) -> DataFrame:
     """The training mix of the ``documents`` in a data folder.
 
-    Each stage leaves a table of its name in ``output_dir``, by default in the shared folder.
+    Each stage leaves a table of its name in ``output_dir``, by default in the shared folder. To
+    resume a stopped run, or to apply a new benchmark, name the stage ``after`` which to go on.
     """
     output_dir = output_dir or fresh_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    if after is None:
+        docs, stages = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    elif is_finished(spark, table := join_path(output_dir, after)):
+        docs, stages = spark.read.parquet(table), STAGES[list(dict(STAGES)).index(after) + 1 :]
+    else:
+        raise FileNotFoundError(f"{table} is not the table of a finished stage")
+    for name, stage in stages:
         docs = publish(stage(spark, docs, sf_dir), output_dir, name)
     return docs
 
@@ -81,8 +90,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
     parser.add_argument("--output", required=True, help="folder that gets one table per stage")
+    parser.add_argument("--after", choices=dict(STAGES), help="go on from this stage's table")
     arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus").getOrCreate(), arguments.data, arguments.output)
+    spark = SparkSession.builder.appName("corpus").getOrCreate()
+    run(spark, arguments.data, arguments.output, arguments.after)
 
 
 if __name__ == "__main__":
