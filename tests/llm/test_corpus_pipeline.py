@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rimeway.sources.tables import publish
 from tests.llm.corpus import assert_clashes_survive, documents_of, prose, table_of, with_clashes
@@ -46,6 +48,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["source_mixing"][8] == ids["source_mixing"][None] == 2
 
 
+def test_a_run_goes_on_from_a_finished_stage(spark, tmp_path):
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, data_dir, output_dir, after="near_dedup")
+
+    publish(table_of(spark, "benchmark", [(0, ITEM)]), data_dir, "benchmark.parquet")
+    publish(documents_of(spark, [(1, "12 34"), (2, "12 34"), (3, ITEM)]), output_dir, "near_dedup")
+    mix = corpus_pipeline.run(spark, data_dir, output_dir, after="near_dedup").collect()
+    assert len(mix) == 3 and {row.doc_id for row in mix} == {1, 2}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     for name in ("documents", "benchmark"):
         publish(table_of(spark, name, []), str(tmp_path), f"{name}.parquet")
