@@ -5,6 +5,7 @@ nothing later reuses their partitioning, and it judges by bytes rather than by w
 hot keys works wherever the join stands in a plan.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ _DEFAULT_ROWS_PER_TASK = 50_000
 # Key sizes are estimated from this many probes per task's worth of rows, to about 10%.
 _PROBES_PER_TASK = 100
 
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b")
+
 
 def salted_join(
     rows: DataFrame,
@@ -104,8 +107,9 @@ def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _deal(side: DataFrame, keys: Sequence[str], splits: DataFrame, salt: str) -> DataFrame:
+    hashable = [name for name, kind in side.dtypes if not _UNHASHABLE_TYPE.search(kind)]
     # The partition number tells copies of one row apart, and is the same when a task reruns.
-    spread = F.xxhash64(*side.columns, F.spark_partition_id())
+    spread = F.xxhash64(*hashable, F.spark_partition_id())
     return _with_ways(side, keys, splits, F.pmod(spread, F.col("_ways")).alias(salt))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import MINUTE, wall_clock
 from rimeway.operators.sequences import road_points, with_next_point
-from rimeway.operators.skew import ROWS_PER_TASK_SETTING
+from rimeway.operators.skew import ROWS_PER_TASK_SETTING, salted_join
 from rimeway.plans.profile.weekly import weekly_profile
 from rimeway.plans.stations.faults import stuck_sensor_runs, temperature_spikes
 from rimeway.plans.stations.freezing import freeze_episodes
@@ -70,6 +70,16 @@ def test_a_single_hot_day_is_walked_in_many_tasks(spark, configure):
     assert max(Counter(row.task for row in rows).values()) < 20_000 / 3
 
 
+def test_a_hot_key_is_split_even_if_its_rows_hold_a_map(spark, configure):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    configure("spark.sql.adaptive.enabled", "false")
+    tags = F.struct(F.create_map(F.lit("lane"), "id")).alias("tags")
+    rows = spark.range(3000).select(F.lit(0).cast("long").alias("site"), "id", tags)
+    joined = salted_join(rows, spark.range(1).toDF("site"), ["site"])
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 3000 and max(tasks.values()) < 3000 / 2
+
+
 def cluster_session(settings):
     folders = []
     context = SimpleNamespace(
