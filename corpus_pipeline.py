@@ -48,7 +48,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay.
+
+    Parts of an item count too, because dropping repeated lines may have taken the rest.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), **settings.LEAKS)
 
 

@@ -5,10 +5,13 @@ passage within the budget holds a piece unchanged. Documents are scanned for exa
 surroundings of each hit are verified with Myers' bit-parallel edit distance. Nothing is missed.
 
 An edit inserts, deletes or replaces one word. Case, punctuation and spacing cost nothing.
+
+A document may hold only some lines of an item, as when its repeated lines were dropped. The parts
+of an item are therefore searched for like items, each with its own budget.
 """
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
@@ -39,6 +42,8 @@ def find_leaks(
     max_error_rate: float = 0.2,
     min_item_words: int = 5,
     max_index_words: int = MAX_INDEX_WORDS,
+    min_part_words: int = 8,
+    long_line_chars: int = 20,
 ) -> DataFrame:
     """Add ``leaks``: every benchmark item (``item_id``, ``text``) that a document holds.
 
@@ -46,19 +51,31 @@ def find_leaks(
     least edit ``distance``, and the ``start`` and ``end`` of that passage in code points from 0;
     of equally close passages, the one that ends first. Leaks are in the order of their items.
 
+    An item of several lines also leaks through any part of at least ``min_part_words``: a line,
+    a run of shorter lines, or what stays when its lines of at least ``long_line_chars`` are
+    dropped as repeats. Only if the whole item is not found, its leak has the distance and passage
+    of a part, namely the one with the most words after taking off its edits.
+
     A null or empty document has none. Items of fewer than ``min_item_words``, null ones included,
     are ignored, because any text may hold them by chance. A repeated item counts once, and one
     without an id is reported with a null id. Repeated documents get the same leaks. Documents are
     never shuffled; a benchmark of over ``max_index_words`` is applied in several passes. Texts
     of any length are searched whole, all columns but ``leaks`` stay, and no rows give no rows.
     """
-    if not 0 <= max_error_rate < 1 or min_item_words < 1:
-        raise ValueError("the error rate must be from 0 to under 1, and an item needs a word")
+    if not 0 <= max_error_rate < 1 or min(min_item_words, min_part_words) < 1:
+        raise ValueError("the error rate must be from 0 to under 1, and a match needs a word")
     spark = documents.sparkSession
     hashed = python_column(spark, lambda: _signed_word_hashes, "array<long>", "text")
-    usable = benchmark.select(F.col("item_id").cast("long"), hashed.alias("words"))
-    items = checkpoint(usable.distinct()).where(F.size("words") >= min_item_words)
-    total_words = items.agg(F.zeroifnull(F.sum(F.size("words")))).first()[0]
+    cut = partial(_parts, min_part_words, long_line_chars)
+    parts = python_column(spark, lambda: cut, "array<array<long>>", "text")
+    usable = (
+        benchmark.select(F.col("item_id").cast("long"), hashed.alias("words"), parts.alias("parts"))
+        .groupBy("item_id", "words")
+        .agg(F.array_distinct(F.flatten(F.collect_set("parts"))).alias("parts"))
+    )
+    items = checkpoint(usable).where(F.size("words") >= min_item_words)
+    indexed_words = F.size("words") + F.size(F.flatten("parts"))
+    total_words = items.agg(F.zeroifnull(F.sum(indexed_words))).first()[0]
     shards = math.ceil(total_words / max_index_words)
 
     def search(rows: DataFrame, shard: int) -> DataFrame:
@@ -110,6 +127,34 @@ def _signed_word_hashes(text: str | None) -> np.ndarray:
     return _word_hashes(text).view(np.int64)
 
 
+def _parts(min_words: int, long_line_chars: int, text: str | None) -> list[tuple[int, ...]]:
+    """The word hashes of each part of an item that is too long to be in a text by chance."""
+    texts = (text or "").strip().split("\n")
+    lines = [_signed_word_hashes(line).tolist() for line in texts]
+    short = {number for number, line in enumerate(texts) if len(line.strip()) < long_line_chars}
+    # The first and the last line are no repeats where a document's own words stand beside them.
+    last = len(lines) - 1
+    remains = [
+        [lines[number] for number in sorted(short.union(ends))]
+        for ends in ([], [0], [last], [0, last])
+    ]
+    parts = {tuple(chain(*part)) for part in chain(_runs(lines, min_words), remains)}
+    all_words = sum(map(len, lines))
+    return sorted(part for part in parts if min_words <= len(part) < all_words)
+
+
+def _runs(lines: list[list[int]], min_words: int) -> Iterator[list[list[int]]]:
+    """Each line, with as many of the shorter lines just before it as it needs for ``min_words``."""
+    run = deque()
+    for line in filter(None, lines):
+        run.append(line)
+        while sum(map(len, run)) - len(run[0]) >= min_words:
+            run.popleft()
+        yield list(run)
+        if len(line) >= min_words:
+            run.clear()
+
+
 def _chained(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each of the lengths, the hash of the piece that starts at each word."""
     hashes = words
@@ -120,8 +165,15 @@ def _chained(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, n
 
 
 def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
-    """The items' words, and their pieces sorted by hash, as plain arrays that any task can load."""
-    word_lists = items["words"].combine_chunks()
+    """The items' words, and their pieces sorted by hash, as plain arrays that any task can load.
+
+    Any ``parts`` are numbered as further items, whose ``owners`` are the items they came from.
+    """
+    word_lists, owners = items["words"].combine_chunks(), np.arange(len(items))
+    if "parts" in items.column_names:
+        parts = items["parts"].combine_chunks()
+        word_lists = pa.concat_arrays([word_lists, parts.flatten().cast(word_lists.type)])
+        owners = np.concatenate([owners, parts.value_parent_indices().to_numpy()])
     words = word_lists.flatten().to_numpy().view(np.uint64)
     sizes = word_lists.value_lengths().to_numpy().astype(np.int64)
     firsts = np.cumsum(sizes) - sizes
@@ -141,6 +193,7 @@ def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
     entries = np.unique(np.rec.fromarrays([hashes, item], names="hash,item"))
     return {
         "item_ids": items["item_id"].combine_chunks(),
+        "owners": owners,
         "extents": np.column_stack([firsts, sizes, budgets]),
         "words": words,
         "piece_lengths": lengths,
@@ -201,20 +254,35 @@ def _windows(places: Iterable[int], reach: int) -> list[list[int]]:
     return windows
 
 
+def _closest_match(
+    item: list[int], budget: int, words: np.ndarray, places: Iterable[int]
+) -> tuple[int, int, int] | None:
+    """The distance, start and end in words of the closest passage, if it is within the budget."""
+    verified = []
+    for low, high in _windows(places, len(item) + budget):
+        distance, length = closest_passage(item, words[low:high].tolist())
+        verified.append((distance, low + length))
+    distance, end = min(verified)
+    if distance > budget:
+        return None
+    before_end = words[max(0, end - len(item) - budget) : end].tolist()
+    _, length = closest_passage(item[::-1], before_end[::-1])
+    return distance, end - length, end
+
+
 def _leaks(index: dict, text: str | None) -> list[tuple]:
-    words, leaks, spans = _word_hashes(text), [], None
+    words, matches = _word_hashes(text), defaultdict(list)
     for item_no, places in _candidates(index, words):
         first, size, budget = index["extents"][item_no].tolist()
         item = index["words"][first : first + size].tolist()
-        verified = []
-        for low, high in _windows(places, size + budget):
-            distance, length = closest_passage(item, words[low:high].tolist())
-            verified.append((distance, low + length))
-        distance, end = min(verified)
-        if distance <= budget:
-            before_end = words[max(0, end - size - budget) : end].tolist()
-            _, length = closest_passage(item[::-1], before_end[::-1])
-            spans = word_spans(text) if spans is None else spans
-            item_id = index["item_ids"][item_no].as_py()
-            leaks.append((item_id, distance, spans[end - length, 0], spans[end - 1, 1]))
+        if match := _closest_match(item, budget, words, places):
+            distance, start, end = match
+            owner = int(index["owners"][item_no])
+            matches[owner].append((item_no != owner, distance - size, distance, end, start))
+
+    leaks, spans = [], word_spans(text) if matches else None
+    for owner, ranked in matches.items():
+        *_, distance, end, start = min(ranked)
+        item_id = index["item_ids"][owner].as_py()
+        leaks.append((item_id, distance, spans[start, 0], spans[end - 1, 1]))
     return leaks

@@ -9,8 +9,9 @@ NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 3}
 
 REPEATED_LINES = {"min_chars": 20, "min_documents": 3}
 
-# A passage is a leak if at most one word in five differs from the benchmark item.
-LEAKS = {"max_error_rate": 0.2}
+# A passage is a leak if at most one word in five differs from the benchmark item, or from a part of
+# it, such as what stays of it when repeated lines are dropped.
+LEAKS = {"max_error_rate": 0.2, "long_line_chars": REPEATED_LINES["min_chars"]}
 
 MIN_LANGUAGE_SCORE = 0.5
 

@@ -48,6 +48,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["source_mixing"][8] == ids["source_mixing"][None] == 2
 
 
+def test_an_item_that_lost_its_repeated_lines_stays_out_of_the_mix(spark, tmp_path):
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "out")
+    items = [
+        [text_of(20, 10), text_of(21, 30), text_of(22, 10)],
+        [text_of(23, 6), text_of(24, 30), text_of(25, 5)],
+    ]
+    texts = ["\n".join(lines) for lines in items]
+    rows = [(n, f"{text_of(n)} {texts[n // 3]} {text_of(10 + n)}") for n in range(6)]
+    publish(table_of(spark, "benchmark", list(enumerate(texts))), data_dir, "benchmark.parquet")
+    publish(documents_of(spark, [*rows, (6, text_of(6))]), data_dir, "documents.parquet")
+
+    mix = corpus_pipeline.run(spark, data_dir, output_dir).collect()
+    searched = spark.read.parquet(f"{output_dir}/near_dedup").collect()
+    assert len(searched) == 7
+    assert {row.doc_id for row in searched for lines in items if lines[1] in row.text} == {2, 5}
+    assert {row.doc_id for row in mix} == {6}
+
+
 def test_a_run_goes_on_from_a_finished_stage(spark, tmp_path):
     data_dir, output_dir = str(tmp_path), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):

@@ -81,6 +81,36 @@ def test_odd_documents_and_items(spark):
     assert_clashes_survive(kept, "leaks")
 
 
+@pytest.mark.parametrize("max_index_words", [10**6, 100])
+def test_an_item_leaks_once_as_a_whole_or_through_its_best_part(spark, max_index_words):
+    first, inner, last = prose(1, 8), prose(2, 30), prose(3, 7)
+    whole = f"{first}\n{inner}\n{last}"
+    verses = [prose(4, 5), prose(5, 6), prose(6, 6), "a b c d", prose(7, 6), prose(8, 5)]
+    items = [(1, whole), (1, whole.replace("\n", " ")), (None, "\r\n".join(verses))]
+
+    def edited(text, *places):
+        return " ".join("other" if n in places else word for n, word in enumerate(text.split()))
+
+    leaking = [
+        (whole, 1, 0),
+        (edited(whole, 2, 4), 1, 2),
+        (first, 1, 0),
+        (edited(first, 3), 1, 1),
+        (inner, 1, 0),
+        ("\n".join(verses[1:3]), None, 0),
+        ("\n".join(verses[n] for n in (0, 3, 5)), None, 0),
+        ("\n".join(verses[n] for n in (3, 5)), None, 0),
+    ]
+    clean = [last, edited(first, 2, 4), verses[1]]
+    texts = [f"so {passage} then" for passage in [case[0] for case in leaking] + clean]
+    documents = documents_of(spark, enumerate(texts))
+    benchmark = table_of(spark, "benchmark", items)
+
+    rows = find_leaks(documents, benchmark, max_index_words=max_index_words).collect()
+    expected = [[(item_id, distance, 3, 3 + len(text))] for text, item_id, distance in leaking]
+    assert [list(map(tuple, row.leaks)) for row in sorted(rows)] == expected + [[]] * len(clean)
+
+
 def test_an_opening_that_all_items_share_does_not_multiply_the_memory():
     opening = "which of the following is"
     items = [f"{opening} {prose(n, 19)}" for n in range(300)]
