@@ -56,8 +56,10 @@ def find_leaks(
     dropped as repeats. Only if the whole item is not found, its leak has the distance and passage
     of a part, namely the one with the most words after taking off its edits.
 
-    A null or empty document has none. Items of fewer than ``min_item_words``, null ones included,
-    are ignored, because any text may hold them by chance. A repeated item counts once, and one
+    Any text may hold an item of fewer than ``min_item_words`` by chance, so such an item leaks only
+    without edits and where it fills whole lines or the whole text.
+
+    A document or item that is null or has no word has no leak. A repeated item counts once, and one
     without an id is reported with a null id. Repeated documents get the same leaks. Documents are
     never shuffled; a benchmark of over ``max_index_words`` is applied in several passes. Texts
     of any length are searched whole, all columns but ``leaks`` stay, and no rows give no rows.
@@ -73,14 +75,15 @@ def find_leaks(
         .groupBy("item_id", "words")
         .agg(F.array_distinct(F.flatten(F.collect_set("parts"))).alias("parts"))
     )
-    items = checkpoint(usable).where(F.size("words") >= min_item_words)
+    items = checkpoint(usable).where(F.size("words") > 0)
     indexed_words = F.size("words") + F.size(F.flatten("parts"))
     total_words = items.agg(F.zeroifnull(F.sum(indexed_words))).first()[0]
     shards = math.ceil(total_words / max_index_words)
 
     def search(rows: DataFrame, shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)) == shard)
-        index = spark.sparkContext.broadcast(_piece_index(own.toArrow(), max_error_rate))
+        pieces = _piece_index(own.toArrow(), max_error_rate, min_item_words)
+        index = spark.sparkContext.broadcast(pieces)
         found = python_column(spark, lambda: partial(_leaks, index.value), _LEAKS, "row.text")
         return rows.withColumn("leaks", F.concat("leaks", found))
 
@@ -164,7 +167,7 @@ def _chained(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, n
         hashes = hashes[:-1] * _CHAIN + words[length:]
 
 
-def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
+def _piece_index(items: pa.Table, max_error_rate: float, min_item_words: int = 1) -> dict:
     """The items' words, and their pieces sorted by hash, as plain arrays that any task can load.
 
     Any ``parts`` are numbered as further items, whose ``owners`` are the items they came from.
@@ -177,7 +180,8 @@ def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
     words = word_lists.flatten().to_numpy().view(np.uint64)
     sizes = word_lists.value_lengths().to_numpy().astype(np.int64)
     firsts = np.cumsum(sizes) - sizes
-    budgets = np.floor(sizes * max_error_rate + 1e-9).astype(np.int64)
+    is_short = sizes < min_item_words
+    budgets = np.where(is_short, 0, np.floor(sizes * max_error_rate + 1e-9)).astype(np.int64)
 
     item, piece_no = expand_ranges(np.zeros_like(sizes), budgets + 1)
     offsets, ends = (sizes[item] * n // (budgets[item] + 1) for n in (piece_no, piece_no + 1))
@@ -194,6 +198,7 @@ def _piece_index(items: pa.Table, max_error_rate: float) -> dict:
     return {
         "item_ids": items["item_id"].combine_chunks(),
         "owners": owners,
+        "is_short": is_short,
         "extents": np.column_stack([firsts, sizes, budgets]),
         "words": words,
         "piece_lengths": lengths,
@@ -270,12 +275,34 @@ def _closest_match(
     return distance, end - length, end
 
 
+def _line_bounds(text: str) -> set[int]:
+    """The number of words before each line of a text, and before its end."""
+    ends = np.cumsum([len(line) + 1 for line in text.split("\n")])
+    return {0, *np.searchsorted(word_spans(text)[:, 0], ends).tolist()}
+
+
+def _line_match(
+    item: list[int], bounds: set[int], words: np.ndarray, places: Iterable[int]
+) -> tuple[int, int, int] | None:
+    """The distance, start and end in words of the first whole lines that equal the item, if any."""
+    for start in sorted(places):
+        end = start + len(item)
+        if start in bounds and end in bounds and words[start:end].tolist() == item:
+            return 0, start, end
+    return None
+
+
 def _leaks(index: dict, text: str | None) -> list[tuple]:
-    words, matches = _word_hashes(text), defaultdict(list)
+    words, matches, bounds = _word_hashes(text), defaultdict(list), None
     for item_no, places in _candidates(index, words):
         first, size, budget = index["extents"][item_no].tolist()
         item = index["words"][first : first + size].tolist()
-        if match := _closest_match(item, budget, words, places):
+        if index["is_short"][item_no]:
+            bounds = bounds or _line_bounds(text)
+            match = _line_match(item, bounds, words, places)
+        else:
+            match = _closest_match(item, budget, words, places)
+        if match:
             distance, start, end = match
             owner = int(index["owners"][item_no])
             matches[owner].append((item_no != owner, distance - size, distance, end, start))

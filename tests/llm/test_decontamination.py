@@ -69,7 +69,7 @@ def test_odd_documents_and_items(spark):
     assert [list(map(tuple, row.leaks)) for row in find_leaks(documents, benchmark).collect()] == [
         [],
         [],
-        [],
+        [(4, 0, 0, 3)],
         [(1, 0, 5, len(shouted))],
         [(1, 0, 5, len(shouted))],
         [(None, 0, 0, len(nameless))],
@@ -77,7 +77,7 @@ def test_odd_documents_and_items(spark):
         [(1, 0, 0, len(item) - 1)],
     ]
     kept = drop_contaminated(documents, benchmark).collect()
-    assert [row.doc_id for row in kept] == [1, 2, 3]
+    assert [row.doc_id for row in kept] == [1, 2]
     assert_clashes_survive(kept, "leaks")
 
 
@@ -111,6 +111,25 @@ def test_an_item_leaks_once_as_a_whole_or_through_its_best_part(spark, max_index
     assert [list(map(tuple, row.leaks)) for row in sorted(rows)] == expected + [[]] * len(clean)
 
 
+@pytest.mark.parametrize("options", [{}, {"max_error_rate": 0.5, "max_index_words": 2}])
+def test_a_short_item_leaks_only_as_whole_lines(spark, options):
+    items = [(1, "Name the longest river."), (2, "Why?"), (3, "?")]
+    benchmark = table_of(spark, "benchmark", items)
+    cases = [
+        ("Name the longest river.", [(1, 0, 0, 22)]),
+        ("NAME the\nlongest river", [(1, 0, 0, 22)]),
+        ("why not\r\n\r\n* Why? \r\nname the longest river\nwhy", [(1, 0, 20, 42), (2, 0, 13, 16)]),
+        ("Now name the longest river\nWhy not?", []),
+        ("Name the longest road", []),
+        ("Name the longest", []),
+        ("?", []),
+        (None, []),
+    ]
+    documents = documents_of(spark, enumerate(text for text, _ in cases))
+    rows = sorted(find_leaks(documents, benchmark, **options).collect())
+    assert [list(map(tuple, row.leaks)) for row in rows] == [leaks for _, leaks in cases]
+
+
 def test_an_opening_that_all_items_share_does_not_multiply_the_memory():
     opening = "which of the following is"
     items = [f"{opening} {prose(n, 19)}" for n in range(300)]
