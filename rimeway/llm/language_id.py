@@ -47,12 +47,13 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows that lack either are ignored, and copies count once.
 
-    A language with more documents is sampled down to about ``examples_per_language`` by a hash of
-    the text. The model keeps the ``max_entries`` most frequent pairs of language and word, and as
-    many of language and n-gram.
+    A language with more distinct texts is sampled down to about ``examples_per_language`` by a hash
+    of the text. The model keeps the ``max_entries`` most frequent pairs of language and word, and
+    as many of language and n-gram.
     """
-    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull())
-    counted = join_lookup(labelled, labelled.groupBy("lang").count(), ["lang"])
+    labelled = documents.select("lang", "text").dropna()
+    distinct_texts = labelled.select("lang", F.xxhash64("text")).distinct()
+    counted = join_lookup(labelled, distinct_texts.groupBy("lang").count(), ["lang"])
     sample = counted.where(F.pmod(F.xxhash64("text"), F.col("count")) < examples_per_language)
 
     found = python_column(documents.sparkSession, lambda: letter_runs, "array<string>", "text")

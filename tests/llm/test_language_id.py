@@ -62,6 +62,21 @@ def test_empty_tables(spark, model):
     assert [row.doc_id for row in keep_identified(documents, untrained).collect()] == [1]
 
 
+def test_copies_do_not_shrink_the_training_sample(spark):
+    words = sorted(set(prose(1, 300, NORTH).split()))
+    rows = [(n, word, "north") for n, word in enumerate(words)]
+    rows += [(n, word, "south") for n, word in enumerate(SOUTH)]
+    copies = [rows[0], rows[-1], (None, None, "south")] * 1000
+
+    def learned(rows):
+        trained = train_language_model(documents_of(spark, rows), examples_per_language=50)
+        return trained.features.keys() & {*words, *SOUTH}
+
+    sample = learned(rows + copies)
+    assert sample >= set(SOUTH) and 30 < len(sample - set(SOUTH)) < 70
+    assert sample == learned(rows)
+
+
 def test_the_model_stays_within_its_bound(spark, sample_dir):
     documents = read_corpus_table(spark, sample_dir, "documents")
     small = train_language_model(documents, examples_per_language=30, max_entries=500)
