@@ -6,21 +6,35 @@ for. Each three-hour watch is fitted on its own as well as the whole day, so a d
 by day or only by night is found too. A station that moves starts afresh at its new site.
 
 A neighbour is a map cell, with the mean of its stations. That bounds the number of neighbours
-however many stations share a place.
+however many stations share a place. Pairs of a station and a neighbour outnumber the readings, so
+they are never stored or shuffled: a task gets one watch of some stations of a map tile and of the
+cells around them, and returns only each sensor's weekly medians.
 """
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimeway.functions.clock import calendar_date
 from rimeway.functions.columns import row_hash
-from rimeway.functions.geo import POSITION, SITE_POSITION, map_cell
+from rimeway.functions.geo import (
+    CELL,
+    EARTH_RADIUS_KM,
+    POSITION,
+    SITE_POSITION,
+    cell_centre,
+    cell_reach_km,
+    map_cell,
+)
 from rimeway.functions.measures import plausible
 from rimeway.operators.lookup import join_lookup
 from rimeway.operators.proximity import join_nearby
 from rimeway.operators.sites import at_sites, list_sites
+from rimeway.operators.skew import sorting_tasks
 from rimeway.schemas import AIR, ROAD
 from rimeway.sources.tables import read_table
 from rimeway.sources.workspace import checkpoint
@@ -36,11 +50,16 @@ _SUN_RIDGE = 0.1
 # Cells are under a kilometre wide, so that a compact network still has several.
 _CELLS_PER_DEGREE = 128
 
+# The stations of a tile this many cells wide are compared in batches of about so many watches.
+_TILE_CELLS = 64
+_WATCHES_PER_BATCH = 1_000_000
+
 _MIN_NEIGHBOURS = 3
 _MIN_WEEKS_EACH_SIDE = 3
 
 _MEASURES = ["road", "air"]
 _STATION = ["station_name", "station_location"]
+_SERIES = "station long, measure string, watch_start int, week array<int>, deviation array<double>"
 
 
 def detect_drift(
@@ -62,7 +81,7 @@ def detect_drift(
     ``too_few_neighbours`` or ``too_few_weeks``.
     """
     watches = checkpoint(_watches(conditions))
-    weeks = checkpoint(_weekly_deviations(watches, radius_km, learning_weeks))
+    weeks = _weekly_deviations(watches, radius_km, learning_weeks)
 
     # The sun's course is only roughly a cosine, so a large seasonal swing leaves some error too.
     is_large = F.abs("current_error") >= F.greatest(F.lit(min_degrees), "sun_swing")
@@ -126,51 +145,142 @@ def _weekly_deviations(watches: DataFrame, radius_km: float, learning_weeks: int
     The median keeps one drifting sensor from casting suspicion on those around it. A null watch
     is the mean of the whole day.
     """
-    # Windows here and below hold one row per calendar week.
-    history = Window.partitionBy("sensor", "other_cell", "watch_start")
-    is_early = F.row_number().over(history.orderBy("week")) <= learning_weeks
-    usual = F.avg(F.when(F.col("is_early"), F.col("difference"))).over(history)
+    own, around = _batches(watches, radius_km)
+    keys = ["batch", "watch_start"]
+    series = checkpoint(
+        own.groupBy(*keys)
+        .cogroup(around.groupBy(*keys))
+        .applyInArrow(_comparison(radius_km, learning_weeks), _SERIES)
+    )
+    weeks = series.agg(F.zeroifnull(F.sum(F.size("week")))).first()[0]
+    sensor = F.xxhash64("station", "measure").alias("sensor")
+    # The weeks travel as arrays, and all later steps for a sensor need no further shuffle.
     return (
-        _weekly_differences(watches, radius_km)
-        .withColumn("is_early", is_early)
-        .withColumn("deviation", F.col("difference") - usual)
-        .groupBy("sensor", "week", "watch_start")
-        .agg(F.percentile_approx("deviation", 0.5).alias("deviation"), F.count("*").alias("others"))
-        .where(F.col("others") >= _MIN_NEIGHBOURS)
+        series.select(sensor, "watch_start", "week", "deviation")
+        .repartition(sorting_tasks(watches.sparkSession, weeks), "sensor")
+        .select("sensor", "watch_start", F.inline(F.arrays_zip("week", "deviation")))
         .withColumn("watch_start", F.explode(F.array("watch_start", F.lit(None))))
-        .groupBy("sensor", "week", "watch_start")
+        .groupBy("sensor", F.col("week").cast("long").alias("week"), "watch_start")
         .agg(F.avg("deviation").alias("deviation"))
     )
 
 
-def _weekly_differences(watches: DataFrame, radius_km: float) -> DataFrame:
-    own = at_sites(watches).withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
-    # Stations, cells and sensors travel as numbers, which Spark sorts far faster than their names.
-    cell = F.xxhash64(*map_cell(_CELLS_PER_DEGREE))
-    own = own.withColumns({"station": row_hash(_STATION), "cell": cell}).drop(*_STATION)
-    moment = ["day", "watch_start"]
-    cells = own.groupBy(*moment, F.col("cell").alias("other_cell")).agg(
-        *[F.avg(axis).alias(name) for axis, name in zip(POSITION, SITE_POSITION)],
-        *[F.avg(name).alias(f"other_{name}") for name in _MEASURES],
+def _batches(watches: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """The stations' watches with their ``batch``, and the history of each cell near a batch."""
+    timed = watches.where(F.col("day").isNotNull())
+    stations = checkpoint(_on_map(timed.groupBy(*_STATION).count()))
+    shares = F.ceil(F.sum("count") / _WATCHES_PER_BATCH).alias("shares")
+    tiles = stations.groupBy("tile").agg(shares)
+
+    def batched(rows: DataFrame) -> DataFrame:
+        batch = F.xxhash64("tile", F.pmod("station", F.col("shares")))
+        return join_lookup(rows, tiles, ["tile"], "left").withColumn("batch", batch)
+
+    centre = cell_centre(_CELLS_PER_DEGREE)
+    homes = batched(stations).select("batch", *centre).distinct()
+    cells = stations.select("cell", *centre).distinct().toDF("cell", *SITE_POSITION)
+    wanted = join_nearby(homes, cells, _reach_km(radius_km)).select("batch", "cell").distinct()
+
+    own, values = _on_map(timed), [*POSITION, *_MEASURES]
+    # A history has one entry per calendar day.
+    histories = (
+        own.groupBy("cell", "watch_start", "day")
+        .agg(*[F.avg(name).alias(name) for name in values])
+        .groupBy("cell", "watch_start")
+        .agg(F.sort_array(F.collect_list(F.struct("day", *values))).alias("days"))
+        .select("cell", "watch_start", *[f"days.{name}" for name in ("day", *values)])
     )
-    keys = ["station", "other_cell", "watch_start", "week"]
+    around = join_lookup(histories, wanted, ["cell"])
+    # Naming the columns anew lets Spark tell the two sides apart, which have one source.
     return (
-        join_nearby(own, cells, radius_km, moment, condition=F.col("cell") != F.col("other_cell"))
-        .withColumn("week", F.floor(F.col("day") / 7))
-        .groupBy(*keys)
-        .agg(*[F.avg(F.col(name) - F.col(f"other_{name}")).alias(name) for name in _MEASURES])
-        .unpivot(keys, _MEASURES, "measure", "difference")
-        .dropna(subset="difference")
-        .withColumn("sensor", F.xxhash64("station", "measure"))
+        batched(own).select("batch", "watch_start", "station", "cell", "day", *values),
+        around.toDF(*around.columns),
     )
 
 
+def _on_map(rows: DataFrame) -> DataFrame:
+    """The rows at sites, with their position, ``station``, ``cell`` and ``tile``."""
+    placed = at_sites(rows).withColumnsRenamed(dict(zip(SITE_POSITION, POSITION)))
+    # Stations, cells and sensors travel as numbers, which Spark sorts far faster than their names.
+    numbers = {
+        "station": row_hash(_STATION),
+        "cell": F.xxhash64(*CELL),
+        "tile": F.xxhash64(*[F.floor(F.col(axis) / _TILE_CELLS) for axis in CELL]),
+    }
+    return placed.select("*", *map_cell(_CELLS_PER_DEGREE)).withColumns(numbers).drop(*_STATION)
+
+
+def _reach_km(radius_km: float) -> float:
+    """The radius plus a cell's width: a cell's position moves with the stations that report."""
+    return radius_km + 2 * cell_reach_km(_CELLS_PER_DEGREE)
+
+
+def _comparison(radius_km: float, learning_weeks: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The step that turns one watch of a batch into ``_SERIES``, a station at a time."""
+    reach_km = _reach_km(radius_km)
+
+    def distance_km(origin: list, latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+        north = np.sin(np.radians(latitude - origin[0]) / 2) ** 2
+        east = np.sin(np.radians(longitude - origin[1]) / 2) ** 2
+        haversine = north + np.cos(np.radians(origin[0])) * np.cos(np.radians(latitude)) * east
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(haversine, 0, 1)))
+
+    def weekly_medians(days: np.ndarray, daily: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``daily`` has a row of differences for each neighbour, with NaN where there is none."""
+        weeks, starts = np.unique(days // 7, return_index=True)
+        counts = np.add.reduceat(~np.isnan(daily), starts, axis=1, dtype=int)
+        shared = counts > 0
+        is_early = shared & (shared.cumsum(axis=1) <= learning_weeks)
+        with np.errstate(invalid="ignore"):
+            weekly = np.add.reduceat(np.nan_to_num(daily), starts, axis=1) / counts
+            usual = weekly.sum(axis=1, where=is_early) / is_early.sum(axis=1)
+        deviations, others = np.sort(weekly - usual[:, None], axis=0), shared.sum(axis=0)
+        judged = np.flatnonzero(others >= _MIN_NEIGHBOURS)
+        return weeks[judged], deviations[(others[judged] - 1) // 2, judged]
+
+    def compare(batch: pa.Table, around: pa.Table) -> pa.Table:
+        batch = batch.sort_by([("station", "ascending"), ("day", "ascending")])
+        own = {name: batch[name].to_numpy() for name in batch.column_names}
+        lists = {name: around[name].combine_chunks() for name in ("day", *POSITION, *_MEASURES)}
+        other = {name: x.flatten().to_numpy(zero_copy_only=False) for name, x in lists.items()}
+        cells, sizes = around["cell"].to_numpy(), lists["day"].value_lengths().to_numpy()
+        first_positions = [other[axis][sizes.cumsum() - sizes] for axis in POSITION]
+        cell_days = (np.repeat(np.arange(len(cells)), sizes) << 32) + other["day"]
+
+        stations, starts = np.unique(own["station"], return_index=True)
+        series = []
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            days, site = own["day"][start:end], [own[axis][start] for axis in POSITION]
+            is_near = distance_km(site, *first_positions) <= reach_km
+            sought = (np.flatnonzero(is_near & (cells != own["cell"][start]))[:, None] << 32) + days
+            at = np.minimum(np.searchsorted(cell_days, sought), len(cell_days) - 1)
+            in_radius = distance_km(site, *[other[axis][at] for axis in POSITION]) <= radius_km
+            is_pair = (cell_days[at] == sought) & in_radius
+            for name in _MEASURES:
+                daily = np.where(is_pair, own[name][start:end] - other[name][at], np.nan)
+                series.append(weekly_medians(days, daily))
+
+        weeks, deviations = zip(*series)
+        return pa.table(
+            {
+                "station": np.repeat(stations, len(_MEASURES)),
+                "measure": _MEASURES * len(stations),
+                "watch_start": np.repeat(own["watch_start"][0], len(series)),
+                "week": pa.array(weeks, pa.list_(pa.int32())),
+                "deviation": pa.array(deviations, pa.list_(pa.float64()), from_pandas=True),
+            }
+        )
+
+    return compare
+
+
 def _fit_ramps(weeks: DataFrame) -> DataFrame:
     """Least squares of deviation = level + factor × sun + slope × max(0, week - start).
 
     Every week is tried as the start at once: the sums of each try are sums over the later weeks.
     What the sun explains is taken out of both the deviations and the ramp. The best try is kept.
     """
+    # These windows hold one row per calendar week.
     series = Window.partitionBy("sensor", "watch_start")
     later = series.orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
 
