@@ -2,7 +2,7 @@
 
 A window over a whole station would sort all its readings in one place. These operators work
 inside blocks of one station and a short stretch of time, and then mend the seams in a second window
-that sees only a few rows per block. Their input comes from ``to_points``.
+that sees only a few rows per block. Their input comes from ``to_points`` or ``mark_points``.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from rimeway.functions.clock import DAY, MINUTE, floor_time
 from rimeway.operators.selection import road_readings
-from rimeway.operators.skew import flag_hot_keys
+from rimeway.operators.shuffles import shuffle_coded
+from rimeway.operators.skew import flag_hot_keys, sorting_tasks
 from rimeway.schemas import ROAD
+from rimeway.sources.workspace import checkpoint
 
 # The time comes first because Spark sorts by a fixed-width prefix much faster than by text.
 _BLOCK = ("_block", "station_name")
 
 _SHORT_BLOCK = 5 * MINUTE
+_LONG_BLOCK = 84 * DAY
 
 
 def to_points(readings: DataFrame, value: Column) -> DataFrame:
@@ -38,6 +41,28 @@ def to_points(readings: DataFrame, value: Column) -> DataFrame:
     return flagged.withColumn("_block", short_block.otherwise(F.col("_block"))).drop("is_hot")
 
 
+def mark_points(readings: DataFrame, preference: Sequence[str]) -> DataFrame:
+    """All readings, with ``is_point`` true for the highest in ``preference`` of a station and time.
+
+    Each must have a ``station_name`` and ``date_time``. They are shuffled once, into blocks of some
+    weeks, so that few lie at a seam. A block that is too much for one task is cut shorter.
+    """
+    blocked = readings.withColumn("_block", floor_time("date_time", _LONG_BLOCK))
+    for width in (DAY, _SHORT_BLOCK):
+        block = F.when(F.col("is_hot"), floor_time("date_time", width)).otherwise(F.col("_block"))
+        blocked = flag_hot_keys(blocked, _BLOCK, blocked).withColumn("_block", block).drop("is_hot")
+
+    tasks = sorting_tasks(readings.sparkSession, readings.count())
+    dealt = shuffle_coded(
+        blocked.withColumn("_block_hash", F.hash(*_BLOCK)),
+        [name for name, kind in readings.dtypes if kind == "string"],
+        lambda rows: rows.repartition(tasks, "_block_hash"),
+    )
+    in_block = Window.partitionBy("_block_hash", *_BLOCK)
+    previous = F.lag("date_time").over(in_block.orderBy("date_time", *map(F.desc, preference)))
+    return dealt.withColumn("is_point", ~previous.eqNullSafe(F.col("date_time")))
+
+
 def road_points(conditions: DataFrame) -> DataFrame:
     """Points with the lowest finite road temperature that was reported, as ``road_temp``."""
     return to_points(road_readings(conditions), F.min(ROAD).alias("road_temp"))
@@ -80,19 +105,31 @@ def filter_by_surroundings(points: DataFrame, value: str, steps: int, keep: Colu
     )
 
 
-def label_by_surroundings(points: DataFrame, value: str, steps: int, label: Column) -> DataFrame:
-    """All points with a ``label``, never null, that is computed from their ``surroundings``.
+def label_by_surroundings(marked: DataFrame, value: Column, steps: int, label: Column) -> DataFrame:
+    """The rows of ``mark_points``, each point with a ``label`` computed from its ``surroundings``.
 
     Those are as in ``filter_by_surroundings``, with nulls beyond a station's first and last point.
+    The label must not be null; that is what the other rows get.
     """
-    around, complete, near_seam = _surroundings(value, steps)
-    in_blocks = points.withColumns({"surroundings": around, "_at_seam": near_seam})
-    return (
-        _gather_seams(in_blocks.withColumn("label", F.when(complete, label)), F.col("_at_seam"))
-        .withColumn("surroundings", around)
+    around, complete, near_seam = _surroundings(
+        "_value", steps, ("_block_hash", *_BLOCK, "is_point")
+    )
+    is_point, at_seam = F.col("is_point"), F.col("_at_seam")
+    columns = [*marked.drop("_block_hash", "_block", "is_point").columns, "label"]
+    in_blocks = checkpoint(
+        marked.withColumn("_value", value)
+        .withColumns({"surroundings": around, "_at_seam": is_point & near_seam})
+        .withColumn("label", F.when(is_point & complete, label))
+        .select(*columns, "_at_seam")
+    )
+    across_seams, _, _ = _surroundings("_value", steps, ["station_name"])
+    seams = (
+        in_blocks.where(at_seam)
+        .withColumn("_value", value)
+        .withColumn("surroundings", across_seams)
         .withColumn("label", F.coalesce("label", label))
-        .drop("_block", "_at_seam", "surroundings")
     )
+    return in_blocks.where(~at_seam).select(*columns).union(seams.select(*columns))
 
 
 def find_runs(
@@ -125,9 +162,11 @@ def find_runs(
     return _join_runs(regrouped, label, max_gap, minimum_of).where(keep).drop("_block", "_run")
 
 
-def _surroundings(value: str, steps: int) -> tuple[Column, Column, Column]:
+def _surroundings(
+    value: str, steps: int, block: Sequence[str] = _BLOCK
+) -> tuple[Column, Column, Column]:
     """The values around a point in its block, whether all exist, and whether it is at a seam."""
-    order = Window.partitionBy(*_BLOCK).orderBy("date_time")
+    order = Window.partitionBy(*block).orderBy("date_time")
     around = F.array(*[F.lead(value, step).over(order) for step in range(-steps, steps + 1)])
     complete = F.col("surroundings")[0].isNotNull() & F.col("surroundings")[2 * steps].isNotNull()
     # Points this close to a seam lack neighbours, or are the neighbours of points that do.
