@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rimeway.operators.lookup import join_lookup
 from rimeway.sources.tables import read_table
+from rimeway.sources.workspace import checkpoint
 
 # A reset clock falls back by many years. Smaller lags come from record ids that were used again.
 RESET_LAG = timedelta(days=5 * 365)
@@ -22,17 +23,24 @@ def find_reset_clocks(
     """
     block = F.floor(F.col("record_id") / ids_per_block).alias("id_block")
     numbered = conditions.where(F.col("record_id").isNotNull())
-    votes = F.sort_array(F.collect_list("date_time"))
-    blocks = (
-        numbered.where(F.col("date_time").isNotNull())
-        .groupBy("record_id")
-        .agg(F.max("date_time").alias("date_time"))
-        .groupBy(block)
-        .agg(F.get(votes, F.shiftright(F.size(votes), 1)).alias("estimated_time"))
-    )
     lag = F.col("estimated_time") - F.col("date_time")
     is_lost = F.col("date_time").isNull() | (lag > F.lit(reset_lag))
-    dated = join_lookup(numbered.select("*", block), blocks, ["id_block"])
+
+    # A block has a lost time only if its earliest is lost, where a missing one comes first.
+    earliest = F.when(F.every(F.isnotnull("date_time")), F.min("date_time")).alias("date_time")
+    votes = F.sort_array(F.collect_list("vote"))
+    affected = checkpoint(
+        numbered.groupBy("record_id")
+        .agg(F.max("date_time").alias("vote"), earliest)
+        .groupBy(block)
+        .agg(F.get(votes, F.shiftright(F.size(votes), 1)).alias("estimated_time"), earliest)
+        .where(F.col("estimated_time").isNotNull() & is_lost)
+        .drop("date_time")
+    )
+    # A time that is not far behind even the latest estimate need not look up its own.
+    latest = affected.agg(F.max("estimated_time").alias("estimated_time"))
+    suspects = numbered.join(F.broadcast(latest), is_lost, "left_semi")
+    dated = join_lookup(suspects.select("*", block), affected, ["id_block"])
     return dated.where(is_lost).drop("id_block")
 
 
