@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rimeway.functions.clock import month_start
 from rimeway.functions.columns import row_hash
+from rimeway.operators.shuffles import shuffle_coded
 from rimeway.schemas import CONDITIONS
 from rimeway.sources.batch_table import BatchTable
 from rimeway.sources.paths import join_path, list_names
@@ -19,6 +20,9 @@ ROWS_PER_FILE = 1_000_000
 ROWS_PER_ARRIVAL = 10_000
 _LEAST_WRITERS = 24
 
+# In a large network a small file has few repeats of a station, so its texts need a strong codec.
+_CODEC = "zstd"
+
 _LANDING = "landing"
 _MONTH = "month_start"
 _NO_MONTH = "unknown"
@@ -52,7 +56,7 @@ class ReadingArchive:
     def land(self, readings: DataFrame, rows_per_file: int = ROWS_PER_ARRIVAL) -> None:
         """Add readings in their order of arrival. Other writers may add files there too."""
         writer = readings.select(*CONDITIONS.names).write.option("maxRecordsPerFile", rows_per_file)
-        writer.mode("append").parquet(join_path(self._folder, _LANDING))
+        writer.mode("append").parquet(join_path(self._folder, _LANDING), compression=_CODEC)
 
     def read(self) -> DataFrame:
         """All readings, each with its ``month_start`` and the ``file_name`` that holds it."""
@@ -106,19 +110,23 @@ class ReadingArchive:
     def _write_in_order(
         self, rows: DataFrame, name: str, month_sizes: list[int], rows_per_file: int
     ) -> None:
+        per_task = _FILES_PER_TASK * rows_per_file
+
+        def deal(coded: DataFrame) -> DataFrame:
+            if max(month_sizes) <= per_task:
+                return coded.repartition(len(month_sizes), _month())
+            return coded.repartitionByRange(sum(month_sizes) // per_task, "date_time", "spread")
+
         # This key lets one crowded instant, even of identical rows, spread over several tasks.
-        spread = F.xxhash64(*rows.columns).alias("spread")
-        keyed, per_task = rows.select("*", _month(), spread), _FILES_PER_TASK * rows_per_file
-        if max(month_sizes) <= per_task:
-            dealt = keyed.repartition(len(month_sizes), _MONTH)
-        else:
-            tasks = sum(month_sizes) // per_task
-            dealt = keyed.repartitionByRange(tasks, _MONTH, "date_time", "spread")
+        # It is kept to two bytes because a hash can't be compressed.
+        spread = F.shiftrightunsigned(F.xxhash64(*rows.columns), 48).alias("spread")
+        keyed = rows.select(*CONDITIONS.names, spread)
         (
-            dealt.select(*CONDITIONS.names, _MONTH)
+            shuffle_coded(keyed, ["station_name", "station_location"], deal)
+            .select(*CONDITIONS.names, _month())
             .sortWithinPartitions(_MONTH, "date_time")
             .write.option("maxRecordsPerFile", rows_per_file)
-            .parquet(join_path(self._folder, name), partitionBy=_MONTH)
+            .parquet(join_path(self._folder, name), partitionBy=_MONTH, compression=_CODEC)
         )
 
 
@@ -129,9 +137,10 @@ def compact_reading_archive(
     output_dir = output_dir or fresh_folder(spark, "archive")
     archive = ReadingArchive(spark, output_dir)
     if archive.read().isEmpty():
-        # The table starts the archive, dealt over as many writers as a collector would have.
-        writers = max(_LEAST_WRITERS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        archive.land(read_table(spark, data_dir, "conditions").repartition(writers))
+        # The table starts the archive. One too small to fill many files is dealt over writers.
+        readings = read_table(spark, data_dir, "conditions")
+        is_small = readings.count() < _LEAST_WRITERS * ROWS_PER_ARRIVAL
+        archive.land(readings.repartition(_LEAST_WRITERS) if is_small else readings)
     archive.compact()
     return archive.read()
 

@@ -8,11 +8,13 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from rimeway.operators.lookup import BROADCAST_BYTES_SETTING
 from rimeway.plans.ingest.archive import ReadingArchive, compact_reading_archive
 from rimeway.schemas import CONDITIONS
 from tests.awkward import awkward_tables
 from tests.builders import at, conditions_of, reading, write_data_folder
 from tests.comparison import assert_same_rows
+from tests.shuffles import shuffles_of
 
 
 def assert_holds(archive, rows):
@@ -74,3 +76,25 @@ def test_new_files_that_lack_a_row_replace_nothing(spark, tmp_path, monkeypatch)
     with pytest.raises(RuntimeError, match="does not hold the rows"):
         archive.compact()
     assert_holds(archive, rows)
+
+
+def test_a_large_table_is_shuffled_once_and_without_its_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rimeway.plans.ingest.archive.ROWS_PER_ARRIVAL", 10)
+    name = "North" * 30
+    rows = [reading(at("2017-01-02") + timedelta(hours=n), station=name) for n in range(2000)]
+    data_dir = write_data_folder(tmp_path / "in", conditions=rows)
+    folder = str(tmp_path / "archive")
+    shuffles = shuffles_of(spark, lambda: compact_reading_archive(spark, data_dir, folder))
+    assert sum(shuffle.rows for shuffle in shuffles) < 1.1 * len(rows)
+    assert sum(shuffle.size for shuffle in shuffles) < len(name) * len(rows)
+    assert_holds(ReadingArchive(spark, folder), rows)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 600])
+def test_stations_that_get_no_number_keep_their_texts(spark, tmp_path, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rows = awkward_tables()["conditions"] + [reading("2017-01-02", station="North" * 100)] * 50
+    archive = ReadingArchive(spark, str(tmp_path))
+    archive.land(conditions_of(spark, rows))
+    archive.compact()
+    assert_holds(archive, rows)
